@@ -1,0 +1,33 @@
+"""Size checks for everything that leaves the executors or is copied to all of them."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from buyerlens.sources.scratch import materialize
+
+MAX_SMALL_ROWS = 100_000
+MAX_SMALL_BYTES = 32 * 2**20
+
+
+def collect_if_small(table: DataFrame) -> pa.Table | None:
+    """All rows of a table that is within the size limits, or ``None`` if the caller must stay distributed."""
+    rows = table.limit(MAX_SMALL_ROWS + 1).toArrow()
+    return rows if rows.num_rows <= MAX_SMALL_ROWS and rows.nbytes <= MAX_SMALL_BYTES else None
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Compute the lookup side of a join once: broadcast if it proves small, else stored for a shuffle join."""
+    rows = collect_if_small(table)
+    if rows is None:
+        return materialize(table, "lookup")
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
+def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few computed rows. Going through Arrow keeps Python workers out of its scans."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

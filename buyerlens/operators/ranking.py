@@ -1,0 +1,35 @@
+"""Running totals and row numbers within groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from buyerlens.sources.scratch import materialize
+
+
+def running_total(
+    table: DataFrame, group: str, order: Sequence[Column | str], weight: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``weight`` over the rows of the same non-null ``group``, up to and including each row.
+
+    A plain window sends a whole group through one task. Here the sorted rows are cut into ranges of about equal size,
+    each range is summed on its own, and only the totals of the ranges meet.
+    """
+    ranged = table.withColumn("_weight", weight).repartitionByRange(group, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+
+    earlier_ranges = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(group, "_range")
+        .agg(F.sum("_weight").alias("_weight"))
+        .select(group, "_range", F.coalesce(F.sum("_weight").over(earlier_ranges), F.lit(0)).alias("_offset"))
+    )
+    so_far = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_offset") + F.sum("_weight").over(so_far)
+    return ranged.join(offsets, [group, "_range"]).select(*table.columns, total.alias(name))
+
+
+def numbered(table: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 1, without sending a group through one task."""
+    return running_total(table, group, order, F.lit(1), name)

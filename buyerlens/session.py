@@ -1,0 +1,32 @@
+"""Starting a Spark session, and running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every Column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+MAX_CONCURRENT_JOBS = 8
+
+
+def start_session(app_name: str = "buyerlens", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the package's defaults. Master, memory and parallelism are left to the deployment."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+    """Run actions that don't depend on each other at the same time, and return their results in order.
+
+    The jobs keep the caller's job group and tags. A failure is raised once all actions have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

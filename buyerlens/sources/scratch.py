@@ -1,0 +1,41 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from buyerlens.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="buyerlens-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, uniquely named folder that lasts until the application ends."""
+    folder = f"{_shared_folder(spark).rstrip('/')}/buyerlens-{purpose}-{uuid.uuid4().hex}"
+    file_system, location = files.resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def materialize(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once and cut its lineage.
+
+    Unlike a row checkpoint, Parquet lets each later step read only its own columns, and tells the planner the table's
+    true size.
+    """
+    spark = table.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

@@ -19,6 +19,8 @@ from buyerlens.operators.points import MAX_SHARED_VALUES, Points, check_model_si
 
 DEFAULT_COUNT = 1024
 
+_SPARE_DRAWS = 4
+
 
 @dataclass(frozen=True)
 class MicroClusters:
@@ -41,11 +43,11 @@ def find_micro_clusters(points: Points, seed: int, at_least: int = 2, count: int
     per_draw = max(min(count, MAX_SHARED_VALUES // points.width // 2) // 2, at_least)
     seeds = np.empty((0, points.width))
     weight, total_weight = F.lit(1.0), float(points.count)
-    # Two draws are enough, unless most clients are copies of a few vectors and each draw finds only one more.
-    for draw in range(at_least + 2):
+    # Two draws are enough, unless one is spent on copies of a few vectors or on a few outliers that dwarf the rest.
+    for draw in range(at_least + _SPARE_DRAWS):
         chosen = uniform_draw(seed, draw) * total_weight < weight * per_draw
         seeds = np.unique(np.vstack([seeds, _vectors_where(points, chosen, 2 * per_draw)]), axis=0)
-        if len(seeds) == points.count or (draw > 0 and len(seeds) >= at_least):
+        if len(seeds) == points.count or (draw > 0 and len(seeds) >= 1.5 * per_draw):
             break
         if len(seeds):
             weight = Centroids.numbered(seeds).nearest()["distance"] ** 2

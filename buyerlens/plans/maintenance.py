@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.text import names_where
-from buyerlens.operators.clients import client_key, earliest_per_client, first_clients
+from buyerlens.operators.bounded import local_table
+from buyerlens.operators.clients import FILE_ORDER, client_key, earliest_per_client, first_clients
 from buyerlens.operators.listings import add_purchase_totals, portfolios, purchase_totals
 from buyerlens.operators.master import assemble_master
 from buyerlens.plans.results import MASTER
-from buyerlens.schema import MASTER_COLUMNS
+from buyerlens.schema import conform
 from buyerlens.session import concurrently
+from buyerlens.sources.feeds import in_delivery_order
 from buyerlens.sources.incremental import IncrementalTable
 from buyerlens.sources.tables import write_parquet
 from buyerlens.sources.versions import current_version, new_version, published_path
@@ -43,14 +45,26 @@ class ClientTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.stored = IncrementalTable(spark, folder, partial(earliest_per_client, order=("origin_no", "row_ord")))
+        self.stored = IncrementalTable(spark, folder, partial(earliest_per_client, order=("delivery", "row_ord")))
 
     def merge(self, raw_clients: DataFrame, origin: str, batch: int = 0) -> bool:
-        provenance = {"origin": F.lit(origin), "origin_no": F.lit(self.stored.source_number(origin))}
-        return self.stored.apply(first_clients(raw_clients).withColumns(provenance), origin, batch)
+        feed, origins = conform(raw_clients, FILE_ORDER, "client"), self.stored.sources
+        ends = [*origins.get(origin, {}).get("span", ()), *feed.selectExpr("min(row_ord)", "max(row_ord)").first()]
+        ends = sorted(end for end in ends if end is not None)
+        provenance = {"origin": F.lit(origin), "delivery": F.lit([*origins, origin].index(origin))}
+        return self.stored.apply(first_clients(feed).withColumns(provenance), origin, batch, span=ends[:1] + ends[-1:])
 
     def read(self) -> DataFrame:
-        return self.stored.read().drop("client_key", "origin_no")
+        """The clients, each with the ``row_ord`` that it has in its origin."""
+        return self.stored.read().drop("client_key", "delivery")
+
+    def as_one_feed(self) -> DataFrame:
+        """What ``first_clients`` would give for all origins chained into one feed."""
+        spans = [(number, *about["span"]) for number, about in enumerate(self.stored.sources.values()) if about["span"]]
+        if len(spans) < 2:
+            return self.stored.read().drop("origin", "delivery")
+        spans = local_table(self.stored.spark, spans, "delivery int, first bigint, last bigint")
+        return in_delivery_order(self.stored.read().drop("origin"), spans)
 
 
 class PortfolioTable:
@@ -160,12 +174,11 @@ class MasterStore:
 
         All rows are written anew, because a moved median changes every client that was filled with it.
         """
-        clients, totals = self.clients.stored, self.portfolios.stored
-        state = {"clients": clients.writes, "portfolios": totals.writes}
+        state = {"clients": self.clients.stored.writes, "portfolios": self.portfolios.stored.writes}
         previous = current_version(self.spark, self._published)
         if previous is not None and previous.note == state:
             return False
-        master = assemble_master(clients.read(), totals.read()).table.select(*MASTER_COLUMNS)
+        master = assemble_master(self.clients.as_one_feed(), self.portfolios.stored.read()).table
         tables = {MASTER: master} | ({CHANGES: changed_clients(self.read(), master)} if previous else {})
         with new_version(self.spark, self._published, state) as version:
             writes = (partial(write_parquet, table, f"{version.path}/{name}") for name, table in tables.items())

@@ -98,19 +98,17 @@ def read_sources(spark: SparkSession, folder: str, multi_line: bool = True) -> t
     return read_feed(spark, clients, multi_line), read_feed(spark, listings, multi_line)
 
 
-def in_delivery_order(rows: DataFrame) -> DataFrame:
+def in_delivery_order(rows: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Turn the column ``delivery`` and each delivery's own ``row_ord`` into one file order over all deliveries.
 
-    The first delivery keeps its numbers, and every later one is shifted to start after the one before.
+    The first delivery keeps its numbers, and every later one is shifted to start after the one before. If the rows are
+    not whole deliveries, ``spans`` gives the ``first`` and ``last`` number of each.
     """
+    if spans is None:
+        spans = rows.groupBy("delivery").agg(F.min("row_ord").alias("first"), F.max("row_ord").alias("last"))
     so_far = Window.orderBy("delivery")
     gap = F.coalesce(F.lag("last").over(so_far) + 1 - F.col("first"), F.lit(0))
-    shifts = (
-        rows.groupBy("delivery")
-        .agg(F.min("row_ord").alias("first"), F.max("row_ord").alias("last"))
-        .withColumn("gap", gap)
-        .select("delivery", F.sum("gap").over(so_far).alias("shift"))
-    )
+    shifts = spans.withColumn("gap", gap).select("delivery", F.sum("gap").over(so_far).alias("shift"))
     shifted = rows.join(lookup_table(shifts), "delivery").withColumn("row_ord", F.expr("row_ord + shift"))
     return shifted.drop("delivery", "shift")
 

@@ -26,16 +26,17 @@ class IncrementalTable:
 
     def _note(self) -> dict:
         version = current_version(self.spark, self.folder)
-        return version.note if version else {"parts": [], "included": {}, "writes": 0}
+        return version.note if version else {"parts": [], "sources": {}, "writes": 0}
 
     @property
     def writes(self) -> int:
         """How many deliveries or batches the table includes."""
         return self._note()["writes"]
 
-    def source_number(self, source: str) -> int:
-        """The place of a source, known or new, in the order in which the sources first wrote to the table."""
-        return [*self._note()["included"], source].index(source)
+    @property
+    def sources(self) -> dict[str, dict]:
+        """Each source, in the order of their first writes, with its last ``batch`` and the details given with that."""
+        return self._note()["sources"]
 
     def read(self) -> DataFrame:
         """The table as of the last complete write."""
@@ -44,10 +45,10 @@ class IncrementalTable:
             raise MissingResultError(f"Nothing has been stored in {self.folder} yet")
         return self._parts(note) if len(note["parts"]) == 1 else self.fold(self._parts(note))
 
-    def apply(self, rows: DataFrame, source: str, batch: int = 0) -> bool:
+    def apply(self, rows: DataFrame, source: str, batch: int = 0, **details) -> bool:
         """Add rows with unique keys, unless this batch of this source is included already. Says whether it wrote."""
         note = self._note()
-        if batch <= note["included"].get(source, -1):
+        if source in note["sources"] and batch <= note["sources"][source]["batch"]:
             return False
         if len(note["parts"]) >= MAX_PARTS:
             rows, note["parts"] = self.fold(self._parts(note).unionByName(rows)), []
@@ -55,7 +56,7 @@ class IncrementalTable:
             rows.write.parquet(f"{version.path}/rows")
             version.note.update(
                 parts=[*note["parts"], version.path.rpartition("/")[2]],
-                included=note["included"] | {source: batch},
+                sources=note["sources"] | {source: {"batch": batch, **details}},
                 writes=note["writes"] + 1,
                 schema=rows.schema.jsonValue(),
             )

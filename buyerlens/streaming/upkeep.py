@@ -25,9 +25,12 @@ from buyerlens.sources.scratch import materialize
 
 def _drain(stream: DataFrame, merge: Callable[[DataFrame, str, int], bool], checkpoint: str) -> None:
     """Pass every batch that has arrived to ``merge(rows, source, batch)``, with the checkpoint as the source's name."""
-    source = checkpoint.rstrip("/")
-    writer = stream.writeStream.foreachBatch(lambda rows, batch: merge(rows, source, batch))
+    source, merged = checkpoint.rstrip("/"), []
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: merged.append(merge(rows, source, batch)))
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    if not merged:
+        # An empty batch ahead of the first makes the table readable while the stream has not begun.
+        merge(stream.sparkSession.createDataFrame([], stream.schema), source, -1)
 
 
 def follow_clients(raw_clients: DataFrame, folder: str, checkpoint: str) -> DataFrame:

@@ -41,3 +41,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
         columns = [(name, _SPARK_TYPES.get(sql_type, sql_type)) for name, sql_type in zip(expected.columns, types)]
         assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
         assert_rows(actual, expected.fetchall())
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

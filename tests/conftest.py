@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from buyerlens.operators import bounded
 from buyerlens.session import start_session
 
 
@@ -30,3 +31,24 @@ def small_data() -> str:
 def medium_data() -> str:
     """The sample tables with about 4,000 clients."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(params=["within the size limit", "beyond the size limit"])
+def small_limit(request, monkeypatch):
+    """Run a test twice: as usual, and with every table too large to collect or broadcast."""
+    if request.param == "beyond the size limit":
+        monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 0)
+
+
+@pytest.fixture
+def spark_setting(spark):
+    """A function that changes a Spark setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -39,4 +39,5 @@ def parse_money(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """A real date written as ``1984-03-09``, ``3/9/1984`` or ``03-09-1984``; each row may use another form."""
     year_first = F.regexp_replace(strip(text), _MONTH_FIRST_DATE, "$4-$1-$3")
-    return F.when(year_first.rlike(_YEAR_FIRST_DATE), year_first.try_cast("date"))
+    checked = F.when(text.rlike(_YEAR_FIRST_DATE), text).when(year_first.rlike(_YEAR_FIRST_DATE), year_first)
+    return checked.try_cast("date")

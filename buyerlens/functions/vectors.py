@@ -1,8 +1,8 @@
 """Moving sparse vectors between Arrow and NumPy inside a task, and measuring distances between them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow as pa
 VECTOR_TYPE = "struct<positions: array<int>, values: array<double>>"
 
 # Squared distances that differ by less than this share of the squared norm count as a tie.
-_TIE_MARGIN = 1e-13
+_TIE_MARGIN = 2e-13
 # Norms are shaved by more than the rounding error of a dot product, so that equal vectors never come out apart.
 _SHAVE = 1 - 1e-14
 
@@ -75,10 +75,6 @@ class Block:
         values = pa.ListArray.from_arrays(offsets, self.matrix[rows, columns])
         return pa.StructArray.from_arrays([positions, values], ["positions", "values"])
 
-    @cached_property
-    def squared_norms(self) -> np.ndarray:
-        return squared_norms(self.matrix)
-
     def widened(self, width: int) -> np.ndarray:
         """The vectors at their full width."""
         full = np.zeros((len(self.matrix), width))
@@ -93,17 +89,20 @@ class Block:
         beyond = np.sqrt(squared_norms(np.delete(centres, self.positions, axis=1)))
         return np.column_stack([centres[:, self.positions], beyond]), np.pad(self.matrix, ((0, 0), (0, 1)))
 
-    def squared_distances_from(self, centres: np.ndarray) -> np.ndarray:
-        """The squared distance from each full-width centre (rows) to each vector (columns)."""
-        return squared_distances(*self.aligned_with(centres))
+    def nearest_in_each(self, centres: np.ndarray, bounds: Sequence[int]) -> np.ndarray:
+        """For each set of centres between two ``bounds``, the row of every vector's nearest centre in the set.
 
-    def nearest_rows(self, distances: np.ndarray) -> np.ndarray:
-        """For each vector, the first row of ``distances`` in which it is nearest."""
-        limits = distances.min(axis=0) * (1 + _TIE_MARGIN) + _TIE_MARGIN * self.squared_norms
-        return (distances <= limits).argmax(axis=0)
+        Each centre's distance is raised by a little more than the one before it, so that the first wins a tie.
+        """
+        from_centres, from_vectors = distance_factors(*self.aligned_with(centres))
+        handicaps = _TIE_MARGIN * np.concatenate([np.arange(last - first) for first, last in pairwise(bounds)])
+        from_centres *= 1 + handicaps[:, None]
+        from_centres[:, -1] += handicaps
+        distances = from_vectors @ from_centres.T
+        return np.array([first + distances[:, first:last].argmin(axis=1) for first, last in pairwise(bounds)])
 
     def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest centre, the first in a tie, and its squared distance, exactly 0 for an equal one."""
+        (rows,) = self.nearest_in_each(centres, (0, len(centres)))
         centres, vectors = self.aligned_with(centres)
-        labels = self.nearest_rows(squared_distances(centres, vectors))
-        return labels, squared_norms(vectors - centres[labels])
+        return rows, squared_norms(vectors - centres[rows])

@@ -2,30 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.keys import client_key
 from buyerlens.functions.parsing import parse_date, parse_number
 from buyerlens.functions.text import cell, title_case, upper_case
 from buyerlens.schema import CLIENT_COLUMNS, conform
 
 FILE_ORDER = ("row_ord",)
 
-TITLE_CASED = ("client_type", "country", "region", "acquisition_purpose", "loan_applied", "referral_channel")
+CLEANERS = {
+    "client_type": title_case,
+    "gender": upper_case,
+    "country": title_case,
+    "region": title_case,
+    "date_of_birth": parse_date,
+    "acquisition_purpose": title_case,
+    "loan_applied": title_case,
+    "referral_channel": title_case,
+    "satisfaction_score": parse_number,
+}
 # Categories whose gaps read 'Unknown'. The other three stay null.
 FILLED_WITH_UNKNOWN = ("gender", "country", "region", "referral_channel")
 UNKNOWN = "Unknown"
 
 
-def client_key(client_id: Column) -> Column:
-    """The id with null folded to empty text, which is a null token and so never an id itself.
-
-    All rows without an id count as one client. A key that is never null lets every later join reuse the partitioning
-    of the deduplication, which a null-safe join on the id would shuffle again.
-    """
-    return F.coalesce(client_id, F.lit("")).alias("client_key")
-
-
 def client_cells(raw_clients: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Every raw row with its key, its place in the file order and its text cells, null tokens removed."""
     feed = conform(raw_clients, (*order, *CLIENT_COLUMNS), "client")
@@ -39,27 +41,26 @@ def earliest_per_client(rows: DataFrame, order: Sequence[str] = FILE_ORDER) -> D
     its own results.
     """
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    return rows.groupBy("client_key").agg(
-        *(
-            F.expr("sum(rows_seen)" if name == "rows_seen" else f"min_by({name}, {position})").alias(name)
-            for name in rows.columns
-            if name != "client_key"
-        )
+    counted = [name for name in rows.columns if name == "rows_seen"]
+    values = ", ".join(name for name in rows.columns if name not in ("client_key", *counted))
+    return (
+        rows.groupBy("client_key")
+        .agg(F.expr(f"min_by(struct({values}), {position}) AS kept"), *(F.sum(name).alias(name) for name in counted))
+        .selectExpr("client_key", "kept.*", *counted)
     )
 
 
-def first_clients(raw_clients: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Each client's first row, cleaned, and ``rows_seen``, its number of raw rows.
+def first_clients(
+    raw_clients: DataFrame, order: Sequence[str] = FILE_ORDER, attributes: Sequence[str] = tuple(CLEANERS)
+) -> DataFrame:
+    """Each client's first row, cleaned, and ``rows_seen``, its number of raw rows. Only ``attributes`` are read.
 
     Ids compare exactly. A missing or unreadable score stays null, since its fill depends on all other clients.
     """
-    kept = earliest_per_client(client_cells(raw_clients, order).withColumn("rows_seen", F.lit(1)), order)
-    cleaned = {name: title_case(F.col(name)) for name in TITLE_CASED} | {
-        "gender": upper_case(F.col("gender")),
-        "date_of_birth": parse_date(F.col("date_of_birth")),
-        "satisfaction_score": parse_number(F.col("satisfaction_score")),
-    }
-    return kept.withColumns(cleaned).fillna(UNKNOWN, FILLED_WITH_UNKNOWN)
+    cells = client_cells(raw_clients, order).selectExpr("client_key", *order, "client_id", *attributes, "1 AS rows_seen")
+    cleaned = {name: CLEANERS[name](F.col(name)) for name in attributes}
+    filled = {name: F.coalesce(cleaned[name], F.lit(UNKNOWN)) for name in attributes if name in FILLED_WITH_UNKNOWN}
+    return earliest_per_client(cells, order).withColumns(cleaned | filled)
 
 
 def attach_labels(clients: DataFrame, labels: DataFrame, labellings: Sequence[str]) -> DataFrame:
@@ -69,8 +70,7 @@ def attach_labels(clients: DataFrame, labels: DataFrame, labellings: Sequence[st
     """
     first_labels = (
         conform(labels, ("row_ord", "client_id", *labellings), "label")
-        .where("client_id IS DISTINCT FROM ''")
-        .groupBy(client_key(F.col("client_id")))
+        .groupBy(client_key())
         .agg(*(F.min_by(name, "row_ord").alias(name) for name in labellings), F.count("*").alias("label_rows"))
     )
     return clients.join(first_labels.hint("merge"), "client_key", "left").fillna(0, ["label_rows"])

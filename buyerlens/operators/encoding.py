@@ -5,7 +5,7 @@ most sixteen entries are not zero, so vectors are kept sparse, as ``struct<posit
 array<double>>``, and their size doesn't depend on the number of categories.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -13,8 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import collect_if_small, local_table
+from buyerlens.operators.bounded import MAX_SMALL_ROWS, collect_if_small, local_table
 from buyerlens.operators.master import MEDIAN_FILLED, Fills, Master
+from buyerlens.operators.points import Points
 from buyerlens.operators.ranking import numbered
 from buyerlens.session import concurrently
 from buyerlens.sources.scratch import materialize
@@ -39,6 +40,9 @@ CATEGORICAL = (*ONE_HOT, *LABEL_CODED)
 # The class under which a null is ranked in a label-coded column.
 NULL_CLASS = "nan"
 
+# Up to this many categories, searching a list is faster than a join.
+MAX_SHORT_LIST = 256
+
 _CATEGORIES_SCHEMA = "feature string, category string"
 _SCALES_SCHEMA = "feature string, mean_value double, scale_value double, fill_value double"
 
@@ -47,15 +51,22 @@ def _category_of(feature: str) -> Column:
     return F.expr(f"coalesce({feature}, '{NULL_CLASS}')" if feature in LABEL_CODED else feature)
 
 
+def _index_in(categories: list[str | None], value: Column) -> Column:
+    index = F.nullif(F.array_position(F.lit(categories).cast("array<string>"), value), F.lit(0)).cast("int") - 1
+    return F.when(value.isNull(), categories.index(None)).otherwise(index) if None in categories else index
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The categories seen in training: ``table`` has feature, category and code, and ``sizes`` counts them.
 
-    Codes count from 0 within a feature, in code point order, with null last.
+    Codes count from 0 within a feature, in code point order, with null last. ``short_lists`` repeats the categories of
+    the features that prove to have few. Those are looked up in place, and only the others need a join.
     """
 
     table: DataFrame
     sizes: Counter[str]
+    short_lists: dict[str, list[str | None]]
 
     @classmethod
     def fit(cls, clients: DataFrame, features: Sequence[str] = CATEGORICAL) -> "Vocabulary":
@@ -64,17 +75,22 @@ class Vocabulary:
 
     @classmethod
     def of(cls, categories: DataFrame) -> "Vocabulary":
-        """Number distinct pairs of feature and category. They are broadcast only if they prove few."""
+        """Number distinct pairs of feature and category."""
         few = collect_if_small(categories)
         if few is None:
             ranked = numbered(categories, "feature", [F.asc_nulls_last("category")], "code")
             table = materialize(ranked.withColumn("code", F.expr("int(code - 1)")), "vocabulary")
-            return cls(table, Counter(dict(table.groupBy("feature").count().collect())))
-        rows, sizes = [], Counter()
+            return cls(table, Counter(dict(table.groupBy("feature").count().collect())), {})
+
+        lists = defaultdict(list)
         for row in few.sort_by("category").to_pylist():
-            rows.append((row["feature"], row["category"], sizes[row["feature"]]))
-            sizes[row["feature"]] += 1
-        return cls(F.broadcast(local_table(categories.sparkSession, rows, f"{_CATEGORIES_SCHEMA}, code int")), sizes)
+            lists[row["feature"]].append(row["category"])
+        rows = [(name, category, code) for name in lists for code, category in enumerate(lists[name])]
+        return cls(
+            local_table(categories.sparkSession, rows, f"{_CATEGORIES_SCHEMA}, code int"),
+            Counter(few["feature"].to_pylist()),
+            {name: listed for name, listed in lists.items() if len(listed) <= MAX_SHORT_LIST},
+        )
 
     @property
     def slot_count(self) -> int:
@@ -88,10 +104,14 @@ class Vocabulary:
 
     def with_codes(self, clients: DataFrame, features: Sequence[str] = CATEGORICAL) -> DataFrame:
         """Add a column ``<feature>_code`` for each feature, null where training never saw the value."""
+        looked_up = {}
         for name in features:
-            codes = self.table.where(f"feature = '{name}'").selectExpr("category", f"code AS {name}_code")
-            clients = clients.join(codes, F.equal_null(_category_of(name), "category"), "left").drop("category")
-        return clients
+            if name in self.short_lists:
+                looked_up[f"{name}_code"] = _index_in(self.short_lists[name], _category_of(name))
+            else:
+                codes = self.table.where(f"feature = '{name}'").selectExpr("category", f"code AS {name}_code")
+                clients = clients.join(codes, F.equal_null(_category_of(name), "category"), "left").drop("category")
+        return clients.withColumns(looked_up)
 
     def indicator_slots(self, clients: DataFrame) -> DataFrame:
         """One row per client and one-hot feature: its category, the slot that is 1, and the number of slots."""
@@ -143,7 +163,8 @@ class Encoding:
         return cls(master.fills, *fitted)
 
     def save(self, path: str) -> None:
-        tables = {"scales": self._scales_table().coalesce(1), "vocabulary": self.vocabulary.table.hint("rebalance")}
+        files = 1 + self.vocabulary.sizes.total() // MAX_SMALL_ROWS
+        tables = {"scales": self._scales_table().coalesce(1), "vocabulary": self.vocabulary.table.coalesce(files)}
         spark = self.vocabulary.table.sparkSession
         concurrently(spark, (lambda name=name: tables[name].write.parquet(f"{path}/{name}") for name in tables))
 
@@ -188,12 +209,20 @@ class Encoding:
         """
         positions, values = zip(*self._entries().values())
         unseen = " + ".join(f"int({name}_code IS NULL)" for name in CATEGORICAL)
-        return self.vocabulary.with_codes(master_rows).select(
-            *master_rows.columns,
-            F.struct(F.array(*positions).alias("positions"), F.array(*values).alias("values")).alias("features"),
-            F.expr(unseen).alias("unseen_values"),
+        features = F.struct(F.array(*positions).alias("positions"), F.array(*values).alias("values"))
+        return (
+            self.vocabulary.with_codes(master_rows)
+            .withColumns({"features": features, "unseen_values": F.expr(unseen)})
+            .drop(*(f"{name}_code" for name in CATEGORICAL))
         )
 
+    def points(self, master: Master) -> Points:
+        """The encoded master table. Encoding anew in each pass is cheaper than storing vectors, unless it takes a join."""
+        encoded = self.encode(master.table)
+        if len(self.vocabulary.short_lists) < len(CATEGORICAL):
+            encoded = materialize(encoded, "points")
+        return Points(encoded, master.count, self.width)
+
     def encode_long(self, master_rows: DataFrame) -> DataFrame:
         """The vectors as rows of client_id, position, feature, category and value, without zero indicators."""
         cells = []

@@ -5,6 +5,7 @@ scans for each. Here every start is first settled on the micro-clusters, and the
 starts by a Lloyd iteration over all clients.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,8 @@ class KMeansSettings:
     """How often to start, and when to stop.
 
     A fit has settled once at most ``unsettled_share`` of the clients are nearer to another cluster's mean than to their
-    own, and no centre is further than ``centre_tolerance`` from its cluster's mean.
+    own, and no centre is further than ``centre_tolerance`` from its cluster's mean. A start is given up once
+    ``patience`` more iterations at its present rate of progress would still leave it behind one that has settled.
     """
 
     seed: int = 42
@@ -37,6 +39,7 @@ class KMeansSettings:
     max_iterations: int = 300
     unsettled_share: float = 0.005
     centre_tolerance: float = 0.02
+    patience: int = 20
 
 
 @dataclass(frozen=True)
@@ -71,22 +74,25 @@ def refine(points: Points, start: Centroids, max_iterations: int = KMeansSetting
 
 
 def lloyd(points: Points, starts: Sequence[Centroids], settings: KMeansSettings) -> list[KMeansFit]:
-    """Iterate from every start until it settles. A centre without clients stays where it is."""
+    """Iterate from every start until it settles or is given up. A centre without clients stays where it is."""
     fits = [KMeansFit(start, np.zeros(0, np.int64), 0.0) for start in starts]
     running = {index: _Run(start, None) for index, start in enumerate(starts) if len(start.clusters)}
-    vectors = points.table.select("features").persist()
-    try:
-        for _ in range(settings.max_iterations):
-            if not running:
-                break
-            current, running = running, {}
-            for (index, run), totals in zip(current.items(), _assign(vectors, list(current.values()), points.width)):
-                fit, means = _measure(run.centroids, totals)
-                fits[index] = settled = _settled_fit(run, fit, totals[0, _MOVED] / points.count, settings)
-                if settled is None:
-                    fits[index], running[index] = fit, _Run(means, fit)
-    finally:
-        vectors.unpersist()
+    to_beat = defaultdict(lambda: np.inf)
+    vectors = points.table.select("features")
+    for _ in range(settings.max_iterations):
+        if not running:
+            break
+        unsettled, prospects = {}, {}
+        for (index, run), totals in zip(running.items(), _assign(vectors, list(running.values()), points.width)):
+            fit, means = _measure(run.centroids, totals)
+            if settled := _settled_fit(run, fit, totals[0, _MOVED] / points.count, settings):
+                fits[index], k = settled, np.count_nonzero(settled.sizes)
+                to_beat[k] = min(to_beat[k], settled.inertia)
+            else:
+                fits[index], unsettled[index] = fit, _Run(means, fit)
+                gain = run.previous.inertia - fit.inertia if run.previous else np.inf
+                prospects[index] = fit.inertia - settings.patience * gain
+        running = {index: run for index, run in unsettled.items() if prospects[index] <= to_beat[len(fits[index].sizes)]}
     return fits
 
 
@@ -114,7 +120,7 @@ def _assign(vectors: DataFrame, runs: list[_Run], width: int) -> list[np.ndarray
     results = []
     for step in slices(len(runs), max(MAX_SHARED_VALUES // (2 * largest * width), 1)):
         centres = np.vstack([run.centroids.centres for run in runs[step]])
-        earlier = np.vstack([(run.previous or run).centroids.centres for run in runs[step]])
+        earlier = np.vstack([run.previous.centroids.centres for run in runs[step]]) if runs[0].previous else None
         bounds = np.cumsum([0, *(len(run.centroids.clusters) for run in runs[step])])
         totals = sum_in_tasks(vectors, partial(_add_assignments, centres, earlier, bounds), (len(centres), width + 3))
         results += np.split(totals, bounds[1:-1])
@@ -122,19 +128,20 @@ def _assign(vectors: DataFrame, runs: list[_Run], width: int) -> list[np.ndarray
 
 
 def _add_assignments(
-    centres: np.ndarray, earlier_centres: np.ndarray, bounds: np.ndarray, totals: np.ndarray, rows: pa.RecordBatch
+    centres: np.ndarray,
+    earlier_centres: np.ndarray | None,
+    bounds: np.ndarray,
+    totals: np.ndarray,
+    rows: pa.RecordBatch,
 ) -> None:
     """Add rows to their nearest centre in every run. Each run's centres lie between two ``bounds``."""
     block = Block.from_arrow(rows["features"])
-
-    def labels_under(stacked: np.ndarray) -> np.ndarray:
-        distances = block.squared_distances_from(stacked)
-        return np.array([first + block.nearest_rows(distances[first:last]) for first, last in pairwise(bounds)])
-
-    labels = labels_under(centres)
+    labels = block.nearest_in_each(centres, bounds)
     measures = np.column_stack([block.matrix, np.ones(rows.num_rows), squared_norms(block.matrix)])
     totals[:, [*block.positions, _SIZE, _SQUARES]] += memberships(labels, len(centres)) @ measures
-    totals[bounds[:-1], _MOVED] += np.count_nonzero(labels != labels_under(earlier_centres), axis=1)
+    if earlier_centres is not None:
+        moved = labels != block.nearest_in_each(earlier_centres, bounds)
+        totals[bounds[:-1], _MOVED] += np.count_nonzero(moved, axis=1)
 
 
 def _starts(summary: MicroClusters, k: int, settings: KMeansSettings) -> list[Centroids]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.keys import client_key, id_in_key
 from buyerlens.functions.parsing import parse_date, parse_money, parse_number
 from buyerlens.functions.text import cell, is_null_token, reads_as, title_case
 from buyerlens.schema import REQUIRED_LISTING_COLUMNS, conform
@@ -46,7 +47,7 @@ def purchase_totals(raw_listings: DataFrame) -> DataFrame:
     """Per buyer, the sums and counts behind a portfolio. Unlike means, they can be added up across deliveries."""
     return (
         sales(raw_listings)
-        .groupBy(F.col("client_ref").alias("client_id"))
+        .groupBy(client_key("client_ref"))
         .agg(
             F.count("listing_id").alias("num_properties"),
             money_total("sale_price").alias("price_sum"),
@@ -61,7 +62,7 @@ def purchase_totals(raw_listings: DataFrame) -> DataFrame:
 
 def add_purchase_totals(totals: DataFrame, *extra: Column) -> DataFrame:
     """Fold the ``purchase_totals`` of several deliveries into one row per buyer, with any ``extra`` aggregates."""
-    return totals.groupBy("client_id").agg(
+    return totals.groupBy("client_key").agg(
         F.sum("num_properties").alias("num_properties"),
         money_total("price_sum").alias("price_sum"),
         F.sum("price_count").alias("price_count"),
@@ -73,11 +74,11 @@ def add_purchase_totals(totals: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def portfolios(totals: DataFrame, *extra: Column) -> DataFrame:
+def portfolios(totals: DataFrame, *extra: Column | str) -> DataFrame:
     """The six portfolio measures of each buyer in ``purchase_totals``, followed by any ``extra`` columns."""
     invested = F.col("price_sum").cast("double")
     return totals.select(
-        "client_id",
+        id_in_key(),
         "num_properties",
         invested.alias("total_investment"),
         F.try_divide(invested, "price_count").alias("avg_sale_price"),

@@ -34,9 +34,10 @@ Fills = dict[str, float | None]
 
 @dataclass(frozen=True)
 class Master:
-    """The master table, cheap to read many times, and the medians that filled its gaps."""
+    """The master table, cheap to read many times; its number of rows; and the medians that filled its gaps."""
 
     table: DataFrame
+    count: int
     fills: Fills
 
 
@@ -52,7 +53,7 @@ def join_purchases(clients: DataFrame, totals: DataFrame) -> DataFrame:
     Both sides hold one row per client and arrive partitioned by it, so the join has no skew and no shuffle of its own.
     Both grow with the data, so neither may be broadcast.
     """
-    owned = portfolios(totals).withColumnRenamed("client_id", "client_key")
+    owned = portfolios(totals, "client_key").drop("client_id")
     return (
         clients.join(owned.hint("merge"), "client_key", "left")
         .drop("client_key", "rows_seen")
@@ -68,11 +69,6 @@ def join_purchases(clients: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def median_fills(rows: DataFrame, columns: Sequence[str] = MEDIAN_FILLED) -> Fills:
-    """The exact median of each column, to fill its gaps with."""
-    return {name: median.value for name, median in exact_medians(rows, columns).items()}
-
-
 def fill_gaps(rows: DataFrame, fills: Fills) -> DataFrame:
     """Replace nulls by each column's fill value, where it has one."""
     return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fills.items()})
@@ -84,8 +80,9 @@ def assemble_master(clients: DataFrame, totals: DataFrame) -> Master:
     The joined rows are stored before the medians are taken, so the raw feeds are read exactly once.
     """
     rows = materialize(join_purchases(clients, totals), "master")
-    fills = median_fills(rows)
-    return Master(fill_gaps(rows, fills), fills)
+    medians = exact_medians(rows, MEDIAN_FILLED)
+    fills = {name: median.value for name, median in medians.items()}
+    return Master(fill_gaps(rows, fills), medians["age"].known + medians["age"].missing, fills)
 
 
 def build_master(raw_clients: DataFrame, raw_listings: DataFrame, order: Sequence[str] = FILE_ORDER) -> Master:

@@ -69,6 +69,7 @@ def _vectors_where(points: Points, condition: Column, most: int) -> np.ndarray:
 
 def _add_members(seeds: np.ndarray, totals: np.ndarray, rows: pa.RecordBatch) -> None:
     block = Block.from_arrow(rows["features"])
-    labels = block.nearest_rows(block.squared_distances_from(seeds))
-    np.add.at(totals, (labels[:, None], block.positions), block.matrix)
-    totals[:, -1] += np.bincount(labels, minlength=len(seeds))
+    (nearest,) = block.nearest_in_each(seeds, (0, len(seeds)))
+    row, column = np.nonzero(block.matrix)
+    np.add.at(totals, (nearest[row], block.positions[column]), block.matrix[row, column])
+    totals[:, -1] += np.bincount(nearest, minlength=len(seeds))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import slices
-from buyerlens.sources.scratch import materialize
 
 # The most doubles (32 MiB) that one pass may send to every task or take back from one. Callers split larger work
 # over several passes.
@@ -19,21 +18,22 @@ MAX_SHARED_VALUES = 2**22
 FAN_IN = 16
 
 _ROWS_PER_STEP = 2048
+_MIN_BLOCK_ROWS = 256
 _MAX_PAIR_TASKS = 100_000
 
 
 @dataclass(frozen=True)
 class Points:
-    """A stored table with a unique ``row_ord`` and a sparse vector ``features`` of length ``width`` in each row."""
+    """A table that is cheap to read many times, whose ``count`` rows each have a unique ``row_ord`` and a sparse vector
+    ``features`` of length ``width``."""
 
     table: DataFrame
     count: int
     width: int
 
-    @classmethod
-    def store(cls, encoded: DataFrame, width: int) -> "Points":
-        table = materialize(encoded, "points")
-        return cls(table, table.count(), width)
+    def rows_per_block(self, most: int) -> int:
+        """How many vectors a task may hold as a dense matrix."""
+        return min(most, max(MAX_SHARED_VALUES // self.width, _MIN_BLOCK_ROWS))
 
 
 def check_model_size(centres: int, width: int) -> None:

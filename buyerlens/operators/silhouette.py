@@ -22,7 +22,7 @@ from buyerlens.functions.vectors import Block, distance_factors, memberships, sl
 from buyerlens.operators.bounded import collect_if_small
 from buyerlens.operators.points import MAX_SHARED_VALUES, Points, block_pairs, sum_in_tasks, uniform_draw
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
 
 # The standard errors that an estimate is brought down to: a quarter of the 0.01 and 0.02 that it may be off by.
 OVERALL_STANDARD_ERROR = 0.0025
@@ -31,6 +31,10 @@ CLUSTER_STANDARD_ERROR = 0.005
 # The first draw is sized for scores with this standard deviation, and never has fewer clients per cluster than this.
 _ASSUMED_DEVIATION = 0.125
 _MIN_PROBES = 100
+# A probe's mean distance to a larger cluster is measured on about this many of its clients, which adds an error far
+# below the ones above.
+TARGETS_PER_CLUSTER = 100_000
+
 _ROWS_PER_STEP = 256
 
 
@@ -58,7 +62,7 @@ def _distance_steps(left: np.ndarray, right: np.ndarray):
 
 def exact_silhouette(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Score every client against every other. The work is spread evenly, but grows with the square of their number."""
-    blocks = max(ceil(points.count / block_rows), 1)
+    blocks = max(ceil(points.count / points.rows_per_block(block_rows)), 1)
     labelled = points.table.where(F.isnotnull(labelling)).select(
         "row_ord",
         F.col(labelling).alias("cluster"),
@@ -144,9 +148,9 @@ def estimate_silhouettes(
 ) -> DataFrame:
     """Estimate the silhouettes of several label columns at once, in linear time; adds the column ``labelling``.
 
-    Probes drawn from each cluster are scored exactly, against all clients, and a small cluster is scored in full. More
-    are drawn until the measured spread of the scores gives the standard errors above. Without ``per_cluster`` only the
-    overall value is held to its error, which takes fewer probes.
+    Only probes drawn from each cluster are scored, so a small cluster is scored in full. More are drawn until the
+    measured spread of the scores gives the standard errors above. Without ``per_cluster`` only the overall value is
+    held to its error, which takes fewer probes.
     """
     counts = (
         points.table.unpivot([], list(labellings), "labelling", "cluster")
@@ -180,8 +184,8 @@ def estimate_silhouettes(
 
 def _score_probes(points: Points, strata: _Strata, from_rates: np.ndarray, to_rates: np.ndarray, seed: int):
     """Draw the probes between two sampling rates, in portions small enough to share, and sum up their scores."""
-    labelled = points.table.select("features", *np.unique(strata.labellings))
-    candidates = points.table.select(*labelled.columns, uniform_draw(seed).alias("draw"), "row_ord")
+    labelled = points.table.select("row_ord", "features", *np.unique(strata.labellings))
+    candidates, targets = (labelled.withColumn("draw", uniform_draw(seed, role)) for role in (-1, -2))
     count = len(strata.sizes)
     expected = min((to_rates - from_rates) @ strata.sizes, points.count * to_rates.max())
     portions = ceil(expected * max(points.width, count) / MAX_SHARED_VALUES)
@@ -195,19 +199,26 @@ def _score_probes(points: Points, strata: _Strata, from_rates: np.ndarray, to_ra
         in_portion = candidates.where(f"pmod(hash(row_ord), {portions}) = {portion}")
         probes = in_portion.mapInArrow(keep_drawn, candidates.schema).toArrow()
         vectors = Block.from_arrow(probes["features"]).widened(points.width)
-        sums = sum_in_tasks(labelled, partial(_add_probe_distances, vectors, strata), (len(vectors), count + 1))
+        totals = sum_in_tasks(targets, partial(_add_probe_distances, vectors, strata), (len(vectors) + 1, count + 1))
+        sums = totals[:-1, :-1] * (strata.sizes / totals[-1, :-1])
         for places, drawn in zip(strata.of(probes), strata.drawn(probes, from_rates, to_rates)):
-            scores = _scores(sums[drawn, :count], places[drawn], strata)
+            scores = _scores(sums[drawn], places[drawn], strata)
             moments += [np.bincount(places[drawn], scores**power, count) for power in range(3)]
     return moments
 
 
-def _add_probe_distances(probes: np.ndarray, strata: _Strata, sums: np.ndarray, rows: pa.RecordBatch) -> None:
-    places = strata.of(rows)
+def _add_probe_distances(probes: np.ndarray, strata: _Strata, totals: np.ndarray, rows: pa.RecordBatch) -> None:
+    """Add each probe's distances to the targets, by cluster. The last row counts targets; the last column is waste."""
+    is_target = strata.drawn(rows, np.zeros(len(strata.sizes)), TARGETS_PER_CLUSTER / strata.sizes)
+    needed = is_target.any(axis=0)
+    if not needed.any():
+        return
+    places = np.where(is_target, strata.of(rows), len(strata.sizes))[:, needed]
     present, place_of = np.unique(places, return_inverse=True)
     members = memberships(place_of.reshape(places.shape), len(present)).T
-    for step, distances in _distance_steps(*Block.from_arrow(rows["features"]).aligned_with(probes)):
-        sums[step, present] += distances @ members
+    totals[-1, present] += members.sum(axis=0)
+    for step, distances in _distance_steps(*Block.from_arrow(rows["features"].filter(needed)).aligned_with(probes)):
+        totals[:-1][step, present] += distances @ members
 
 
 def _scores(sums: np.ndarray, own: np.ndarray, strata: _Strata) -> np.ndarray:

@@ -6,7 +6,7 @@ that no such rival can undercut. A cluster's leader, the lowest ``row_ord`` in i
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -20,9 +20,12 @@ from buyerlens.operators.bounded import local_table
 from buyerlens.operators.microclusters import MicroClusters, find_micro_clusters
 from buyerlens.operators.points import Points, block_pairs
 from buyerlens.operators.ranking import numbered
+from buyerlens.session import concurrently
 from buyerlens.sources.scratch import materialize
 
-BLOCK_ROWS = 3072
+BLOCK_ROWS = 8192
+# The first iteration, which does most of the work, is spread over at least this many blocks.
+_MIN_FIRST_BLOCKS = 4
 
 _MERGES_SCHEMA = "left_leader bigint, right_leader bigint, left_size bigint, right_size bigint, cost double"
 _CLUSTERS_SCHEMA = f"leader bigint, size bigint, features {VECTOR_TYPE}, zone int, wanted bigint"
@@ -34,16 +37,17 @@ def _micro_merges(summary: MicroClusters) -> list[Merge]:
     return agglomerate(Clusters(np.arange(len(summary)), summary.sizes, summary.means)).merges
 
 
-def _look_up(values: np.ndarray, index: Column) -> Column:
-    return F.get(F.expr(f"cast(array({', '.join(map(str, values))}) AS array<int>)"), index)
+def _entry(values: np.ndarray, index: Column | str) -> Column:
+    """The integer at ``index`` in a short array, which is sent as one text because that is quickest to plan."""
+    return F.get(F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<bigint>"), index)
 
 
-def approximate_cuts(points: Points, summary: MicroClusters, cuts: dict[str, int]) -> DataFrame:
-    """Add one label column per entry of ``cuts``, from the exact Ward tree over the clients' micro-clusters.
+def approximate_cuts(encoded: DataFrame, summary: MicroClusters, cuts: dict[str, int]) -> DataFrame:
+    """Replace ``features`` by one label column per entry of ``cuts``, from the Ward tree over the micro-clusters.
 
     Only the levels below the micro-clusters are approximate. Each cut is numbered from 0 by its clusters' leaders.
     """
-    members = materialize(points.table.withColumn("micro", summary.seeds.label()), "members")
+    members = materialize(encoded.withColumn("micro", summary.seeds.label()).drop("features"), "members")
     leaders = np.zeros(len(summary), np.int64)
     for micro, leader in members.groupBy("micro").agg(F.min("row_ord")).collect():
         leaders[micro] = leader
@@ -54,7 +58,7 @@ def approximate_cuts(points: Points, summary: MicroClusters, cuts: dict[str, int
         roots = leaders.copy()
         for merge in merges[: max(len(summary) - k, 0)]:
             roots[roots == merge.right_leader] = roots[leaders == merge.left_leader]
-        return _look_up(np.unique(roots, return_inverse=True)[1], F.col("micro"))
+        return _entry(np.unique(roots, return_inverse=True)[1], "micro").cast("int")
 
     return members.withColumns({name: labels_at(k) for name, k in cuts.items()}).drop("micro")
 
@@ -64,13 +68,13 @@ def merge_tree(points: Points, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
     No task holds more than about two blocks, but the total work grows with the square of the number of clients.
     """
-    clusters = materialize(_distinct_vectors(points), "clusters")
-    merges = [_merges_of_copies(points, clusters)]
-    while (zone_sizes := _zone_sizes(clusters)).sum() > 1:
-        outcome = materialize(_merge_in_blocks(clusters, zone_sizes, block_rows), "clusters")
-        merges.append(outcome.where("cost IS NOT NULL").select(*Merge._fields))
-        clusters = outcome.where("leader IS NOT NULL").select(*_CLUSTER_COLUMNS)
-    return reduce(DataFrame.union, merges)
+    distinct = materialize(_distinct_vectors(points), "clusters")
+    parts = [
+        partial(_merges_of_copies, points, distinct),
+        partial(_merges_of_distinct, distinct, points.rows_per_block(block_rows)),
+    ]
+    of_copies, of_iterations = concurrently(distinct.sparkSession, parts)
+    return reduce(DataFrame.union, of_iterations, of_copies)
 
 
 def _distinct_vectors(points: Points) -> DataFrame:
@@ -82,7 +86,7 @@ def _distinct_vectors(points: Points) -> DataFrame:
     leaves = {micro: [micro] for micro in range(len(summary))}
     for merge in _micro_merges(summary):
         leaves[merge.left_leader] += leaves.pop(merge.right_leader)
-    zone = _look_up(np.argsort(leaves.get(0, [])), summary.seeds.label())
+    zone = _entry(np.argsort(leaves.get(0, [])), summary.seeds.label()).cast("int")
     return (
         points.table.groupBy("features", zone.alias("zone"))
         .agg(F.min("row_ord").alias("leader"), F.count("*").alias("size"), F.min("row_ord").alias("wanted"))
@@ -102,25 +106,35 @@ def _merges_of_copies(points: Points, distinct: DataFrame) -> DataFrame:
     )
 
 
+def _merges_of_distinct(clusters: DataFrame, block_rows: int) -> list[DataFrame]:
+    """Iterate until one cluster is left, and return each iteration's merges."""
+    merges = []
+    while (zone_sizes := _zone_sizes(clusters)).sum() > 1:
+        blocks = max(ceil(zone_sizes.sum() / block_rows), 1 if merges else _MIN_FIRST_BLOCKS)
+        outcome = materialize(_merge_in_blocks(_deal(clusters, zone_sizes, blocks), blocks), "clusters")
+        merges.append(outcome.where("cost IS NOT NULL").select(*Merge._fields))
+        clusters = outcome.where("leader IS NOT NULL").select(*_CLUSTER_COLUMNS)
+    return merges
+
+
 def _zone_sizes(clusters: DataFrame) -> np.ndarray:
     counts = clusters.groupBy("zone").count().toArrow()
     return np.bincount(counts["zone"].to_numpy(), counts["count"].to_numpy()).astype(np.int64)
 
 
-def _merge_in_blocks(clusters: DataFrame, zone_sizes: np.ndarray, block_rows: int) -> DataFrame:
-    """One iteration: rows for the merges made and rows for the clusters left, each null in the other's columns."""
-    total = int(zone_sizes.sum())
-    blocks = ceil(total / block_rows)
+def _deal(clusters: DataFrame, zone_sizes: np.ndarray, blocks: int) -> DataFrame:
+    """Lay the zones end to end and cut them into equal blocks.
 
-    # Zones are laid end to end and cut into equal blocks. Two clusters that want each other share a zone and a place
-    # in it, so they meet in a block, and every second iteration at the latest makes progress.
-    def per_zone(values: np.ndarray) -> str:
-        return f"array({', '.join(map(str, values))})[zone]"
+    Two clusters that want each other share a zone and a place in it. So they meet in a block, and every second iteration
+    at the latest makes progress.
+    """
+    offset = F.pmod(F.expr("xxhash64(least(leader, wanted), greatest(leader, wanted))"), _entry(zone_sizes, "zone"))
+    place = _entry(np.cumsum(zone_sizes) - zone_sizes, "zone") + offset
+    return clusters.withColumn("block", (place * blocks / int(zone_sizes.sum())).cast("int")).drop("wanted")
 
-    offset = f"pmod(xxhash64(least(leader, wanted), greatest(leader, wanted)), {per_zone(zone_sizes)})"
-    place = f"{per_zone(np.cumsum(zone_sizes) - zone_sizes)} + {offset}"
-    dealt = clusters.withColumn("block", F.expr(f"int(({place}) * {blocks} div {total})")).drop("wanted")
 
+def _merge_in_blocks(dealt: DataFrame, blocks: int) -> DataFrame:
+    """One iteration: rows for the merges made and rows for the clusters left, each null in the other's columns."""
     if blocks > 1:
         rivals = (
             block_pairs(dealt, blocks, with_itself=False)

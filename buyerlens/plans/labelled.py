@@ -63,24 +63,21 @@ class LabelledClients:
         """Fitted on all clients, labelled or not."""
         return Encoding.fit(self.master)
 
-    @cached_property
-    def encoded(self) -> DataFrame:
-        """All clients with their vectors, for a single use."""
-        return self.encoding.encode(self.master.table)
-
     @cached_property
     def points(self) -> Points:
-        """All clients with their vectors, stored for many passes."""
-        return Points.store(self.encoded, self.encoding.width)
+        """All clients with their vectors."""
+        return self.encoding.points(self.master)
 
-    def centroids_of(self, encoded: DataFrame) -> Centroids:
-        return Centroids.from_table(position_moments(encoded.where("cluster IS NOT NULL")), self.encoding.width)
+    @cached_property
+    def centroids(self) -> Centroids:
+        """The mean vector of each cluster."""
+        return Centroids.from_table(position_moments(self.points.table.where("cluster IS NOT NULL")), self.points.width)
 
     @cached_property
     def model(self) -> SegmentModel:
         """The nearest-centroid model of the main labelling."""
-        steps = [lambda: self.centroids_of(self.encoded), lambda: self.segments]
-        centroids, segments = concurrently(self.master.table.sparkSession, steps)
+        spark = self.master.table.sparkSession
+        centroids, segments = concurrently(spark, [lambda: self.centroids, lambda: self.segments])
         return SegmentModel(self.encoding, centroids, segments)
 
     def refitted(self) -> DataFrame:
@@ -88,7 +85,7 @@ class LabelledClients:
 
         Without any labels there is nothing to start from, and no row.
         """
-        fit = refine(self.points, self.centroids_of(self.points.table))
+        fit = refine(self.points, self.centroids)
         outcome = {"start_cluster": F.col("cluster"), "cluster": fit.centroids.label(), "inertia": F.lit(fit.inertia)}
         return self.points.table.where(F.lit(len(fit.sizes) > 0)).withColumns(outcome)
 

@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.functions.keys import client_key
 from buyerlens.functions.text import names_where
 from buyerlens.operators.bounded import local_table
-from buyerlens.operators.clients import FILE_ORDER, client_key, earliest_per_client, first_clients
+from buyerlens.operators.clients import FILE_ORDER, earliest_per_client, first_clients
 from buyerlens.operators.listings import add_purchase_totals, portfolios, purchase_totals
 from buyerlens.operators.master import assemble_master
 from buyerlens.plans.results import MASTER
@@ -120,14 +121,14 @@ class LabelTable:
 
 def changed_clients(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
     """The clients that are new or whose measures moved, with the names of those measures and some new values."""
-    old = old_master.select(client_key(F.col("client_id")), F.struct("*").alias("old"))
+    old = old_master.select(client_key(), F.struct("*").alias("old"))
     moved = {
         name: F.expr(f"coalesce(abs({name} - old.{name}) > {CHANGE_TOLERANCE}, {name} IS DISTINCT FROM old.{name})")
         for name in COMPARED_NUMBERS
     }
     changed = names_where(moved | {"unit_categories": F.expr("unit_categories IS DISTINCT FROM old.unit_categories")})
     return (
-        new_master.select(client_key(F.col("client_id")), "*")
+        new_master.select(client_key(), "*")
         .join(old.hint("merge"), "client_key", "left")
         .withColumn("changed_columns", F.when(F.isnotnull("old"), changed))
         .where("changed_columns IS DISTINCT FROM ''")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -70,7 +70,7 @@ class Trainer:
     ) -> "Trainer":
         master = build_master(raw_clients, raw_listings)
         encoding = Encoding.fit(master)
-        return cls(master, encoding, Points.store(encoding.encode(master.table), encoding.width), settings)
+        return cls(master, encoding, encoding.points(master), settings)
 
     @cached_property
     def summary(self) -> MicroClusters:
@@ -94,20 +94,20 @@ class Trainer:
 
     def _silhouettes(self, fits: dict[int, KMeansFit]) -> dict[int, float | None]:
         labels = {f"k{k}": fit.centroids.label() for k, fit in fits.items()}
-        labelled = Points.store(self.points.table.select("row_ord", "features").withColumns(labels), self.points.width)
+        table = materialize(self.points.table.select("row_ord", "features").withColumns(labels), "labels")
+        labelled = replace(self.points, table=table)
         scores = estimate_silhouettes(labelled, list(labels), per_cluster=False, seed=self.settings.kmeans.seed)
         overall = dict(scores.select("labelling", "overall_silhouette").distinct().collect())
         return {k: overall.get(f"k{k}") for k in fits}
 
-    def with_ward_cluster(self) -> DataFrame:
-        """The encoded clients with ``ward_cluster``, a second opinion that owes nothing to any K-Means fit."""
-        return approximate_cuts(self.points, self.summary, {"ward_cluster": self.settings.k})
+    def ward_labels(self, beside: KMeansFit | None = None) -> DataFrame:
+        """Each client's ``ward_cluster``, a second opinion that owes nothing to K-Means.
 
-    def cluster(self) -> tuple[Sweep, DataFrame]:
-        """The whole model stage: the sweep and, beside it, the clients with their Ward cluster."""
-        log.info("Clustering %d clients, summarised by %d micro-clusters", self.points.count, len(self.summary))
-        sweep, clients = concurrently(self.points.table.sparkSession, [self.sweep, self.with_ward_cluster])
-        return sweep, clients
+        A fit given as ``beside`` adds its own label as ``kmeans_cluster``.
+        """
+        others = [beside.centroids.label().alias("kmeans_cluster")] if beside else []
+        encoded = self.points.table.select("row_ord", "features", "client_id", *others)
+        return approximate_cuts(encoded, self.summary, {"ward_cluster": self.settings.k}).drop("row_ord")
 
     def publish_fit(self, sweep: Sweep, folder: str) -> None:
         """Publish the sweep's curves and the trained model, without the client tables."""
@@ -139,12 +139,13 @@ def train(
     """
     spark = raw_clients.sparkSession
     trainer = Trainer.build(raw_clients, raw_listings, settings)
-    sweep, ward = trainer.cluster()
+    log.info("Clustering %d clients, summarised by %d micro-clusters", trainer.points.count, len(trainer.summary))
+    sweep, ward = concurrently(spark, [trainer.sweep, trainer.ward_labels])
     segmented, model = trainer.segment(sweep.trained)
 
     tables = {
         MASTER: trainer.master.table,
-        "ward_clusters": ward.select("client_id", "ward_cluster"),
+        "ward_clusters": ward,
         SWEEP: sweep.curves.coalesce(1),
         "segment_profile": segments.profile(segmented),
         "segment_distribution": segments.distribution(segmented),

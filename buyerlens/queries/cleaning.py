@@ -7,7 +7,7 @@ from buyerlens.operators import quality
 from buyerlens.operators.bounded import local_table
 from buyerlens.operators.clients import first_clients
 from buyerlens.operators.listings import portfolios, purchase_totals, typed_listings
-from buyerlens.operators.master import MEDIAN_FILLED, age_in_years, fill_gaps, median_fills
+from buyerlens.operators.master import MEDIAN_FILLED, age_in_years, fill_gaps
 from buyerlens.operators.medians import exact_medians
 from buyerlens.plans.results import MASTER
 from buyerlens.queries.inputs import master_in
@@ -19,8 +19,9 @@ from buyerlens.sources.tables import publish, write_csv
 
 def clean_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's first row, with categories normalised, date and score parsed, and gaps filled."""
-    clients = first_clients(read_table(spark, sf_dir, "buyers_raw")).select("row_ord", *CLIENT_COLUMNS)
-    return fill_gaps(clients, median_fills(clients, ["satisfaction_score"]))
+    raw, score = read_table(spark, sf_dir, "buyers_raw"), "satisfaction_score"
+    median = exact_medians(first_clients(raw, attributes=[score]), [score])[score]
+    return fill_gaps(first_clients(raw), {score: median.value}).select("row_ord", *CLIENT_COLUMNS)
 
 
 def clean_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def master_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def imputation_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The medians that fill missing scores and ages, and how many clients receive them."""
-    clients = first_clients(read_table(spark, sf_dir, "buyers_raw"))
+    clients = first_clients(read_table(spark, sf_dir, "buyers_raw"), attributes=["date_of_birth", "satisfaction_score"])
     medians = exact_medians(clients.withColumn("age", age_in_years(F.col("date_of_birth"))), MEDIAN_FILLED)
     rows = [(name, median.known, median.missing, median.value) for name, median in medians.items()]
     return local_table(spark, rows, "measure string, known_count bigint, imputed_count bigint, median_value double")

@@ -35,14 +35,14 @@ def standard_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's purpose and gender, with their integer codes."""
-    clients = first_clients(read_table(spark, sf_dir, "buyers_raw"))
+    clients = first_clients(read_table(spark, sf_dir, "buyers_raw"), attributes=LABEL_CODED)
     coded = Vocabulary.fit(clients, LABEL_CODED).with_codes(clients, LABEL_CODED)
     return coded.selectExpr("client_id", *LABEL_CODED, "acquisition_purpose_code AS purpose_code", "gender_code")
 
 
 def one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each client and one-hot column, the slot of the indicator that is 1."""
-    clients = first_clients(read_table(spark, sf_dir, "buyers_raw"))
+    clients = first_clients(read_table(spark, sf_dir, "buyers_raw"), attributes=ONE_HOT)
     return Vocabulary.fit(clients, ONE_HOT).indicator_slots(clients)
 
 

@@ -23,7 +23,7 @@ def _published_results(spark: SparkSession, sf_dir: str) -> Results:
 def attach_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's cluster according to its first label row, and its number of label rows."""
     clients, labels = read_tables(spark, sf_dir, "buyers_raw", "buyer_labels")
-    labelled = attach_labels(first_clients(clients), labels, [MAIN_LABELLING])
+    labelled = attach_labels(first_clients(clients, attributes=()), labels, [MAIN_LABELLING])
     return labelled.selectExpr("row_ord", "client_id", f"{MAIN_LABELLING} AS cluster", "label_rows")
 
 

@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.operators.clients import client_key, earliest_per_client, first_clients
+from buyerlens.functions.keys import client_key
+from buyerlens.operators.clients import earliest_per_client, first_clients
 from buyerlens.operators.listings import purchase_totals
 from buyerlens.operators.market import add_monthly_sales, monthly_sales
 from buyerlens.operators.master import join_purchases
@@ -71,7 +72,7 @@ def follow_scores(
 
     def merge(rows: DataFrame, source: str, batch: int) -> bool:
         scored = model.score(join_purchases(first_clients(rows), totals))
-        return table.apply(scored.select(client_key(F.col("client_id")), "row_ord", *SCORE_COLUMNS), source, batch)
+        return table.apply(scored.select(client_key(), "row_ord", *SCORE_COLUMNS), source, batch)
 
     _drain(raw_clients, merge, checkpoint)
     return table.read().select(*SCORE_COLUMNS)

@@ -11,6 +11,7 @@ from buyerlens.functions.vectors import VECTOR_TYPE, Block
 from buyerlens.operators.bounded import local_table
 from buyerlens.operators.points import Points
 from buyerlens.schema import CLIENT_FEED_SCHEMA, CSV_FILES_SCHEMA, LISTING_FEED_SCHEMA, SEGMENTED_SCHEMA
+from buyerlens.sources.scratch import materialize
 
 RECEIVED = datetime.datetime(2023, 6, 1, 8)
 
@@ -130,7 +131,7 @@ def points(spark: SparkSession, matrix, **labellings) -> Points:
         features = {"positions": positions, "values": vector[positions].tolist()}
         rows.append((number, features, *(column[number] for column in labellings.values())))
     schema = ", ".join([f"row_ord bigint, features {VECTOR_TYPE}", *(f"{name} int" for name in labellings)])
-    return Points.store(local_table(spark, rows, schema), matrix.shape[1])
+    return Points(materialize(local_table(spark, rows, schema), "points"), *matrix.shape)
 
 
 def matrix_of(encoded: Points) -> np.ndarray:

@@ -7,7 +7,6 @@ from buyerlens.operators.clients import first_clients
 from buyerlens.operators.encoding import Encoding
 from buyerlens.operators.listings import purchase_totals
 from buyerlens.operators.master import build_master, fill_gaps, join_purchases
-from buyerlens.operators.points import Points
 from buyerlens.plans.results import load_encoding, publish_encoding
 from tests import builders
 from tests.compare import assert_rows
@@ -27,7 +26,7 @@ def master(spark):
 
 def test_vectors_follow_the_hand_worked_layout(master, small_limit):
     encoding = Encoding.fit(master)
-    vectors = builders.matrix_of(Points.store(encoding.encode(master.table), encoding.width))
+    vectors = builders.matrix_of(encoding.points(master))
 
     scaled = np.zeros((3, 10))
     scaled[:, 1] = -1.224745, 0, 1.224745

@@ -55,7 +55,8 @@ def test_estimate_is_exact_for_small_clusters(spark, small_limit):
 
 @pytest.mark.parametrize("misfiled_share", [0, 0.15])
 def test_estimate_stays_within_its_error(spark, monkeypatch, misfiled_share):
-    """Misfiled rows spread the scores so widely that a second draw is needed. A low budget splits each draw."""
+    """Misfiled rows spread the scores so widely that a second draw is needed. Low limits stand in for size."""
+    monkeypatch.setattr(silhouette, "TARGETS_PER_CLUSTER", 6000)
     monkeypatch.setattr(silhouette, "MAX_SHARED_VALUES", 20_000)
     random = np.random.default_rng(8)
     groups = random.choice(2, 9000, p=[0.8, 0.2])

@@ -70,7 +70,7 @@ def test_approximate_cuts_are_nested_and_close_to_the_exact_ones(spark):
     random = np.random.default_rng(6)
     matrix = random.normal(size=(1500, 4)) + 4 * random.normal(size=(12, 4))[random.integers(12, size=1500)]
     points = builders.points(spark, matrix)
-    cuts = approximate_cuts(points, find_micro_clusters(points, seed=1, count=200), {"k10": 10, "k4": 4, "k2": 2})
+    cuts = approximate_cuts(points.table, find_micro_clusters(points, seed=1, count=200), {"k10": 10, "k4": 4, "k2": 2})
     exact = sorted(agglomerate(singletons(matrix)).merges, key=lambda merge: merge.cost)
 
     assert cuts.select("k10", "k4", "k2").distinct().count() == 10

@@ -15,6 +15,8 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
+# An underscore in the text is itself followed by this, so it is never mistaken for the mark.
+_LENT_SPACE = "_ "
 _TITLED_WORD = r"\A[A-Z][a-z]*+\z"
 _PLAIN_WORDS = r"\A[\p{L} ]*+\z"
 
@@ -42,11 +44,11 @@ def upper_case(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Strip, and capitalise each run of letters: ``ile-de-FRANCE`` gives ``Ile-De-France``.
 
-    ``initcap`` only starts a word after a space, so every non-letter is lent one for the duration of the call. Most
-    cells are plain words and skip that work.
+    ``initcap`` only starts a word after a space, so every non-letter is lent a marked one for the duration of the call.
+    Most cells are plain words and skip that work.
     """
-    spaced = F.regexp_replace(strip(text), r"\P{L}", "$0 ")
-    titled = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    spaced = F.regexp_replace(strip(text), r"\P{L}", f"$0{_LENT_SPACE}")
+    titled = F.replace(F.initcap(spaced), F.lit(_LENT_SPACE))
     plain = F.initcap(F.trim(text))
     return F.when(text.rlike(_TITLED_WORD), text).when(text.rlike(_PLAIN_WORDS), plain).otherwise(titled)
 

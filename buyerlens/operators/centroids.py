@@ -88,3 +88,20 @@ class Centroids:
     def label(self) -> Column:
         """The nearest cluster's number."""
         return self.nearest()["cluster"]
+
+
+def with_labels(encoded: DataFrame, models: dict[str, Centroids]) -> DataFrame:
+    """Add each model's nearest cluster as a column of that name. One matrix product serves all the models."""
+    clusters = np.concatenate([model.clusters for model in models.values()])
+    centres = np.vstack([model.centres for model in models.values()])
+    names, bounds = list(models), np.cumsum([0, *(len(model.clusters) for model in models.values())])
+    check_model_size(*centres.shape)
+
+    @F.arrow_udf(", ".join(f"{name} int" for name in names))
+    def nearest_clusters(vectors: pa.Array) -> pa.Array:
+        labels = np.empty((len(names), len(vectors)), np.int32)
+        for step in slices(len(vectors), _ROWS_PER_STEP):
+            labels[:, step] = clusters[Block.from_arrow(vectors[step]).nearest_in_each(centres, bounds)]
+        return pa.StructArray.from_arrays(list(labels), names)
+
+    return encoded.withColumn("labels", nearest_clusters("features")).select(*encoded.columns, "labels.*")

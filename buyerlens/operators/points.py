@@ -1,7 +1,8 @@
 """Encoded clients, and the two ways in which the clustering jobs spread NumPy work over them."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -31,6 +32,18 @@ class Points:
     count: int
     width: int
 
+    @contextmanager
+    def cached(self) -> Iterator["Points"]:
+        """Just ``row_ord`` and ``features``, held by the executors for a series of passes. Lost blocks are read again."""
+        vectors = self.table.select("row_ord", "features")
+        if vectors.storageLevel.useMemory:
+            yield replace(self, table=vectors)
+            return
+        try:
+            yield replace(self, table=vectors.persist())
+        finally:
+            vectors.unpersist()
+
     def rows_per_block(self, most: int) -> int:
         """How many vectors a task may hold as a dense matrix."""
         return min(most, max(MAX_SHARED_VALUES // self.width, _MIN_BLOCK_ROWS))

@@ -85,7 +85,8 @@ class LabelledClients:
 
         Without any labels there is nothing to start from, and no row.
         """
-        fit = refine(self.points, self.centroids)
+        with self.points.cached() as vectors:
+            fit = refine(vectors, self.centroids)
         outcome = {"start_cluster": F.col("cluster"), "cluster": fit.centroids.label(), "inertia": F.lit(fit.inertia)}
         return self.points.table.where(F.lit(len(fit.sizes) > 0)).withColumns(outcome)
 

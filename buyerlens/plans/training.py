@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import segments
 from buyerlens.operators.bounded import local_table
+from buyerlens.operators.centroids import with_labels
 from buyerlens.operators.encoding import Encoding
 from buyerlens.operators.kmeans import KMeansFit, KMeansSettings, fit_kmeans
 from buyerlens.operators.master import Master, build_master
@@ -75,27 +76,29 @@ class Trainer:
     @cached_property
     def summary(self) -> MicroClusters:
         most = max(self.settings.k, *self.settings.swept_ks, 1)
-        return find_micro_clusters(self.points, self.settings.kmeans.seed, at_least=most + 1)
+        with self.points.cached() as vectors:
+            return find_micro_clusters(vectors, self.settings.kmeans.seed, at_least=most + 1)
 
     def fit(self) -> KMeansFit:
         """K-Means at the trained k alone."""
-        return fit_kmeans(self.points, self.summary, [self.settings.k], self.settings.kmeans)[self.settings.k]
+        with self.points.cached() as vectors:
+            return fit_kmeans(vectors, self.summary, [self.settings.k], self.settings.kmeans)[self.settings.k]
 
     def sweep(self) -> Sweep:
         """Fit and score the trained k, and every swept k that is below the number of distinct vectors."""
-        ks = [k for k in self.settings.swept_ks if k < len(self.summary)]
-        fits = fit_kmeans(self.points, self.summary, sorted({*ks, self.settings.k}), self.settings.kmeans)
-        silhouettes = self._silhouettes(fits)
+        with self.points.cached() as vectors:
+            ks = [k for k in self.settings.swept_ks if k < len(self.summary)]
+            fits = fit_kmeans(vectors, self.summary, sorted({*ks, self.settings.k}), self.settings.kmeans)
+            silhouettes = self._silhouettes(vectors, fits)
         scored = [k for k in ks if silhouettes[k] is not None]
         best = min(scored, key=lambda k: (-silhouettes[k], k), default=None)
         rows = [(k, fits[k].inertia, silhouettes[k], fits[k].sizes.min(), fits[k].sizes.max(), k == best) for k in ks]
         curves = local_table(self.points.table.sparkSession, rows, _SWEEP_SCHEMA)
         return Sweep(curves, best, fits[self.settings.k], silhouettes[self.settings.k])
 
-    def _silhouettes(self, fits: dict[int, KMeansFit]) -> dict[int, float | None]:
-        labels = {f"k{k}": fit.centroids.label() for k, fit in fits.items()}
-        table = materialize(self.points.table.select("row_ord", "features").withColumns(labels), "labels")
-        labelled = replace(self.points, table=table)
+    def _silhouettes(self, vectors: Points, fits: dict[int, KMeansFit]) -> dict[int, float | None]:
+        labels = {f"k{k}": fit.centroids for k, fit in fits.items()}
+        labelled = replace(vectors, table=materialize(with_labels(vectors.table, labels), "labels"))
         scores = estimate_silhouettes(labelled, list(labels), per_cluster=False, seed=self.settings.kmeans.seed)
         overall = dict(scores.select("labelling", "overall_silhouette").distinct().collect())
         return {k: overall.get(f"k{k}") for k in fits}

@@ -44,6 +44,7 @@ def test_title_case_starts_a_word_after_any_non_letter(spark):
         "ile-de-FRANCE": "Ile-De-France",
         "\t USA\xa0\n": "Usa",
         "pellam's reach": "Pellam'S Reach",
+        "a_ b__c _": "A_ B__C _",
         "district 9b": "District 9B",
         "north  orrin": "North  Orrin",
         "верхний ТОЛЬСК": "Верхний Тольск",
@@ -57,7 +58,7 @@ def test_title_case_starts_a_word_after_any_non_letter(spark):
 
 
 @a_few_batches
-@given(batches_of("aBzéÉñЖж -'9.$\t\n\xa0"))
+@given(batches_of("aBzéÉñЖж _-'9.$\t\n\xa0"))
 def test_casing_agrees_with_python(spark, texts):
     assert evaluate(spark, title_case, texts) == [text.strip().title() for text in texts]
     assert evaluate(spark, upper_case, texts) == [text.strip().upper() for text in texts]

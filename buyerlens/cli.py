@@ -13,7 +13,7 @@ from buyerlens.plans.intake import publish_master_from_files
 from buyerlens.plans.maintenance import MasterStore
 from buyerlens.plans.reporting import publish_reports
 from buyerlens.plans.scoring import score_delivery
-from buyerlens.plans.training import TrainingSettings, retrain_when_stale, train
+from buyerlens.plans.training import TrainingSettings, retrain_when_stale, source_state, train
 from buyerlens.schema import SchemaError
 from buyerlens.session import start_session
 from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, read_csv_folders
@@ -33,7 +33,8 @@ def _feeds(spark: SparkSession, options: argparse.Namespace):
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> str:
     """Train on a source folder and publish the results."""
-    results = train(*_feeds(spark, options), options.results, _settings(options))
+    feeds = _feeds(spark, options)
+    results = train(*feeds, options.results, _settings(options), source_state(*feeds))
     results.summary.show(truncate=40)
     return f"Results published in {options.results}"
 

@@ -26,6 +26,17 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
+def prefiltered(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join that would drop them anyway, drop the rows that match none of ``keys``, if the keys prove few.
+
+    This spares a large table its shuffle when it meets a small delivery. With many keys it is returned unchanged.
+    """
+    few = collect_if_small(keys)
+    if few is None:
+        return table
+    return table.join(F.broadcast(table.sparkSession.createDataFrame(few, keys.schema)), keys.columns, "left_semi")
+
+
 def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A table of a few computed rows. Going through Arrow keeps Python workers out of its scans."""
     fields = StructType.fromDDL(schema)

@@ -167,7 +167,7 @@ def _plus_plus(summary: MicroClusters, k: int, random: np.random.Generator) -> n
         best = (outcomes @ summary.sizes).argmin()
         chosen.append(candidates[best])
         gaps = outcomes[best]
-        odds, draws = summary.sizes * gaps, 2 + int(np.log(k))
+        odds, draws = summary.sizes * gaps + np.finfo(float).tiny, 2 + int(np.log(k))
     return summary.means[chosen]
 
 

@@ -12,9 +12,14 @@ SOLD = "Sold"
 MONEY_TOTAL = "decimal(28,2)"
 
 
+def listing_feed(raw_listings: DataFrame) -> DataFrame:
+    """The raw listings with their column names normalised and checked."""
+    return conform(raw_listings, REQUIRED_LISTING_COLUMNS, "listing")
+
+
 def typed_listings(raw_listings: DataFrame) -> DataFrame:
     """Every listing with money, area and date parsed and its categories normalised. Nothing is dropped."""
-    feed = conform(raw_listings, REQUIRED_LISTING_COLUMNS, "listing")
+    feed = listing_feed(raw_listings)
     return feed.withColumns(
         {
             "listing_id": cell("listing_id"),
@@ -32,7 +37,7 @@ def typed_listings(raw_listings: DataFrame) -> DataFrame:
 
 def sales(raw_listings: DataFrame) -> DataFrame:
     """The typed listings that were sold to a named buyer. Repeated rows count each time."""
-    feed = conform(raw_listings, REQUIRED_LISTING_COLUMNS, "listing")
+    feed = listing_feed(raw_listings)
     # The null test on the raw column reaches the file scan.
     has_buyer = F.isnotnull("client_ref") & ~is_null_token("client_ref")
     return typed_listings(feed.where(has_buyer & reads_as(F.col("listing_status"), SOLD)))

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.operators.clients import FILE_ORDER, first_clients
-from buyerlens.operators.listings import portfolios, purchase_totals
+from buyerlens.operators.bounded import prefiltered
+from buyerlens.operators.clients import FILE_ORDER, client_cells, first_clients
+from buyerlens.operators.listings import listing_feed, portfolios, purchase_totals
 from buyerlens.operators.medians import exact_medians
 from buyerlens.sources.scratch import materialize
 
@@ -69,17 +70,24 @@ def join_purchases(clients: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def delivered_rows(raw_clients: DataFrame, raw_listings: DataFrame) -> DataFrame:
+    """Master rows, with their gaps unfilled, for a delivery of clients. The listings may be the whole history."""
+    buyers = client_cells(raw_clients).selectExpr("client_id AS client_ref")
+    return join_purchases(first_clients(raw_clients), purchase_totals(prefiltered(listing_feed(raw_listings), buyers)))
+
+
 def fill_gaps(rows: DataFrame, fills: Fills) -> DataFrame:
     """Replace nulls by each column's fill value, where it has one."""
     return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fills.items()})
 
 
-def assemble_master(clients: DataFrame, totals: DataFrame) -> Master:
+def assemble_master(clients: DataFrame, totals: DataFrame, without: Sequence[str] = ()) -> Master:
     """Join ``first_clients`` to ``purchase_totals`` and fill the gaps with these clients' own medians.
 
-    The joined rows are stored before the medians are taken, so the raw feeds are read exactly once.
+    The joined rows are stored before the medians are taken, so the raw feeds are read exactly once. Spark cannot
+    prune across that step, so a caller names the columns that it can do ``without``; they are never read or computed.
     """
-    rows = materialize(join_purchases(clients, totals), "master")
+    rows = materialize(join_purchases(clients, totals).drop(*without), "master")
     medians = exact_medians(rows, MEDIAN_FILLED)
     fills = {name: median.value for name, median in medians.items()}
     return Master(fill_gaps(rows, fills), medians["age"].known + medians["age"].missing, fills)

@@ -8,13 +8,10 @@ many distinct values for that is ranked by a distributed sort.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import collect_if_small
+from buyerlens.operators import bounded
 from buyerlens.operators.ranking import running_total
 from buyerlens.sources.scratch import materialize
 
@@ -31,37 +28,30 @@ class Median:
 def exact_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """The medians of several double columns, from one scan."""
     histogram = table.unpivot([], list(columns), "measure", "value").groupBy("measure", "value").count()
-    rows = collect_if_small(histogram)
-    if rows is None:
-        return _medians_by_sorting(materialize(histogram, "histogram"), columns)
-    return {column: _median_of(rows.filter(pc.field("measure") == column)) for column in columns}
+    rows = (
+        histogram.limit(bounded.MAX_SMALL_ROWS + 1)
+        .groupBy("measure")
+        .agg(*_counts(), F.expr("percentile(value, 0.5, count) AS value"), F.expr("count(*) AS distinct_values"))
+        .collect()
+    )
+    if sum(row.distinct_values for row in rows) > bounded.MAX_SMALL_ROWS:
+        rows = _medians_by_sorting(materialize(histogram, "histogram")).collect()
+    found = {row.measure: Median(row.value, row.known, row.missing) for row in rows}
+    return {column: found.get(column, Median(None, 0, 0)) for column in columns}
 
 
-def _median_of(histogram: pa.Table) -> Median:
-    values = histogram.drop_null().sort_by("value")
-    reached = np.cumsum(values["count"].to_numpy())
-    known = int(reached[-1]) if len(reached) else 0
-    missing = int(histogram["count"].to_numpy().sum()) - known
-    if not known:
-        return Median(None, known, missing)
-    middle = np.searchsorted(reached, [(known + 1) // 2, known // 2 + 1])
-    return Median(float(values["value"].to_numpy()[middle].mean()), known, missing)
+def _counts() -> list[Column]:
+    return [F.expr("sum(nvl2(value, count, 0)) AS known"), F.expr("sum(nvl2(value, 0, count)) AS missing")]
 
 
-def _medians_by_sorting(histogram: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
-    has_value = F.col("value").isNotNull()
-    counts = histogram.groupBy("measure").agg(
-        F.sum(F.when(has_value, F.col("count")).otherwise(0)).alias("known"),
-        F.sum(F.when(has_value, 0).otherwise(F.col("count"))).alias("missing"),
-    )
+def _medians_by_sorting(histogram: DataFrame) -> DataFrame:
+    counts = histogram.groupBy("measure").agg(*_counts())
     # The one or two values whose run of equal rows touches the half-way point.
     middles = (
-        running_total(histogram.where(has_value), "measure", ["value"], F.col("count"), "reached")
+        running_total(histogram.dropna(), "measure", ["value"], F.col("count"), "reached")
         .join(counts, "measure")
         .where("2 * reached >= known AND 2 * (reached - count) <= known")
         .groupBy("measure")
         .agg(F.avg("value").alias("value"))
     )
-    rows = counts.join(middles, "measure", "left").collect()
-    found = {row.measure: Median(row.value, row.known, row.missing) for row in rows}
-    return {column: found.get(column, Median(None, 0, 0)) for column in columns}
+    return counts.join(middles, "measure", "left")

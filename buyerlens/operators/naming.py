@@ -71,7 +71,8 @@ def name_clusters(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def naming(rule: Rule, reason: str):
         return F.expr(f"struct({rule.segment_id} segment_id, '{rule.segment_name}' segment_name, {reason} reason)")
 
-    named = profiles.withColumns(
+    # There is one profile per cluster, so the windows below share a single small partition and need no shuffle.
+    named = profiles.coalesce(1).withColumns(
         {f"median_{name}": F.median(name).over(grouping) for name in TESTED_MEASURES}
         | {"naming": naming(LEFTOVER, "'leftover'")}
     )
@@ -91,4 +92,5 @@ def segment_map(clustered: DataFrame) -> DataFrame:
 
 def with_segments(clustered: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
     """Add each row's segment from a ``segment_map``. By default, rows without a cluster drop out."""
-    return clustered.join(segments, "cluster", how).select(*clustered.columns, "segment_id", "segment_name")
+    others = [name for name in clustered.columns if name != "cluster"]
+    return clustered.join(segments, "cluster", how).selectExpr(*others, *segments.columns)

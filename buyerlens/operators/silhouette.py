@@ -4,7 +4,7 @@ A client scores ``(b - a) / max(a, b)``, where a is its mean distance to the res
 distance to another cluster; it scores 0 if it is alone or both are 0. MLlib's evaluator squares the distances, which
 is a different measure.
 
-Both methods return one row per cluster: cluster, clients, mean_silhouette and overall_silhouette. The last two are null
+The exact method and the estimate return one row per cluster: cluster, clients, mean_silhouette and overall_silhouette. The last two are null
 unless n clients form between 2 and n - 1 clusters. Clients with a null label are left out.
 """
 
@@ -61,7 +61,16 @@ def _distance_steps(left: np.ndarray, right: np.ndarray):
 
 
 def exact_silhouette(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Score every client against every other. The work is spread evenly, but grows with the square of their number."""
+    """The means of ``exact_scores``."""
+    scores = exact_scores(points, labelling, block_rows)
+    return _with_overall(scores.groupBy("cluster").agg(F.expr("count(*) clients"), F.expr("avg(silhouette) score")), [])
+
+
+def exact_scores(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each row_ord's cluster, its ``silhouette``, and its ``neighbour_cluster``, the other one nearest on average.
+
+    Every client is measured against every other. The work is spread evenly, but grows with the square of their number.
+    """
     blocks = max(ceil(points.count / points.rows_per_block(block_rows)), 1)
     labelled = points.table.where(F.isnotnull(labelling)).select(
         "row_ord",
@@ -72,7 +81,7 @@ def exact_silhouette(points: Points, labelling: str = "cluster", block_rows: int
     sums = block_pairs(labelled, blocks, with_itself=True).applyInArrow(
         _pair_distance_sums, "row_ord bigint, cluster int, target int, members bigint, distance double"
     )
-    per_cluster = (
+    return (
         sums.repartition("row_ord")
         .groupBy("row_ord", "cluster", "target")
         .agg(F.expr("try_divide(sum(distance), sum(members) - int(target = cluster))").alias("mean_distance"))
@@ -80,11 +89,15 @@ def exact_silhouette(points: Points, labelling: str = "cluster", block_rows: int
         .agg(
             F.expr("min(mean_distance) FILTER (WHERE target = cluster)").alias("a"),
             F.expr("min(mean_distance) FILTER (WHERE target != cluster)").alias("b"),
+            F.expr("min(struct(mean_distance, target)) FILTER (WHERE target != cluster)").alias("nearest"),
+        )
+        .selectExpr(
+            "row_ord",
+            "cluster",
+            "coalesce(try_divide(b - a, greatest(a, b)), 0) AS silhouette",
+            "nearest.target AS neighbour_cluster",
         )
-        .groupBy("cluster")
-        .agg(F.count("*").alias("clients"), F.expr("avg(coalesce(try_divide(b - a, greatest(a, b)), 0)) AS score"))
     )
-    return _with_overall(per_cluster, [])
 
 
 def _pair_distance_sums(rows: pa.Table) -> pa.Table:

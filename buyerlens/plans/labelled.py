@@ -18,7 +18,6 @@ from buyerlens.operators.naming import segment_map, with_segments
 from buyerlens.operators.points import Points
 from buyerlens.operators.validation import rank_labellings
 from buyerlens.plans.results import write_results
-from buyerlens.schema import SEGMENTED_COLUMNS
 from buyerlens.session import concurrently
 from buyerlens.sources.versions import new_version
 
@@ -45,9 +44,11 @@ class LabelledClients:
         labels: DataFrame,
         main: str = MAIN_LABELLING,
         labellings: Sequence[str] = LABELLINGS,
+        without: Sequence[str] = (),
     ) -> "LabelledClients":
         clients = attach_labels(first_clients(raw_clients), labels, labellings).drop("label_rows")
-        return cls(assemble_master(clients.withColumn("cluster", F.col(main)), purchase_totals(raw_listings)), main, labellings)
+        master = assemble_master(clients.withColumn("cluster", F.col(main)), purchase_totals(raw_listings), without)
+        return cls(master, main, labellings)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -56,7 +57,7 @@ class LabelledClients:
     @cached_property
     def segmented(self) -> DataFrame:
         """The labelled clients with their named segments."""
-        return with_segments(self.master.table, self.segments).select(*SEGMENTED_COLUMNS)
+        return with_segments(self.master.table.drop(*self.labellings), self.segments)
 
     @cached_property
     def encoding(self) -> Encoding:

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from buyerlens.operators.clients import first_clients
-from buyerlens.operators.listings import purchase_totals
-from buyerlens.operators.master import join_purchases
+from buyerlens.operators.master import delivered_rows
 from buyerlens.plans.results import load_model
 from buyerlens.sources.tables import publish
 
@@ -18,5 +16,5 @@ def score_delivery(raw_clients: DataFrame, raw_listings: DataFrame, model_folder
     ``raw_listings`` must hold all purchases of these clients, earlier ones included.
     """
     model = load_model(raw_clients.sparkSession, model_folder)
-    scored = model.score(join_purchases(first_clients(raw_clients), purchase_totals(raw_listings)))
+    scored = model.score(delivered_rows(raw_clients, raw_listings))
     return publish(scored.select(*SCORE_COLUMNS), folder, SCORES)

@@ -142,8 +142,10 @@ def train(
     """
     spark = raw_clients.sparkSession
     trainer = Trainer.build(raw_clients, raw_listings, settings)
-    log.info("Clustering %d clients, summarised by %d micro-clusters", trainer.points.count, len(trainer.summary))
-    sweep, ward = concurrently(spark, [trainer.sweep, trainer.ward_labels])
+    with trainer.points.cached():
+        summary = trainer.summary
+        log.info("Clustering %d clients, summarised by %d micro-clusters", trainer.points.count, len(summary))
+        sweep, ward = concurrently(spark, [trainer.sweep, trainer.ward_labels])
     segmented, model = trainer.segment(sweep.trained)
 
     tables = {
@@ -172,23 +174,23 @@ class RetrainOutcome(NamedTuple):
     error: Exception | None = None
 
 
-def latest_arrival(raw_clients: DataFrame, raw_listings: DataFrame) -> str:
-    """The latest ``received_at`` in the two feeds, as text that sorts in time order; empty without rows."""
+def source_state(raw_clients: DataFrame, raw_listings: DataFrame) -> dict[str, str]:
+    """A note for ``train`` with the feeds' latest ``received_at``, as text that sorts in time order."""
     clients = conform(raw_clients, ("received_at",), "client").select("received_at")
     listings = conform(raw_listings, ("received_at",), "listing").select("received_at")
-    return clients.union(listings).selectExpr("string(max(received_at))").first()[0] or ""
+    return {"covers_until": clients.union(listings).selectExpr("string(max(received_at))").first()[0] or ""}
 
 
 def retrain_when_stale(
     raw_clients: DataFrame, raw_listings: DataFrame, folder: str, settings: TrainingSettings = TrainingSettings()
 ) -> RetrainOutcome:
     """Train only if the folder has no results, or if rows have arrived after the last that they cover."""
-    latest = latest_arrival(raw_clients, raw_listings)
+    state = source_state(raw_clients, raw_listings)
     version = current_version(raw_clients.sparkSession, folder)
-    if version is not None and latest <= version.note.get("covers_until", ""):
+    if version is not None and state["covers_until"] <= version.note.get("covers_until", ""):
         return RetrainOutcome(False, "skipped")
     try:
-        train(raw_clients, raw_listings, folder, settings, {"covers_until": latest})
+        train(raw_clients, raw_listings, folder, settings, state)
     except Exception as error:
         log.exception("Retraining failed; the earlier results in %s stay in force", folder)
         return RetrainOutcome(True, "failed", error)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.plans.intake import INTAKE, publish_master_from_files
-from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, Intake, check_headers
+from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, Intake, check_headers, split_files
 from buyerlens.sources.feeds import read_table
 from buyerlens.sources.scratch import scratch_folder
 
@@ -28,6 +28,11 @@ def csv_scan_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _intake(spark, sf_dir, PROPERTIES).listings
 
 
+def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files and records that intake sets aside, with their text and the reason, to send back to the branches."""
+    return Intake(split_files(read_table(spark, sf_dir, "csv_exports"))).quarantine
+
+
 def master_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The master table of the delivered files, as published."""
     return publish_master_from_files(read_table(spark, sf_dir, "csv_exports"), scratch_folder(spark, "results"))

@@ -28,7 +28,7 @@ def _records_step(name: str, feed: str, columns: tuple[str, ...]) -> str:
 
 FILE_STEPS = f"""
     files AS (
-        SELECT file_id, feed, regexp_extract_all(ltrim(csv_text, chr(65279)), '{_RECORD}') AS lines,
+        SELECT file_id, feed, csv_text, regexp_extract_all(ltrim(csv_text, chr(65279)), '{_RECORD}') AS lines,
                CASE feed WHEN 'clients' THEN {sorted(CLIENT_COLUMNS)}
                          WHEN 'properties' THEN {sorted(REQUIRED_LISTING_COLUMNS)} ELSE [] END AS required
         FROM csv_exports
@@ -39,11 +39,13 @@ FILE_STEPS = f"""
     ),
     checked AS (
         SELECT *, len(required) > 0
-                  AND list_sort(list_filter(names, lambda title: list_contains(required, title))) = required AS accepted
+                  AND list_sort(list_filter(names, lambda title: list_contains(required, title))) = required AS accepted,
+               coalesce(array_to_string(list_filter(required, lambda title: NOT list_contains(names, title)), ','), '')
+                   AS missing_names
         FROM headers
     ),
     records AS (
-        SELECT file_id, feed, names, record_no, {_fields("line")} AS fields
+        SELECT file_id, feed, names, record_no, line, {_fields("line")} AS fields
         FROM (SELECT file_id, feed, names, unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS record_no
               FROM checked WHERE accepted)
     ),
@@ -52,14 +54,22 @@ FILE_STEPS = f"""
 
 CSV_HEADER_CHECK = statement(
     FILE_STEPS,
-    """SELECT file_id, feed, coalesce(array_to_string(names, ','), '') AS header_names,
-              coalesce(array_to_string(list_filter(required, lambda title: NOT list_contains(names, title)), ','), '')
-                  AS missing_names,
-              accepted
+    """SELECT file_id, feed, coalesce(array_to_string(names, ','), '') AS header_names, missing_names, accepted
        FROM checked""",
 )
 CSV_SCAN_CLIENTS = statement(FILE_STEPS, "SELECT * FROM client_records")
 CSV_SCAN_LISTINGS = statement(FILE_STEPS, "SELECT * FROM listing_records")
+CSV_QUARANTINE = statement(
+    FILE_STEPS,
+    """SELECT file_id, record_no, feed, 'more fields than the header' AS reason, line AS text
+       FROM records WHERE len(fields) > len(names)
+       UNION ALL
+       SELECT file_id, 0, feed,
+              CASE WHEN required = [] THEN 'unknown feed' WHEN names = [] THEN 'empty file'
+                   WHEN missing_names != '' THEN 'missing columns: ' || missing_names ELSE 'repeated columns' END,
+              csv_text
+       FROM checked WHERE NOT accepted""",
+)
 MASTER_FROM_CSV = statement(
     FILE_STEPS,
     clients_step("clients", "client_records", _ORDER),

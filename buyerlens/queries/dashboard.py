@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.operators import dashboard, filters
 from buyerlens.plans.reporting import publish_reports, report_inventory
 from buyerlens.plans.results import load_results
-from buyerlens.queries.inputs import labelled_in
+from buyerlens.queries.inputs import labelled_in, reported_in
 from buyerlens.sources.feeds import read_table
 from buyerlens.sources.scratch import scratch_folder
 from buyerlens.sources.tables import publish
@@ -16,23 +16,23 @@ def _views(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _selection(spark: SparkSession, sf_dir: str, *details: str) -> DataFrame:
-    return filters.tallies_for_views(labelled_in(spark, sf_dir).segmented, _views(spark, sf_dir), *details)
+    return filters.tallies_for_views(reported_in(spark, sf_dir).segmented, _views(spark, sf_dir), *details)
 
 
 def filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The choices that each of the four filters offers."""
-    return filters.options(labelled_in(spark, sf_dir).segmented)
+    return filters.options(reported_in(spark, sf_dir).segmented)
 
 
 def filter_combinations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Segment figures for every filter setting, as published."""
-    figures = filters.figures_for_every_setting(labelled_in(spark, sf_dir).segmented)
+    figures = filters.figures_for_every_setting(reported_in(spark, sf_dir).segmented)
     return publish(figures, scratch_folder(spark, "reports"), "filter_combinations")
 
 
 def apply_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clients that each view selects."""
-    selected = filters.select_for_views(labelled_in(spark, sf_dir).segmented, _views(spark, sf_dir))
+    selected = filters.select_for_views(reported_in(spark, sf_dir).segmented, _views(spark, sf_dir))
     return selected.select("view_id", "client_id", *filters.FILTERS, "segment_name", "total_investment")
 
 
@@ -106,7 +106,7 @@ def financing_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segment_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first fifty clients of each view's picked segment."""
-    return dashboard.first_members(labelled_in(spark, sf_dir).segmented, _views(spark, sf_dir))
+    return dashboard.first_members(reported_in(spark, sf_dir).segmented, _views(spark, sf_dir))
 
 
 def dashboard_reports(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators.clients import first_clients
+from buyerlens.operators.contrasts import drift
 from buyerlens.operators.encoding import LABEL_CODED, ONE_HOT, SCALED, Encoding, Vocabulary, fit_scales
-from buyerlens.operators.listings import purchase_totals
-from buyerlens.operators.master import fill_gaps, join_purchases
+from buyerlens.operators.master import fill_gaps
 from buyerlens.operators.quality import quantiles
 from buyerlens.plans.results import load_encoding, publish_encoding
-from buyerlens.queries.inputs import all_listings_in, master_in
+from buyerlens.queries.inputs import master_in, new_master_rows_in
 from buyerlens.sources.feeds import read_table
 from buyerlens.sources.scratch import scratch_folder
 
@@ -62,6 +62,10 @@ def preprocessor_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_new_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newly delivered clients' vectors in long form, under the saved encoding."""
     encoding = _saved_encoding(spark, sf_dir)
-    clients = first_clients(read_table(spark, sf_dir, "new_buyers"))
-    rows = join_purchases(clients, purchase_totals(all_listings_in(spark, sf_dir)))
-    return encoding.encode_long(fill_gaps(rows, encoding.fills))
+    return encoding.encode_long(fill_gaps(new_master_rows_in(spark, sf_dir), encoding.fills))
+
+
+def delivery_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the new clients lie from the training clients on each feature: a sign that it is time to retrain."""
+    master = master_in(spark, sf_dir)
+    return drift(master.table, fill_gaps(new_master_rows_in(spark, sf_dir), master.fills))

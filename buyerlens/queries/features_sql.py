@@ -48,6 +48,20 @@ def _vectors_step(name: str, master: str) -> str:
     )"""
 
 
+def traits_step(rows: str, group: str) -> str:
+    """Every row's value for each numeric feature and, as 0 or 1, for each category that occurs."""
+    selects = [
+        f"SELECT {group}, '{name}' AS feature, NULL::VARCHAR AS category, {name}::DOUBLE AS value FROM {rows}"
+        for name in encoding.SCALED
+    ]
+    selects += [
+        f"""SELECT {group}, '{name}', category, ({name} IS NOT DISTINCT FROM category)::INT
+            FROM {rows}, (SELECT DISTINCT {name} AS category FROM {rows})"""
+        for name in encoding.CATEGORICAL
+    ]
+    return f"traits AS ({' UNION ALL '.join(selects)})"
+
+
 # The fitted state and the training clients' vectors in long form. Needs ``master``.
 ENCODING_STEPS = f"""
     scales AS (
@@ -107,3 +121,13 @@ PREPROCESSOR_ROUNDTRIP = statement(
         SELECT (10 + (SELECT count(*) FROM slots) + place)::INT, category, 'label', feature, NULL, NULL, NULL, code
         FROM codes""",
 )
+DELIVERY_DRIFT = statement(
+    MASTER_STEPS,
+    ENCODING_STEPS,
+    NEW_VECTORS_STEPS,
+    traits_step("(SELECT false AS is_new, * FROM master UNION ALL SELECT true, * FROM new_master)", "is_new"),
+    f"""SELECT feature, category, avg(value) FILTER (NOT is_new) AS training_mean, avg(value) FILTER (is_new) AS new_mean,
+               feature IN {encoding.CATEGORICAL} AND training_mean = 0 AS is_unseen,
+               (new_mean - training_mean) / nullif(stddev_pop(value) FILTER (NOT is_new), 0) AS shift
+        FROM traits GROUP BY feature, category""",
+)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.operators.master import Master, build_master
+from buyerlens.operators.master import Master, build_master, delivered_rows
 from buyerlens.plans.labelled import LabelledClients
 from buyerlens.plans.results import publish_model
 from buyerlens.plans.training import Trainer
-from buyerlens.sources.feeds import read_tables
+from buyerlens.sources.feeds import read_table, read_tables
 from buyerlens.sources.scratch import scratch_folder
 
+_PURCHASE_DETAILS = ("avg_sale_price", "avg_floor_area", "max_sale_price", "unit_categories", "price_per_sqft")
+
 
 def master_in(spark: SparkSession, sf_dir: str) -> Master:
     return build_master(*read_tables(spark, sf_dir, "buyers_raw", "listings_raw"))
@@ -18,8 +20,14 @@ def trainer_in(spark: SparkSession, sf_dir: str) -> Trainer:
     return Trainer.build(*read_tables(spark, sf_dir, "buyers_raw", "listings_raw"))
 
 
-def labelled_in(spark: SparkSession, sf_dir: str) -> LabelledClients:
-    return LabelledClients.build(*read_tables(spark, sf_dir, "buyers_raw", "listings_raw", "buyer_labels"))
+def labelled_in(spark: SparkSession, sf_dir: str, without: tuple[str, ...] = ()) -> LabelledClients:
+    tables = read_tables(spark, sf_dir, "buyers_raw", "listings_raw", "buyer_labels")
+    return LabelledClients.build(*tables, without=without)
+
+
+def reported_in(spark: SparkSession, sf_dir: str) -> LabelledClients:
+    """The labelled clients, without the purchase details that neither naming nor any report uses."""
+    return labelled_in(spark, sf_dir, without=_PURCHASE_DETAILS)
 
 
 def all_listings_in(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,6 +36,10 @@ def all_listings_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.unionByName(delivery)
 
 
+def new_master_rows_in(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return delivered_rows(read_table(spark, sf_dir, "new_buyers"), all_listings_in(spark, sf_dir))
+
+
 def saved_model_folder(spark: SparkSession, labelled: LabelledClients) -> str:
     """Save the nearest-centroid model of the labelled clients, and say where."""
     folder = scratch_folder(spark, "model")

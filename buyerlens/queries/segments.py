@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators import market, naming, segments
+from buyerlens.operators import contrasts, market, naming, segments
 from buyerlens.operators.clients import attach_labels, first_clients
 from buyerlens.plans.labelled import MAIN_LABELLING
 from buyerlens.plans.results import SEGMENTED, SUMMARY, Results, load_results
-from buyerlens.queries.inputs import labelled_in, master_in
+from buyerlens.queries.inputs import labelled_in, master_in, reported_in
 from buyerlens.schema import SEGMENTED_COLUMNS
 from buyerlens.sources.feeds import read_table, read_tables
 from buyerlens.sources.scratch import scratch_folder
@@ -29,7 +29,7 @@ def attach_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seven means from which each cluster is named."""
-    return naming.profiles_of(labelled_in(spark, sf_dir).master.table)
+    return naming.profiles_of(reported_in(spark, sf_dir).master.table)
 
 
 def profile_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def profile_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def name_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The segment that each cluster of each of the three filings is given, and why."""
-    labelled = labelled_in(spark, sf_dir)
+    labelled = reported_in(spark, sf_dir)
     clients = labelled.master.table.drop("cluster")
     others = [name for name in clients.columns if name not in labelled.labellings]
     filed = clients.unpivot(others, list(labelled.labellings), "labelling", "cluster")
@@ -53,18 +53,18 @@ def segmented_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each segment's size, rounded means and most common origins, as published in CSV."""
-    summary = segments.summarize(labelled_in(spark, sf_dir).segmented)
+    summary = segments.summarize(reported_in(spark, sf_dir).segmented)
     return publish(summary, scratch_folder(spark, "results"), SUMMARY, write_csv)
 
 
 def segment_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The segments compared on investment, satisfaction and loan use."""
-    return segments.profile(labelled_in(spark, sf_dir).segmented)
+    return segments.profile(reported_in(spark, sf_dir).segmented)
 
 
 def segment_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the client base splits across the segments."""
-    return segments.distribution(labelled_in(spark, sf_dir).segmented)
+    return segments.distribution(reported_in(spark, sf_dir).segmented)
 
 
 def metrics_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,14 +90,19 @@ def market_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def financing_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How loan demand varies with age in each segment."""
-    return market.loan_demand_by_age(labelled_in(spark, sf_dir).segmented)
+    return market.loan_demand_by_age(reported_in(spark, sf_dir).segmented)
 
 
 def segment_unit_preferences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which kinds of unit each segment buys."""
-    return market.unit_preferences(labelled_in(spark, sf_dir).segmented, read_table(spark, sf_dir, "listings_raw"))
+    return market.unit_preferences(reported_in(spark, sf_dir).segmented, read_table(spark, sf_dir, "listings_raw"))
 
 
 def regional_targeting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each segment lives, and where it is denser than average."""
-    return market.regional_density(labelled_in(spark, sf_dir).segmented)
+    return market.regional_density(reported_in(spark, sf_dir).segmented)
+
+
+def segment_traits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What really sets each segment apart, which its name, when given by a fallback, may not tell."""
+    return contrasts.segment_traits(labelled_in(spark, sf_dir).segmented)

@@ -1,6 +1,8 @@
 """DuckDB SQL for the segment queries."""
 
+from buyerlens.operators.encoding import SCALED
 from buyerlens.queries.cleaning_sql import MASTER_STEPS, statement
+from buyerlens.queries.features_sql import traits_step
 
 _TESTED = ("corporate_rate", "investment_rate", "avg_investment", "avg_satisfaction", "loan_rate")
 _MEDIANS = ", ".join(f"median({name}) AS {name}" for name in _TESTED)
@@ -154,3 +156,13 @@ REGIONAL_TARGETING = statement(
               row_number() OVER (PARTITION BY segment_name ORDER BY buyers DESC, country, region)::INT AS place_rank
        FROM places""",
 )
+SEGMENT_TRAITS = statement(
+    SEGMENTED_STEPS,
+    traits_step("segmented", "segment_name"),
+    f"""SELECT segment_name, feature, category, avg(value) AS segment_mean, overall_mean,
+               (segment_mean - overall_mean) / nullif(deviation, 0) AS effect
+        FROM (SELECT *, avg(value) OVER trait AS overall_mean, stddev_pop(value) OVER trait AS deviation
+              FROM traits WINDOW trait AS (PARTITION BY feature, category))
+        GROUP BY segment_name, feature, category, overall_mean, deviation
+        HAVING feature IN {SCALED} OR segment_mean > 0""",
+)

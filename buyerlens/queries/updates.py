@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.plans.maintenance import CHANGES, ClientTable, LabelTable, MasterStore, PortfolioTable
 from buyerlens.plans.results import load_model
 from buyerlens.plans.scoring import score_delivery
-from buyerlens.queries.inputs import all_listings_in, labelled_in, saved_model_folder
+from buyerlens.queries.inputs import all_listings_in, labelled_in, reported_in, saved_model_folder
 from buyerlens.schema import CLIENT_COLUMNS, CLIENT_FEED_SCHEMA, CSV_FILES_SCHEMA, LISTING_FEED_SCHEMA
 from buyerlens.session import concurrently
 from buyerlens.sources.feeds import read_table, read_tables, stream_table
@@ -107,5 +107,5 @@ def stream_score_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_segment_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each segment's monthly purchases in a stream of new listings."""
-    listings, segmented = _stream(spark, sf_dir, "new_listings"), labelled_in(spark, sf_dir).segmented
+    listings, segmented = _stream(spark, sf_dir, "new_listings"), reported_in(spark, sf_dir).segmented
     return upkeep.follow_segment_sales(listings, segmented, *_table_and_checkpoint(spark))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.keys import client_key
-from buyerlens.operators.clients import earliest_per_client, first_clients
-from buyerlens.operators.listings import purchase_totals
+from buyerlens.operators.bounded import prefiltered
+from buyerlens.operators.clients import client_cells, earliest_per_client, first_clients
+from buyerlens.operators.listings import listing_feed, purchase_totals
 from buyerlens.operators.market import add_monthly_sales, monthly_sales
 from buyerlens.operators.master import join_purchases
 from buyerlens.operators.model import SegmentModel
@@ -71,7 +72,8 @@ def follow_scores(
     totals = materialize(purchase_totals(raw_listings), "totals")
 
     def merge(rows: DataFrame, source: str, batch: int) -> bool:
-        scored = model.score(join_purchases(first_clients(rows), totals))
+        their_totals = prefiltered(totals, client_cells(rows).select("client_key"))
+        scored = model.score(join_purchases(first_clients(rows), their_totals))
         return table.apply(scored.select(client_key(), "row_ord", *SCORE_COLUMNS), source, batch)
 
     _drain(raw_clients, merge, checkpoint)
@@ -83,7 +85,8 @@ def follow_segment_sales(raw_listings: DataFrame, segmented: DataFrame, folder:
     table = IncrementalTable(raw_listings.sparkSession, folder, add_monthly_sales)
 
     def merge(rows: DataFrame, source: str, batch: int) -> bool:
-        return table.apply(monthly_sales(segmented, rows), source, batch)
+        buyers = prefiltered(segmented, listing_feed(rows).selectExpr("client_ref AS client_id"))
+        return table.apply(monthly_sales(buyers, rows), source, batch)
 
     _drain(raw_listings, merge, checkpoint)
     return table.read().withColumns({name: F.col(name).cast("double") for name in ("total_price", "max_price")})

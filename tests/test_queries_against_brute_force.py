@@ -175,6 +175,17 @@ def test_silhouettes(spark, medium, query, cluster_error, overall_error):
     ]
 
 
+def test_client_silhouettes(spark, small):
+    matrix, labels = small.filed()
+    filed = small.clients.loc[small.clients.desk_group.notna(), ["client_id"]]
+    rows = filed.merge(groupings.client_silhouettes(spark, small.folder).toPandas(), how="left")
+    apart = np.array([brute_force.distances(matrix[labels == label], matrix).mean(axis=0) for label in range(4)])
+    apart[labels, np.arange(len(labels))] = np.inf
+
+    assert np.allclose(rows.silhouette, brute_force.silhouettes(matrix, labels))
+    assert np.array_equal(rows.cluster, labels) and np.array_equal(rows.neighbour_cluster, apart.argmin(axis=0))
+
+
 def test_best_k_and_the_stored_quality_figures(spark, small):
     ranked = {row.labelling: row for row in groupings.best_k(spark, small.folder).collect()}
     for labelling, row in ranked.items():

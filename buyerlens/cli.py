@@ -15,10 +15,10 @@ from buyerlens.plans.reporting import publish_reports
 from buyerlens.plans.scoring import score_delivery
 from buyerlens.plans.training import TrainingSettings, retrain_when_stale, source_state, train
 from buyerlens.schema import SchemaError
-from buyerlens.session import start_session
 from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, read_csv_folders
 from buyerlens.sources.feeds import read_parquet, read_sources
 from buyerlens.streaming.refresh import refresh
+from buyerlens.support.session import start_session
 
 _SOURCE_HELP = "folder with clients.csv and properties.csv, or with buyers_raw.parquet and listings_raw.parquet"
 

@@ -57,10 +57,10 @@ def first_clients(
 
     Ids compare exactly. A missing or unreadable score stays null, since its fill depends on all other clients.
     """
-    cells = client_cells(raw_clients, order).selectExpr("client_key", *order, "client_id", *attributes, "1 AS rows_seen")
+    cells = client_cells(raw_clients, order).selectExpr("client_key", *order, "client_id", *attributes)
     cleaned = {name: CLEANERS[name](F.col(name)) for name in attributes}
     filled = {name: F.coalesce(cleaned[name], F.lit(UNKNOWN)) for name in attributes if name in FILLED_WITH_UNKNOWN}
-    return earliest_per_client(cells, order).withColumns(cleaned | filled)
+    return earliest_per_client(cells.withColumn("rows_seen", F.lit(1)), order).withColumns(cleaned | filled)
 
 
 def attach_labels(clients: DataFrame, labels: DataFrame, labellings: Sequence[str]) -> DataFrame:

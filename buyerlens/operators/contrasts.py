@@ -52,8 +52,8 @@ def drift(training_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
 def segment_traits(segmented: DataFrame) -> DataFrame:
     """Each segment's feature means and category shares beside those of all segmented clients.
 
-    ``effect`` is the difference in overall deviations, so the largest effects, either way, are what sets a segment apart.
-    A category that a segment lacks has no row.
+    ``effect`` is the difference in overall deviations, so the largest effects, either way, are what sets a segment
+    apart. A category that a segment lacks has no row.
     """
     overall = _feature_means(segmented).withColumnRenamed("mean", "overall_mean")
     per_segment = _feature_means(segmented, ["segment_name"]).drop("deviation")

@@ -4,7 +4,7 @@
 reports that also take ``views``.
 """
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.formatting import count_text, decimal_text, dollar_text, percent_of, percent_text, rounded
@@ -40,7 +40,7 @@ def _count_by(selection: DataFrame, *columns: str) -> DataFrame:
     return selection.groupBy("view_id", *columns).agg(tallies.buyers())
 
 
-def _rank_in_view(*order):
+def _rank_in_view(*order: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy("view_id").orderBy(*order))
 
 
@@ -70,7 +70,8 @@ def profile_metrics(selection: DataFrame) -> DataFrame:
     """Three labelled metrics per view and segment, one per row, for a grouped chart."""
     keys = ["view_id", "segment_name"]
     profiles = selection.groupBy(*keys).agg(*tallies.profile_measures())
-    return profiles.unpivot(keys, [F.col(name).alias(label) for name, label in METRIC_LABELS.items()], "metric", "value")
+    labelled = [F.col(name).alias(label) for name, label in METRIC_LABELS.items()]
+    return profiles.unpivot(keys, labelled, "metric", "value")
 
 
 # Investor behaviour
@@ -216,5 +217,9 @@ def first_members(segmented: DataFrame, views: DataFrame, count: int = MEMBERS_S
         .where(f"position <= {count}")
         .drop("position")
     )
-    ranked = _offered(select_for_views(candidates, views)).withColumn("position", _rank_in_view("segment_name", "row_ord"))
-    return _first_segment(ranked.where(f"position <= {count}")).select("view_id", "position", *MEMBER_COLUMNS)
+    ranked = (
+        _offered(select_for_views(candidates, views))
+        .withColumn("position", _rank_in_view("segment_name", "row_ord"))
+        .where(f"position <= {count}")
+    )
+    return _first_segment(ranked).select("view_id", "position", *MEMBER_COLUMNS)

@@ -13,12 +13,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import MAX_SMALL_ROWS, collect_if_small, local_table
 from buyerlens.operators.master import MEDIAN_FILLED, Fills, Master
 from buyerlens.operators.points import Points
-from buyerlens.operators.ranking import numbered
-from buyerlens.session import concurrently
-from buyerlens.sources.scratch import materialize
+from buyerlens.support.bounded import MAX_SMALL_ROWS, collect_if_small, local_table
+from buyerlens.support.ranking import numbered
+from buyerlens.support.scratch import materialize
+from buyerlens.support.session import concurrently
 
 # The features, in the order of their positions in the vector.
 SCALED = (
@@ -217,7 +217,7 @@ class Encoding:
         )
 
     def points(self, master: Master) -> Points:
-        """The encoded master table. Encoding anew in each pass is cheaper than storing vectors, unless it takes a join."""
+        """The encoded master table. Encoding on each read is cheaper than storing vectors, unless it takes a join."""
         encoded = self.encode(master.table)
         if len(self.vocabulary.short_lists) < len(CATEGORICAL):
             encoded = materialize(encoded, "points")
@@ -255,3 +255,8 @@ class Encoding:
                 F.when(is_label, F.col("code")).alias("code"),
             )
         )
+
+    def layout(self) -> DataFrame:
+        """One row per position of the vector, with its feature and, for an indicator, its category."""
+        category = "if(kind = 'one_hot', category, NULL) AS category"
+        return self.describe().where("coalesce(code, 0) = 0").selectExpr("position", "feature", category)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerlens.operators import tallies
-from buyerlens.operators.bounded import local_table
+from buyerlens.support.bounded import local_table
 
 ALL = "All"
 # Each filter's bit in a ``filter_mask``.

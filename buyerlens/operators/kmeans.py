@@ -9,7 +9,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -92,12 +91,14 @@ def lloyd(points: Points, starts: Sequence[Centroids], settings: KMeansSettings)
                 fits[index], unsettled[index] = fit, _Run(means, fit)
                 gain = run.previous.inertia - fit.inertia if run.previous else np.inf
                 prospects[index] = fit.inertia - settings.patience * gain
-        running = {index: run for index, run in unsettled.items() if prospects[index] <= to_beat[len(fits[index].sizes)]}
+        running = {
+            index: run for index, run in unsettled.items() if prospects[index] <= to_beat[len(run.centroids.clusters)]
+        }
     return fits
 
 
 def _settled_fit(run: _Run, fit: KMeansFit, moved_share: float, settings: KMeansSettings) -> KMeansFit | None:
-    """The clients that just moved are the unsettled ones of the previous fit, so it is that fit which is vouched for."""
+    """The clients that just moved were the previous fit's unsettled ones, so it is that fit which is vouched for."""
     if run.previous is None:
         return None
     if moved_share == 0:

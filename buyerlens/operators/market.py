@@ -1,6 +1,6 @@
 """Analyses that direct marketing, financing offers and product recommendations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.formatting import percent_of
@@ -10,7 +10,7 @@ from buyerlens.operators.segments import UNASSIGNED
 MIX_ATTRIBUTES = ("client_type", "acquisition_purpose", "loan_applied", "country", "region")
 
 
-def _share_within(column: str, *group: str):
+def _share_within(column: str, *group: str) -> Column:
     return percent_of(F.col(column), F.sum(column).over(Window.partitionBy(*group)))
 
 
@@ -54,10 +54,15 @@ def unit_preferences(segmented: DataFrame, raw_listings: DataFrame) -> DataFrame
     per_buyer = (
         sales(raw_listings)
         .groupBy("client_ref", "unit_category")
-        .agg(F.count("*").alias("sold_rows"), money_total("sale_price").alias("spent"), F.count("sale_price").alias("priced"))
+        .agg(
+            F.count("*").alias("sold_rows"),
+            money_total("sale_price").alias("spent"),
+            F.count("sale_price").alias("priced"),
+        )
     )
     total_price = money_total("spent").cast("double")
-    favourites = Window.partitionBy("segment_name").orderBy(F.isnull("unit_category"), F.desc("sold_rows"), "unit_category")
+    segment = Window.partitionBy("segment_name")
+    favourites = segment.orderBy(F.isnull("unit_category"), F.desc("sold_rows"), "unit_category")
     return (
         _join_segments(per_buyer, segmented, "inner")
         .groupBy("segment_name", "unit_category")

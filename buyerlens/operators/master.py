@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import prefiltered
 from buyerlens.operators.clients import FILE_ORDER, client_cells, first_clients
 from buyerlens.operators.listings import listing_feed, portfolios, purchase_totals
 from buyerlens.operators.medians import exact_medians
-from buyerlens.sources.scratch import materialize
+from buyerlens.support.bounded import prefiltered
+from buyerlens.support.scratch import materialize
 
 # Ages are taken on a fixed day, in years of mean length, and clipped to the range of plausible buyers.
 AGES_AS_OF = datetime.date(2024, 1, 1)

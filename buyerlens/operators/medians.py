@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.operators import bounded
-from buyerlens.operators.ranking import running_total
-from buyerlens.sources.scratch import materialize
+from buyerlens.support import bounded
+from buyerlens.support.ranking import running_total
+from buyerlens.support.scratch import materialize
 
 
 @dataclass(frozen=True)

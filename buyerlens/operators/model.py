@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.operators.bounded import lookup_table
 from buyerlens.operators.centroids import CENTROIDS_SCHEMA, Centroids
 from buyerlens.operators.encoding import Encoding
 from buyerlens.operators.master import fill_gaps
 from buyerlens.operators.naming import with_segments
-from buyerlens.session import concurrently
+from buyerlens.support.bounded import lookup_table
+from buyerlens.support.session import concurrently
 
 _SEGMENTS_SCHEMA = "cluster int, segment_id int, segment_name string"
 

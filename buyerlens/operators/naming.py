@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import lookup_table
+from buyerlens.support.bounded import lookup_table
 
 
 class Rule(NamedTuple):
@@ -68,7 +68,7 @@ def name_clusters(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     grouping = Window.partitionBy(*by)
 
-    def naming(rule: Rule, reason: str):
+    def naming(rule: Rule, reason: str) -> Column:
         return F.expr(f"struct({rule.segment_id} segment_id, '{rule.segment_name}' segment_name, {reason} reason)")
 
     # There is one profile per cluster, so the windows below share a single small partition and need no shuffle.
@@ -78,8 +78,8 @@ def name_clusters(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     unnamed = F.expr("naming.reason = 'leftover'")
     for rule in RULES:
-        preference = grouping.orderBy(F.desc(unnamed), F.desc(F.expr(rule.condition)), F.desc("avg_investment"), "cluster")
-        picked = unnamed & (F.row_number().over(preference) == 1)
+        preference = [F.desc(unnamed), F.desc(F.expr(rule.condition)), F.desc("avg_investment"), "cluster"]
+        picked = unnamed & (F.row_number().over(grouping.orderBy(*preference)) == 1)
         outcome = naming(rule, f"if({rule.condition}, 'matched', 'fallback')")
         named = named.withColumn("naming", F.when(picked, outcome).otherwise(F.col("naming")))
     return named.select(*by, "cluster", "naming.*")

@@ -34,7 +34,7 @@ class Points:
 
     @contextmanager
     def cached(self) -> Iterator["Points"]:
-        """Just ``row_ord`` and ``features``, held by the executors for a series of passes. Lost blocks are read again."""
+        """Just ``row_ord`` and ``features``, cached for a series of passes. Lost blocks are computed again."""
         vectors = self.table.select("row_ord", "features")
         if vectors.storageLevel.useMemory:
             yield replace(self, table=vectors)

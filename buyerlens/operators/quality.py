@@ -103,7 +103,7 @@ def reconcile_listings(raw_clients: DataFrame, raw_listings: DataFrame) -> DataF
 
 
 def quantiles(table: DataFrame, measures: Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Per measure and percent, from one scan: the exact count and extremes, and an estimate that occurs in the column."""
+    """Per measure and percent, from one scan: the exact count and extremes, and a value near that quantile."""
     fractions = ", ".join(str(percent / 100) for percent in percents)
     summaries = ", ".join(
         f"""struct('{name}' AS measure, count({name}) AS clients, double(min({name})) AS min_value,

@@ -4,8 +4,8 @@ A client scores ``(b - a) / max(a, b)``, where a is its mean distance to the res
 distance to another cluster; it scores 0 if it is alone or both are 0. MLlib's evaluator squares the distances, which
 is a different measure.
 
-The exact method and the estimate return one row per cluster: cluster, clients, mean_silhouette and overall_silhouette. The last two are null
-unless n clients form between 2 and n - 1 clusters. Clients with a null label are left out.
+The exact method and the estimate return one row per cluster: cluster, clients, mean_silhouette and overall_silhouette.
+The last two are null unless n clients form between 2 and n - 1 clusters. Clients with a null label are left out.
 """
 
 from collections.abc import Sequence
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import Block, distance_factors, memberships, slices
-from buyerlens.operators.bounded import collect_if_small
 from buyerlens.operators.points import MAX_SHARED_VALUES, Points, block_pairs, sum_in_tasks, uniform_draw
+from buyerlens.support.bounded import collect_if_small
 
 BLOCK_ROWS = 8192
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import local_table, lookup_table
 from buyerlens.operators.centroids import inertias
 from buyerlens.operators.points import Points
 from buyerlens.operators.silhouette import estimate_silhouettes
+from buyerlens.support.bounded import local_table, lookup_table
 
 
 def rank_labellings(points: Points, labellings: Sequence[str]) -> DataFrame:
@@ -69,4 +69,5 @@ def with_agreement(clients: DataFrame, first: str, second: str) -> DataFrame:
         )
         .select(first, second, "pair_clients", "agrees", index.alias("adjusted_rand"))
     )
-    return clients.join(lookup_table(contingency), [first, second])
+    compared = clients.join(lookup_table(contingency), [first, second])
+    return compared.select(*clients.columns, "pair_clients", "agrees", "adjusted_rand")

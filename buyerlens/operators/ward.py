@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.linkage import Clusters, Merge, Rivals, agglomerate, cheapest_partners
 from buyerlens.functions.vectors import VECTOR_TYPE, Block
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.microclusters import MicroClusters, find_micro_clusters
 from buyerlens.operators.points import Points, block_pairs
-from buyerlens.operators.ranking import numbered
-from buyerlens.session import concurrently
-from buyerlens.sources.scratch import materialize
+from buyerlens.support.bounded import local_table
+from buyerlens.support.ranking import numbered
+from buyerlens.support.scratch import materialize
+from buyerlens.support.session import concurrently
 
 BLOCK_ROWS = 8192
 # The first iteration, which does most of the work, is spread over at least this many blocks.
@@ -125,8 +125,8 @@ def _zone_sizes(clusters: DataFrame) -> np.ndarray:
 def _deal(clusters: DataFrame, zone_sizes: np.ndarray, blocks: int) -> DataFrame:
     """Lay the zones end to end and cut them into equal blocks.
 
-    Two clusters that want each other share a zone and a place in it. So they meet in a block, and every second iteration
-    at the latest makes progress.
+    Two clusters that want each other share a zone and a place in it. So they meet in a block, and every second
+    iteration at the latest makes progress.
     """
     offset = F.pmod(F.expr("xxhash64(least(leader, wanted), greatest(leader, wanted))"), _entry(zone_sizes, "zone"))
     place = _entry(np.cumsum(zone_sizes) - zone_sizes, "zone") + offset

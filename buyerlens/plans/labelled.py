@@ -18,8 +18,8 @@ from buyerlens.operators.naming import segment_map, with_segments
 from buyerlens.operators.points import Points
 from buyerlens.operators.validation import rank_labellings
 from buyerlens.plans.results import write_results
-from buyerlens.session import concurrently
 from buyerlens.sources.versions import new_version
+from buyerlens.support.session import concurrently
 
 MAIN_LABELLING = "desk_group"
 LABELLINGS = ("coarse_group", MAIN_LABELLING, "fine_group")
@@ -82,7 +82,7 @@ class LabelledClients:
         return SegmentModel(self.encoding, centroids, segments)
 
     def refitted(self) -> DataFrame:
-        """Every client's ``start_cluster``, and its ``cluster`` and the ``inertia`` after K-Means from the labels' centres.
+        """Every client's ``start_cluster``, and the ``cluster`` and ``inertia`` after K-Means from the centroids.
 
         Without any labels there is nothing to start from, and no row.
         """

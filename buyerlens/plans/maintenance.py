@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.keys import client_key
 from buyerlens.functions.text import names_where
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.clients import FILE_ORDER, earliest_per_client, first_clients
 from buyerlens.operators.listings import add_purchase_totals, portfolios, purchase_totals
 from buyerlens.operators.master import assemble_master
 from buyerlens.plans.results import MASTER
 from buyerlens.schema import conform
-from buyerlens.session import concurrently
 from buyerlens.sources.feeds import in_delivery_order
 from buyerlens.sources.incremental import IncrementalTable
 from buyerlens.sources.tables import write_parquet
 from buyerlens.sources.versions import current_version, new_version, published_path
+from buyerlens.support.bounded import local_table
+from buyerlens.support.session import concurrently
 
 CHANGES = "changes"
 
@@ -76,7 +76,8 @@ class PortfolioTable:
 
     @staticmethod
     def _fold(totals: DataFrame) -> DataFrame:
-        return add_purchase_totals(totals, F.min("first_write").alias("first_write"), F.max("last_write").alias("last_write"))
+        writes = F.min("first_write").alias("first_write"), F.max("last_write").alias("last_write")
+        return add_purchase_totals(totals, *writes)
 
     def merge(self, raw_listings: DataFrame, origin: str, batch: int = 0) -> bool:
         write = F.lit(self.stored.writes + 1)
@@ -166,8 +167,8 @@ class MasterStore:
 
     def merge(self, raw_clients: DataFrame, raw_listings: DataFrame, origin: str) -> bool:
         """Take in one delivery of both feeds and bring the master up to date."""
-        merges = [partial(self.clients.merge, raw_clients, origin), partial(self.portfolios.merge, raw_listings, origin)]
-        concurrently(self.spark, merges)
+        feeds = [(self.clients, raw_clients), (self.portfolios, raw_listings)]
+        concurrently(self.spark, (partial(table.merge, rows, origin) for table, rows in feeds))
         return self.update()
 
     def update(self) -> bool:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from buyerlens.operators import dashboard
 from buyerlens.operators.filters import tallies_for_views
 from buyerlens.plans.results import load_results
-from buyerlens.session import concurrently
-from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import write_parquet
 from buyerlens.sources.versions import new_version
+from buyerlens.support.scratch import materialize
+from buyerlens.support.session import concurrently
 
 
 def publish_reports(results_folder: str, views: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -21,7 +21,8 @@ def publish_reports(results_folder: str, views: DataFrame, folder: str) -> dict[
     """
     spark = views.sparkSession
     results = load_results(spark, results_folder)
-    selection = materialize(tallies_for_views(results.segmented, views, "referral_channel", "loan_applied"), "selection")
+    tallies = tallies_for_views(results.segmented, views, "referral_channel", "loan_applied")
+    selection = materialize(tallies, "selection")
     reports = {
         "segment_members": dashboard.first_members(results.segmented, views),
         "overview_kpis": dashboard.headline_figures(selection, views, results.metrics.first()),
@@ -47,7 +48,7 @@ def report_inventory(reports: dict[str, DataFrame]) -> DataFrame:
         DataFrame.union, (rows.selectExpr("view_id", f"'{name}' AS report") for name, rows in reports.items())
     )
     counts = stored.groupBy("view_id", "report").agg(F.count("*").alias("row_count"))
-    expected = reports["overview_kpis"].select("view_id", "total_buyers", F.explode(F.lit(list(reports))).alias("report"))
+    expected = reports["overview_kpis"].withColumn("report", F.explode(F.lit(list(reports))))
     return expected.join(counts, ["view_id", "report"], "left").selectExpr(
         "view_id", "report", "coalesce(row_count, 0) AS row_count", "total_buyers AS selected_buyers"
     )

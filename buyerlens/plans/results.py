@@ -8,9 +8,9 @@ from buyerlens.operators import segments
 from buyerlens.operators.encoding import Encoding
 from buyerlens.operators.model import SegmentModel
 from buyerlens.schema import METRICS_SCHEMA, SEGMENTED_COLUMNS, SEGMENTED_SCHEMA, SUMMARY_SCHEMA
-from buyerlens.session import concurrently
 from buyerlens.sources.tables import read_csv, read_document, write_csv, write_document
 from buyerlens.sources.versions import new_version, published_path
+from buyerlens.support.session import concurrently
 
 MASTER = "master_dataset"
 SEGMENTED = "segmented_clients"
@@ -32,7 +32,8 @@ def write_results(segmented: DataFrame, optimal_k: int | None, silhouette: float
     """Write the clients and their summary as CSV and the metrics as JSON, into a version that is being published."""
 
     def write_summary_and_metrics() -> None:
-        summary = write_csv(segments.summarize(segmented).repartition(1).sortWithinPartitions("segment_id"), f"{path}/{SUMMARY}")
+        in_one_file = segments.summarize(segmented).coalesce(1).sortWithinPartitions("segment_id")
+        summary = write_csv(in_one_file, f"{path}/{SUMMARY}")
         write_document(segments.metrics_document(segmented, summary, optimal_k, silhouette), f"{path}/{METRICS}")
 
     def write_clients() -> None:

@@ -7,10 +7,8 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from buyerlens.operators import segments
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.centroids import with_labels
 from buyerlens.operators.encoding import Encoding
 from buyerlens.operators.kmeans import KMeansFit, KMeansSettings, fit_kmeans
@@ -23,10 +21,11 @@ from buyerlens.operators.silhouette import estimate_silhouettes
 from buyerlens.operators.ward import approximate_cuts
 from buyerlens.plans.results import MASTER, MODEL, Results, load_results, write_results
 from buyerlens.schema import MASTER_COLUMNS, conform
-from buyerlens.session import concurrently
-from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import write_csv
 from buyerlens.sources.versions import current_version, new_version
+from buyerlens.support.bounded import local_table
+from buyerlens.support.scratch import materialize
+from buyerlens.support.session import concurrently
 
 log = logging.getLogger(__name__)
 

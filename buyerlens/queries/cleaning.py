@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.operators import quality
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.clients import first_clients
 from buyerlens.operators.listings import portfolios, purchase_totals, typed_listings
 from buyerlens.operators.master import MEDIAN_FILLED, age_in_years, fill_gaps
@@ -13,8 +12,9 @@ from buyerlens.plans.results import MASTER
 from buyerlens.queries.inputs import master_in
 from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS
 from buyerlens.sources.feeds import read_table, read_tables
-from buyerlens.sources.scratch import scratch_folder
 from buyerlens.sources.tables import publish, write_csv
+from buyerlens.support.bounded import local_table
+from buyerlens.support.scratch import scratch_folder
 
 
 def clean_clients(spark: SparkSession, sf_dir: str) -> DataFrame:

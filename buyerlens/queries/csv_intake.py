@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.plans.intake import INTAKE, publish_master_from_files
 from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, Intake, check_headers, split_files
 from buyerlens.sources.feeds import read_table
-from buyerlens.sources.scratch import scratch_folder
+from buyerlens.support.scratch import scratch_folder
 
 
 def _intake(spark: SparkSession, sf_dir: str, feed: str) -> Intake:

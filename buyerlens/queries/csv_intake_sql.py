@@ -39,7 +39,8 @@ FILE_STEPS = f"""
     ),
     checked AS (
         SELECT *, len(required) > 0
-                  AND list_sort(list_filter(names, lambda title: list_contains(required, title))) = required AS accepted,
+                  AND list_sort(list_filter(names, lambda title: list_contains(required, title))) = required
+                  AS accepted,
                coalesce(array_to_string(list_filter(required, lambda title: NOT list_contains(names, title)), ','), '')
                    AS missing_names
         FROM headers

@@ -7,8 +7,8 @@ from buyerlens.plans.reporting import publish_reports, report_inventory
 from buyerlens.plans.results import load_results
 from buyerlens.queries.inputs import labelled_in, reported_in
 from buyerlens.sources.feeds import read_table
-from buyerlens.sources.scratch import scratch_folder
 from buyerlens.sources.tables import publish
+from buyerlens.support.scratch import scratch_folder
 
 
 def _views(spark: SparkSession, sf_dir: str) -> DataFrame:

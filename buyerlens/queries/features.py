@@ -10,7 +10,7 @@ from buyerlens.operators.quality import quantiles
 from buyerlens.plans.results import load_encoding, publish_encoding
 from buyerlens.queries.inputs import master_in, new_master_rows_in
 from buyerlens.sources.feeds import read_table
-from buyerlens.sources.scratch import scratch_folder
+from buyerlens.support.scratch import scratch_folder
 
 _FLAGS = ("is_investor", "loan_applied_flag")
 
@@ -30,7 +30,8 @@ def feature_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten numeric features of each client, with mean 0 and population variance 1."""
     master = master_in(spark, sf_dir).table
-    return master.select("client_id", *(scale.standardize(name).alias(name) for name, scale in fit_scales(master).items()))
+    scaled = (scale.standardize(name).alias(name) for name, scale in fit_scales(master).items())
+    return master.select("client_id", *scaled)
 
 
 def label_encode(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def _vectors_step(name: str, master: str) -> str:
         FROM {_numbers(master)} JOIN scales s USING (feature)
         UNION ALL
         SELECT client_id, 10 + slot, c.feature, c.category, 1, true
-        FROM {_categories(master)} c JOIN slots s ON c.feature = s.feature AND c.category IS NOT DISTINCT FROM s.category
+        FROM {_categories(master)} c
+        JOIN slots s ON c.feature = s.feature AND c.category IS NOT DISTINCT FROM s.category
         UNION ALL
         SELECT client_id, (10 + (SELECT count(*) FROM slots) + c.place)::INT, c.feature, NULL,
                coalesce(code, (SELECT count(*) FROM codes known WHERE known.feature = c.feature)), code IS NOT NULL
@@ -88,7 +89,9 @@ NEW_VECTORS_STEPS = ", ".join(
 )
 
 FEATURE_MATRIX = statement(MASTER_STEPS, ENCODING_STEPS, "SELECT * EXCLUDE (seen) FROM vectors")
-ENCODE_NEW_CLIENTS = statement(MASTER_STEPS, ENCODING_STEPS, NEW_VECTORS_STEPS, "SELECT * EXCLUDE (seen) FROM new_vectors")
+ENCODE_NEW_CLIENTS = statement(
+    MASTER_STEPS, ENCODING_STEPS, NEW_VECTORS_STEPS, "SELECT * EXCLUDE (seen) FROM new_vectors"
+)
 
 _SCALED_COLUMNS = ", ".join(f"max(value) FILTER (feature = '{name}') AS {name}" for name in encoding.SCALED)
 STANDARD_SCALE = statement(
@@ -126,7 +129,8 @@ DELIVERY_DRIFT = statement(
     ENCODING_STEPS,
     NEW_VECTORS_STEPS,
     traits_step("(SELECT false AS is_new, * FROM master UNION ALL SELECT true, * FROM new_master)", "is_new"),
-    f"""SELECT feature, category, avg(value) FILTER (NOT is_new) AS training_mean, avg(value) FILTER (is_new) AS new_mean,
+    f"""SELECT feature, category,
+               avg(value) FILTER (NOT is_new) AS training_mean, avg(value) FILTER (is_new) AS new_mean,
                feature IN {encoding.CATEGORICAL} AND training_mean = 0 AS is_unseen,
                (new_mean - training_mean) / nullif(stddev_pop(value) FILTER (NOT is_new), 0) AS shift
         FROM traits GROUP BY feature, category""",

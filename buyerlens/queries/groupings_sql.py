@@ -25,7 +25,8 @@ CENTROID_STEPS = f"""{SEGMENTED_STEPS}, {ENCODING_STEPS}, {_dense_step("dense",
     ),
     centroid_entries AS (
         SELECT cluster, position, count(*) AS clients, avg(value) AS value
-        FROM (SELECT cluster, (generate_subscripts(vector, 1) - 1)::INT AS position, unnest(vector) AS value FROM members)
+        FROM (SELECT cluster, (generate_subscripts(vector, 1) - 1)::INT AS position, unnest(vector) AS value
+              FROM members)
         GROUP BY ALL
     ),
     centroids AS (SELECT cluster, list(value ORDER BY position) AS centre FROM centroid_entries GROUP BY cluster)"""

@@ -7,7 +7,7 @@ from buyerlens.plans.labelled import LabelledClients
 from buyerlens.plans.results import publish_model
 from buyerlens.plans.training import Trainer
 from buyerlens.sources.feeds import read_table, read_tables
-from buyerlens.sources.scratch import scratch_folder
+from buyerlens.support.scratch import scratch_folder
 
 _PURCHASE_DETAILS = ("avg_sale_price", "avg_floor_area", "max_sale_price", "unit_categories", "price_per_sqft")
 

@@ -10,8 +10,8 @@ from buyerlens.plans.results import SEGMENTED, SUMMARY, Results, load_results
 from buyerlens.queries.inputs import labelled_in, master_in, reported_in
 from buyerlens.schema import SEGMENTED_COLUMNS
 from buyerlens.sources.feeds import read_table, read_tables
-from buyerlens.sources.scratch import scratch_folder
 from buyerlens.sources.tables import publish, write_csv
+from buyerlens.support.scratch import scratch_folder
 
 
 def _published_results(spark: SparkSession, sf_dir: str) -> Results:

@@ -34,7 +34,8 @@ SEGMENTED_STEPS = f"""{MASTER_STEPS},
     ),
     filed AS MATERIALIZED (
         SELECT m.*, labelling, cluster
-        FROM master m JOIN (UNPIVOT first_labels ON coarse_group, desk_group, fine_group INTO NAME labelling VALUE cluster) l
+        FROM master m
+        JOIN (UNPIVOT first_labels ON coarse_group, desk_group, fine_group INTO NAME labelling VALUE cluster) l
           ON m.client_id IS NOT DISTINCT FROM l.client_id
     ),
     profiles AS MATERIALIZED (
@@ -73,7 +74,9 @@ ATTACH_CLUSTERS = statement(
     """SELECT c.row_ord, c.client_id, desk_group AS cluster, coalesce(label_rows, 0) AS label_rows
        FROM clients c LEFT JOIN first_labels l ON c.client_id IS NOT DISTINCT FROM l.client_id""",
 )
-CLUSTER_PROFILES = statement(SEGMENTED_STEPS, "SELECT * EXCLUDE (labelling) FROM profiles WHERE labelling = 'desk_group'")
+CLUSTER_PROFILES = statement(
+    SEGMENTED_STEPS, "SELECT * EXCLUDE (labelling) FROM profiles WHERE labelling = 'desk_group'"
+)
 PROFILE_MEDIANS = statement(
     SEGMENTED_STEPS, f"SELECT count(*) AS clusters, {_MEDIANS} FROM profiles WHERE labelling = 'desk_group'"
 )

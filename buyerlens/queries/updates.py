@@ -9,10 +9,10 @@ from buyerlens.plans.results import load_model
 from buyerlens.plans.scoring import score_delivery
 from buyerlens.queries.inputs import all_listings_in, labelled_in, reported_in, saved_model_folder
 from buyerlens.schema import CLIENT_COLUMNS, CLIENT_FEED_SCHEMA, CSV_FILES_SCHEMA, LISTING_FEED_SCHEMA
-from buyerlens.session import concurrently
 from buyerlens.sources.feeds import read_table, read_tables, stream_table
-from buyerlens.sources.scratch import scratch_folder
 from buyerlens.streaming import landing, upkeep
+from buyerlens.support.scratch import scratch_folder
+from buyerlens.support.session import concurrently
 
 _SCHEMAS = {
     "buyers_raw": CLIENT_FEED_SCHEMA,

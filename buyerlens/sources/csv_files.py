@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions.text import cell, strip
-from buyerlens.operators.bounded import lookup_table
-from buyerlens.operators.ranking import numbered
 from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS, REQUIRED_LISTING_COLUMNS
 from buyerlens.sources.feeds import require_source
+from buyerlens.support.bounded import lookup_table
+from buyerlens.support.ranking import numbered
 
 CLIENTS, PROPERTIES = "clients", "properties"
 REQUIRED_NAMES = {CLIENTS: CLIENT_COLUMNS, PROPERTIES: REQUIRED_LISTING_COLUMNS}
@@ -78,7 +78,8 @@ def split_files(csv_files: DataFrame) -> DataFrame:
     Records count from 1 in each file. A short one is padded with nulls; an overlong one, like a rejected file, keeps
     its ``text`` and a ``reason``.
     """
-    records = F.when(F.isnull("reason"), F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).otherwise(F.array("csv_text"))
+    split = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
+    records = F.when(F.isnull("reason"), split).otherwise(F.array("csv_text"))
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in _TEXT_COLUMNS)
     kind = f"""
         CASE WHEN reason IS NOT NULL THEN '{REJECTED_FILE}' WHEN record_no = 0 THEN '{ACCEPTED_FILE}'

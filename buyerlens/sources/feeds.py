@@ -5,10 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import lookup_table
-from buyerlens.operators.ranking import numbered
-from buyerlens.session import concurrently
-from buyerlens.sources import files
+from buyerlens.support import files
+from buyerlens.support.bounded import lookup_table
+from buyerlens.support.ranking import numbered
+from buyerlens.support.session import concurrently
 
 # The names under which a source folder may hold each feed, as a file or as a folder of files.
 CLIENT_SOURCES = ("buyers_raw.parquet", "clients.parquet", "clients.csv")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from buyerlens.sources import files
+from buyerlens.support import files
 
 COMPLETE_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v\d{8}")

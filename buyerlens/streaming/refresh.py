@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 
 from buyerlens.plans.training import TrainingSettings, train
 from buyerlens.schema import CLIENT_FEED_SCHEMA, LISTING_FEED_SCHEMA
-from buyerlens.session import concurrently
 from buyerlens.sources.feeds import in_delivery_order, stream_table
 from buyerlens.sources.versions import current_version
 from buyerlens.streaming.landing import land
+from buyerlens.support.session import concurrently
 
 _FEED_SCHEMAS = {"clients": CLIENT_FEED_SCHEMA, "listings": LISTING_FEED_SCHEMA}
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.keys import client_key
-from buyerlens.operators.bounded import prefiltered
 from buyerlens.operators.clients import client_cells, earliest_per_client, first_clients
 from buyerlens.operators.listings import listing_feed, purchase_totals
 from buyerlens.operators.market import add_monthly_sales, monthly_sales
@@ -20,9 +19,10 @@ from buyerlens.operators.master import join_purchases
 from buyerlens.operators.model import SegmentModel
 from buyerlens.plans.maintenance import ClientTable, MasterStore, PortfolioTable
 from buyerlens.plans.scoring import SCORE_COLUMNS
-from buyerlens.session import concurrently
 from buyerlens.sources.incremental import IncrementalTable
-from buyerlens.sources.scratch import materialize
+from buyerlens.support.bounded import prefiltered
+from buyerlens.support.scratch import materialize
+from buyerlens.support.session import concurrently
 
 
 def _drain(stream: DataFrame, merge: Callable[[DataFrame, str, int], bool], checkpoint: str) -> None:

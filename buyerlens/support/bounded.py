@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from buyerlens.sources.scratch import materialize
+from buyerlens.support.scratch import materialize
 
 MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 * 2**20

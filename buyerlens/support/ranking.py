@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.sources.scratch import materialize
+from buyerlens.support.scratch import materialize
 
 
 def running_total(

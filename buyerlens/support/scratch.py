@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.sources import files
+from buyerlens.support import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -81,4 +81,5 @@ def adjusted_rand(first: np.ndarray, second: np.ndarray) -> float:
     pairs = np.triu_indices(len(first), 1)
     same_first, same_second = (np.equal.outer(labels, labels)[pairs] for labels in (first, second))
     expected = same_first.sum() * same_second.mean()
-    return float(((same_first & same_second).sum() - expected) / ((same_first.sum() + same_second.sum()) / 2 - expected))
+    highest = (same_first.sum() + same_second.sum()) / 2
+    return float(((same_first & same_second).sum() - expected) / (highest - expected))

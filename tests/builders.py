@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.functions.vectors import VECTOR_TYPE, Block
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.points import Points
 from buyerlens.schema import CLIENT_FEED_SCHEMA, CSV_FILES_SCHEMA, LISTING_FEED_SCHEMA, SEGMENTED_SCHEMA
-from buyerlens.sources.scratch import materialize
+from buyerlens.support.bounded import local_table
+from buyerlens.support.scratch import materialize
 
 RECEIVED = datetime.datetime(2023, 6, 1, 8)
 

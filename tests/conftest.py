@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from buyerlens.operators import bounded
-from buyerlens.session import start_session
+from buyerlens.support import bounded
+from buyerlens.support.session import start_session
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Cleaning, the master table and the audits, on hand-worked feeds."""
 
-import datetime
 import statistics
 from decimal import Decimal
 
@@ -9,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.operators import quality
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.clients import attach_labels, first_clients
 from buyerlens.operators.listings import portfolios, purchase_totals
 from buyerlens.operators.master import build_master
 from buyerlens.operators.medians import Median, exact_medians
-from buyerlens.operators.ranking import numbered
 from buyerlens.schema import MASTER_COLUMNS, SchemaError
 from buyerlens.sources.feeds import chain_deliveries, read_sources
+from buyerlens.support.bounded import local_table
+from buyerlens.support.ranking import numbered
 from tests import builders
 from tests.compare import assert_rows
 

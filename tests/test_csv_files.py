@@ -17,12 +17,13 @@ HEADER = ",".join(REQUIRED_LISTING_COLUMNS)
 
 def test_headers_are_normalised_and_checked(spark):
     shouted = ",".join(f'" {name.upper()}\t"' for name in REQUIRED_LISTING_COLUMNS)
+    incomplete = "transaction_date,listing_status,listing_id,floor_area_sqft,client_ref"
     files = builders.csv_files(
         spark,
         ("properties", f"{BYTE_ORDER_MARK}\r\n\n{shouted}\r\n"),
         ("properties", f'{BYTE_ORDER_MARK}"a,""b""",{HEADER},'),
         ("properties", f"{HEADER},Sale_Price"),
-        ("properties", "transaction_date,listing_status,listing_id,floor_area_sqft,client_ref"),
+        ("properties", incomplete),
         ("Properties", HEADER),
         ("clients", None),
         ("clients", BYTE_ORDER_MARK),
@@ -34,7 +35,7 @@ def test_headers_are_normalised_and_checked(spark):
             (1, HEADER, "", True),
             (2, f'a,"b",{HEADER},', "", True),
             (3, f"{HEADER},sale_price", "", False),
-            (4, "transaction_date,listing_status,listing_id,floor_area_sqft,client_ref", "sale_price,unit_category", False),
+            (4, incomplete, "sale_price,unit_category", False),
             (5, HEADER, "", False),
             (6, "", all_missing, False),
             (7, "", all_missing, False),
@@ -46,8 +47,8 @@ def test_odd_records_are_padded_or_set_aside(spark, tmp_path):
     long_field = 'a "b",\n' * 30_000
     quoted = long_field.replace('"', '""')
     text = f'{HEADER},tower,tower\nL1,"NA",Sold,1,2,3,4,A,B\n\n#short\r\n1,2,3,4,5,6,7,8,9,10\n \n"{quoted}",5" pipe\\'
-    files = builders.csv_files(spark, ("properties", text), ("properties", HEADER), ("clients", "x\n1"), ("clients", ""))
-    intake = Intake.store(files, str(tmp_path / "intake"))
+    files = [("properties", text), ("properties", HEADER), ("clients", "x\n1"), ("clients", "")]
+    intake = Intake.store(builders.csv_files(spark, *files), str(tmp_path / "intake"))
 
     assert_rows(
         intake.listings.select("record_no", "listing_id", "client_ref", "tower"),

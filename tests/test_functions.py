@@ -15,7 +15,7 @@ from buyerlens.functions import formatting
 from buyerlens.functions.parsing import parse_date, parse_money, parse_number
 from buyerlens.functions.text import NULL_TOKENS, cell, reads_as, title_case, upper_case
 from buyerlens.functions.vectors import Block, squared_distances
-from buyerlens.operators.bounded import local_table
+from buyerlens.support.bounded import local_table
 from tests import brute_force
 
 a_few_batches = settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -71,8 +71,8 @@ def test_reads_as_ignores_case_and_padding_only(spark):
 
 def test_numbers_must_be_finite_and_decimal(spark):
     valid = {"4": 4.0, " 3.5\xa0": 3.5, "-1": -1.0, "+.5": 0.5, "5.": 5.0, "1.1e3": 1100.0, "1e-999": 0.0}
-    invalid = ["4/5", "4f", "14d", "1,250", "0x10", "inf", "Infinity", "1e999", "٣", ".", "e3", "1 2", None, *NULL_TOKENS]
-    check(spark, parse_number, valid | dict.fromkeys(invalid))
+    invalid = ["4/5", "4f", "14d", "1,250", "0x10", "inf", "Infinity", "1e999", "٣", ".", "e3", "1 2"]
+    check(spark, parse_number, valid | dict.fromkeys([*invalid, *NULL_TOKENS, None]))
 
 
 def test_money_is_exact_to_the_cent(spark):

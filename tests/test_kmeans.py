@@ -98,7 +98,8 @@ def test_centroids_and_inertia_count_the_zeros_left_out(spark):
     labels = np.array([9] + [1, 4] * 29 + [1])
     table = builders.points(spark, matrix, cluster=labels.tolist()).table
 
-    assert np.allclose(Centroids.from_table(position_moments(table), 5).centres, brute_force.cluster_means(matrix, labels))
+    centroids = Centroids.from_table(position_moments(table), 5)
+    assert np.allclose(centroids.centres, brute_force.cluster_means(matrix, labels))
     assert_rows(
         inertias(table),
         [(c, int(sum(labels == c)), brute_force.inertia(matrix[labels == c], labels[labels == c])) for c in (1, 4, 9)],

@@ -2,8 +2,8 @@
 
 import pytest
 
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.naming import TESTED_MEASURES, median_profile, name_clusters
+from buyerlens.support.bounded import local_table
 from tests.compare import assert_rows
 
 SCHEMA = "cluster int, " + ", ".join(f"{name} double" for name in TESTED_MEASURES)

@@ -123,7 +123,8 @@ def test_ward_merge_tree(spark, small, ward_merges):
 
 
 def test_ward_clusters(spark, small, ward_merges):
-    rows, expected = small.aligned(clustering.ward_clusters(spark, small.folder)), brute_force.ward_labels(ward_merges, 4)
+    rows = small.aligned(clustering.ward_clusters(spark, small.folder))
+    expected = brute_force.ward_labels(ward_merges, 4)
     assert np.array_equal(rows.cluster, expected)
     assert np.array_equal(rows.cluster_size, np.bincount(expected)[expected])
 
@@ -145,7 +146,8 @@ def test_kmeans_ward_agreement(spark, small):
 
     assert (rows.agrees == (rows.ward_cluster == usual_ward)).all()
     assert (rows.pair_clients == rows.groupby(["kmeans_cluster", "ward_cluster"]).agrees.transform("size")).all()
-    assert np.allclose(rows.adjusted_rand, brute_force.adjusted_rand(rows.kmeans_cluster.values, rows.ward_cluster.values))
+    index = brute_force.adjusted_rand(rows.kmeans_cluster.to_numpy(), rows.ward_cluster.to_numpy())
+    assert np.allclose(rows.adjusted_rand, index)
 
 
 def test_kmeans_warm_start_and_segment_migration(spark, medium):

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from buyerlens.operators import silhouette
-from buyerlens.operators.bounded import local_table
 from buyerlens.operators.silhouette import estimate_silhouettes, exact_silhouette
 from buyerlens.operators.validation import rank_labellings, with_agreement
+from buyerlens.support.bounded import local_table
 from tests import brute_force, builders
 from tests.compare import assert_rows
 
@@ -73,9 +73,8 @@ def test_estimate_stays_within_its_error(spark, monkeypatch, misfiled_share):
 def test_the_best_labelling_is_the_first_name_in_a_tie(spark):
     labellings = {"b": [0, 0, 1, 1], "a": [7, 7, 3, 3], "worse": [0, 1, 0, 1], "unused": [None] * 4}
     ranked = rank_labellings(builders.points(spark, [0, 1, 4, 6], **labellings), list(labellings))
-    assert_rows(
-        ranked.drop("silhouette"), [("a", 4, 2, True), ("b", 4, 2, False), ("worse", 4, 2, False), ("unused", 0, 0, False)]
-    )
+    expected = [("a", 4, 2, True), ("b", 4, 2, False), ("worse", 4, 2, False), ("unused", 0, 0, False)]
+    assert_rows(ranked.drop("silhouette"), expected)
 
 
 def test_agreement_of_two_labellings(spark):

@@ -8,13 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens.operators.bounded import local_table
 from buyerlens.plans.results import METRICS, SEGMENTED, load_results, write_results
 from buyerlens.sources import incremental
 from buyerlens.sources.incremental import IncrementalTable
-from buyerlens.sources.scratch import materialize, scratch_folder
 from buyerlens.sources.tables import write_csv
 from buyerlens.sources.versions import MissingResultError, current_version, new_version
+from buyerlens.support.bounded import local_table
+from buyerlens.support.scratch import materialize, scratch_folder
 from tests import builders
 from tests.compare import assert_rows
 

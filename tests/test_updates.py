@@ -16,13 +16,7 @@ from buyerlens.plans.maintenance import CHANGES, ClientTable, LabelTable, Master
 from buyerlens.plans.results import load_results
 from buyerlens.plans.scoring import SCORE_COLUMNS
 from buyerlens.plans.training import TrainingSettings
-from buyerlens.schema import (
-    CLIENT_COLUMNS,
-    CLIENT_FEED_SCHEMA,
-    CSV_FILES_SCHEMA,
-    LISTING_FEED_SCHEMA,
-    MASTER_COLUMNS,
-)
+from buyerlens.schema import CLIENT_COLUMNS, CLIENT_FEED_SCHEMA, CSV_FILES_SCHEMA, LISTING_FEED_SCHEMA, MASTER_COLUMNS
 from buyerlens.sources.feeds import chain_deliveries, stream_table
 from buyerlens.streaming import landing, refresh, upkeep
 from tests import builders
@@ -176,7 +170,8 @@ def test_a_batch_replayed_after_a_stop_does_not_count_twice(spark, listing_inbox
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(PortfolioTable, "merge", merge_then_stop)
         upkeep.follow_portfolios(listing_inbox.stream, *folders)
-    assert_rows(upkeep.follow_portfolios(listing_inbox.stream, *folders), portfolios(purchase_totals(listing_inbox.rows)))
+    stored = upkeep.follow_portfolios(listing_inbox.stream, *folders)
+    assert_rows(stored, portfolios(purchase_totals(listing_inbox.rows)))
 
 
 def test_a_sale_waits_for_its_buyer(spark, client_inbox, listing_inbox, folders):

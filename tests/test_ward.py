@@ -78,4 +78,5 @@ def test_approximate_cuts_are_nested_and_close_to_the_exact_ones(spark):
     for k in (10, 4, 2):
         labels = builders.column_of(cuts, f"k{k}")
         assert list(dict.fromkeys(labels)) == list(range(k))
-        assert brute_force.inertia(matrix, labels) <= 1.1 * brute_force.inertia(matrix, brute_force.ward_labels(exact, k))
+        exact_inertia = brute_force.inertia(matrix, brute_force.ward_labels(exact, k))
+        assert brute_force.inertia(matrix, labels) <= 1.1 * exact_inertia

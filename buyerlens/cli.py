@@ -9,15 +9,17 @@ from pyspark.sql import SparkSession
 
 from buyerlens.operators.filters import FILTERS, View, views_table
 from buyerlens.operators.kmeans import KMeansSettings
-from buyerlens.plans.intake import publish_master_from_files
+from buyerlens.plans.intake import publish_master, publish_master_from_files
+from buyerlens.plans.labelled import LabelledClients
 from buyerlens.plans.maintenance import MasterStore
 from buyerlens.plans.reporting import publish_reports
 from buyerlens.plans.scoring import score_delivery
 from buyerlens.plans.training import TrainingSettings, retrain_when_stale, source_state, train
-from buyerlens.schema import SchemaError
+from buyerlens.schema import CLIENT_FEED_SCHEMA, LISTING_FEED_SCHEMA, SchemaError
 from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, read_csv_folders
-from buyerlens.sources.feeds import read_parquet, read_sources
+from buyerlens.sources.feeds import read_parquet, read_sources, stream_table
 from buyerlens.streaming.refresh import refresh
+from buyerlens.streaming.upkeep import follow_master
 from buyerlens.support.session import start_session
 
 _SOURCE_HELP = "folder with clients.csv and properties.csv, or with buyers_raw.parquet and listings_raw.parquet"
@@ -53,6 +55,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Results published in {options.results}" if published else "Nothing new has arrived"
 
 
+def _adopt_labels(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Publish results and a model for groups that were filed by hand, instead of discovering them."""
+    labelled = LabelledClients.build(*_feeds(spark, options), read_parquet(spark, options.labels))
+    labelled.publish(options.results, with_model=True)
+    return f"Results published in {options.results}"
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> str:
     """Assign the clients of a source folder to the published segments."""
     scores = score_delivery(*_feeds(spark, options), options.results, options.output)
@@ -69,6 +78,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{len(publish_reports(options.results, views, options.output))} reports published in {options.output}"
 
 
+def _master(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Build the master table of a source folder."""
+    return f"{publish_master(*_feeds(spark, options), options.output).count()} clients published in {options.output}"
+
+
 def _master_from_csv(spark: SparkSession, options: argparse.Namespace) -> str:
     """Build the master table from two folders of CSV files whose layouts may differ."""
     csv_files = read_csv_folders(spark, {CLIENTS: options.clients, PROPERTIES: options.properties})
@@ -81,6 +95,13 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Master table updated in {options.store}" if changed else f"{options.delivery} was merged before"
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Bring a stored master table up to date with the Parquet files that have arrived in two folders."""
+    clients = stream_table(spark, options.clients, CLIENT_FEED_SCHEMA)
+    listings = stream_table(spark, options.listings, LISTING_FEED_SCHEMA)
+    return f"{follow_master(clients, listings, options.store, options.checkpoint).count()} clients in {options.store}"
+
+
 def _parser() -> argparse.ArgumentParser:
     feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("--source", required=True, help=_SOURCE_HELP)
@@ -91,6 +112,10 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--results", required=True, help="folder of the published training results")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder to publish in")
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--store", required=True, help="folder of the stored client, portfolio and master tables")
+    checkpoint = argparse.ArgumentParser(add_help=False)
+    checkpoint.add_argument("--checkpoint", required=True, help="folder that records which files have been read")
     fitting = argparse.ArgumentParser(add_help=False)
     fitting.add_argument("--k", type=int, default=TrainingSettings.k, help="number of clusters")
     fitting.add_argument("--starts", type=int, default=KMeansSettings.starts, help="K-Means starts for each k")
@@ -107,10 +132,13 @@ def _parser() -> argparse.ArgumentParser:
     job("train", _train, feeds, results, fitting)
     job("retrain", _retrain, feeds, results, fitting)
     job("score", _score, feeds, results, output)
+    job("master", _master, feeds, output)
 
-    streaming = job("refresh", _refresh, results, fitting)
+    adopting = job("adopt-labels", _adopt_labels, feeds, results)
+    adopting.add_argument("--labels", required=True, help="Parquet table of the clients' groups")
+
+    streaming = job("refresh", _refresh, checkpoint, results, fitting)
     streaming.add_argument("--source", required=True, help="folder with clients/delivery=<n> and listings/delivery=<n>")
-    streaming.add_argument("--checkpoint", required=True, help="folder that records which files have been read")
 
     reporting = job("report", _report, results, output)
     reporting.add_argument("--views", help="Parquet table of saved views; replaces the settings below")
@@ -122,9 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("--clients", required=True, help="folder of client CSV files")
     intake.add_argument("--properties", required=True, help="folder of property CSV files")
 
-    merging = job("merge", _merge, feeds)
-    merging.add_argument("--store", required=True, help="folder of the stored client, portfolio and master tables")
+    merging = job("merge", _merge, feeds, store)
     merging.add_argument("--delivery", required=True, help="the delivery's name; a name is merged only once")
+
+    following = job("follow", _follow, checkpoint, store)
+    following.add_argument("--clients", required=True, help="folder into which client files arrive")
+    following.add_argument("--listings", required=True, help="folder into which listing files arrive")
     return parser
 
 

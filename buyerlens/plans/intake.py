@@ -1,16 +1,23 @@
-"""Building the master table straight from delivered CSV files."""
+"""Publishing the master table, from the two feeds or straight from delivered CSV files."""
 
 from pyspark.sql import DataFrame
 
 from buyerlens.operators.master import build_master
 from buyerlens.plans.results import MASTER
 from buyerlens.sources.csv_files import RECORD_ORDER, Intake
-from buyerlens.sources.tables import write_csv
+from buyerlens.sources.tables import publish, write_csv
 from buyerlens.sources.versions import new_version
 
 INTAKE = "intake"
 
 
+def publish_master(raw_clients: DataFrame, raw_listings: DataFrame, folder: str) -> DataFrame:
+    """Build the master table and publish it as CSV."""
+    master = build_master(raw_clients, raw_listings).table
+    publish(master, folder, MASTER, write_csv)
+    return master
+
+
 def publish_master_from_files(csv_files: DataFrame, folder: str) -> DataFrame:
     """Check and split the files, set aside what is unusable, and publish the master table of the rest as CSV."""
     with new_version(csv_files.sparkSession, folder) as version:

@@ -17,7 +17,7 @@ from buyerlens.operators.model import SegmentModel
 from buyerlens.operators.naming import segment_map, with_segments
 from buyerlens.operators.points import Points
 from buyerlens.operators.validation import rank_labellings
-from buyerlens.plans.results import write_results
+from buyerlens.plans.results import MODEL, write_results
 from buyerlens.sources.versions import new_version
 from buyerlens.support.session import concurrently
 
@@ -96,9 +96,11 @@ class LabelledClients:
         ranked = {row.labelling: row for row in rank_labellings(self.points, self.labellings).collect()}
         return next((row.k for row in ranked.values() if row.is_best), None), ranked[self.main].silhouette
 
-    def publish(self, folder: str) -> None:
-        """Make these segments the current result set of a folder."""
+    def publish(self, folder: str, with_model: bool = False) -> None:
+        """Make these segments the current result set of a folder. With the model, it also serves for scoring."""
         spark = self.master.table.sparkSession
         segmented, quality = concurrently(spark, [lambda: self.segmented, self.quality])
         with new_version(spark, folder) as version:
             write_results(segmented, *quality, version.path)
+            if with_model:
+                self.model.save(f"{version.path}/{MODEL}")

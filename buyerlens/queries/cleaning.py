@@ -8,11 +8,9 @@ from buyerlens.operators.clients import first_clients
 from buyerlens.operators.listings import portfolios, purchase_totals, typed_listings
 from buyerlens.operators.master import MEDIAN_FILLED, age_in_years, fill_gaps
 from buyerlens.operators.medians import exact_medians
-from buyerlens.plans.results import MASTER
-from buyerlens.queries.inputs import master_in
+from buyerlens.plans.intake import publish_master
 from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS
 from buyerlens.sources.feeds import read_table, read_tables
-from buyerlens.sources.tables import publish, write_csv
 from buyerlens.support.bounded import local_table
 from buyerlens.support.scratch import scratch_folder
 
@@ -36,9 +34,7 @@ def clean_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def master_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per client with attributes, purchases and derived measures; also published as CSV."""
-    master = master_in(spark, sf_dir).table
-    publish(master, scratch_folder(spark, "results"), MASTER, write_csv)
-    return master
+    return publish_master(*read_tables(spark, sf_dir, "buyers_raw", "listings_raw"), scratch_folder(spark, "results"))
 
 
 def imputation_medians(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ files and never leaves the JVM.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,12 +147,16 @@ class Intake:
 
 
 def read_csv_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """The files in each feed's folder as rows of file_id, feed and csv_text. File ids follow the order of the paths."""
-    found = None
-    for feed, folder in folders.items():
-        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require_source(spark, folder))
-        listed = listed.withColumn("feed", F.lit(feed))
-        found = listed if found is None else found.union(listed)
+    """The files in each feed's folder as rows of file_id, feed and csv_text.
+
+    File ids follow the order of the paths. Spark passes over files of no bytes, and over hidden ones.
+    """
+
+    def files_of(feed: str) -> DataFrame:
+        folder = require_source(spark, folders[feed])
+        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).withColumn("feed", F.lit(feed))
+
+    found = reduce(DataFrame.union, map(files_of, folders))
     paths = found.select(F.lit(0).alias("all"), "feed", "path")
     ids = lookup_table(numbered(paths, "all", ["path", "feed"], "file_id").drop("all"))
     return found.join(ids, ["feed", "path"]).selectExpr("file_id", "feed", "string(content) AS csv_text")

@@ -10,7 +10,7 @@ import pytest
 from buyerlens import cli
 from buyerlens.operators import segments
 from buyerlens.plans import training
-from buyerlens.plans.results import load_results
+from buyerlens.plans.results import load_model, load_results
 from buyerlens.plans.training import Trainer, TrainingSettings, retrain_when_stale, train
 from buyerlens.sources.versions import published_path
 from tests import builders
@@ -45,7 +45,7 @@ def source(tmp_path_factory) -> Path:
 @pytest.fixture(scope="module")
 def results(spark, source, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("results")
-    assert run("retrain", source=source, results=folder) == 0
+    assert run("train", source=source, results=folder) == 0
     return folder
 
 
@@ -116,10 +116,28 @@ def test_a_failed_retraining_leaves_the_earlier_results(spark, tmp_path, monkeyp
 def test_master_from_folders_and_merged_deliveries(spark, source, tmp_path, capsys):
     folders = {"clients": source / "clients.csv", "properties": source / "properties.csv"}
     assert run("master-from-csv", **folders, output=tmp_path / "master") == 0
+    assert run("master", source=source, output=tmp_path / "master") == 0
     for _ in range(2):
         assert run("merge", source=source, store=tmp_path / "store", delivery="june") == 0
     printed = capsys.readouterr().out
-    assert "60 clients published" in printed and "updated" in printed and "june was merged before" in printed
+    assert printed.count("60 clients published") == 2 and "updated" in printed and "june was merged before" in printed
+
+
+def test_following_two_folders(spark, tmp_path, capsys):
+    folders = {name: tmp_path / name for name in ("clients", "listings", "store", "checkpoint")}
+    for feed, folder in zip(builders.varied_feeds(spark, range(9)), folders.values()):
+        feed.write.parquet(str(folder))
+    assert run("follow", **folders) == 0
+    assert "9 clients" in capsys.readouterr().out
+
+
+def test_adopted_labels_give_results_and_a_model(spark, source, tmp_path):
+    labels = builders.labels(spark, *((f"C{number}", number % 3) for number in range(40)))
+    labels.write.parquet(str(tmp_path / "labels"))
+    assert run("adopt-labels", source=source, labels=tmp_path / "labels", results=tmp_path / "results") == 0
+
+    assert load_results(spark, str(tmp_path / "results")).segmented.count() == 40
+    assert load_model(spark, str(tmp_path / "results")).centroids.clusters.tolist() == [0, 1, 2]
 
 
 def test_missing_inputs_stop_a_job_with_a_clear_error(spark, tmp_path, capsys):

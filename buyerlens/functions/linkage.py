@@ -9,9 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from buyerlens.functions.vectors import distance_factors, slices, squared_norms
+from buyerlens.functions.vectors import distance_factors, product_steps, slices, squared_norms
 
-_ROWS_PER_STEP = 256
 _PAIRS_PER_STEP = 4096
 # The error of a single-precision squared distance stays well below this share of the squared norm.
 _ROUGH_ERROR = 1e-4
@@ -78,8 +77,7 @@ def cheapest_partners(seekers: Clusters, candidates: Clusters) -> tuple[np.ndarr
     is_candidate = candidates.leaders[own_columns] == seekers.leaders
 
     partners, costs = np.empty(len(left), np.int64), np.empty(len(left))
-    for step in slices(len(left), _ROWS_PER_STEP):
-        rough = left[step] @ right.T
+    for step, rough in product_steps(left, right):
         rough /= seeker_shares[step, None] + candidate_shares
         rough[is_candidate[step], own_columns[step][is_candidate[step]]] = np.inf
         cutoffs = np.abs(rough.min(axis=1)) * (1 + _ROUGH_ERROR) + slack[step]

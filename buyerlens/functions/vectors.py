@@ -13,6 +13,8 @@ VECTOR_TYPE = "struct<positions: array<int>, values: array<double>>"
 _TIE_MARGIN = 2e-13
 # Norms are shaved by more than the rounding error of a dot product, so that equal vectors never come out apart.
 _SHAVE = 1 - 1e-14
+# Small enough for a step's result to stay in the processor's cache.
+_PRODUCTS_PER_STEP = 2**18
 
 
 def slices(length: int, step: int) -> Iterator[slice]:
@@ -39,6 +41,25 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def product_steps(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield a few left row numbers at a time, with those rows' dot products with all right rows.
+
+    Rows with the same zeros go together, so that most indicator columns drop out of each product.
+    """
+    order = np.lexsort(np.packbits(left != 0, axis=1).T[::-1])
+    by_column = np.ascontiguousarray(right.T)
+    for step in slices(len(order), max(_PRODUCTS_PER_STEP // len(right), 1)):
+        part = left[order[step]]
+        used = part.any(axis=0)
+        yield order[step], part[:, used] @ by_column[used]
+
+
+def distance_steps(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield a few left row numbers at a time, with those rows' Euclidean distances to all right rows."""
+    for rows, squared in product_steps(*distance_factors(left, right)):
+        yield rows, np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
+
+
 def memberships(labels: np.ndarray, count: int) -> np.ndarray:
     """A 0/1 matrix with one row per label below ``count`` and one column per item. Multiplying by it sums by label.
 
@@ -98,8 +119,10 @@ class Block:
         handicaps = _TIE_MARGIN * np.concatenate([np.arange(last - first) for first, last in pairwise(bounds)])
         from_centres *= 1 + handicaps[:, None]
         from_centres[:, -1] += handicaps
-        distances = from_vectors @ from_centres.T
-        return np.array([first + distances[:, first:last].argmin(axis=1) for first, last in pairwise(bounds)])
+        nearest = np.empty((len(bounds) - 1, len(from_vectors)), np.int64)
+        for rows, distances in product_steps(from_vectors, from_centres):
+            nearest[:, rows] = [first + distances[:, first:last].argmin(axis=1) for first, last in pairwise(bounds)]
+        return nearest
 
     def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest centre, the first in a tie, and its squared distance, exactly 0 for an equal one."""

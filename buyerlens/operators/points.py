@@ -20,6 +20,7 @@ FAN_IN = 16
 
 _ROWS_PER_STEP = 2048
 _MIN_BLOCK_ROWS = 256
+_PAIRS_PER_TASK = 4
 _MAX_PAIR_TASKS = 100_000
 
 
@@ -104,6 +105,7 @@ def block_pairs(rows: DataFrame, blocks: int, with_itself: bool) -> GroupedData:
     else:
         pairs, number = blocks * (blocks - 1) // 2, f"{high} * ({high} - 1) div 2 + {low}"
         copies = copies.where("block != other")
-    tasks = min(pairs, max(rows.sparkSession.sparkContext.defaultParallelism, pairs // 16), _MAX_PAIR_TASKS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(pairs, max(cores, pairs // _PAIRS_PER_TASK), _MAX_PAIR_TASKS)
     copies = copies.withColumns({"pair": F.expr(number), "task": F.expr(f"int(({number}) % {tasks})")})
     return copies.drop("other").repartitionById(tasks, "task").groupBy("task", "pair")

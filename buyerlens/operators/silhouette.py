@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.vectors import Block, distance_factors, memberships, slices
+from buyerlens.functions.vectors import Block, distance_steps, memberships
 from buyerlens.operators.points import MAX_SHARED_VALUES, Points, block_pairs, sum_in_tasks, uniform_draw
 from buyerlens.support.bounded import collect_if_small
 
@@ -35,8 +35,6 @@ _MIN_PROBES = 100
 # below the ones above.
 TARGETS_PER_CLUSTER = 100_000
 
-_ROWS_PER_STEP = 256
-
 
 def _with_overall(per_cluster: DataFrame, keys: Sequence[str]) -> DataFrame:
     grouping = Window.partitionBy(*keys)
@@ -52,14 +50,6 @@ def _with_overall(per_cluster: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _distance_steps(left: np.ndarray, right: np.ndarray):
-    """Yield slices of the left rows with their distances to all right rows."""
-    left, right = distance_factors(left, right)
-    for step in slices(len(left), _ROWS_PER_STEP):
-        squared = left[step] @ right.T
-        yield step, np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
-
-
 def exact_silhouette(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The means of ``exact_scores``."""
     scores = exact_scores(points, labelling, block_rows)
@@ -111,7 +101,7 @@ def _pair_distance_sums(rows: pa.Table) -> pa.Table:
     sums = np.zeros((rows.num_rows, len(clusters)))
     counts = np.empty(sums.shape, np.int64)
     counts[left], counts[right] = right_members.sum(axis=1), left_members.sum(axis=1)
-    for step, distances in _distance_steps(matrix[left], matrix[right]):
+    for step, distances in distance_steps(matrix[left], matrix[right]):
         sums[left[step]] = distances @ right_members.T
         if left[0] != right[0]:
             sums[right] += (left_members[:, step] @ distances).T
@@ -230,8 +220,8 @@ def _add_probe_distances(probes: np.ndarray, strata: _Strata, totals: np.ndarray
     present, place_of = np.unique(places, return_inverse=True)
     members = memberships(place_of.reshape(places.shape), len(present)).T
     totals[-1, present] += members.sum(axis=0)
-    for step, distances in _distance_steps(*Block.from_arrow(rows["features"].filter(needed)).aligned_with(probes)):
-        totals[:-1][step, present] += distances @ members
+    for step, distances in distance_steps(*Block.from_arrow(rows["features"].filter(needed)).aligned_with(probes)):
+        totals[step[:, None], present] += distances @ members
 
 
 def _scores(sums: np.ndarray, own: np.ndarray, strata: _Strata) -> np.ndarray:

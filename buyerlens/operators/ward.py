@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.linkage import Clusters, Merge, Rivals, agglomerate, cheapest_partners
@@ -218,9 +218,9 @@ def _follow_links(links: DataFrame, roots: Sequence[int]) -> DataFrame:
     """
     arrived = F.col("leader").isin(roots)
     while True:
-        progress = Observation()
-        links = materialize(links.observe(progress, F.count_if(~arrived).alias("pending")), "links")
-        if not progress.get["pending"]:
+        links = materialize(links, "links")
+        pending = links.where(~arrived)
+        if pending.isEmpty():
             return links
-        onward = links.where(~arrived).join(links.toDF("leader", "next_leader"), "leader")
-        links = links.where(arrived).union(onward.select("row_ord", "next_leader")).hint("rebalance")
+        onward = pending.join(links.toDF("leader", "next_leader"), "leader")
+        links = links.where(arrived).union(onward.select("row_ord", "next_leader"))

@@ -16,8 +16,10 @@ from buyerlens.operators.master import Master, assemble_master
 from buyerlens.operators.model import SegmentModel
 from buyerlens.operators.naming import segment_map, with_segments
 from buyerlens.operators.points import Points
+from buyerlens.operators.segments import metrics_document, summarize
 from buyerlens.operators.validation import rank_labellings
-from buyerlens.plans.results import MODEL, write_results
+from buyerlens.plans.results import METRICS, MODEL, write_results
+from buyerlens.sources.tables import publish, write_document
 from buyerlens.sources.versions import new_version
 from buyerlens.support.session import concurrently
 
@@ -96,11 +98,18 @@ class LabelledClients:
         ranked = {row.labelling: row for row in rank_labellings(self.points, self.labellings).collect()}
         return next((row.k for row in ranked.values() if row.is_best), None), ranked[self.main].silhouette
 
+    def publish_metrics(self, folder: str) -> DataFrame:
+        """Publish only the metrics document, and return it as stored."""
+        segmented, quality = self._segmented_and_quality()
+        return publish(metrics_document(segmented, summarize(segmented), *quality), folder, METRICS, write_document)
+
     def publish(self, folder: str, with_model: bool = False) -> None:
         """Make these segments the current result set of a folder. With the model, it also serves for scoring."""
-        spark = self.master.table.sparkSession
-        segmented, quality = concurrently(spark, [lambda: self.segmented, self.quality])
-        with new_version(spark, folder) as version:
+        segmented, quality = self._segmented_and_quality()
+        with new_version(segmented.sparkSession, folder) as version:
             write_results(segmented, *quality, version.path)
             if with_model:
                 self.model.save(f"{version.path}/{MODEL}")
+
+    def _segmented_and_quality(self) -> list:
+        return concurrently(self.master.table.sparkSession, [lambda: self.segmented, self.quality])

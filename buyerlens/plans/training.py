@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from buyerlens.operators import segments
 from buyerlens.operators.centroids import with_labels
@@ -47,11 +48,10 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class Sweep:
-    """The elbow and silhouette ``curves``, the k with the best silhouette, and the fit at the trained k."""
+    """The elbow and silhouette ``curves``, the k with the best silhouette, and the trained k's silhouette."""
 
     curves: DataFrame
     optimal_k: int | None
-    trained: KMeansFit
     silhouette: float | None
 
 
@@ -83,17 +83,27 @@ class Trainer:
         with self.points.cached() as vectors:
             return fit_kmeans(vectors, self.summary, [self.settings.k], self.settings.kmeans)[self.settings.k]
 
+    @property
+    def _possible_ks(self) -> list[int]:
+        return [k for k in self.settings.swept_ks if k < len(self.summary)]
+
+    @cached_property
+    def fits(self) -> dict[int, KMeansFit]:
+        """K-Means at the trained k, and at every swept k that is below the number of distinct vectors."""
+        with self.points.cached() as vectors:
+            ks = sorted({*self._possible_ks, self.settings.k})
+            return fit_kmeans(vectors, self.summary, ks, self.settings.kmeans)
+
     def sweep(self) -> Sweep:
-        """Fit and score the trained k, and every swept k that is below the number of distinct vectors."""
+        """Score all ``fits`` by their silhouette."""
         with self.points.cached() as vectors:
-            ks = [k for k in self.settings.swept_ks if k < len(self.summary)]
-            fits = fit_kmeans(vectors, self.summary, sorted({*ks, self.settings.k}), self.settings.kmeans)
+            fits, ks = self.fits, self._possible_ks
             silhouettes = self._silhouettes(vectors, fits)
         scored = [k for k in ks if silhouettes[k] is not None]
         best = min(scored, key=lambda k: (-silhouettes[k], k), default=None)
         rows = [(k, fits[k].inertia, silhouettes[k], fits[k].sizes.min(), fits[k].sizes.max(), k == best) for k in ks]
         curves = local_table(self.points.table.sparkSession, rows, _SWEEP_SCHEMA)
-        return Sweep(curves, best, fits[self.settings.k], silhouettes[self.settings.k])
+        return Sweep(curves, best, silhouettes[self.settings.k])
 
     def _silhouettes(self, vectors: Points, fits: dict[int, KMeansFit]) -> dict[int, float | None]:
         labels = {f"k{k}": fit.centroids for k, fit in fits.items()}
@@ -111,13 +121,10 @@ class Trainer:
         encoded = self.points.table.select("row_ord", "features", "client_id", *others)
         return approximate_cuts(encoded, self.summary, {"ward_cluster": self.settings.k}).drop("row_ord")
 
-    def publish_fit(self, sweep: Sweep, folder: str) -> None:
-        """Publish the sweep's curves and the trained model, without the client tables."""
-        centroids = sweep.trained.centroids
-        names = segment_map(self.points.table.withColumn("cluster", centroids.label()))
-        with new_version(names.sparkSession, folder) as version:
-            SegmentModel(self.encoding, centroids, names).save(f"{version.path}/{MODEL}")
-            write_csv(sweep.curves.coalesce(1), f"{version.path}/{SWEEP}")
+    def model(self, fit: KMeansFit) -> SegmentModel:
+        """Name a fit's clusters, without storing the clients."""
+        names = segment_map(self.points.table.withColumn("cluster", fit.centroids.label()))
+        return SegmentModel(self.encoding, fit.centroids, names)
 
     def segment(self, fit: KMeansFit) -> tuple[DataFrame, SegmentModel]:
         """Name a fit's clusters. Returns the segmented clients and the model that reproduces them."""
@@ -127,6 +134,28 @@ class Trainer:
         return with_segments(clustered, names), SegmentModel(self.encoding, fit.centroids, names)
 
 
+def publish_clustering(trainer: Trainer, folder: str) -> DataFrame:
+    """The model stage alone: publish the sweep's curves and the model, but no client table.
+
+    Returns each client's K-Means and Ward clusters, beside the fit's inertia and silhouette and the sweep's best k.
+    """
+    spark = trainer.points.table.sparkSession
+    with trainer.points.cached():
+        fit = trainer.fits[trainer.settings.k]
+        steps = [trainer.sweep, partial(trainer.ward_labels, beside=fit), partial(trainer.model, fit)]
+        sweep, labels, model = concurrently(spark, steps)
+    with new_version(spark, folder) as version:
+        model.save(f"{version.path}/{MODEL}")
+        write_csv(sweep.curves.coalesce(1), f"{version.path}/{SWEEP}")
+    return labels.withColumns(
+        {
+            "inertia": F.lit(fit.inertia),
+            "silhouette": F.lit(sweep.silhouette).cast("double"),
+            "optimal_k": F.lit(sweep.optimal_k).cast("int"),
+        }
+    )
+
+
 def train(
     raw_clients: DataFrame,
     raw_listings: DataFrame,
@@ -142,10 +171,9 @@ def train(
     spark = raw_clients.sparkSession
     trainer = Trainer.build(raw_clients, raw_listings, settings)
     with trainer.points.cached():
-        summary = trainer.summary
-        log.info("Clustering %d clients, summarised by %d micro-clusters", trainer.points.count, len(summary))
-        sweep, ward = concurrently(spark, [trainer.sweep, trainer.ward_labels])
-    segmented, model = trainer.segment(sweep.trained)
+        log.info("Clustering %d clients by %d features", trainer.points.count, trainer.points.width)
+        steps = [trainer.sweep, trainer.ward_labels, partial(trainer.segment, trainer.fits[settings.k])]
+        sweep, ward, (segmented, model) = concurrently(spark, steps)
 
     tables = {
         MASTER: trainer.master.table,

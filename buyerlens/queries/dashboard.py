@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import dashboard, filters
 from buyerlens.plans.reporting import publish_reports, report_inventory
-from buyerlens.plans.results import load_results
 from buyerlens.queries.inputs import labelled_in, reported_in
 from buyerlens.sources.feeds import read_table
 from buyerlens.sources.tables import publish
@@ -38,9 +37,8 @@ def apply_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each view's buyers and segments, beside the quality figures in the stored metrics document."""
-    labelled, views, folder = labelled_in(spark, sf_dir), _views(spark, sf_dir), scratch_folder(spark, "results")
-    labelled.publish(folder)
-    metrics = load_results(spark, folder).metrics.first()
+    labelled, views = labelled_in(spark, sf_dir), _views(spark, sf_dir)
+    metrics = labelled.publish_metrics(scratch_folder(spark, "results")).first()
     return dashboard.headline_figures(filters.tallies_for_views(labelled.segmented, views), views, metrics)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from buyerlens.operators import contrasts, market, naming, segments
 from buyerlens.operators.clients import attach_labels, first_clients
 from buyerlens.plans.labelled import MAIN_LABELLING
-from buyerlens.plans.results import SEGMENTED, SUMMARY, Results, load_results
+from buyerlens.plans.results import SEGMENTED, SUMMARY, load_results
 from buyerlens.queries.inputs import labelled_in, master_in, reported_in
 from buyerlens.schema import SEGMENTED_COLUMNS
 from buyerlens.sources.feeds import read_table, read_tables
@@ -14,12 +14,6 @@ from buyerlens.sources.tables import publish, write_csv
 from buyerlens.support.scratch import scratch_folder
 
 
-def _published_results(spark: SparkSession, sf_dir: str) -> Results:
-    folder = scratch_folder(spark, "results")
-    labelled_in(spark, sf_dir).publish(folder)
-    return load_results(spark, folder)
-
-
 def attach_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's cluster according to its first label row, and its number of label rows."""
     clients, labels = read_tables(spark, sf_dir, "buyers_raw", "buyer_labels")
@@ -69,7 +63,7 @@ def segment_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def metrics_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published metrics document as read back, with one row per segment in its list."""
-    metrics = _published_results(spark, sf_dir).metrics
+    metrics = labelled_in(spark, sf_dir).publish_metrics(scratch_folder(spark, "results"))
     scalars = [name for name in metrics.columns if name != "segments"]
     entries = metrics.select(*scalars, F.posexplode("segments").alias("position", "entry"))
     return entries.select("position", *scalars, "entry.*")
@@ -77,7 +71,9 @@ def metrics_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def artifacts_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published clients as loaded from their files, beside figures from the loaded summary and metrics."""
-    results = _published_results(spark, sf_dir)
+    folder = scratch_folder(spark, "results")
+    labelled_in(spark, sf_dir).publish(folder)
+    results = load_results(spark, folder)
     sizes = results.summary.selectExpr("segment_id", "buyers AS segment_buyers")
     total_clients = F.lit(results.metrics.first().total_clients).cast("bigint").alias("total_clients")
     return results.segmented.join(sizes, "segment_id").select(*SEGMENTED_COLUMNS, "segment_buyers", total_clients)

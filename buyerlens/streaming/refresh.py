@@ -20,8 +20,8 @@ def refresh(
     """Run once, and say whether a new result set was published.
 
     Parquet files arrive in ``<source>/clients/delivery=<n>`` and ``<source>/listings/delivery=<n>``; file order is by
-    delivery, then by ``row_ord``. They land in ``<results>/landed``. Medians, scales, vocabularies and centroids all
-    depend on every client, so they are fitted afresh.
+    delivery, then by ``row_ord``, and a feed without such subfolders is one delivery. The rows land in
+    ``<results>/landed``. Medians, scales, vocabularies and centroids depend on every client, and are fitted afresh.
 
     Each result set records how many landed rows it covers. That count, not what this run happened to land, decides
     whether to train, so a run that stopped between landing and publishing is finished by the next.
@@ -29,7 +29,7 @@ def refresh(
 
     def land_feed(feed: str, schema: str):
         stream = stream_table(spark, f"{source}/{feed}", f"{schema}, delivery bigint")
-        return land(stream, f"{results}/landed/{feed}", f"{checkpoint}/{feed}")
+        return land(stream.fillna(0, ["delivery"]), f"{results}/landed/{feed}", f"{checkpoint}/{feed}")
 
     clients, listings = concurrently(spark, (partial(land_feed, *feed) for feed in _FEED_SCHEMAS.items()))
     landed = {"landed_clients": clients.count(), "landed_listings": listings.count()}

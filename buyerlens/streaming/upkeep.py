@@ -5,6 +5,7 @@ stored table is the only state instead: each batch is reduced to one row per key
 batch that is replayed after a stop doesn't count twice.
 """
 
+import json
 from collections.abc import Callable
 from functools import partial
 
@@ -20,19 +21,28 @@ from buyerlens.operators.model import SegmentModel
 from buyerlens.plans.maintenance import ClientTable, MasterStore, PortfolioTable
 from buyerlens.plans.scoring import SCORE_COLUMNS
 from buyerlens.sources.incremental import IncrementalTable
+from buyerlens.support import files
 from buyerlens.support.bounded import prefiltered
 from buyerlens.support.scratch import materialize
 from buyerlens.support.session import concurrently
 
 
 def _drain(stream: DataFrame, merge: Callable[[DataFrame, str, int], bool], checkpoint: str) -> None:
-    """Pass every batch that has arrived to ``merge(rows, source, batch)``, with the checkpoint as the source's name."""
-    source, merged = checkpoint.rstrip("/"), []
-    writer = stream.writeStream.foreachBatch(lambda rows, batch: merged.append(merge(rows, source, batch)))
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    """Pass every batch that has arrived to ``merge(rows, source, batch)``.
+
+    The source is the id that Spark keeps in the checkpoint, since batch numbers only mean something together with it.
+    """
+    spark, merged = stream.sparkSession, []
+
+    def merge_batch(rows: DataFrame, batch: int) -> None:
+        source = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        merged.append(merge(rows, source, batch))
+
+    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
     if not merged:
         # An empty batch ahead of the first makes the table readable while the stream has not begun.
-        merge(stream.sparkSession.createDataFrame([], stream.schema), source, -1)
+        merge_batch(spark.createDataFrame([], stream.schema), -1)
 
 
 def follow_clients(raw_clients: DataFrame, folder: str, checkpoint: str) -> DataFrame:

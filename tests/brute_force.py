@@ -4,7 +4,7 @@ import numpy as np
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.array([np.linalg.norm(right - vector, axis=1) for vector in left])
+    return np.sqrt([np.vecdot(offsets, offsets) for offsets in (right - vector for vector in left)])
 
 
 def cluster_means(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def silhouettes(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
     members = {label: labels == label for label in set(labels)}
     scores = []
     for vector, own in zip(matrix, labels):
-        apart = np.linalg.norm(matrix - vector, axis=1)
+        (apart,) = distances(vector[None], matrix)
         companions = members[own].sum() - 1
         a = apart[members[own]].sum() / max(companions, 1)
         b = min(apart[rows].mean() for label, rows in members.items() if label != own)

@@ -244,3 +244,11 @@ def test_refresh_trains_only_on_news_and_finishes_a_stopped_run(spark, tmp_path,
     (old_clients, old_listings), (new_clients, new_listings) = deliveries.values()
     expected = build_master(chain_deliveries(old_clients, new_clients), old_listings.union(new_listings))
     assert_rows(load_results(spark, str(results)).segmented.select(*MASTER_COLUMNS), expected.table)
+
+
+def test_refresh_takes_a_feed_without_delivery_folders(spark, tmp_path):
+    for feed, rows in zip(("clients", "listings"), builders.varied_feeds(spark, range(6))):
+        rows.write.parquet(str(tmp_path / "source" / feed))
+    source, checkpoint, results = (str(tmp_path / name) for name in ("source", "checkpoint", "results"))
+    assert refresh.refresh(spark, source, checkpoint, results, TrainingSettings(swept_ks=[]))
+    assert load_results(spark, results).segmented.count() == 6

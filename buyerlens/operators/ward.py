@@ -68,7 +68,8 @@ def merge_tree(points: Points, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
     No task holds more than about two blocks, but the total work grows with the square of the number of clients.
     """
-    distinct = materialize(_distinct_vectors(points), "clusters")
+    with points.cached() as vectors:
+        distinct = materialize(_distinct_vectors(vectors), "clusters")
     parts = [
         partial(_merges_of_copies, points, distinct),
         partial(_merges_of_distinct, distinct, points.rows_per_block(block_rows)),

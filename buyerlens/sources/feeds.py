@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerlens.support import files
@@ -27,19 +27,24 @@ def require_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table whose first column is unique.
+def _spread(table: DataFrame, path: str, *unique_key: Column) -> DataFrame:
+    """Spread a table over all cores if it is stored in too few pieces, as parsing its text costs more than moving it.
 
-    Parsing a feed's text costs far more than moving it, so a table stored in too few pieces to occupy all cores is
-    spread over them. A table of any real size has enough pieces and is left as it is.
+    A table of any real size has enough pieces, unless it is one file that cannot be split, and is left as it is.
     """
-    table = spark.read.parquet(require_source(spark, path))
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if table.rdd.getNumPartitions() < cores and files.size(spark, path) > _WORTH_SPREADING_BYTES:
-        return table.repartition(cores, table[0])
+        return table.repartition(cores, *unique_key)
     return table
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose first column is unique."""
+    table = spark.read.parquet(require_source(spark, path))
+    return _spread(table, path, table[0])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in a folder."""
     return read_parquet(spark, f"{folder}/{name}.parquet")
@@ -59,43 +64,38 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """CSV files of one layout and any size as a text table, with ``row_ord`` and, from the file time, ``received_at``.
+def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = True, ordered: bool = True) -> DataFrame:
+    """CSV files of one layout and any size as a text table, with each file's time as ``received_at``.
 
-    File order is by path, then by place in the file. Pass ``multi_line=False`` if no quoted field holds a line break:
-    Spark can then split a large file over many tasks. For files of differing layouts, see ``csv_files``.
+    If ``ordered``, a sort adds ``row_ord``: by path, then by place in the file. Pass ``multi_line=False`` if no quoted
+    field holds a line break, so that Spark can split a large file. For files of differing layouts, see ``csv_files``.
     """
     # A file whose header differs from the first one's fails the job instead of being misread.
     options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
     records = spark.read.options(**options).csv(require_source(spark, path))
+    arrival = {"received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
+    if not ordered:
+        return _spread(records.withColumns(arrival), path)
     place = {
         "_file": F.col("_metadata.file_path"),
         "_split": F.col("_metadata.file_block_start"),
         "_line": F.monotonically_increasing_id(),
     }
-    placed = records.withColumns(
-        place | {"_feed": F.lit(0), "received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
-    )
+    placed = records.withColumns(arrival | place | {"_feed": F.lit(0)})
     return numbered(placed, "_feed", list(place), "row_ord").drop("_feed", *place)
 
 
-def read_feed(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A feed stored as CSV, if its name ends in ``.csv``, or else as Parquet."""
-    is_csv = path.rstrip("/").endswith(".csv")
-    return read_csv_feed(spark, path, multi_line) if is_csv else read_parquet(spark, path)
-
-
 def read_sources(spark: SparkSession, folder: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The raw client and listing feeds of a source folder."""
+    """The raw client and listing feeds of a source folder. Only the clients' file order has a meaning."""
 
-    def first_present(names: tuple[str, ...]) -> str:
-        for name in names:
-            if files.exists(spark, f"{folder}/{name}"):
-                return f"{folder}/{name}"
+    def read(names: tuple[str, ...], ordered: bool) -> DataFrame:
+        for path in (f"{folder}/{name}" for name in names):
+            if files.exists(spark, path):
+                is_csv = path.endswith(".csv")
+                return read_csv_feed(spark, path, multi_line, ordered) if is_csv else read_parquet(spark, path)
         raise MissingSourceError(f"The source folder {folder} holds none of: {', '.join(names)}")
 
-    clients, listings = first_present(CLIENT_SOURCES), first_present(LISTING_SOURCES)
-    return read_feed(spark, clients, multi_line), read_feed(spark, listings, multi_line)
+    return read(CLIENT_SOURCES, ordered=True), read(LISTING_SOURCES, ordered=False)
 
 
 def in_delivery_order(rows: DataFrame, spans: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from buyerlens.plans.labelled import LabelledClients
 from buyerlens.plans.maintenance import MasterStore
 from buyerlens.plans.reporting import publish_reports
 from buyerlens.plans.scoring import score_delivery
-from buyerlens.plans.training import TrainingSettings, retrain_when_stale, source_state, train
+from buyerlens.plans.training import TrainingSettings, is_stale, retrain_when_stale, source_state, train
 from buyerlens.schema import CLIENT_FEED_SCHEMA, LISTING_FEED_SCHEMA, SchemaError
 from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, read_csv_folders
 from buyerlens.sources.feeds import read_parquet, read_sources, stream_table
@@ -49,6 +49,12 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Results published in {options.results}" if outcome.stale else "The results are up to date"
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Say whether the sources are newer than the published results."""
+    stale = is_stale(spark, options.results, source_state(*_feeds(spark, options)))
+    return "The results are stale; run retrain" if stale else "The results are up to date"
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     """Land newly arrived deliveries and, if there are any, retrain over all of them."""
     published = refresh(spark, options.source, options.checkpoint, options.results, _settings(options))
@@ -131,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job("train", _train, feeds, results, fitting)
     job("retrain", _retrain, feeds, results, fitting)
+    job("status", _status, feeds, results)
     job("score", _score, feeds, results, output)
     job("master", _master, feeds, output)
 

@@ -1,4 +1,7 @@
-"""Analyses that direct marketing, financing offers and product recommendations."""
+"""Analyses that direct marketing, financing offers and product recommendations.
+
+Shares and ranks are windows over rows that are already reduced to one per combination of categories.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

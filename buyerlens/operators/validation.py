@@ -26,6 +26,7 @@ def rank_labellings(points: Points, labellings: Sequence[str]) -> DataFrame:
         )
     )
     every = local_table(points.table.sparkSession, [(name,) for name in labellings], "labelling string")
+    # The window holds one row per labelling.
     rank = F.row_number().over(Window.orderBy(F.desc("silhouette"), "k", "labelling"))
     return (
         every.join(scored, "labelling", "left")

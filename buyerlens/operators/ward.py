@@ -32,11 +32,6 @@ _CLUSTERS_SCHEMA = f"leader bigint, size bigint, features {VECTOR_TYPE}, zone in
 _CLUSTER_COLUMNS = ("leader", "size", "features", "zone", "wanted")
 
 
-def _micro_merges(summary: MicroClusters) -> list[Merge]:
-    """The Ward tree over the micro-clusters, children first, with their indices as leaders."""
-    return agglomerate(Clusters(np.arange(len(summary)), summary.sizes, summary.means)).merges
-
-
 def _entry(values: np.ndarray, index: Column | str) -> Column:
     """The integer at ``index`` in a short array, which is sent as one text because that is quickest to plan."""
     return F.get(F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<bigint>"), index)
@@ -85,13 +80,13 @@ def _distinct_vectors(points: Points) -> DataFrame:
     """
     summary = find_micro_clusters(points, seed=0)
     leaves = {micro: [micro] for micro in range(len(summary))}
-    for merge in _micro_merges(summary):
+    for merge in agglomerate(Clusters(np.arange(len(summary)), summary.sizes, summary.means)).merges:
         leaves[merge.left_leader] += leaves.pop(merge.right_leader)
     zone = _entry(np.argsort(leaves.get(0, [])), summary.seeds.label()).cast("int")
     return (
-        points.table.groupBy("features", zone.alias("zone"))
-        .agg(F.min("row_ord").alias("leader"), F.count("*").alias("size"), F.min("row_ord").alias("wanted"))
-        .select(*_CLUSTER_COLUMNS)
+        points.table.groupBy("features")
+        .agg(F.min("row_ord").alias("leader"), F.count("*").alias("size"))
+        .withColumns({"zone": zone, "wanted": F.col("leader")})
     )
 
 

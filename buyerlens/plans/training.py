@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.operators import segments
@@ -208,13 +208,18 @@ def source_state(raw_clients: DataFrame, raw_listings: DataFrame) -> dict[str, s
     return {"covers_until": clients.union(listings).selectExpr("string(max(received_at))").first()[0] or ""}
 
 
+def is_stale(spark: SparkSession, folder: str, state: dict[str, str]) -> bool:
+    """Whether the folder has no results, or rows of the ``source_state`` arrived after the last that they cover."""
+    version = current_version(spark, folder)
+    return version is None or state["covers_until"] > version.note.get("covers_until", "")
+
+
 def retrain_when_stale(
     raw_clients: DataFrame, raw_listings: DataFrame, folder: str, settings: TrainingSettings = TrainingSettings()
 ) -> RetrainOutcome:
-    """Train only if the folder has no results, or if rows have arrived after the last that they cover."""
+    """Train only if the results are stale. A failure is logged and returned, and leaves them as they were."""
     state = source_state(raw_clients, raw_listings)
-    version = current_version(raw_clients.sparkSession, folder)
-    if version is not None and state["covers_until"] <= version.note.get("covers_until", ""):
+    if not is_stale(raw_clients.sparkSession, folder, state):
         return RetrainOutcome(False, "skipped")
     try:
         train(raw_clients, raw_listings, folder, settings, state)

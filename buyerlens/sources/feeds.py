@@ -106,6 +106,7 @@ def in_delivery_order(rows: DataFrame, spans: DataFrame | None = None) -> DataFr
     """
     if spans is None:
         spans = rows.groupBy("delivery").agg(F.min("row_ord").alias("first"), F.max("row_ord").alias("last"))
+    # The window holds one row per delivery.
     so_far = Window.orderBy("delivery")
     gap = F.coalesce(F.lag("last").over(so_far) + 1 - F.col("first"), F.lit(0))
     shifts = spans.withColumn("gap", gap).select("delivery", F.sum("gap").over(so_far).alias("shift"))

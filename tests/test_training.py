@@ -90,10 +90,16 @@ def test_reports_follow_the_filter_settings(spark, results, tmp_path):
 def test_retraining_on_unchanged_sources_touches_no_file(source, results, capsys):
     before = file_states(results)
     assert run("retrain", source=source, results=results) == 0
-    assert "up to date" in capsys.readouterr().out
+    assert run("status", source=source, results=results) == 0
+    assert capsys.readouterr().out.count("up to date") == 2
     assert file_states(results) == before
 
 
+def test_missing_results_are_stale(spark, source, tmp_path, capsys):
+    assert run("status", source=source, results=tmp_path) == 0
+    assert "stale" in capsys.readouterr().out
+
+
 def test_a_failed_retraining_leaves_the_earlier_results(spark, tmp_path, monkeypatch):
     folder, settings = str(tmp_path), TrainingSettings(swept_ks=[2])
     earlier = builders.varied_feeds(spark, range(20))

@@ -4,13 +4,10 @@ A client scores ``(b - a) / max(a, b)``, where a is its mean distance to the res
 distance to another cluster; it scores 0 if it is alone or both are 0. MLlib's evaluator squares the distances, which
 is a different measure.
 
-The exact method and the estimate return one row per cluster: cluster, clients, mean_silhouette and overall_silhouette.
-The last two are null unless n clients form between 2 and n - 1 clusters. Clients with a null label are left out.
+Clients with a null label are left out.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -19,24 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import Block, distance_steps, memberships
-from buyerlens.operators.points import MAX_SHARED_VALUES, Points, block_pairs, sum_in_tasks, uniform_draw
-from buyerlens.support.bounded import collect_if_small
+from buyerlens.operators.points import Points, block_pairs
 
 BLOCK_ROWS = 8192
 
-# The standard errors that an estimate is brought down to: a quarter of the 0.01 and 0.02 that it may be off by.
-OVERALL_STANDARD_ERROR = 0.0025
-CLUSTER_STANDARD_ERROR = 0.005
 
-# The first draw is sized for scores with this standard deviation, and never has fewer clients per cluster than this.
-_ASSUMED_DEVIATION = 0.125
-_MIN_PROBES = 100
-# A probe's mean distance to a larger cluster is measured on about this many of its clients, which adds an error far
-# below the ones above.
-TARGETS_PER_CLUSTER = 100_000
+def with_overall(per_cluster: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Turn each cluster's mean ``score`` into mean_silhouette and overall_silhouette. ``keys`` separate groupings.
 
-
-def _with_overall(per_cluster: DataFrame, keys: Sequence[str]) -> DataFrame:
+    Both are null unless n clients form between 2 and n - 1 clusters.
+    """
     grouping = Window.partitionBy(*keys)
     clients, clusters = F.sum("clients").over(grouping), F.count("*").over(grouping)
     defined = clusters.between(2, clients - 1)
@@ -51,9 +40,10 @@ def _with_overall(per_cluster: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def exact_silhouette(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The means of ``exact_scores``."""
+    """One row per cluster: cluster, clients, mean_silhouette and overall_silhouette."""
     scores = exact_scores(points, labelling, block_rows)
-    return _with_overall(scores.groupBy("cluster").agg(F.expr("count(*) clients"), F.expr("avg(silhouette) score")), [])
+    per_cluster = scores.groupBy("cluster").agg(F.count("*").alias("clients"), F.avg("silhouette").alias("score"))
+    return with_overall(per_cluster)
 
 
 def exact_scores(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -116,120 +106,3 @@ def _pair_distance_sums(rows: pa.Table) -> pa.Table:
             "distance": sums[row, target],
         }
     )
-
-
-@dataclass(frozen=True)
-class _Strata:
-    """The clusters of all labellings in one list, sorted by labelling and cluster."""
-
-    labellings: np.ndarray
-    clusters: np.ndarray
-    sizes: np.ndarray
-
-    def of(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """Each row's place in the list under each labelling; one past the end where it has no label."""
-        places = []
-        for name, first, count in zip(*np.unique(self.labellings, return_index=True, return_counts=True)):
-            found = first + np.searchsorted(self.clusters[first : first + count], rows[name].fill_null(0))
-            places.append(np.where(rows[name].is_valid(), found, len(self.sizes)))
-        return np.array(places)
-
-    def drawn(self, rows: pa.RecordBatch | pa.Table, from_rates: np.ndarray, to_rates: np.ndarray) -> np.ndarray:
-        """Under each labelling, whether a row's ``draw`` lies between the two sampling rates of its cluster."""
-        places, draws = self.of(rows), rows["draw"].to_numpy()
-        return (np.append(from_rates, 0)[places] <= draws) & (draws < np.append(to_rates, 0)[places])
-
-    @property
-    def shares(self) -> np.ndarray:
-        """Each cluster's share of its labelling's clients."""
-        labelling_of = np.unique(self.labellings, return_inverse=True)[1]
-        return self.sizes / np.bincount(labelling_of, self.sizes)[labelling_of]
-
-
-def estimate_silhouettes(
-    points: Points, labellings: Sequence[str], per_cluster: bool = True, seed: int = 42
-) -> DataFrame:
-    """Estimate the silhouettes of several label columns at once, in linear time; adds the column ``labelling``.
-
-    Only probes drawn from each cluster are scored, so a small cluster is scored in full. More are drawn until the
-    measured spread of the scores gives the standard errors above. Without ``per_cluster`` only the overall value is
-    held to its error, which takes fewer probes.
-    """
-    counts = (
-        points.table.unpivot([], list(labellings), "labelling", "cluster")
-        .where("cluster IS NOT NULL")
-        .groupBy("labelling", "cluster")
-        .agg(F.count("*").alias("clients"))
-    )
-    listed = collect_if_small(counts)
-    if listed is None:
-        exact = (exact_silhouette(points, name).select(F.lit(name).alias("labelling"), "*") for name in labellings)
-        return reduce(DataFrame.union, exact)
-
-    listed = listed.sort_by([("labelling", "ascending"), ("cluster", "ascending")])
-    strata = _Strata(*(column.to_numpy() for column in listed.columns))
-    probes_per_variance = np.maximum(strata.shares / OVERALL_STANDARD_ERROR**2, per_cluster / CLUSTER_STANDARD_ERROR**2)
-
-    def rates_for(variances: np.ndarray | float) -> np.ndarray:
-        return np.minimum(np.maximum(variances * probes_per_variance, _MIN_PROBES) / strata.sizes, 1)
-
-    # Per cluster: the number of scores, their sum and their sum of squares.
-    moments = np.zeros((3, len(strata.sizes)))
-    done, rates = np.zeros(len(strata.sizes)), rates_for(_ASSUMED_DEVIATION**2)
-    while (rates > done).any():
-        moments += _score_probes(points, strata, done, rates, seed)
-        needed = rates_for(moments[2] / moments[0] - (moments[1] / moments[0]) ** 2)
-        done, rates = rates, np.where(needed > rates, np.minimum(1.25 * needed, 1), rates)
-
-    scored = listed.append_column("score", pa.array(moments[1] / moments[0]))
-    return _with_overall(points.table.sparkSession.createDataFrame(scored), ["labelling"])
-
-
-def _score_probes(points: Points, strata: _Strata, from_rates: np.ndarray, to_rates: np.ndarray, seed: int):
-    """Draw the probes between two sampling rates, in portions small enough to share, and sum up their scores."""
-    labelled = points.table.select("row_ord", "features", *np.unique(strata.labellings))
-    candidates, targets = (labelled.withColumn("draw", uniform_draw(seed, role)) for role in (-1, -2))
-    count = len(strata.sizes)
-    expected = min((to_rates - from_rates) @ strata.sizes, points.count * to_rates.max())
-    portions = ceil(expected * max(points.width, count) / MAX_SHARED_VALUES)
-
-    def keep_drawn(batches):
-        for batch in batches:
-            yield batch.filter(strata.drawn(batch, from_rates, to_rates).any(axis=0))
-
-    moments = np.zeros((3, count))
-    for portion in range(portions):
-        in_portion = candidates.where(f"pmod(hash(row_ord), {portions}) = {portion}")
-        probes = in_portion.mapInArrow(keep_drawn, candidates.schema).toArrow()
-        vectors = Block.from_arrow(probes["features"]).widened(points.width)
-        totals = sum_in_tasks(targets, partial(_add_probe_distances, vectors, strata), (len(vectors) + 1, count + 1))
-        sums = totals[:-1, :-1] * (strata.sizes / totals[-1, :-1])
-        for places, drawn in zip(strata.of(probes), strata.drawn(probes, from_rates, to_rates)):
-            scores = _scores(sums[drawn], places[drawn], strata)
-            moments += [np.bincount(places[drawn], scores**power, count) for power in range(3)]
-    return moments
-
-
-def _add_probe_distances(probes: np.ndarray, strata: _Strata, totals: np.ndarray, rows: pa.RecordBatch) -> None:
-    """Add each probe's distances to the targets, by cluster. The last row counts targets; the last column is waste."""
-    is_target = strata.drawn(rows, np.zeros(len(strata.sizes)), TARGETS_PER_CLUSTER / strata.sizes)
-    needed = is_target.any(axis=0)
-    if not needed.any():
-        return
-    places = np.where(is_target, strata.of(rows), len(strata.sizes))[:, needed]
-    present, place_of = np.unique(places, return_inverse=True)
-    members = memberships(place_of.reshape(places.shape), len(present)).T
-    totals[-1, present] += members.sum(axis=0)
-    for step, distances in distance_steps(*Block.from_arrow(rows["features"].filter(needed)).aligned_with(probes)):
-        totals[step[:, None], present] += distances @ members
-
-
-def _scores(sums: np.ndarray, own: np.ndarray, strata: _Strata) -> np.ndarray:
-    """The silhouettes of probes in the clusters ``own``, from their summed distances to every cluster."""
-    probes, companions = np.arange(len(own)), strata.sizes[own] - 1
-    others = strata.labellings == strata.labellings[own][:, None]
-    others[probes, own] = False
-    a = sums[probes, own] / np.maximum(companions, 1)
-    b = np.min(sums / strata.sizes, axis=1, where=others, initial=np.inf)
-    scale = np.maximum(a, b)
-    return np.divide(b - a, scale, out=np.zeros(len(own)), where=(companions > 0) & (scale > 0) & (scale < np.inf))

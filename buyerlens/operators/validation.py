@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators.centroids import inertias
 from buyerlens.operators.points import Points
-from buyerlens.operators.silhouette import estimate_silhouettes
+from buyerlens.operators.silhouette_estimate import estimate_silhouettes
 from buyerlens.support.bounded import local_table, lookup_table
 
 

@@ -1,6 +1,7 @@
 """Keeping the stored client, portfolio, master and label tables current between two trainings.
 
-Each delivery has a name, and applying a name a second time changes nothing. No step reads an earlier raw feed again.
+Each delivery has a name, its ``origin``. Merging a name a second time changes nothing, and ``merge`` then returns
+``False``. No step reads an earlier raw feed again.
 """
 
 from dataclasses import dataclass
@@ -49,6 +50,7 @@ class ClientTable:
         self.stored = IncrementalTable(spark, folder, partial(earliest_per_client, order=("delivery", "row_ord")))
 
     def merge(self, raw_clients: DataFrame, origin: str, batch: int = 0) -> bool:
+        """Add a delivery, or one batch of a stream, and record the span of row numbers seen from its origin."""
         feed, origins = conform(raw_clients, FILE_ORDER, "client"), self.stored.sources
         ends = [*origins.get(origin, {}).get("span", ()), *feed.selectExpr("min(row_ord)", "max(row_ord)").first()]
         ends = sorted(end for end in ends if end is not None)
@@ -80,6 +82,7 @@ class PortfolioTable:
         return add_purchase_totals(totals, *writes)
 
     def merge(self, raw_listings: DataFrame, origin: str, batch: int = 0) -> bool:
+        """Add a delivery, or one batch of a stream. Each buyer remembers the first and last write that named it."""
         write = F.lit(self.stored.writes + 1)
         totals = purchase_totals(raw_listings).withColumns({"first_write": write, "last_write": write})
         return self.stored.apply(totals, origin, batch)
@@ -103,19 +106,21 @@ class LabelTable:
         return labels.groupBy("client_id").agg(F.expr(latest_two))
 
     def merge(self, segmented: DataFrame, origin: str) -> bool:
+        """Add a delivery of segmented or scored clients. Each client keeps its latest two labels."""
         entry = f"struct({self.stored.writes + 1} AS write, segment_id, segment_name)"
         labels = segmented.where("client_id IS NOT NULL").selectExpr("client_id", f"array({entry}) AS history")
         return self.stored.apply(labels, origin)
 
     def read(self) -> DataFrame:
         """The labels, the name that each had before the latest delivery, and the ``change_type`` between the two."""
-        before = f"get(history, int(history[0].write = {self.stored.writes})).segment_name"
+        latest = self.stored.writes
+        before = f"get(history, int(history[0].write = {latest})).segment_name"
         return self.stored.read().selectExpr(
             "client_id",
             "history[0].segment_id AS segment_id",
             "history[0].segment_name AS segment_name",
             f"{before} AS previous_segment_name",
-            f"""CASE WHEN history[0].write < {self.stored.writes} THEN 'untouched' WHEN {before} IS NULL THEN 'inserted'
+            f"""CASE WHEN history[0].write < {latest} THEN 'untouched' WHEN {before} IS NULL THEN 'inserted'
                      WHEN {before} = history[0].segment_name THEN 'confirmed' ELSE 'moved' END AS change_type""",
         )
 

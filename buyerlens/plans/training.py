@@ -18,7 +18,7 @@ from buyerlens.operators.microclusters import MicroClusters, find_micro_clusters
 from buyerlens.operators.model import SegmentModel
 from buyerlens.operators.naming import segment_map, with_segments
 from buyerlens.operators.points import Points
-from buyerlens.operators.silhouette import estimate_silhouettes
+from buyerlens.operators.silhouette_estimate import estimate_silhouettes
 from buyerlens.operators.ward import approximate_cuts
 from buyerlens.plans.results import MASTER, MODEL, Results, load_results, write_results
 from buyerlens.schema import MASTER_COLUMNS, conform

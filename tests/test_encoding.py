@@ -38,6 +38,15 @@ def test_vectors_follow_the_hand_worked_layout(master, small_limit):
     assert np.allclose(vectors, np.hstack([scaled, client_type, region, channel_and_country, codes]))
 
 
+def test_listed_and_joined_categories_can_be_mixed(master, monkeypatch):
+    all_listed = builders.matrix_of(Encoding.fit(master).points(master))
+    monkeypatch.setattr("buyerlens.operators.encoding.MAX_SHORT_LIST", 1)
+    mixed = Encoding.fit(master)
+
+    assert set(mixed.vocabulary.short_lists) == {"referral_channel", "country", "gender"}
+    assert np.array_equal(builders.matrix_of(mixed.points(master)), all_listed)
+
+
 def test_a_loaded_encoding_equals_the_last_one_saved(spark, master, tmp_path, small_limit):
     encoding = Encoding.fit(master)
     publish_encoding(Encoding({"age": 1.0}, encoding.scales, encoding.vocabulary), str(tmp_path))

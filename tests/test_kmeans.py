@@ -104,3 +104,18 @@ def test_centroids_and_inertia_count_the_zeros_left_out(spark):
         inertias(table),
         [(c, int(sum(labels == c)), brute_force.inertia(matrix[labels == c], labels[labels == c])) for c in (1, 4, 9)],
     )
+
+
+def test_a_model_too_large_to_share_is_refused(spark):
+    points = dataclasses.replace(builders.points(spark, [0, 1]), width=10**8)
+    with pytest.raises(ValueError, match="category column"):
+        fitted(points, 4)
+
+
+def test_cached_vectors_are_released_by_the_outermost_user(spark):
+    points = builders.points(spark, [0, 1])
+    with points.cached() as outer:
+        with points.cached():
+            pass
+        assert outer.table.storageLevel.useMemory
+    assert not outer.table.storageLevel.useMemory

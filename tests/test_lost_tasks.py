@@ -8,7 +8,8 @@ from pyspark import TaskContext
 
 from buyerlens.operators.kmeans import fit_kmeans
 from buyerlens.operators.microclusters import find_micro_clusters
-from buyerlens.operators.silhouette import estimate_silhouettes, exact_silhouette
+from buyerlens.operators.silhouette import exact_silhouette
+from buyerlens.operators.silhouette_estimate import estimate_silhouettes
 from buyerlens.operators.ward import merge_tree
 from tests import brute_force, builders
 from tests.compare import assert_rows

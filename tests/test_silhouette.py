@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from buyerlens.operators import silhouette
-from buyerlens.operators.silhouette import estimate_silhouettes, exact_silhouette
+from buyerlens.operators import silhouette_estimate
+from buyerlens.operators.silhouette import exact_silhouette
+from buyerlens.operators.silhouette_estimate import estimate_silhouettes
 from buyerlens.operators.validation import rank_labellings, with_agreement
 from buyerlens.support.bounded import local_table
 from tests import brute_force, builders
@@ -56,8 +57,8 @@ def test_estimate_is_exact_for_small_clusters(spark, small_limit):
 @pytest.mark.parametrize("misfiled_share", [0, 0.15])
 def test_estimate_stays_within_its_error(spark, monkeypatch, misfiled_share):
     """Misfiled rows spread the scores so widely that a second draw is needed. Low limits stand in for size."""
-    monkeypatch.setattr(silhouette, "TARGETS_PER_CLUSTER", 6000)
-    monkeypatch.setattr(silhouette, "MAX_SHARED_VALUES", 20_000)
+    monkeypatch.setattr(silhouette_estimate, "TARGETS_PER_CLUSTER", 6000)
+    monkeypatch.setattr(silhouette_estimate, "MAX_SHARED_VALUES", 20_000)
     random = np.random.default_rng(8)
     groups = random.choice(2, 9000, p=[0.8, 0.2])
     matrix = np.vstack([random.normal(size=(9000, 3)) + 6 * groups[:, None], random.normal(300, 1, (3, 3))])

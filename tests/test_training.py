@@ -9,7 +9,9 @@ import pytest
 
 from buyerlens import cli
 from buyerlens.operators import segments
+from buyerlens.operators.master import delivered_rows
 from buyerlens.plans import training
+from buyerlens.plans.labelled import LabelledClients
 from buyerlens.plans.results import load_model, load_results
 from buyerlens.plans.training import Trainer, TrainingSettings, retrain_when_stale, train
 from buyerlens.sources.versions import published_path
@@ -179,3 +181,13 @@ def test_the_sweep_stops_below_the_number_of_distinct_vectors(spark):
     rows = [{"client_id": f"C{number}", "satisfaction_score": str(number % 5)} for number in range(20)]
     sweep = Trainer.build(builders.clients(spark, *rows), builders.listings(spark)).sweep()
     assert [row.k for row in sweep.curves.collect()] == [2, 3, 4]
+
+
+def test_without_labels_there_is_nothing_to_refine_or_to_score_by(spark):
+    clients, listings = builders.varied_feeds(spark, range(5))
+    labelled = LabelledClients.build(clients, listings, builders.labels(spark, ("C1", None)))
+
+    assert labelled.segmented.count() == labelled.refitted().count() == 0
+    assert labelled.quality() == (None, None)
+    scored = labelled.model.score(delivered_rows(clients, listings))
+    assert_rows(scored.select("cluster", "segment_name", "distance"), [(None, None, None)] * 5)

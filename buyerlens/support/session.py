@@ -11,7 +11,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python line behind every Column triples the time it takes to build a plan.
+    # One training generates more classes than the default of 100, and recompiling one loses its JIT compilation too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every Column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8

@@ -1,21 +1,38 @@
 """Size checks for everything that leaves the executors or is copied to all of them."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from buyerlens.support.scratch import materialize
 
 MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 * 2**20
+MAX_BLOOM_WORDS = 2**21
+_KEYS_PER_BLOOM_WORD = 6
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a row takes once collected."""
+    total = F.lit(8 * len(table.columns)).cast("long")
+    for place, field in enumerate(table.schema):
+        if not isinstance(field.dataType, NumericType | BooleanType):
+            total += F.coalesce(F.octet_length(table[place].cast("string")), F.lit(0))
+    return total
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """All rows of a table that is within the size limits, or ``None`` if the caller must stay distributed."""
-    rows = table.limit(MAX_SMALL_ROWS + 1).toArrow()
-    return rows if rows.num_rows <= MAX_SMALL_ROWS and rows.nbytes <= MAX_SMALL_BYTES else None
+    """All rows of a table that is within the size limits, or ``None`` if the caller must stay distributed.
+
+    The rows are counted and weighed on an executor, which sends only nulls in their place if they are too much.
+    """
+    head = table.limit(MAX_SMALL_ROWS + 1)
+    all_rows = Window.partitionBy()
+    fits = (F.count("*").over(all_rows) <= MAX_SMALL_ROWS) & (F.sum(_row_bytes(head)).over(all_rows) <= MAX_SMALL_BYTES)
+    rows = head.select(F.when(fits, F.struct("*")).alias("row")).toArrow()["row"]
+    return None if rows.null_count else pa.Table.from_struct_array(rows.combine_chunks())
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -27,14 +44,31 @@ def lookup_table(table: DataFrame) -> DataFrame:
 
 
 def prefiltered(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join that would drop them anyway, drop the rows that match none of ``keys``, if the keys prove few.
+    """Ahead of an equi-join that would drop them anyway, drop all or most rows that match none of ``keys``.
 
-    This spares a large table its shuffle when it meets a small delivery. With many keys it is returned unchanged.
+    This spares a large table its shuffle when it meets a small one. Few distinct keys are broadcast as they are, and
+    more as a Bloom filter of bounded size. With too many even for that, the table is returned unchanged.
     """
-    few = collect_if_small(keys)
-    if few is None:
+    keys = keys.dropna()
+    few = collect_if_small(keys.distinct())
+    if few is not None:
+        return table.join(F.broadcast(table.sparkSession.createDataFrame(few, keys.schema)), keys.columns, "left_semi")
+
+    hashed = F.xxhash64(*keys.columns)
+    words = keys.agg(F.approx_count_distinct(hashed)).first()[0] // _KEYS_PER_BLOOM_WORD + 1
+    if words > MAX_BLOOM_WORDS:
         return table
-    return table.join(F.broadcast(table.sparkSession.createDataFrame(few, keys.schema)), keys.columns, "left_semi")
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
+    bits = bit_at(hashed)
+    for shift in (6, 12, 18):
+        bits = bits.bitwiseOR(bit_at(F.shiftright(hashed, shift)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return table.join(F.broadcast(bloom), (word == bloom["_word"]) & (bits.bitwiseAND(bloom["_bits"]) == bits), "semi")
+
+
+def bit_at(place: Column) -> Column:
+    """The 64-bit integer in which only bit ``place`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
 
 
 def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

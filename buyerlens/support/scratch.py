@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.support import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,13 +34,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _written(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once and cut its lineage.
 
     Unlike a row checkpoint, Parquet lets each later step read only its own columns, and tells the planner the table's
     true size.
     """
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _written(table, f"{scratch_folder(table.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``materialize``, for the steps of a long job. Its tables are removed when the block ends.
+
+    Within the block, Spark also drops each step's shuffle files as soon as the step is stored. A result that is to
+    outlive the block must go through ``materialize``.
+    """
+    folder = scratch_folder(spark, purpose)
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda table: _written(table, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+        file_system, location = files.resolve(spark, folder)
+        file_system.delete(location, True)

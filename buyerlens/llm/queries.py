@@ -57,14 +57,13 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = read_records(read_index(archives)).withColumns(
         {"page_id": F.col("page_id").cast("long"), "payload_bytes": F.length("payload").cast("long")}
     )
-    records = materialize(records.drop("archive", "payload"), "records")
+    records = materialize(records.drop("archive", "url", "payload"), "records")
     return with_originals(records, "page_id", "payload_bytes", "payload_digest").select(
         "page_id",
         "original.payload_bytes",
         "original.payload_digest",
         "record_type",
         F.when(F.col("record_type") == REVISIT, F.col("original.page_id")).alias("refers_to"),
-        "url",
     )
 
 

@@ -27,10 +27,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of repeated runs of lines, and drop the documents of which this leaves no word."""
+    """Delete the later copies of repeated runs of lines, and drop the documents of which this leaves no word.
+
+    A shortened document's ``n_chars`` is brought up to date.
+    """
     runs = spare_name(docs, "runs")
-    cleaned = delete_repeated_runs(docs, runs=runs)
-    return cleaned.where((F.size(runs) == 0) | F.col("text").rlike(r"\S")).drop(runs)
+    untouched = F.size(runs) == 0
+    kept = delete_repeated_runs(docs, runs=runs).where(untouched | F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+    return kept.drop(runs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

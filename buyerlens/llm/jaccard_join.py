@@ -33,6 +33,7 @@ from buyerlens.support.scratch import Store, materialize, workspace
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+_FULL_WORD = 16
 _SET = ["digest", "check"]
 _LIST = ["signature", "deletion"]
 _PLACEMENT = "struct<band: long, at_home: boolean, distance: long, spare_steps: long>"
@@ -138,7 +139,8 @@ def _cheapest_lookups(entries: DataFrame) -> DataFrame:
     """The lists that each ``probe`` looks up, by the greedy allocation.
 
     A segment offers two steps: to look for equal segments, and after that for those with one token more or less. A step
-    costs the length of its lists. Steps without a row here are free, so a set takes all but its dearest spare ones.
+    costs the length of its lists, and the second is priced no lower than the first, which it needs. Steps without a row
+    here are free, so a set takes all but its dearest spare ones.
     """
 
     def lookup(step: int, in_deletions: bool, cost: str):
@@ -152,11 +154,10 @@ def _cheapest_lookups(entries: DataFrame) -> DataFrame:
     dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("price"), F.desc("step"), F.desc("segment"))
     return (
         entries.select("node", "band", "spare_steps", "segment", "signature", F.inline(lookups))
-        .where("cost > 0")
         .repartition("node")
         .withColumn("price", F.when(F.col("step") == 1, first).otherwise(F.greatest(first, second)))
         .withColumn("dearer_steps", F.dense_rank().over(dearest_first) - 1)
-        .where("dearer_steps >= spare_steps")
+        .where("dearer_steps >= spare_steps AND cost > 0")
         .select(F.col("node").alias("probe"), *_LIST)
     )
 
@@ -166,8 +167,11 @@ def _packed(postings: DataFrame, *group: str) -> DataFrame:
 
 
 def _fullest_words(postings: DataFrame) -> DataFrame:
-    """For each list, the first of the words with most members, and whether the list ``goes_on`` in other words."""
-    fullness = F.shiftleft(F.bit_count("mask").cast("long"), 56) - F.col("word")
+    """For each list, the first of the words with most members, and whether the list ``goes_on`` in other words.
+
+    Words count as full early, so that the lists of one large group agree on a word and its members meet few others.
+    """
+    fullness = F.shiftleft(F.least(F.bit_count("mask"), F.lit(_FULL_WORD)).cast("long"), 56) - F.col("word")
     fullest = (F.max_by(column, fullness).alias(column) for column in ("word", "mask"))
     return _packed(postings, *_LIST).groupBy(*_LIST).agg(*fullest, (F.count("*") > 1).alias("goes_on"))
 

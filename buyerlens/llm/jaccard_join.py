@@ -7,8 +7,8 @@ segment's one-deletion neighbourhood as well. Once H + 1 are ruled out, it has f
 1. Equal sets are joined as one.
 2. A set with more than H segments that no other set has can rule out all partners for free, and is finished.
 3. The others index their segments and one-deletions, and each picks the lookups with the shortest lists.
-4. Each is verified against the fullest stretch of those lists, which connects a group of near copies in linear time.
-5. The rest of each list is verified too, except between sets that are already connected with that stretch.
+4. Each is verified against a few of its candidates, which connects a group of near copies in linear time.
+5. The other candidates are verified too, except the pairs within the component that dominates their list.
 
 No list is capped, so the components are exact. Hashes only find candidates and count shingles; a link is always verified
 on the words themselves.
@@ -26,7 +26,7 @@ from buyerlens.llm.arrays import list_array, offsets_of, over_texts, owners_of,
 from buyerlens.llm.components import component_labels, relabelled
 from buyerlens.llm.shingles import Partitioning, hashed_sets
 from buyerlens.llm.tables import document_identity, in_order, join_on, spare_name, with_fields, with_lookup
-from buyerlens.llm.verification import first_member, spaced_out, verified_links, word_of
+from buyerlens.llm.verification import in_own_block, spaced_out, verified_links, word_of
 from buyerlens.support.bounded import bit_at, prefiltered
 from buyerlens.support.scratch import Store, materialize, workspace
 
@@ -166,27 +166,33 @@ def _packed(postings: DataFrame, *group: str) -> DataFrame:
     return postings.groupBy(*group, word_of("node").alias("word")).agg(F.bit_or(bit_at(F.col("node"))).alias("mask"))
 
 
-def _fullest_words(postings: DataFrame) -> DataFrame:
-    """For each list, the first of the words with most members, and whether the list ``goes_on`` in other words.
+def _fullness() -> Column:
+    """Ranks words by their members. They count as full early, so that all of a large group agree on its first word."""
+    return F.shiftleft(F.least(F.bit_count("mask"), F.lit(_FULL_WORD)).cast("long"), 56) - F.col("word")
 
-    Words count as full early, so that the lists of one large group agree on a word and its members meet few others.
-    """
-    fullness = F.shiftleft(F.least(F.bit_count("mask"), F.lit(_FULL_WORD)).cast("long"), 56) - F.col("word")
-    fullest = (F.max_by(column, fullness).alias(column) for column in ("word", "mask"))
+
+def _fullest_words(postings: DataFrame) -> DataFrame:
+    """For each list its fullest ``word`` with its ``mask``, and whether the list ``goes_on`` in other words."""
+    fullest = (F.max_by(column, _fullness()).alias(column) for column in ("word", "mask"))
     return _packed(postings, *_LIST).groupBy(*_LIST).agg(*fullest, (F.count("*") > 1).alias("goes_on"))
 
 
+def _first_candidates(lookups: DataFrame) -> DataFrame:
+    """Of the fullest words of a probe's lists, those in its own block and the fullest of all."""
+    words = lookups.groupBy("probe", "word").agg(F.bit_or("mask").alias("mask"))
+    is_fullest = _fullness() == F.max(_fullness()).over(Window.partitionBy("probe"))
+    return words.withColumn("wanted", in_own_block() | is_fullest).where("wanted")
+
+
 def _remaining_candidates(lookups: DataFrame, postings: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
-    """The candidates beyond each list's fullest word, but for the pairs within the component of its first member."""
-    lookups = lookups.where("goes_on").withColumn("main", first_member("word", "mask"))
-    lookups = relabelled(relabelled(lookups, labels, "main", "main"), labels, "probe", "label")
-    lookups = store(lookups.select("probe", "label", *_LIST, "main", F.col("word").alias("fullest")))
+    """The candidates of the lists that are not done, but for the pairs within the ``main`` component of their probes."""
+    lookups = lookups.where(F.col("goes_on") | ~in_own_block()).select("probe", *_LIST)
+    lookups = relabelled(lookups, labels, "probe", "label")
+    mains = store(lookups.groupBy(*_LIST, "label").count().groupBy(*_LIST).agg(F.max_by("label", "count").alias("main")))
 
-    rest = join_on(postings, lookups.select(*_LIST, "main", "fullest").distinct(), _LIST)
-    rest = relabelled(rest.where(word_of("node") != F.col("fullest")), labels, "node", "label")
-    sides = F.when(F.col("label") == F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
-    wanted = lookups.select("probe", *_LIST, F.explode(sides).alias("in_main"))
-    return wanted.join(_packed(rest.withColumn("in_main", F.expr("label = main")), *_LIST, "in_main"), [*_LIST, "in_main"])
+    listed = relabelled(postings.join(mains, _LIST), labels, "node", "label").withColumn("in_main", F.expr("label = main"))
+    sides = "explode(if(label = main, array(false), array(false, true))) AS in_main"
+    return lookups.join(mains, _LIST).selectExpr("probe", *_LIST, sides).join(_packed(listed, *_LIST, "in_main"), [*_LIST, "in_main"])
 
 
 def _grouped(docs: DataFrame, width: int, threshold: float, key: str, text: str) -> DataFrame:
@@ -204,7 +210,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float, key: str, text: str)
         entries = store(_shared_entries(sets, width, partitioning))
         postings = entries.where("at_home").select("node", *_LIST)
         lookups = store(join_on(_cheapest_lookups(entries), _fullest_words(postings), _LIST))
-        links = verified_links(lookups, sets.withColumn("label", F.col("node")), width, ratio, both_ways=True)
+        candidates = _first_candidates(lookups)
+        links = verified_links(candidates, sets.withColumn("label", F.col("node")), width, ratio, both_ways=True)
         labels = component_labels(store(links), store)
 
         candidates = _remaining_candidates(lookups, postings, labels, store)

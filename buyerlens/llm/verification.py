@@ -32,9 +32,9 @@ def word_of(node: str) -> Column:
     return F.shiftright(node, _WORD_BITS)
 
 
-def first_member(word: str, mask: str) -> Column:
-    """The smallest node that a mask holds."""
-    return F.shiftleft(word, _WORD_BITS) + F.instr(F.reverse(F.bin(mask)), "1") - 1
+def in_own_block() -> Column:
+    """Whether a row's ``word`` lies in the block of its ``probe``."""
+    return F.shiftright("probe", _BLOCK_BITS) == F.shiftright("word", _BLOCK_BITS - _WORD_BITS)
 
 
 def _link_trees(

@@ -22,61 +22,59 @@ def sort_suffixes(suffixes: DataFrame, store: Store) -> tuple[DataFrame, int]:
     """
     columns = ("doc", "line", "remaining")
     current = suffixes.select(*columns, F.array("symbol").alias("ranks"), (F.col("remaining") > 1).alias("open"))
-    same_doc = Window.partitionBy("doc")
-    settled, span = [], 1
+    settled = []
     while not current.where("open").isEmpty():
-        second_half = F.lead("ranks", span).over(same_doc.orderBy("line"))
-        paired = current.withColumns(
-            {
-                "halves": F.when(F.col("open"), F.concat(F.slice("ranks", -1, 1), second_half)),
-                "needed": F.max("open").over(same_doc),
-            }
+        second_half = f"lead(ranks, {2 ** len(settled)}) OVER (PARTITION BY doc ORDER BY line)"
+        paired = current.selectExpr(
+            "*",
+            f"if(open, concat(slice(ranks, -1, 1), {second_half}), NULL) AS halves",
+            "max(open) OVER (PARTITION BY doc) AS needed",
         )
-        prefixes = paired.groupBy("halves").agg((F.count("*") > 1).alias("tied")).dropna()
+        prefixes = paired.groupBy("halves").agg(F.expr("count(*) > 1 AS tied")).dropna()
         ranked = store(
-            join_on(paired, in_order(prefixes, ["halves"], "rank"), ["halves"], "left").select(
+            join_on(paired, in_order(prefixes, ["halves"], "rank"), ["halves"], "left").selectExpr(
                 *columns,
-                F.when(F.col("open"), F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks")).alias("ranks"),
-                (F.col("open") & F.col("tied") & (F.col("remaining") > 2 * span)).alias("open"),
+                "if(open, concat(ranks, array(rank)), ranks) AS ranks",
+                "open AND tied AND remaining > shiftleft(1L, size(ranks)) AS open",
                 "needed",
             )
         )
         settled.append(ranked.where("NOT needed").drop("needed"))
-        current, span = ranked.where("needed").drop("needed"), 2 * span
-    return reduce(DataFrame.union, settled, current).drop("open"), span.bit_length()
+        current = ranked.where("needed").drop("needed")
+    return store(reduce(DataFrame.union, settled, current).drop("open")), len(settled) + 1
 
 
 def lcp_intervals(ranked: DataFrame, levels: int, store: Store) -> DataFrame:
     """For each suffix that repeats an earlier one's start, the innermost LCP interval around both.
 
-    An LCP interval is a widest range of the suffix array whose suffixes share their first ``depth`` symbols. It is named
-    by its depth and its ``earliest`` suffix. So ``depth`` is the length of the longest run that starts at the suffix
-    and has occurred before, and ``earliest`` is where it occurred first.
+    An LCP interval is a widest range of the suffix array whose suffixes share their first ``depth`` symbols. It is
+    named by its depth and its ``earliest`` suffix. So ``depth`` is the length of the longest run that starts at the
+    suffix and has occurred before, and ``earliest`` is where it occurred first.
 
-    The intervals are nested by going back down the levels of ranks (Apostolico and others, 1988). Members of an interval
-    whose next 2^j symbols have one rank form an inner interval, for which its earliest suffix stands in the outer one.
+    The intervals are nested by going back down the levels of ranks (Apostolico and others, 1988). Members of an
+    interval whose next 2^j symbols have one rank form an inner interval, for which its earliest suffix stands in the
+    outer one. A suffix joins the outermost interval at the highest level at which it has a whole prefix.
     """
     suffix = F.struct("doc", "line")
-    top_level = F.least(F.size("ranks"), F.length(F.bin("remaining"))) - 1
-    outermost = ranked.select("doc", "line", "remaining", F.lit(0).alias("depth"), top_level.alias("top_level"))
-    outermost = outermost.withColumn("earliest", F.when(F.lit(False), suffix))
-    members = outermost.drop("top_level").limit(0)
-    for level in reversed(range(levels)):
-        span = 2**level
-        members = members.unionByName(outermost.where(F.col("top_level") == level).drop("top_level"))
-        ranks = ranked.where(top_level >= level).select("doc", F.col("line").alias("at"), F.col("ranks")[level].alias("rank"))
-        ahead = F.when(F.col("depth") + span <= F.col("remaining"), F.col("line") + F.col("depth"))
-        members = members.withColumn("at", ahead).join(ranks, ["doc", "at"], "left")
+    ranked = ranked.withColumn("level", F.expr("least(size(ranks), length(bin(remaining))) - 1"))
+    outermost = ranked.drop("ranks").withColumns({"depth": F.lit(0), "earliest": F.when(F.lit(False), suffix)})
+    ranks_at = ranked.selectExpr("doc", "line AS at", "ranks")
 
-        group = ["earliest", "depth", "rank"]
-        inner = members.dropna(subset="rank").groupBy(*group).agg(F.min(suffix).alias("first"), F.count("*").alias("size"))
-        stay = F.struct("depth", "earliest")
-        descend = F.struct((F.col("depth") + span).alias("depth"), F.col("first").alias("earliest"))
-        places = (
-            F.when(F.col("first").isNull(), F.array(stay))
-            .when(F.col("first") == suffix, F.array(stay, descend))
-            .otherwise(F.array(descend))
+    span = "shiftleft(1, level)"
+    stay, descend = "struct(depth, earliest)", f"struct(depth + {span} AS depth, first AS earliest)"
+    places = f"""CASE WHEN first IS NULL THEN array({stay})
+                      WHEN first = struct(doc, line) THEN array({stay}, {descend})
+                      ELSE array({descend}) END"""
+    group = ["earliest", "depth", "rank"]
+    members = outermost.limit(0)
+    for level in reversed(range(levels)):
+        members = (
+            members.unionByName(outermost.where(f"level = {level}"))
+            .withColumn("at", F.expr(f"if(depth + {span} <= remaining, line + depth, NULL)"))
+            .join(ranks_at.where(f"size(ranks) > {level}"), ["doc", "at"], "left")
+            .withColumn("rank", F.expr("ranks[level]"))
         )
-        nested = join_on(members, inner.where("size > 1").drop("size"), group, "left")
-        members = store(nested.select("doc", "line", "remaining", F.inline(places)))
-    return members.where(F.col("earliest") != suffix).drop("remaining")
+        inner = members.dropna(subset="rank").groupBy(*group).agg(F.min(suffix).alias("first"), F.count("*").alias("n"))
+        nested = join_on(members, inner.where("n > 1"), group, "left")
+        members = store(nested.selectExpr("doc", "line", "remaining", "level - 1 AS level", f"inline({places})"))
+    return members.where(F.col("earliest") != suffix).drop("remaining", "level")

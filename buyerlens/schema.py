@@ -69,9 +69,18 @@ class SchemaError(ValueError):
     """A feed lacks a required column, or holds one twice."""
 
 
+def normalized_name(column: str) -> str:
+    return column.strip().lower()
+
+
+def quoted(column: str) -> str:
+    """A column name as Spark takes it literally, dots and all."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def conform(feed: DataFrame, required: tuple[str, ...], feed_name: str) -> DataFrame:
     """Strip and lower-case the column names, and check that each required one occurs exactly once."""
-    names = [name.strip().lower() for name in feed.columns]
+    names = list(map(normalized_name, feed.columns))
     if missing := [name for name in required if name not in names]:
         raise SchemaError(f"The {feed_name} feed lacks required columns: {', '.join(missing)}")
     if repeated := [name for name in required if names.count(name) > 1]:

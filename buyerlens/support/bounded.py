@@ -31,8 +31,8 @@ def collect_if_small(table: DataFrame) -> pa.Table | None:
     head = table.limit(MAX_SMALL_ROWS + 1)
     all_rows = Window.partitionBy()
     fits = (F.count("*").over(all_rows) <= MAX_SMALL_ROWS) & (F.sum(_row_bytes(head)).over(all_rows) <= MAX_SMALL_BYTES)
-    rows = head.select(F.when(fits, F.struct("*")).alias("row")).toArrow()["row"]
-    return None if rows.null_count else pa.Table.from_struct_array(rows.combine_chunks())
+    rows = head.select(*(F.when(fits, head[name]).alias(name) for name in head.columns), F.when(fits, 1)).toArrow()
+    return None if rows.columns[-1].null_count else rows.select(table.columns)
 
 
 def lookup_table(table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.schema import quoted
 from buyerlens.support.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def running_total(
     )
     so_far = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_offset") + F.sum("_weight").over(so_far)
-    return ranged.join(offsets, [group, "_range"]).select(*table.columns, total.alias(name))
+    return ranged.join(offsets, [group, "_range"]).select(*map(quoted, table.columns), total.alias(name))
 
 
 def numbered(table: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:

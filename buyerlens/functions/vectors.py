@@ -77,6 +77,14 @@ class Block:
     matrix: np.ndarray
     positions: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.matrix)
+
+    @classmethod
+    def of(cls, full_width: np.ndarray) -> "Block":
+        positions = np.flatnonzero(full_width.any(axis=0))
+        return cls(full_width[:, positions], positions)
+
     @classmethod
     def from_arrow(cls, vectors: pa.Array | pa.ChunkedArray) -> "Block":
         if isinstance(vectors, pa.ChunkedArray):
@@ -102,15 +110,18 @@ class Block:
         full[:, self.positions] = self.matrix
         return full
 
-    def aligned_with(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Full-width centres and these vectors as two narrow matrices with the same distances between them.
+    def aligned_with(self, centres: "Block") -> tuple[np.ndarray, np.ndarray]:
+        """The centres and these vectors as two narrow matrices with the same distances between them.
 
         One added column stands for all the positions that these vectors don't use.
         """
-        beyond = np.sqrt(squared_norms(np.delete(centres, self.positions, axis=1)))
-        return np.column_stack([centres[:, self.positions], beyond]), np.pad(self.matrix, ((0, 0), (0, 1)))
+        shared = np.isin(centres.positions, self.positions)
+        aligned = np.zeros((len(centres), len(self.positions) + 1))
+        aligned[:, np.searchsorted(self.positions, centres.positions[shared])] = centres.matrix[:, shared]
+        aligned[:, -1] = np.sqrt(squared_norms(centres.matrix[:, ~shared]))
+        return aligned, np.pad(self.matrix, ((0, 0), (0, 1)))
 
-    def nearest_in_each(self, centres: np.ndarray, bounds: Sequence[int]) -> np.ndarray:
+    def nearest_in_each(self, centres: "Block", bounds: Sequence[int]) -> np.ndarray:
         """For each set of centres between two ``bounds``, the row of every vector's nearest centre in the set.
 
         Each centre's distance is raised by a little more than the one before it, so that the first wins a tie.
@@ -124,7 +135,7 @@ class Block:
             nearest[:, rows] = [first + distances[:, first:last].argmin(axis=1) for first, last in pairwise(bounds)]
         return nearest
 
-    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, centres: "Block") -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest centre, the first in a tie, and its squared distance, exactly 0 for an equal one."""
         (rows,) = self.nearest_in_each(centres, (0, len(centres)))
         centres, vectors = self.aligned_with(centres)

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.vectors import Block, slices
+from buyerlens.functions.vectors import Block, slices, squared_distances, squared_norms
 from buyerlens.operators.points import MAX_SHARED_VALUES, check_model_size
+from buyerlens.support.scratch import materialize
 
 CENTROIDS_SCHEMA = "cluster int, position int, value double"
 _NEAREST_TYPE = "struct<cluster: int, distance: double>"
@@ -44,6 +46,21 @@ def inertias(labelled: DataFrame, keys: Sequence[str] = ("cluster",)) -> DataFra
     )
 
 
+def nearest_centre(centres: Block, numbers: np.ndarray) -> Column:
+    """The number, as ``cluster``, of the centre nearest to each row's ``features``, and the ``distance`` to it."""
+    if not len(centres):
+        return F.lit(None).cast(_NEAREST_TYPE)
+
+    @F.arrow_udf(_NEAREST_TYPE)
+    def nearest_centroid(vectors: pa.Array) -> pa.Array:
+        rows, squared = np.empty(len(vectors), np.int64), np.empty(len(vectors))
+        for step in slices(len(vectors), _ROWS_PER_STEP):
+            rows[step], squared[step] = Block.from_arrow(vectors[step]).nearest(centres)
+        return pa.StructArray.from_arrays([numbers[rows], np.sqrt(squared)], ["cluster", "distance"])
+
+    return nearest_centroid("features")
+
+
 @dataclass(frozen=True)
 class Centroids:
     """Ascending cluster numbers and, row by row, their centres."""
@@ -72,18 +89,28 @@ class Centroids:
 
     def nearest(self) -> Column:
         """The ``cluster`` nearest to each row's ``features``, the lowest in a tie, and the ``distance`` to it."""
-        clusters, centres = self.clusters, self.centres
-        if not len(clusters):
-            return F.lit(None).cast(_NEAREST_TYPE)
+        return nearest_centre(Block.of(self.centres), self.clusters)
 
-        @F.arrow_udf(_NEAREST_TYPE)
-        def nearest_centroid(vectors: pa.Array) -> pa.Array:
-            rows, squared = np.empty(len(vectors), np.int64), np.empty(len(vectors))
+    def own_and_nearest_other(self) -> Column:
+        """Each row's ``own_distance`` to the centre of its ``cluster``, the nearest ``other_cluster``, and the
+        ``other_distance`` to that. The last two are null if there is no other."""
+        clusters, centres = self.clusters, Block.of(self.centres)
+
+        @F.arrow_udf("own_distance double, other_cluster int, other_distance double")
+        def centroid_distances(vectors: pa.Array, labels: pa.Array) -> pa.Array:
+            own = np.searchsorted(clusters, labels.to_numpy())
+            other, distances = np.empty_like(own), np.empty((2, len(own)))
             for step in slices(len(vectors), _ROWS_PER_STEP):
-                rows[step], squared[step] = Block.from_arrow(vectors[step]).nearest(centres)
-            return pa.StructArray.from_arrays([clusters[rows], np.sqrt(squared)], ["cluster", "distance"])
+                aligned, matrix = Block.from_arrow(vectors[step]).aligned_with(centres)
+                apart = squared_distances(matrix, aligned)
+                apart[np.arange(len(matrix)), own[step]] = np.inf
+                other[step] = apart.argmin(axis=1)
+                distances[:, step] = [np.sqrt(squared_norms(matrix - aligned[rows[step]])) for rows in (own, other)]
+            others = (pa.array(values, mask=other == own) for values in (clusters[other], distances[1]))
+            names = ["own_distance", "other_cluster", "other_distance"]
+            return pa.StructArray.from_arrays([distances[0], *others], names)
 
-        return nearest_centroid("features")
+        return centroid_distances("features", "cluster")
 
     def label(self) -> Column:
         """The nearest cluster's number."""
@@ -91,11 +118,20 @@ class Centroids:
 
 
 def with_labels(encoded: DataFrame, models: dict[str, Centroids]) -> DataFrame:
-    """Add each model's nearest cluster as a column of that name. One matrix product serves all the models."""
+    """Add each model's nearest cluster as a column of that name.
+
+    One matrix product serves all the models, unless they are too large to be sent at once and take several passes.
+    """
+    largest = max(model.centres.size for model in models.values())
+    for number, some in enumerate(batched(models.items(), max(MAX_SHARED_VALUES // max(largest, 1), 1))):
+        encoded = _with_labels_at_once(materialize(encoded, "labels") if number else encoded, dict(some))
+    return encoded
+
+
+def _with_labels_at_once(encoded: DataFrame, models: dict[str, Centroids]) -> DataFrame:
     clusters = np.concatenate([model.clusters for model in models.values()])
-    centres = np.vstack([model.centres for model in models.values()])
+    centres = Block.of(np.vstack([model.centres for model in models.values()]))
     names, bounds = list(models), np.cumsum([0, *(len(model.clusters) for model in models.values())])
-    check_model_size(*centres.shape)
 
     @F.arrow_udf(", ".join(f"{name} int" for name in names))
     def nearest_clusters(vectors: pa.Array) -> pa.Array:

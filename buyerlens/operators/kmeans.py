@@ -5,7 +5,6 @@ scans for each. Here every start is first settled on the micro-clusters, and the
 starts by a Lloyd iteration over all clients.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,10 +17,12 @@ from pyspark.sql import DataFrame
 from buyerlens.functions.vectors import Block, memberships, slices, squared_distances, squared_norms
 from buyerlens.operators.centroids import Centroids
 from buyerlens.operators.microclusters import MicroClusters
-from buyerlens.operators.points import MAX_SHARED_VALUES, Points, sum_in_tasks
+from buyerlens.operators.points import MAX_SHARED_VALUES, Points, check_model_size, sum_in_tasks
 
 # The columns that follow the summed vector in each centre's row of a pass's totals.
 _SIZE, _SQUARES, _MOVED = -3, -2, -1
+# Centres that are this near to their clusters' means are those means.
+_SUMMATION_ERROR = 1e-13
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,8 @@ class KMeansSettings:
     """How often to start, and when to stop.
 
     A fit has settled once at most ``unsettled_share`` of the clients are nearer to another cluster's mean than to their
-    own, and no centre is further than ``centre_tolerance`` from its cluster's mean. A start is given up once
-    ``patience`` more iterations at its present rate of progress would still leave it behind one that has settled.
+    own, and no centre is further than ``centre_tolerance`` from its cluster's mean. Every start runs until it has
+    settled or has made ``max_iterations``.
     """
 
     seed: int = 42
@@ -38,7 +39,6 @@ class KMeansSettings:
     max_iterations: int = 300
     unsettled_share: float = 0.005
     centre_tolerance: float = 0.02
-    patience: int = 20
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,27 @@ class KMeansFit:
 
 class _Run(NamedTuple):
     centroids: Centroids
-    previous: KMeansFit | None
+    # The fit of the iteration before, if its centres were near enough to their means for it to count as settled.
+    candidate: KMeansFit | None
+
+
+class _Stack(NamedTuple):
+    """The centres of several runs, each run's between two ``bounds``."""
+
+    centres: Block
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, models: list[Centroids]) -> "_Stack":
+        centres = Block.of(np.vstack([model.centres for model in models]))
+        return cls(centres, np.cumsum([0, *(len(model.clusters) for model in models)]))
 
 
 def fit_kmeans(
     points: Points, summary: MicroClusters, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()
 ) -> dict[int, KMeansFit]:
     """For each k, the start that ends with the lowest inertia. It has fewer clusters only for lack of vectors."""
-    starts = [(k, start) for k in ks for start in _starts(summary, k, settings)]
+    starts = [(k, start) for k in ks for start in _starts(summary, k, points.width, settings)]
     fits = lloyd(points, [start for _, start in starts], settings)
     by_k: dict[int, list[KMeansFit]] = {}
     for (k, _), fit in zip(starts, fits):
@@ -73,45 +86,36 @@ def refine(points: Points, start: Centroids, max_iterations: int = KMeansSetting
 
 
 def lloyd(points: Points, starts: Sequence[Centroids], settings: KMeansSettings) -> list[KMeansFit]:
-    """Iterate from every start until it settles or is given up. A centre without clients stays where it is."""
+    """Iterate from every start until it settles. A centre without clients stays where it is."""
     fits = [KMeansFit(start, np.zeros(0, np.int64), 0.0) for start in starts]
     running = {index: _Run(start, None) for index, start in enumerate(starts) if len(start.clusters)}
-    to_beat = defaultdict(lambda: np.inf)
     vectors = points.table.select("features")
     for _ in range(settings.max_iterations):
         if not running:
             break
-        unsettled, prospects = {}, {}
+        unsettled = {}
         for (index, run), totals in zip(running.items(), _assign(vectors, list(running.values()), points.width)):
-            fit, means = _measure(run.centroids, totals)
-            if settled := _settled_fit(run, fit, totals[0, _MOVED] / points.count, settings):
-                fits[index], k = settled, np.count_nonzero(settled.sizes)
-                to_beat[k] = min(to_beat[k], settled.inertia)
+            fits[index], means = _measure(run.centroids, totals)
+            shift = np.sqrt(squared_norms(means.centres - run.centroids.centres).max())
+            # The clients that just moved were the candidate's unsettled ones, so it is that fit which is vouched for.
+            moved_share = totals[0, _MOVED] / points.count if run.candidate else np.inf
+            if moved_share == 0 or shift <= _SUMMATION_ERROR:
+                continue
+            if moved_share <= settings.unsettled_share:
+                fits[index] = run.candidate
             else:
-                fits[index], unsettled[index] = fit, _Run(means, fit)
-                gain = run.previous.inertia - fit.inertia if run.previous else np.inf
-                prospects[index] = fit.inertia - settings.patience * gain
-        running = {
-            index: run for index, run in unsettled.items() if prospects[index] <= to_beat[len(run.centroids.clusters)]
-        }
+                unsettled[index] = _Run(means, fits[index] if shift <= settings.centre_tolerance else None)
+        running = unsettled
     return fits
 
 
-def _settled_fit(run: _Run, fit: KMeansFit, moved_share: float, settings: KMeansSettings) -> KMeansFit | None:
-    """The clients that just moved were the previous fit's unsettled ones, so it is that fit which is vouched for."""
-    if run.previous is None:
-        return None
-    if moved_share == 0:
-        return fit
-    shift = np.sqrt(squared_norms(fit.centroids.centres - run.previous.centroids.centres).max())
-    return run.previous if moved_share <= settings.unsettled_share and shift <= settings.centre_tolerance else None
-
-
 def _measure(centroids: Centroids, totals: np.ndarray) -> tuple[KMeansFit, Centroids]:
     """The fit that a pass found for these centroids, and the means of its clusters."""
     sizes = totals[:, _SIZE]
     means = np.divide(totals[:, :_SIZE], sizes[:, None], out=centroids.centres.copy(), where=sizes[:, None] > 0)
     inertia = np.maximum(totals[:, _SQUARES] - sizes * squared_norms(means), 0).sum()
+    if not np.isfinite(inertia):
+        raise ValueError("K-Means cannot run on vectors that hold values that are not finite")
     return KMeansFit(centroids, sizes.astype(np.int64), float(inertia)), Centroids(centroids.clusters, means)
 
 
@@ -120,42 +124,41 @@ def _assign(vectors: DataFrame, runs: list[_Run], width: int) -> list[np.ndarray
     largest = max(len(run.centroids.clusters) for run in runs)
     results = []
     for step in slices(len(runs), max(MAX_SHARED_VALUES // (2 * largest * width), 1)):
-        centres = np.vstack([run.centroids.centres for run in runs[step]])
-        earlier = np.vstack([run.previous.centroids.centres for run in runs[step]]) if runs[0].previous else None
-        bounds = np.cumsum([0, *(len(run.centroids.clusters) for run in runs[step])])
-        totals = sum_in_tasks(vectors, partial(_add_assignments, centres, earlier, bounds), (len(centres), width + 3))
-        results += np.split(totals, bounds[1:-1])
+        current = _Stack.of([run.centroids for run in runs[step]])
+        counted = {place: run.candidate.centroids for place, run in enumerate(runs[step]) if run.candidate}
+        add = partial(_add_assignments, current, list(counted), _Stack.of(list(counted.values())) if counted else None)
+        results += np.split(sum_in_tasks(vectors, add, (len(current.centres), width + 3)), current.bounds[1:-1])
     return results
 
 
 def _add_assignments(
-    centres: np.ndarray,
-    earlier_centres: np.ndarray | None,
-    bounds: np.ndarray,
-    totals: np.ndarray,
-    rows: pa.RecordBatch,
+    current: _Stack, counted: list[int], earlier: _Stack | None, totals: np.ndarray, rows: pa.RecordBatch
 ) -> None:
-    """Add rows to their nearest centre in every run. Each run's centres lie between two ``bounds``."""
+    """Add rows to their nearest centre in every run. The ``counted`` runs also count who left an ``earlier`` one."""
     block = Block.from_arrow(rows["features"])
-    labels = block.nearest_in_each(centres, bounds)
+    labels = block.nearest_in_each(*current)
     measures = np.column_stack([block.matrix, np.ones(rows.num_rows), squared_norms(block.matrix)])
-    totals[:, [*block.positions, _SIZE, _SQUARES]] += memberships(labels, len(centres)) @ measures
-    if earlier_centres is not None:
-        moved = labels != block.nearest_in_each(earlier_centres, bounds)
-        totals[bounds[:-1], _MOVED] += np.count_nonzero(moved, axis=1)
+    totals[:, [*block.positions, _SIZE, _SQUARES]] += memberships(labels, len(current.centres)) @ measures
+    if counted:
+        before = block.nearest_in_each(*earlier) - earlier.bounds[:-1, None] + current.bounds[counted, None]
+        totals[current.bounds[counted], _MOVED] += np.count_nonzero(labels[counted] != before, axis=1)
 
 
-def _starts(summary: MicroClusters, k: int, settings: KMeansSettings) -> list[Centroids]:
+def _starts(summary: MicroClusters, k: int, width: int, settings: KMeansSettings) -> list[Centroids]:
     """The starting centres for one k. Starts that group the micro-clusters alike would run alike, and count once."""
+    check_model_size(k, width)
     if len(summary) <= k:
-        return [Centroids.numbered(summary.means)]
+        return [Centroids.numbered(summary.blended(np.eye(len(summary)), width))]
     random = np.random.default_rng([settings.seed, k])
     distinct = {}
     for _ in range(settings.starts):
         centres, labels = _settle(summary, _plus_plus(summary, k, random), settings.max_iterations)
+        weights = memberships(labels, k) * summary.sizes
+        deserted = np.flatnonzero(~weights.any(axis=1))
+        weights[deserted, squared_distances(centres[deserted], summary.coordinates).argmin(axis=1)] = 1
         _, first_members, groups = np.unique(labels, return_index=True, return_inverse=True)
-        distinct.setdefault(first_members[groups].tobytes(), Centroids.numbered(centres))
-    return list(distinct.values())
+        distinct.setdefault(first_members[groups].tobytes(), weights)
+    return [Centroids.numbered(summary.blended(weights, width)) for weights in distinct.values()]
 
 
 def _plus_plus(summary: MicroClusters, k: int, random: np.random.Generator) -> np.ndarray:
@@ -164,22 +167,22 @@ def _plus_plus(summary: MicroClusters, k: int, random: np.random.Generator) -> n
     odds, draws = summary.sizes, 1
     for _ in range(k):
         candidates = random.choice(len(summary), draws, p=odds / odds.sum())
-        outcomes = np.minimum(gaps, squared_distances(summary.means[candidates], summary.means))
+        outcomes = np.minimum(gaps, squared_distances(summary.coordinates[candidates], summary.coordinates))
         best = (outcomes @ summary.sizes).argmin()
         chosen.append(candidates[best])
         gaps = outcomes[best]
         odds, draws = summary.sizes * gaps + np.finfo(float).tiny, 2 + int(np.log(k))
-    return summary.means[chosen]
+    return summary.coordinates[chosen]
 
 
 def _settle(summary: MicroClusters, centres: np.ndarray, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """Weighted Lloyd iterations over the micro-clusters, which spare most of the passes over the clients."""
     labels = None
     for _ in range(max_iterations):
-        previous, labels = labels, (squared_norms(centres) - 2 * (summary.means @ centres.T)).argmin(axis=1)
+        previous, labels = labels, (squared_norms(centres) - 2 * (summary.coordinates @ centres.T)).argmin(axis=1)
         if np.array_equal(previous, labels):
             break
         weights = memberships(labels, len(centres)) * summary.sizes
         sizes = weights.sum(axis=1, keepdims=True)
-        centres = np.divide(weights @ summary.means, sizes, out=centres, where=sizes > 0)
+        centres = np.divide(weights @ summary.coordinates, sizes, out=centres, where=sizes > 0)
     return centres, labels

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from buyerlens.functions.vectors import Block
-from buyerlens.operators.centroids import Centroids
+from buyerlens.functions.vectors import Block, slices
+from buyerlens.operators.centroids import nearest_centre
 from buyerlens.operators.points import MAX_SHARED_VALUES, Points, check_model_size, sum_in_tasks, uniform_draw
 
 DEFAULT_COUNT = 1024
@@ -24,52 +24,80 @@ _SPARE_DRAWS = 4
 
 @dataclass(frozen=True)
 class MicroClusters:
-    """The ``seeds`` that decide membership, and the size and mean vector of each seed's clients."""
+    """The ``seeds`` that decide membership, and the size and mean vector of each seed's clients.
 
-    seeds: Centroids
+    However wide the vectors are, the means are held in two compact forms: as ``entries``, the row, position and value
+    of all that is not zero, and as ``coordinates`` in a narrow space that keeps all distances between them.
+    """
+
+    seeds: Block
     sizes: np.ndarray
-    means: np.ndarray
+    entries: tuple[np.ndarray, np.ndarray, np.ndarray]
+    coordinates: np.ndarray
 
     def __len__(self) -> int:
         return len(self.sizes)
 
+    def nearest(self) -> Column:
+        """Each row's micro-cluster, as ``cluster``, and its ``distance`` to that seed."""
+        return _nearest_seed(self.seeds)
+
+    def blended(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """For each row of weights, the weighted average of the means at full width."""
+        rows, positions, values = self.entries
+        averages = [np.bincount(positions, values * each[rows], width) / each.sum() for each in weights]
+        return np.reshape(averages, (len(weights), width))
+
 
 def find_micro_clusters(points: Points, seed: int, at_least: int = 2, count: int = DEFAULT_COUNT) -> MicroClusters:
-    """Split the clients into about ``count`` micro-clusters, fewer if the vectors are very wide.
+    """Split the clients into about ``count`` micro-clusters. Wide vectors are summed in several passes.
 
     Fewer than ``at_least`` come back only if there are no more distinct vectors than that.
     """
-    check_model_size(2 * at_least, points.width)
-    per_draw = max(min(count, MAX_SHARED_VALUES // points.width // 2) // 2, at_least)
-    seeds = np.empty((0, points.width))
+    check_model_size(1, points.width)
+    seeds = _draw_seeds(points, seed, at_least, max(count // 2, at_least))
+    entries, coordinates = [], None
+    for portion in slices(points.width, MAX_SHARED_VALUES // max(len(seeds), 1)):
+        positions = range(points.width)[portion]
+        add = partial(_add_members, seeds, positions)
+        totals = sum_in_tasks(points.table.select("features"), add, (len(seeds), len(positions) + 1))
+        used = totals[:, -1] > 0
+        means, sizes = totals[used, :-1] / totals[used, -1:], totals[used, -1].astype(np.int64)
+        rows, columns = np.nonzero(means)
+        entries.append((rows, columns + positions.start, means[rows, columns]))
+        coordinates = means if coordinates is None else np.linalg.qr(np.hstack([coordinates, means]).T, mode="r").T
+    used_seeds = Block(seeds.matrix[used], seeds.positions)
+    return MicroClusters(used_seeds, sizes, tuple(map(np.concatenate, zip(*entries))), coordinates)
+
+
+def _nearest_seed(seeds: Block) -> Column:
+    return nearest_centre(seeds, np.arange(len(seeds), dtype=np.int32))
+
+
+def _draw_seeds(points: Points, seed: int, at_least: int, per_draw: int) -> Block:
+    """Each draw takes every row with its own chance, and the chances add up to ``per_draw`` at most."""
+    drawn = []
     weight, total_weight = F.lit(1.0), float(points.count)
     # Two draws are enough, unless one is spent on copies of a few vectors or on a few outliers that dwarf the rest.
     for draw in range(at_least + _SPARE_DRAWS):
         chosen = uniform_draw(seed, draw) * total_weight < weight * per_draw
-        seeds = np.unique(np.vstack([seeds, _vectors_where(points, chosen, 2 * per_draw)]), axis=0)
+        drawn.append(points.table.where(chosen).select("features").toArrow())
+        block = Block.from_arrow(pa.concat_tables(drawn)["features"])
+        seeds = Block(np.unique(block.matrix, axis=0), block.positions)
         if len(seeds) == points.count or (draw > 0 and len(seeds) >= 1.5 * per_draw):
             break
         if len(seeds):
-            weight = Centroids.numbered(seeds).nearest()["distance"] ** 2
+            weight = _nearest_seed(seeds)["distance"] ** 2
             total_weight = points.table.select(F.sum(weight)).first()[0]
         if total_weight == 0:
             break
-
-    totals = sum_in_tasks(points.table.select("features"), partial(_add_members, seeds), (len(seeds), points.width + 1))
-    used = totals[:, -1] > 0
-    sums, sizes = totals[used, :-1], totals[used, -1]
-    return MicroClusters(Centroids.numbered(seeds[used]), sizes.astype(np.int64), sums / sizes[:, None])
-
-
-def _vectors_where(points: Points, condition: Column, most: int) -> np.ndarray:
-    """The vectors of a draw. ``most``, far above its expected size, makes the bound on the seeds a certain one."""
-    rows = points.table.where(condition).select("row_ord", "features").orderBy("row_ord").limit(most).toArrow()
-    return Block.from_arrow(rows["features"]).widened(points.width)
+    return seeds
 
 
-def _add_members(seeds: np.ndarray, totals: np.ndarray, rows: pa.RecordBatch) -> None:
+def _add_members(seeds: Block, positions: range, totals: np.ndarray, rows: pa.RecordBatch) -> None:
     block = Block.from_arrow(rows["features"])
     (nearest,) = block.nearest_in_each(seeds, (0, len(seeds)))
-    row, column = np.nonzero(block.matrix)
-    np.add.at(totals, (nearest[row], block.positions[column]), block.matrix[row, column])
+    wanted = (block.positions >= positions.start) & (block.positions < positions.stop)
+    row, column = np.nonzero(block.matrix * wanted)
+    np.add.at(totals, (nearest[row], block.positions[column] - positions.start), block.matrix[row, column])
     totals[:, -1] += np.bincount(nearest, minlength=len(seeds))

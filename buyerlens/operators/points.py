@@ -22,6 +22,7 @@ _ROWS_PER_STEP = 2048
 _MIN_BLOCK_ROWS = 256
 _PAIRS_PER_TASK = 4
 _MAX_PAIR_TASKS = 100_000
+_MAX_COMMON_VECTORS = 10_000
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,16 @@ def sum_in_tasks(table: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], N
     return add_up(row.total for row in totals.collect())
 
 
+def join_on_vector(rows: DataFrame, distinct: DataFrame, keys: list[str], share: Column) -> DataFrame:
+    """Join rows to a stored table of their distinct vectors, each of which knows its ``share`` of all rows.
+
+    Only a bounded number of vectors can be common. Those are broadcast, so their rows never meet under one shuffle key.
+    """
+    is_common = share >= 1 / _MAX_COMMON_VECTORS
+    common = F.broadcast(distinct.where(is_common))
+    return rows.join(common, keys).union(rows.join(common, keys, "anti").join(distinct.where(~is_common), keys))
+
+
 def block_pairs(rows: DataFrame, blocks: int, with_itself: bool) -> GroupedData:
     """Group rows, whose column ``block`` counts from 0, so that any two blocks meet in exactly one group.
 

@@ -5,10 +5,11 @@ import dataclasses
 import numpy as np
 import pytest
 
+from buyerlens.operators import centroids as centroids_module
 from buyerlens.operators import kmeans
 from buyerlens.operators import points as points_module
-from buyerlens.operators.centroids import Centroids, inertias, position_moments
-from buyerlens.operators.kmeans import fit_kmeans, refine
+from buyerlens.operators.centroids import Centroids, inertias, position_moments, with_labels
+from buyerlens.operators.kmeans import KMeansSettings, fit_kmeans, refine
 from buyerlens.operators.microclusters import find_micro_clusters
 from tests import brute_force, builders
 from tests.compare import assert_rows
@@ -49,6 +50,30 @@ def test_every_k_is_settled_and_as_good_as_single_starts(spark, blobs):
         assert np.linalg.norm(fit.centroids.centres - brute_force.cluster_means(blobs, labels), axis=1).max() <= 0.02
 
 
+def test_every_start_is_settled_however_far_behind_it_is(spark, blobs):
+    random = np.random.default_rng(3)
+    starts = [Centroids.numbered(blobs[[*random.choice(2400, 3), last]]) for last in (-1, 5, 900, 1700)]
+    fits = kmeans.lloyd(builders.points(spark, blobs), starts, KMeansSettings())
+    for fit in fits:
+        labels = brute_force.distances(fit.centroids.centres, blobs).argmin(axis=0)
+        assert brute_force.settled_share(blobs, labels) >= 0.995
+        assert np.linalg.norm(fit.centroids.centres - brute_force.cluster_means(blobs, labels), axis=1).max() <= 0.02
+
+
+def test_vectors_that_are_not_finite_are_refused(spark):
+    with pytest.raises(ValueError, match="not finite"):
+        refine(builders.points(spark, [0, 1, np.nan]), Centroids.numbered(np.array([[0.0], [1.0]])))
+
+
+def test_models_too_large_for_one_pass_label_in_several(spark, monkeypatch):
+    monkeypatch.setattr(centroids_module, "MAX_SHARED_VALUES", 3)
+    models = {
+        name: Centroids.numbered(np.array([centres], float).T) for name, centres in {"a": [0, 9], "b": [6, 1]}.items()
+    }
+    labelled = with_labels(builders.points(spark, [0, 4, 6]).table, models)
+    assert_rows(labelled.drop("features"), [(0, 0, 1), (1, 0, 0), (2, 1, 0)])
+
+
 def test_partitioning_and_pass_budget_change_nothing(spark, blobs, monkeypatch):
     points = builders.points(spark, blobs)
     usual = fitted(points, 3, 4)
@@ -70,8 +95,8 @@ def test_rare_vectors_among_copies_each_get_a_cluster(spark):
 def test_micro_clusters_account_for_every_row(spark, blobs):
     summary = find_micro_clusters(builders.points(spark, blobs), seed=1, count=64)
     assert 30 < len(summary) <= 128 and summary.sizes.sum() == len(blobs)
-    assert np.allclose(summary.sizes @ summary.means, blobs.sum(axis=0))
-    assert summary.sizes[summary.means[:, 0].argmax()] == 1
+    assert np.allclose(summary.sizes @ summary.coordinates, blobs.sum(axis=0))
+    assert summary.sizes[summary.coordinates[:, 0].argmax()] == 1
 
 
 @pytest.mark.parametrize("max_iterations", [2, 300])

@@ -8,17 +8,20 @@ Clients with a null label are left out.
 """
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.vectors import Block, distance_steps, memberships
-from buyerlens.operators.points import Points, block_pairs
+from buyerlens.functions.vectors import Block, distance_steps, memberships, slices
+from buyerlens.operators.points import MAX_SHARED_VALUES, Points, block_pairs, join_on_vector
+from buyerlens.support.scratch import materialize
 
 BLOCK_ROWS = 8192
+# A task takes two tiles of up to this many blocks as sparse rows, and makes two blocks dense at a time.
+BLOCKS_PER_TILE = 32
 
 
 def with_overall(per_cluster: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,68 +44,89 @@ def with_overall(per_cluster: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def exact_silhouette(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per cluster: cluster, clients, mean_silhouette and overall_silhouette."""
-    scores = exact_scores(points, labelling, block_rows)
-    per_cluster = scores.groupBy("cluster").agg(F.count("*").alias("clients"), F.avg("silhouette").alias("score"))
-    return with_overall(per_cluster)
+    scores = _scores_of(_distinct_members(points, labelling), points.rows_per_block(block_rows))
+    mean = F.expr("sum(copies * silhouette) / sum(copies) AS score")
+    return with_overall(scores.groupBy("cluster").agg(F.sum("copies").alias("clients"), mean))
 
 
 def exact_scores(points: Points, labelling: str = "cluster", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each row_ord's cluster, its ``silhouette``, and its ``neighbour_cluster``, the other one nearest on average.
 
-    Every client is measured against every other. The work is spread evenly, but grows with the square of their number.
+    The last two are null if there is only one cluster.
     """
-    blocks = max(ceil(points.count / points.rows_per_block(block_rows)), 1)
-    labelled = points.table.where(F.isnotnull(labelling)).select(
-        "row_ord",
-        F.col(labelling).alias("cluster"),
-        "features",
-        F.pmod(F.xxhash64("row_ord"), F.lit(blocks)).alias("block"),
+    members = _distinct_members(points, labelling)
+    scores = _scores_of(members, points.rows_per_block(block_rows)).join(members.select("leader", "features"), "leader")
+    rows = points.table.select("row_ord", "features", F.col(labelling).alias("cluster"))
+    scored = join_on_vector(
+        rows, materialize(scores, "scores"), ["features", "cluster"], F.col("copies") / points.count
     )
-    sums = block_pairs(labelled, blocks, with_itself=True).applyInArrow(
-        _pair_distance_sums, "row_ord bigint, cluster int, target int, members bigint, distance double"
+    return scored.select("row_ord", "cluster", "silhouette", "neighbour_cluster")
+
+
+def _distinct_members(points: Points, labelling: str) -> DataFrame:
+    """One row for all ``copies`` of a vector in a cluster."""
+    members = points.table.where(F.isnotnull(labelling)).groupBy(F.col(labelling).alias("cluster"), "features")
+    return materialize(members.agg(F.min("row_ord").alias("leader"), F.count("*").alias("copies")), "members")
+
+
+def _scores_of(members: DataFrame, block_rows: int) -> DataFrame:
+    """Measure every distinct member against every other, which is quadratic work, evenly spread.
+
+    A member is shuffled once per tile. Tiles are as large as a task can hold, once there are enough to keep all cores
+    busy.
+    """
+    count, clusters = members.agg(F.count("*"), F.approx_count_distinct("cluster")).first()
+    tile_rows = max(min(BLOCKS_PER_TILE * block_rows, MAX_SHARED_VALUES // max(clusters, 1)), block_rows)
+    for_all_cores = min(isqrt(4 * members.sparkSession.sparkContext.defaultParallelism), ceil(count / block_rows))
+    tiles = max(ceil(count / tile_rows), for_all_cores, 1)
+    tiled = members.withColumn("block", F.pmod(F.xxhash64("leader"), F.lit(tiles)))
+    sums = block_pairs(tiled, tiles, with_itself=True).applyInArrow(
+        lambda rows: _tile_distance_sums(rows, block_rows),
+        "leader bigint, cluster int, copies bigint, target int, members bigint, distance double",
     )
     return (
-        sums.repartition("row_ord")
-        .groupBy("row_ord", "cluster", "target")
+        sums.groupBy("leader", "cluster", "copies", "target")
         .agg(F.expr("try_divide(sum(distance), sum(members) - int(target = cluster))").alias("mean_distance"))
-        .groupBy("row_ord", "cluster")
+        .groupBy("leader", "cluster", "copies")
         .agg(
             F.expr("min(mean_distance) FILTER (WHERE target = cluster)").alias("a"),
             F.expr("min(mean_distance) FILTER (WHERE target != cluster)").alias("b"),
             F.expr("min(struct(mean_distance, target)) FILTER (WHERE target != cluster)").alias("nearest"),
         )
         .selectExpr(
-            "row_ord",
+            "leader",
             "cluster",
-            "coalesce(try_divide(b - a, greatest(a, b)), 0) AS silhouette",
+            "copies",
+            "nvl2(b, coalesce(try_divide(b - a, greatest(a, b)), 0), NULL) AS silhouette",
             "nearest.target AS neighbour_cluster",
         )
     )
 
 
-def _pair_distance_sums(rows: pa.Table) -> pa.Table:
-    """For each row of two blocks, its summed distance to the members of each cluster in the other block."""
-    matrix = Block.from_arrow(rows["features"]).matrix
-    row_ords, labels, blocks = (rows[name].to_numpy() for name in ("row_ord", "cluster", "block"))
-    left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+def _tile_distance_sums(rows: pa.Table, block_rows: int) -> pa.Table:
+    """For each row of two tiles, its summed distance to the members of each cluster in the other tile."""
+    labels, copies, tiles = (rows[name].to_numpy() for name in ("cluster", "copies", "block"))
     clusters, cluster_of = np.unique(labels, return_inverse=True)
-    left_members, right_members = (memberships(cluster_of[side], len(clusters)) for side in (left, right))
+    left, right = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
+    vectors, is_one_tile = rows["features"].combine_chunks(), left[0] == right[0]
+
+    def blocks_of(side: np.ndarray):
+        for some in (side[step] for step in slices(len(side), block_rows)):
+            members = memberships(cluster_of[some], len(clusters)) * copies[some]
+            yield some, Block.from_arrow(vectors.take(some)), members
 
     sums = np.zeros((rows.num_rows, len(clusters)))
-    counts = np.empty(sums.shape, np.int64)
-    counts[left], counts[right] = right_members.sum(axis=1), left_members.sum(axis=1)
-    for step, distances in distance_steps(matrix[left], matrix[right]):
-        sums[left[step]] = distances @ right_members.T
-        if left[0] != right[0]:
-            sums[right] += (left_members[:, step] @ distances).T
+    for near, near_block, near_members in blocks_of(left):
+        for far, far_block, far_members in blocks_of(right[right >= near[0]] if is_one_tile else right):
+            from_far = np.zeros((len(clusters), len(far)))
+            for step, distances in distance_steps(*far_block.aligned_with(near_block)):
+                sums[near[step]] += distances @ far_members.T
+                if near[0] != far[0]:
+                    from_far += near_members[:, step] @ distances
+            sums[far] += from_far.T
 
+    counts = np.empty(sums.shape, np.int64)
+    counts[left], counts[right] = (np.bincount(cluster_of[side], copies[side], len(clusters)) for side in (right, left))
     row, target = np.nonzero(counts)
-    return pa.table(
-        {
-            "row_ord": row_ords[row],
-            "cluster": labels[row],
-            "target": clusters[target],
-            "members": counts[row, target],
-            "distance": sums[row, target],
-        }
-    )
+    found = {"target": clusters[target], "members": counts[row, target], "distance": sums[row, target]}
+    return pa.table({name: rows[name].take(row) for name in ("leader", "cluster", "copies")} | found)

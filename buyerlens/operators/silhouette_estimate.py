@@ -1,10 +1,11 @@
 """Estimating the silhouette in linear time, by stratified sampling with a measured error.
 
-*Probes* are the clients that get scored, and *targets* the clients that their distances are measured to. Both are drawn
-from each cluster at its own rate, so a small cluster takes part in full.
+*Probes* are the clients that get scored. They are drawn from each cluster at its own rate, so a small cluster takes
+part in full. Every probe is measured against every client, so its score is exact, and the draw is the only source of
+error.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
@@ -16,50 +17,53 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import Block, distance_steps, memberships
 from buyerlens.operators.points import MAX_SHARED_VALUES, Points, sum_in_tasks, uniform_draw
-from buyerlens.operators.silhouette import exact_silhouette, with_overall
+from buyerlens.operators.silhouette import with_overall
 from buyerlens.support.bounded import collect_if_small
+from buyerlens.support.ranking import numbered
+from buyerlens.support.scratch import materialize
 
 # The standard errors that an estimate is brought down to: a quarter of the 0.01 and 0.02 that it may be off by.
 OVERALL_STANDARD_ERROR = 0.0025
 CLUSTER_STANDARD_ERROR = 0.005
-# With this many targets, the error of a mean distance is far below the ones above.
-TARGETS_PER_CLUSTER = 100_000
+# Clusters too many to list at once are listed this many at a time.
+CLUSTERS_PER_PAGE = 2048
 
 # The first draw is sized for scores with this standard deviation, and never has fewer probes per cluster than this.
 _ASSUMED_DEVIATION = 0.125
 _MIN_PROBES = 100
 # A further draw overshoots by this factor, so that it is usually the last.
 _HEADROOM = 1.25
-# Seeds that make the draws of probes and of targets independent.
-_PROBE_DRAW, _TARGET_DRAW = -1, -2
+# Keeps the draw of probes independent of the other draws with the same seed.
+_PROBE_DRAW = -1
 
 
 @dataclass(frozen=True)
 class _Strata:
-    """The clusters of all labellings in one list, sorted by labelling and cluster."""
+    """A page of the clusters of all labellings, sorted by labelling and cluster, with their shares of the clients."""
 
     labellings: np.ndarray
     clusters: np.ndarray
     sizes: np.ndarray
+    shares: np.ndarray
 
-    def of(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """Each row's place in the list under each labelling; one past the end where it has no label."""
+    @classmethod
+    def listing(cls, counts: pa.Table, totals: dict[str, int]) -> "_Strata":
+        counts = counts.sort_by([("labelling", "ascending"), ("cluster", "ascending")])
+        labellings, clusters, sizes = (counts[name].to_numpy() for name in ("labelling", "cluster", "clients"))
+        return cls(labellings, clusters, sizes, sizes / [totals[name] for name in labellings])
+
+    def of(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Each row's place on the page under each labelling; one past the end where its cluster isn't on it."""
         places = []
         for name, first, count in zip(*np.unique(self.labellings, return_index=True, return_counts=True)):
-            found = first + np.searchsorted(self.clusters[first : first + count], rows[name].fill_null(0))
-            places.append(np.where(rows[name].is_valid(), found, len(self.sizes)))
+            labels = rows[name].fill_null(0).to_numpy()
+            found = first + np.searchsorted(self.clusters[first : first + count - 1], labels)
+            is_listed = np.logical_and(rows[name].is_valid(), self.clusters[found] == labels)
+            places.append(np.where(is_listed, found, len(self.sizes)))
         return np.array(places)
 
-    def drawn(self, rows: pa.RecordBatch | pa.Table, from_rates: np.ndarray, to_rates: np.ndarray) -> np.ndarray:
-        """Under each labelling, whether a row's ``draw`` lies between the two sampling rates of its cluster."""
-        places, draws = self.of(rows), rows["draw"].to_numpy()
-        return (np.append(from_rates, 0)[places] <= draws) & (draws < np.append(to_rates, 0)[places])
 
-    @property
-    def shares(self) -> np.ndarray:
-        """Each cluster's share of its labelling's clients."""
-        labelling_of = np.unique(self.labellings, return_inverse=True)[1]
-        return self.sizes / np.bincount(labelling_of, self.sizes)[labelling_of]
+_Pages = list[Callable[[], _Strata]]
 
 
 def estimate_silhouettes(
@@ -68,21 +72,46 @@ def estimate_silhouettes(
     """Estimate ``exact_silhouette`` for several label columns at once; the column ``labelling`` tells them apart.
 
     Probes are drawn until the measured spread of their scores gives the standard errors above. Without ``per_cluster``
-    only the overall value is held to its error, which takes fewer. Clusters too many to list are scored exactly.
+    only the overall value is held to its error, which takes fewer.
     """
+    pages, scored = _pages_of(points, labellings), []
+    for page in pages:
+        strata = page()
+        columns = {
+            "labelling": pa.array(strata.labellings, pa.string()),
+            "cluster": strata.clusters,
+            "clients": strata.sizes,
+            "score": _mean_scores(points, strata, pages, per_cluster, seed),
+        }
+        table = points.table.sparkSession.createDataFrame(pa.table(columns))
+        scored.append(table if page is pages[-1] else materialize(table, "scores"))
+    return with_overall(reduce(DataFrame.union, scored), ["labelling"])
+
+
+def _pages_of(points: Points, labellings: Sequence[str]) -> _Pages:
     counts = (
         points.table.unpivot([], list(labellings), "labelling", "cluster")
         .where("cluster IS NOT NULL")
         .groupBy("labelling", "cluster")
         .agg(F.count("*").alias("clients"))
     )
-    listed = collect_if_small(counts)
-    if listed is None:
-        exact = (exact_silhouette(points, name).select(F.lit(name).alias("labelling"), "*") for name in labellings)
-        return reduce(DataFrame.union, exact)
+    if (listed := collect_if_small(counts)) is not None:
+        return [partial(_Strata.listing, listed, listed.to_pandas().groupby("labelling").clients.sum().to_dict())]
+
+    placed = materialize(
+        numbered(counts.withColumn("all", F.lit(0)), "all", ["labelling", "cluster"], "place"), "strata"
+    )
+    totals = dict(placed.groupBy("labelling").sum("clients").collect())
+
+    def page_from(first: int) -> _Strata:
+        return _Strata.listing(
+            placed.where(F.col("place").between(first, first + CLUSTERS_PER_PAGE - 1)).toArrow(), totals
+        )
+
+    return [partial(page_from, first) for first in range(1, placed.count() + 1, CLUSTERS_PER_PAGE)]
+
 
-    listed = listed.sort_by([("labelling", "ascending"), ("cluster", "ascending")])
-    strata = _Strata(*(column.to_numpy() for column in listed.columns))
+def _mean_scores(points: Points, strata: _Strata, pages: _Pages, per_cluster: bool, seed: int) -> np.ndarray:
     probes_per_variance = strata.shares / OVERALL_STANDARD_ERROR**2
     if per_cluster:
         probes_per_variance = np.maximum(probes_per_variance, 1 / CLUSTER_STANDARD_ERROR**2)
@@ -93,72 +122,61 @@ def estimate_silhouettes(
     # Per cluster: the number of scores, their sum and their sum of squares.
     moments = np.zeros((3, len(strata.sizes)))
     done, rates = np.zeros(len(strata.sizes)), rates_for(_ASSUMED_DEVIATION**2)
+    values_per_probe = max(points.width, CLUSTERS_PER_PAGE if len(pages) > 1 else len(strata.sizes))
     while (rates > done).any():
-        for probes in _draw_probes(points, strata, done, rates, seed):
-            sums = _distance_sums(points, strata, probes, seed)
-            for places, drawn in zip(strata.of(probes), strata.drawn(probes, done, rates)):
-                scores = _scores(sums[drawn], places[drawn], strata)
-                moments += [np.bincount(places[drawn], scores**power, len(strata.sizes)) for power in range(3)]
+        for probes in _draw_probes(points, strata, done, rates, values_per_probe, seed):
+            scores = _scores(points, probes, strata, pages)
+            moments += [np.bincount(probes["place"].to_numpy(), scores**power, len(strata.sizes)) for power in range(3)]
         needed = rates_for(moments[2] / moments[0] - (moments[1] / moments[0]) ** 2)
         done, rates = rates, np.where(needed > rates, np.minimum(_HEADROOM * needed, 1), rates)
-
-    scored = listed.append_column("score", pa.array(moments[1] / moments[0]))
-    return with_overall(points.table.sparkSession.createDataFrame(scored), ["labelling"])
-
-
-def _with_draw(points: Points, strata: _Strata, *seeds: int) -> DataFrame:
-    return points.table.select("row_ord", "features", *np.unique(strata.labellings), uniform_draw(*seeds).alias("draw"))
+    return moments[1] / moments[0]
 
 
 def _draw_probes(
-    points: Points, strata: _Strata, from_rates: np.ndarray, to_rates: np.ndarray, seed: int
+    points: Points, strata: _Strata, from_rates: np.ndarray, to_rates: np.ndarray, values_per_probe: int, seed: int
 ) -> Iterator[pa.Table]:
-    """The probes between two sampling rates, in portions small enough to be sent to every task."""
-    candidates = _with_draw(points, strata, seed, _PROBE_DRAW)
-    expected = min((to_rates - from_rates) @ strata.sizes, points.count * to_rates.max())
-    portions = ceil(expected * max(points.width, len(strata.sizes)) / MAX_SHARED_VALUES)
-
-    def keep_drawn(batches):
-        for batch in batches:
-            yield batch.filter(strata.drawn(batch, from_rates, to_rates).any(axis=0))
-
-    for portion in range(portions):
-        in_portion = candidates.where(f"pmod(hash(row_ord), {portions}) = {portion}")
-        yield in_portion.mapInArrow(keep_drawn, candidates.schema).toArrow()
-
-
-def _distance_sums(points: Points, strata: _Strata, probes: pa.Table, seed: int) -> np.ndarray:
-    """Each probe's summed distance to the clients of each cluster, scaled up from the targets in one pass."""
-    add = partial(_add_probe_distances, Block.from_arrow(probes["features"]).widened(points.width), strata)
-    shape = (probes.num_rows + 1, len(strata.sizes) + 1)
-    totals = sum_in_tasks(_with_draw(points, strata, seed, _TARGET_DRAW), add, shape)
-    distances, targets = totals[:-1, :-1], totals[-1, :-1]
-    return distances * (strata.sizes / targets)
+    """The probes between two sampling rates, in portions small enough to be sent to every task.
 
+    A client has a row for each labelling under which it is drawn, with its cluster's ``place`` on the page.
+    """
+    rates = {"labelling": strata.labellings, "cluster": strata.clusters, "low": from_rates, "high": to_rates}
+    rates = points.table.sparkSession.createDataFrame(pa.table(rates | {"place": np.arange(len(strata.sizes))}))
+    drawn = (
+        points.table.withColumn("draw", uniform_draw(seed, _PROBE_DRAW))
+        .unpivot(["row_ord", "features", "draw"], np.unique(strata.labellings).tolist(), "labelling", "cluster")
+        .join(F.broadcast(rates), ["labelling", "cluster"])
+        .where("low <= draw AND draw < high")
+        .select("row_ord", "features", "place")
+    )
+    expected = min((to_rates - from_rates) @ strata.sizes, points.count * to_rates.max())
+    portions = ceil(expected * values_per_probe / MAX_SHARED_VALUES)
+    return filter(len, (drawn.where(f"pmod(hash(row_ord), {portions}) = {part}").toArrow() for part in range(portions)))
+
+
+def _scores(points: Points, probes: pa.Table, strata: _Strata, pages: _Pages) -> np.ndarray:
+    """The exact silhouettes of the probes, from one pass over all clients for each page of clusters."""
+    _, firsts, vector_of = np.unique(probes["row_ord"].to_numpy(), return_index=True, return_inverse=True)
+    vectors, own = Block.from_arrow(probes["features"].take(firsts)), probes["place"].to_numpy()
+    companions = strata.sizes[own] - 1
+    a, b = np.zeros(len(own)), np.full(len(own), np.inf)
+    for targets in (page() for page in pages):
+        names = np.unique(targets.labellings)
+        add = partial(_add_probe_distances, vectors, targets)
+        totals = sum_in_tasks(points.table.select("features", *names), add, (len(vectors), len(targets.sizes) + 1))
+        for name in names:
+            rows, columns = np.flatnonzero(strata.labellings[own] == name), np.flatnonzero(targets.labellings == name)
+            sums = totals[np.ix_(vector_of[rows], columns)]
+            is_own = strata.clusters[own[rows], None] == targets.clusters[columns]
+            a[rows] += sums.sum(axis=1, where=is_own) / np.maximum(companions[rows], 1)
+            b[rows] = np.minimum(b[rows], np.min(sums / targets.sizes[columns], axis=1, where=~is_own, initial=np.inf))
+    scale = np.maximum(a, b)
+    return np.divide(b - a, scale, out=np.zeros(len(own)), where=(companions > 0) & (scale > 0) & (scale < np.inf))
 
-def _add_probe_distances(probes: np.ndarray, strata: _Strata, totals: np.ndarray, rows: pa.RecordBatch) -> None:
-    """Add each probe's distances to the targets, by cluster.
 
-    The last row of ``totals`` counts the targets, and its last column takes the rows that a labelling doesn't want.
-    """
-    is_target = strata.drawn(rows, np.zeros(len(strata.sizes)), TARGETS_PER_CLUSTER / strata.sizes)
-    needed = is_target.any(axis=0)
-    if not needed.any():
-        return
-    places = np.where(is_target, strata.of(rows), len(strata.sizes))[:, needed]
+def _add_probe_distances(probes: Block, targets: _Strata, totals: np.ndarray, rows: pa.RecordBatch) -> None:
+    """Add each probe's distances to the rows, by cluster. The last column takes the rows of no cluster on the page."""
+    places = targets.of(rows)
     present, place_of = np.unique(places, return_inverse=True)
     members = memberships(place_of.reshape(places.shape), len(present)).T
-    totals[-1, present] += members.sum(axis=0)
-    for step, distances in distance_steps(*Block.from_arrow(rows["features"].filter(needed)).aligned_with(probes)):
+    for step, distances in distance_steps(*Block.from_arrow(rows["features"]).aligned_with(probes)):
         totals[step[:, None], present] += distances @ members
-
-
-def _scores(sums: np.ndarray, own: np.ndarray, strata: _Strata) -> np.ndarray:
-    """The silhouettes of probes in the clusters ``own``, from their summed distances to every cluster."""
-    probes, companions = np.arange(len(own)), strata.sizes[own] - 1
-    others = strata.labellings == strata.labellings[own][:, None]
-    others[probes, own] = False
-    a = sums[probes, own] / np.maximum(companions, 1)
-    b = np.min(sums / strata.sizes, axis=1, where=others, initial=np.inf)
-    scale = np.maximum(a, b)
-    return np.divide(b - a, scale, out=np.zeros(len(own)), where=(companions > 0) & (scale > 0) & (scale < np.inf))

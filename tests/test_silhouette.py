@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from buyerlens.operators import silhouette_estimate
-from buyerlens.operators.silhouette import exact_silhouette
+from buyerlens.operators.points import Points
+from buyerlens.operators.silhouette import exact_scores, exact_silhouette
 from buyerlens.operators.silhouette_estimate import estimate_silhouettes
 from buyerlens.operators.validation import rank_labellings, with_agreement
 from buyerlens.support.bounded import local_table
@@ -49,7 +50,22 @@ def test_exact_over_many_blocks(spark):
     assert_rows(exact_silhouette(points, block_rows=40), expected_rows(matrix, labels))
 
 
-def test_estimate_is_exact_for_small_clusters(spark, small_limit):
+def test_a_client_has_no_score_if_there_is_one_cluster(spark):
+    scores = exact_scores(builders.points(spark, [0, 1, 1], cluster=[5, 5, 5]))
+    assert_rows(scores, [(row, 5, None, None) for row in range(3)])
+
+
+def test_every_client_of_a_large_cluster_is_a_target(spark):
+    """One client among 200,000 decides the mean distance within its cluster. All other clients there score 1/2."""
+    value = "CASE WHEN id = 77777 THEN -199999D * 5 WHEN id < 200000 THEN 0 ELSE 10 END"
+    vector = f"named_struct('positions', array(0), 'values', array({value})) AS features"
+    table = spark.range(0, 200_002, 1, 2).selectExpr("id AS row_ord", vector, "int(id >= 200000) AS cluster")
+    large = estimated(Points(table, 200_002, 1)).where("cluster = 0").first()
+    assert large.mean_silhouette == pytest.approx(0.5, abs=1e-3)
+
+
+def test_estimate_is_exact_for_small_clusters(spark, small_limit, monkeypatch):
+    monkeypatch.setattr(silhouette_estimate, "CLUSTERS_PER_PAGE", 4)
     matrix, labels = np.random.default_rng(4).normal(size=(90, 3)), np.arange(90) % 7
     assert_rows(estimated(builders.points(spark, matrix, cluster=labels.tolist())), expected_rows(matrix, labels))
 
@@ -57,7 +73,6 @@ def test_estimate_is_exact_for_small_clusters(spark, small_limit):
 @pytest.mark.parametrize("misfiled_share", [0, 0.15])
 def test_estimate_stays_within_its_error(spark, monkeypatch, misfiled_share):
     """Misfiled rows spread the scores so widely that a second draw is needed. Low limits stand in for size."""
-    monkeypatch.setattr(silhouette_estimate, "TARGETS_PER_CLUSTER", 6000)
     monkeypatch.setattr(silhouette_estimate, "MAX_SHARED_VALUES", 20_000)
     random = np.random.default_rng(8)
     groups = random.choice(2, 9000, p=[0.8, 0.2])

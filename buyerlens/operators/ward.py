@@ -1,24 +1,27 @@
 """Bottom-up clustering by Ward linkage, which MLlib lacks: the exact tree, and its top in linear time.
 
 The exact tree is built from a table of clusters that shrinks with each iteration. The clusters are dealt into bounded
-blocks of near neighbours; each learns its cheapest partner outside its block; and each block then makes all the merges
-that no such rival can undercut. A cluster's leader, the lowest ``row_ord`` in it, names it and breaks ties.
+blocks of near neighbours; each looks for its cheapest partner in the other blocks that are near enough to matter; and
+each block then makes all the merges that no such rival can undercut. A cluster's leader, the lowest ``row_ord`` in it,
+names it and breaks ties.
 """
 
 from collections.abc import Sequence
 from functools import partial, reduce
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buyerlens.functions.linkage import Clusters, Merge, Rivals, agglomerate, cheapest_partners
-from buyerlens.functions.vectors import VECTOR_TYPE, Block
+from buyerlens.functions.vectors import VECTOR_TYPE, Block, distance_steps, squared_norms
+from buyerlens.operators.centroids import nearest_centre
 from buyerlens.operators.microclusters import MicroClusters, find_micro_clusters
-from buyerlens.operators.points import Points, block_pairs
-from buyerlens.support.bounded import local_table
+from buyerlens.operators.points import Points, join_on_vector
+from buyerlens.support.bounded import local_table, lookup_table
 from buyerlens.support.ranking import numbered
 from buyerlens.support.scratch import materialize
 from buyerlens.support.session import concurrently
@@ -26,10 +29,13 @@ from buyerlens.support.session import concurrently
 BLOCK_ROWS = 8192
 # The first iteration, which does most of the work, is spread over at least this many blocks.
 _MIN_FIRST_BLOCKS = 4
+# A cluster visits the blocks that may hold a partner at up to this multiple of the cost of the best in its own. Any
+# multiple above 1 gives the exact tree; a larger one lets more merges follow each other within one iteration.
+_SEARCHED_MULTIPLE = 2
 
 _MERGES_SCHEMA = "left_leader bigint, right_leader bigint, left_size bigint, right_size bigint, cost double"
-_CLUSTERS_SCHEMA = f"leader bigint, size bigint, features {VECTOR_TYPE}, zone int, wanted bigint"
-_CLUSTER_COLUMNS = ("leader", "size", "features", "zone", "wanted")
+_CLUSTERS_SCHEMA = f"leader bigint, size bigint, features {VECTOR_TYPE}, zone int, reach double, wanted bigint"
+_CLUSTER_COLUMNS = ("leader", "size", "features", "zone", "reach", "wanted")
 
 
 def _entry(values: np.ndarray, index: Column | str) -> Column:
@@ -38,15 +44,20 @@ def _entry(values: np.ndarray, index: Column | str) -> Column:
 
 
 def approximate_cuts(encoded: DataFrame, summary: MicroClusters, cuts: dict[str, int]) -> DataFrame:
-    """Replace ``features`` by one label column per entry of ``cuts``, from the Ward tree over the micro-clusters.
+    """Replace ``features`` by one label column per entry of ``cuts``, from the Ward tree over the micro-clusters."""
+    members = materialize(encoded.withColumn("micro", summary.nearest()["cluster"]).drop("features"), "members")
+    return cuts_of_members(members, summary, cuts)
+
+
+def cuts_of_members(members: DataFrame, summary: MicroClusters, cuts: dict[str, int]) -> DataFrame:
+    """Replace the stored column ``micro``, each client's micro-cluster, by one label column per entry of ``cuts``.
 
     Only the levels below the micro-clusters are approximate. Each cut is numbered from 0 by its clusters' leaders.
     """
-    members = materialize(encoded.withColumn("micro", summary.seeds.label()).drop("features"), "members")
     leaders = np.zeros(len(summary), np.int64)
     for micro, leader in members.groupBy("micro").agg(F.min("row_ord")).collect():
         leaders[micro] = leader
-    merges = agglomerate(Clusters(leaders, summary.sizes, summary.means).take(np.argsort(leaders))).merges
+    merges = agglomerate(Clusters(leaders, summary.sizes, summary.coordinates).take(np.argsort(leaders))).merges
     merges.sort(key=lambda merge: (merge.cost, merge.left_leader, merge.right_leader))
 
     def labels_at(k: int) -> Column:
@@ -61,39 +72,48 @@ def approximate_cuts(encoded: DataFrame, summary: MicroClusters, cuts: dict[str,
 def merge_tree(points: Points, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The exact Ward tree, one row per merge: left_leader, right_leader, left_size, right_size and cost.
 
-    No task holds more than about two blocks, but the total work grows with the square of the number of clients.
+    No task holds more than about two blocks. Blocks that are far apart never meet, but among near ones the work still
+    grows with the square of their clients.
     """
     with points.cached() as vectors:
-        distinct = materialize(_distinct_vectors(vectors), "clusters")
+        zones = _zone_centres(vectors)
+        distinct = materialize(_distinct_vectors(vectors, zones), "clusters")
     parts = [
         partial(_merges_of_copies, points, distinct),
-        partial(_merges_of_distinct, distinct, points.rows_per_block(block_rows)),
+        partial(_merges_of_distinct, distinct, zones, points.rows_per_block(block_rows)),
     ]
     of_copies, of_iterations = concurrently(distinct.sparkSession, parts)
     return reduce(DataFrame.union, of_iterations, of_copies)
 
 
-def _distinct_vectors(points: Points) -> DataFrame:
-    """One cluster per distinct vector, with its ``zone``. Zones only keep neighbours together, and change no result.
+def _zone_centres(points: Points) -> Block:
+    """Zones keep neighbours together and tell which blocks are far apart, but change no result.
 
-    A zone is a micro-cluster, numbered along the leaves of their tree so that close numbers mean close clusters.
+    A zone starts as a micro-cluster, numbered along the leaves of their tree so that close numbers mean close clusters.
     """
     summary = find_micro_clusters(points, seed=0)
     leaves = {micro: [micro] for micro in range(len(summary))}
-    for merge in agglomerate(Clusters(np.arange(len(summary)), summary.sizes, summary.means)).merges:
+    for merge in agglomerate(Clusters(np.arange(len(summary)), summary.sizes, summary.coordinates)).merges:
         leaves[merge.left_leader] += leaves.pop(merge.right_leader)
-    zone = _entry(np.argsort(leaves.get(0, [])), summary.seeds.label()).cast("int")
+    return Block(summary.seeds.matrix[leaves.get(0, [])], summary.seeds.positions)
+
+
+def _distinct_vectors(points: Points, zones: Block) -> DataFrame:
+    """One cluster per distinct vector, with its ``zone`` and its ``reach``, the distance from that zone's centre."""
     return (
         points.table.groupBy("features")
         .agg(F.min("row_ord").alias("leader"), F.count("*").alias("size"))
-        .withColumns({"zone": zone, "wanted": F.col("leader")})
+        .withColumn("nearest", nearest_centre(zones, np.arange(len(zones), dtype=np.int32)))
+        .withColumns({"zone": F.col("nearest.cluster"), "reach": F.col("nearest.distance"), "wanted": F.col("leader")})
+        .select(*_CLUSTER_COLUMNS)
     )
 
 
 def _merges_of_copies(points: Points, distinct: DataFrame) -> DataFrame:
     """Equal vectors join their leader one by one at no cost, however many there are."""
+    rows, repeated = points.table.select("row_ord", "features"), distinct.where("size > 1")
     copies = (
-        points.table.join(distinct.where("size > 1"), "features")
+        join_on_vector(rows, repeated, ["features"], F.col("size") / points.count)
         .where("row_ord != leader")
         .selectExpr("leader AS left_leader", "row_ord AS right_leader")
     )
@@ -102,20 +122,33 @@ def _merges_of_copies(points: Points, distinct: DataFrame) -> DataFrame:
     )
 
 
-def _merges_of_distinct(clusters: DataFrame, block_rows: int) -> list[DataFrame]:
+class _Zones(NamedTuple):
+    """For each zone in use: a ball around its clusters, its smallest cluster's size, and its first and last block."""
+
+    centres: Block
+    radii: np.ndarray
+    least_sizes: np.ndarray
+    first_blocks: np.ndarray
+    last_blocks: np.ndarray
+
+
+def _merges_of_distinct(clusters: DataFrame, centres: Block, block_rows: int) -> list[DataFrame]:
     """Iterate until one cluster is left, and return each iteration's merges."""
     merges = []
-    while (zone_sizes := _zone_sizes(clusters)).sum() > 1:
-        blocks = max(ceil(zone_sizes.sum() / block_rows), 1 if merges else _MIN_FIRST_BLOCKS)
-        outcome = materialize(_merge_in_blocks(_deal(clusters, zone_sizes, blocks), blocks), "clusters")
+    while True:
+        survey = clusters.groupBy("zone").agg(F.count("*"), F.max("reach"), F.min("size")).toArrow().sort_by("zone")
+        used, counts, radii, least_sizes = (column.to_numpy() for column in survey.columns)
+        if (count := counts.sum()) <= 1:
+            return merges
+        blocks = max(ceil(count / block_rows), 1 if merges else _MIN_FIRST_BLOCKS)
+        dealt = _deal(clusters, np.bincount(used, counts).astype(np.int64), blocks)
+        if blocks > 1:
+            first, last = (places * blocks // count for places in (counts.cumsum() - counts, counts.cumsum() - 1))
+            zones = _Zones(Block(centres.matrix[used], centres.positions), radii, least_sizes, first, last)
+            dealt = _with_rivals(_routed(dealt, zones, blocks), block_rows, blocks)
+        outcome = _merged_in_blocks(dealt, centres, blocks)
         merges.append(outcome.where("cost IS NOT NULL").select(*Merge._fields))
         clusters = outcome.where("leader IS NOT NULL").select(*_CLUSTER_COLUMNS)
-    return merges
-
-
-def _zone_sizes(clusters: DataFrame) -> np.ndarray:
-    counts = clusters.groupBy("zone").count().toArrow()
-    return np.bincount(counts["zone"].to_numpy(), counts["count"].to_numpy()).astype(np.int64)
 
 
 def _deal(clusters: DataFrame, zone_sizes: np.ndarray, blocks: int) -> DataFrame:
@@ -126,21 +159,48 @@ def _deal(clusters: DataFrame, zone_sizes: np.ndarray, blocks: int) -> DataFrame
     """
     offset = F.pmod(F.expr("xxhash64(least(leader, wanted), greatest(leader, wanted))"), _entry(zone_sizes, "zone"))
     place = _entry(np.cumsum(zone_sizes) - zone_sizes, "zone") + offset
-    return clusters.withColumn("block", (place * blocks / int(zone_sizes.sum())).cast("int")).drop("wanted")
+    block = F.call_function("div", place * blocks, F.lit(int(zone_sizes.sum())))
+    return clusters.withColumn("block", block.cast("int")).drop("reach", "wanted")
 
 
-def _merge_in_blocks(dealt: DataFrame, blocks: int) -> DataFrame:
-    """One iteration: rows for the merges made and rows for the clusters left, each null in the other's columns."""
-    if blocks > 1:
-        rivals = (
-            block_pairs(dealt, blocks, with_itself=False)
-            .applyInArrow(_pair_rivals, "leader bigint, rival_cost double, rival bigint, rival_zone int")
-            .groupBy("leader")
-            .agg(F.min(F.struct("rival_cost", "rival", "rival_zone")).alias("best"))
-        )
-        dealt = dealt.join(rivals.select("leader", "best.*").hint("merge"), "leader", "left")
-    grouped = dealt.repartitionById(blocks, "block").groupBy("block")
-    return grouped.applyInArrow(_merge_block, f"{_CLUSTERS_SCHEMA}, {_MERGES_SCHEMA}")
+def _by_block(dealt: DataFrame, blocks: int) -> GroupedData:
+    return dealt.repartitionById(blocks, "block").groupBy("block")
+
+
+def _routed(dealt: DataFrame, zones: _Zones, blocks: int) -> DataFrame:
+    """Add the other blocks that each cluster ``visits``, and a ``floor`` under the cost of any partner in the rest."""
+    schema = f"leader bigint, size bigint, features {VECTOR_TYPE}, zone int, block int, visits array<int>, floor double"
+    return materialize(_by_block(dealt, blocks).applyInArrow(lambda rows: _route_block(rows, zones), schema), "routes")
+
+
+def _with_rivals(routed: DataFrame, block_rows: int, blocks: int) -> DataFrame:
+    """Add each cluster's cheapest partner in the blocks that it visits. A block meets its visitors in sittings."""
+    columns = ("leader", "size", "features", "zone", "block")
+    visitors = routed.withColumn("block", F.explode("visits"))
+    sittings = lookup_table(visitors.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("sittings")))
+    guests = visitors.join(sittings, "block").selectExpr(
+        *columns, "pmod(hash(leader), sittings) AS sitting", "true AS guest"
+    )
+    hosts = routed.join(sittings, "block").selectExpr(*columns, "explode(sequence(0, sittings - 1))", "false")
+    tasks = min(blocks**2, max(2 * routed.sparkSession.sparkContext.defaultParallelism, blocks))
+    rivals = (
+        guests.union(hosts)
+        .repartition(tasks, "block", "sitting")
+        .groupBy("block", "sitting")
+        .applyInArrow(_rivals_of_guests, "leader bigint, rival_cost double, rival bigint, rival_zone int")
+        .groupBy("leader")
+        .agg(F.min(F.struct("rival_cost", "rival", "rival_zone")).alias("best"))
+    )
+    # Where the floor is lower, it stands in for the rival, under the cluster's own name.
+    floor = F.expr("struct(floor AS rival_cost, leader AS rival, zone AS rival_zone)")
+    searched = routed.join(rivals.hint("merge"), "leader", "left")
+    return searched.withColumn("best", F.least("best", floor)).select(*columns, "best.*")
+
+
+def _merged_in_blocks(dealt: DataFrame, centres: Block, blocks: int) -> DataFrame:
+    """Rows for the merges made and rows for the clusters left, each null in the other's columns."""
+    schema = f"{_CLUSTERS_SCHEMA}, {_MERGES_SCHEMA}"
+    return materialize(_by_block(dealt, blocks).applyInArrow(lambda rows: _merge_block(rows, centres), schema), "ward")
 
 
 def _clusters_of(rows: pa.Table) -> tuple[Clusters, np.ndarray]:
@@ -148,20 +208,39 @@ def _clusters_of(rows: pa.Table) -> tuple[Clusters, np.ndarray]:
     return Clusters(rows["leader"].to_numpy(), rows["size"].to_numpy(), block.matrix), block.positions
 
 
-def _pair_rivals(rows: pa.Table) -> pa.Table:
-    """For each cluster of two blocks, its cheapest partner in the other block."""
+def _route_block(rows: pa.Table, zones: _Zones) -> pa.Table:
+    rows = rows.sort_by("leader")
+    clusters, positions = _clusters_of(rows)
+    at_home = cheapest_partners(clusters, clusters)[1] if rows.num_rows > 1 else np.full(1, np.inf)
+    blocks = np.arange(zones.last_blocks[-1] + 1)
+    lies_in = (zones.first_blocks[:, None] <= blocks) & (blocks <= zones.last_blocks[:, None])
+    lies_in = (lies_in & (blocks != rows["block"][0].as_py())).astype(np.float32)
+
+    visits, floors = np.empty((rows.num_rows, len(blocks)), bool), np.empty(rows.num_rows)
+    centres, means = Block(clusters.means, positions).aligned_with(zones.centres)
+    rounding_error = 1e-6 * np.sqrt(squared_norms(means))
+    for step, distances in distance_steps(means, centres):
+        gaps = np.maximum(distances * (1 - 1e-6) - rounding_error[step, None] - zones.radii, 0)
+        least_costs = gaps**2 / (1 / clusters.sizes[step, None] + 1 / zones.least_sizes)
+        near = least_costs <= _SEARCHED_MULTIPLE * at_home[step, None]
+        visits[step] = near.astype(np.float32) @ lies_in > 0
+        unseen = (~visits[step]).astype(np.float32) @ lies_in.T > 0
+        floors[step] = least_costs.min(axis=1, where=unseen, initial=np.inf)
+    row, block = np.nonzero(visits)
+    lists = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(rows.num_rows + 1)), block.astype(np.int32))
+    return rows.append_column("visits", lists).append_column("floor", pa.array(floors))
+
+
+def _rivals_of_guests(rows: pa.Table) -> pa.Table:
+    """For each visitor, its cheapest partner among the clusters of the block."""
     rows = rows.sort_by("leader")
     clusters, _ = _clusters_of(rows)
-    blocks = rows["block"].to_numpy()
-    left, right = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks != blocks[0])
-    rivals, costs = np.arange(rows.num_rows), np.full(rows.num_rows, np.inf)
-    if len(right):
-        for seekers, candidates in ((left, right), (right, left)):
-            found, costs[seekers] = cheapest_partners(clusters.take(seekers), clusters.take(candidates))
-            rivals[seekers] = candidates[found]
+    is_guest = rows["guest"].to_numpy()
+    found, costs = cheapest_partners(clusters.take(is_guest), clusters.take(~is_guest))
+    rivals = np.flatnonzero(~is_guest)[found]
     return pa.table(
         {
-            "leader": clusters.leaders,
+            "leader": clusters.leaders[is_guest],
             "rival_cost": costs,
             "rival": clusters.leaders[rivals],
             "rival_zone": rows["zone"].take(rivals),
@@ -169,7 +248,7 @@ def _pair_rivals(rows: pa.Table) -> pa.Table:
     )
 
 
-def _merge_block(rows: pa.Table) -> pa.Table:
+def _merge_block(rows: pa.Table, centres: Block) -> pa.Table:
     """Merge within one block. Each cluster left moves to the lower of its own zone and that of the one it wants."""
     rows = rows.sort_by("leader")
     clusters, positions = _clusters_of(rows)
@@ -181,11 +260,13 @@ def _merge_block(rows: pa.Table) -> pa.Table:
 
     merges, survivors, wanted = agglomerate(clusters, rivals)
     next_zones = [min(zones[leader], zones[other]) for leader, other in zip(survivors.leaders, wanted)]
+    aligned, means = Block(survivors.means, positions).aligned_with(centres)
     left = {
         "leader": survivors.leaders,
         "size": survivors.sizes,
         "features": Block(survivors.means, positions).to_arrow(),
         "zone": pa.array(next_zones, pa.int32()),
+        "reach": np.sqrt(squared_norms(means - aligned[next_zones])),
         "wanted": wanted,
     }
     made = {

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from buyerlens.functions.linkage import Clusters, Rivals, agglomerate, cheapest_partners
+from buyerlens.operators import ward
 from buyerlens.operators.microclusters import find_micro_clusters
 from buyerlens.operators.ward import approximate_cuts, cut_tree, merge_tree
 from tests import brute_force, builders
@@ -61,6 +62,36 @@ def test_the_tree_over_many_blocks_is_exact(spark, shape, block_rows):
     assert np.array_equal(labels, brute_force.ward_labels(expected, 4))
 
 
+def test_clusters_never_visit_far_blocks(spark, monkeypatch):
+    """Four far groups of one block each: the first iteration moves no cluster to another block."""
+    visits, with_rivals = [], ward._with_rivals
+
+    def recording(routed, *arguments):
+        visits.append(routed.selectExpr("sum(size(visits))").first()[0])
+        return with_rivals(routed, *arguments)
+
+    monkeypatch.setattr(ward, "_with_rivals", recording)
+    matrix = np.random.default_rng(1).normal(size=(120, 4)) + 100 * np.eye(4)[np.arange(120) % 4]
+    assert_rows(merge_tree(builders.points(spark, matrix), block_rows=30), brute_force.ward_merges(matrix))
+    assert visits == [0]
+
+
+def test_wide_vectors_keep_their_micro_clusters_and_the_bound(spark):
+    random, rows = np.random.default_rng(2), 1300
+    numbers = random.normal(size=(rows, 4)) + 3 * random.normal(size=(12, 4))[random.integers(12, size=rows)]
+    matrix = np.pad(numbers, ((0, 0), (0, 6000)))
+    matrix[np.arange(rows), 4 + 60 * random.integers(100, size=rows)] = 1
+    points, narrow = builders.points(spark, matrix), matrix[:, matrix.any(axis=0)]
+    summary = find_micro_clusters(points, seed=1)
+    cuts = approximate_cuts(points.table, summary, {"k10": 10, "k2": 2})
+    exact = sorted(agglomerate(singletons(narrow)).merges, key=lambda merge: merge.cost)
+
+    assert len(summary) > 700 and np.allclose(summary.blended(summary.sizes[None], points.width), matrix.mean(axis=0))
+    for k in (10, 2):
+        exact_inertia = brute_force.inertia(narrow, brute_force.ward_labels(exact, k))
+        assert brute_force.inertia(narrow, builders.column_of(cuts, f"k{k}")) <= 1.1 * exact_inertia
+
+
 def test_copies_alone_are_cut_by_the_tie_rule(spark):
     points = builders.points(spark, [2.5] * 6)
     assert builders.column_of(cut_tree(points.table, merge_tree(points), 4), "cluster").tolist() == [0, 0, 0, 1, 2, 3]

@@ -5,6 +5,7 @@ most sixteen entries are not zero, so vectors are kept sparse, as ``struct<posit
 array<double>>``, and their size doesn't depend on the number of categories.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -43,6 +44,7 @@ NULL_CLASS = "nan"
 # Up to this many categories, searching a list is faster than a join.
 MAX_SHORT_LIST = 256
 
+_SAFE_MAGNITUDE = 1e100
 _CATEGORIES_SCHEMA = "feature string, category string"
 _SCALES_SCHEMA = "feature string, mean_value double, scale_value double, fill_value double"
 
@@ -133,19 +135,36 @@ class Scale:
     def standardize(self, column: str) -> Column:
         if self.mean is None:
             return F.lit(0.0)
-        return F.expr(f"({column} - double('{self.mean}')) / double('{self.deviation}')")
+        # Halving is exact, and keeps the difference of the largest doubles finite.
+        return F.expr(f"({column} * 0.5D - double('{self.mean / 2}')) / double('{self.deviation}') * 2")
+
+
+def _moments(master: DataFrame, units: dict[str, float]) -> dict[str, list]:
+    """Each column's least and greatest value, and its mean and population deviation in multiples of its unit."""
+    moments = "array(min({0}), max({0}), avg({0} / double('{1}')), stddev_pop({0} / double('{1}'))) AS {0}"
+    return master.selectExpr(*(moments.format(*column) for column in units.items())).first().asDict()
 
 
 def fit_scales(master: DataFrame) -> dict[str, Scale]:
-    """The scale of each numeric feature. MLlib's scaler won't do: it divides by the sample deviation."""
-    # Comparing the extremes, not the deviation with 0, keeps summation error out of a constant column.
-    statistics = master.selectExpr(
-        *(
-            f"if(min({name}) < max({name}), array(avg({name}), stddev_pop({name})), array(min({name}), 1)) AS {name}"
-            for name in SCALED
-        )
-    ).first()
-    return {name: Scale(*statistics[name]) for name in SCALED}
+    """The scale of each numeric feature. MLlib's scaler won't do: it divides by the sample deviation.
+
+    A column whose squares would overflow or vanish is measured again, in multiples of its largest magnitude.
+    """
+    moments = _moments(master, dict.fromkeys(SCALED, 1.0))
+    units = {}
+    for name, (least, greatest, _, _) in moments.items():
+        if least is not None and not (math.isfinite(least) and math.isfinite(greatest)):
+            raise ValueError(f"The column {name} cannot be scaled, as it holds a value that is not finite")
+        if least != greatest and not 1 / _SAFE_MAGNITUDE < max(-least, greatest) < _SAFE_MAGNITUDE:
+            units[name] = max(-least, greatest)
+    if units:
+        moments |= _moments(master, units)
+
+    def scale_of(unit: float, least: float | None, greatest: float | None, mean: float, deviation: float) -> Scale:
+        # Comparing the extremes, not the deviation with 0, keeps summation error out of a constant column.
+        return Scale(least, 1.0) if least == greatest else Scale(mean * unit, deviation * unit or unit)
+
+    return {name: scale_of(units.get(name, 1.0), *moments[name]) for name in SCALED}
 
 
 @dataclass(frozen=True)

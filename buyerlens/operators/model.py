@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators.centroids import CENTROIDS_SCHEMA, Centroids
@@ -23,6 +24,8 @@ class SegmentModel:
     segments: DataFrame
 
     def save(self, path: str) -> None:
+        if not np.isfinite(self.centroids.centres).all():
+            raise ValueError("A model whose centroids are not finite cannot be saved")
         spark = self.segments.sparkSession
         writes = [
             lambda: self.encoding.save(path),

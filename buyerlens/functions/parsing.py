@@ -1,6 +1,9 @@
 """Reading numbers, money and dates from text. Unreadable text gives null and never fails a job."""
 
 import math
+import re
+from collections.abc import Sequence
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +18,31 @@ _PLAIN_NUMBER = r"\A-?\d{1,15}(?:\.\d{1,2})?\z"
 _MONTH_FIRST_DATE = r"\A(\d{1,2})([/-])(\d{1,2})\2(\d{4})\z"
 _YEAR_FIRST_DATE = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
+# A date form is a text in which the names of _DATE_PARTS, in braces, stand for the parts of the date.
+DEFAULT_DATE_FORMS = ("{year}-{month}-{day}", "{month}/{day}/{year}", "{month}-{day}-{year}")
+EXTENDED_DATE_FORMS = (
+    *DEFAULT_DATE_FORMS,
+    "{day}/{month}/{year}",
+    "{day}-{month}-{year}",
+    "{year}/{month}/{day}",
+    "{year}{mm}{dd}",
+    "{month_name} {day}, {year}",
+    "{day} {month_name} {year}",
+    "{year}-{month}-{day}{time}",
+)
+# The English names of the months.
+_MONTHS = "january february march april may june july august september october november december".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_DATE_PARTS = {
+    "year": r"(?<year>(?!0000)\d{4})",
+    "month": r"(?<month>\d{1,2})",
+    "day": r"(?<day>\d{1,2})",
+    "mm": r"(?<month>\d\d)",
+    "dd": r"(?<day>\d\d)",
+    "month_name": f"(?<month>(?i:{'|'.join(_MONTHS + _SHORT_MONTHS)}))",
+    "time": r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number as a double. A bare cast would also accept ``14d``, ``0x1p3`` and ``inf``."""
@@ -36,8 +64,42 @@ def parse_money(text: Column) -> Column:
     )
 
 
-def parse_date(text: Column) -> Column:
-    """A real date written as ``1984-03-09``, ``3/9/1984`` or ``03-09-1984``; each row may use another form."""
+def date_pattern(form: str) -> str:
+    """The regular expression for a date form, which must name the year, the month and the day once each."""
+    pieces = [(literal, part) for literal, part, _, _ in Formatter().parse(form)]
+    if unknown := [part for _, part in pieces if part is not None and part not in _DATE_PARTS]:
+        raise ValueError(f"The date form {form} has the unknown part {{{unknown[0]}}}")
+    pattern = "".join(re.escape(literal) + _DATE_PARTS.get(part, "") for literal, part in pieces)
+    if any(pattern.count(f"(?<{part}>") != 1 for part in ("year", "month", "day")):
+        raise ValueError(f"The date form {form} must hold one year, one month and one day")
+    return rf"\A{pattern}\z"
+
+
+def _date_in_form(text: Column, form: str) -> Column:
+    pattern = date_pattern(form)
+    if "{month_name}" in form:
+        year, month, day = (F.regexp_replace(text, pattern, part) for part in ("${year}", "${month}", "${day}"))
+        month = F.array_position(F.lit(_SHORT_MONTHS), F.lower(F.substring(month, 1, 3)))
+        year_first = F.concat_ws("-", year, month.cast("string"), day)
+    else:
+        year_first = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern), year_first.try_cast("date"))
+
+
+def first_date_form(text: Column, forms: Sequence[str]) -> Column:
+    """The ``parsed_date`` and ``form_no``, from 1, of the first form that reads the whole text as a real date."""
+    dates = (_date_in_form(strip(text), form).alias("parsed_date") for form in forms)
+    readings = (
+        F.when(date.isNotNull(), F.struct(date, F.lit(no).alias("form_no"))) for no, date in enumerate(dates, 1)
+    )
+    return F.coalesce(*readings)
+
+
+def parse_date(text: Column, forms: Sequence[str] = DEFAULT_DATE_FORMS) -> Column:
+    """The date of ``first_date_form``. By default that is ``1984-03-09``, ``3/9/1984`` or ``03-09-1984``."""
+    if tuple(forms) != DEFAULT_DATE_FORMS:
+        return F.coalesce(*(_date_in_form(strip(text), form) for form in forms))
+    # No text fits two of the default forms, so one replacement serves them all, which keeps the generated code small.
     year_first = F.regexp_replace(strip(text), _MONTH_FIRST_DATE, "$4-$1-$3")
     checked = F.when(text.rlike(_YEAR_FIRST_DATE), text).when(year_first.rlike(_YEAR_FIRST_DATE), year_first)
     return checked.try_cast("date")

@@ -1,13 +1,15 @@
 """From the raw client feed to one clean row per client."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.keys import client_key
-from buyerlens.functions.parsing import parse_date, parse_number
+from buyerlens.functions.parsing import DEFAULT_DATE_FORMS, parse_date, parse_number
 from buyerlens.functions.text import cell, title_case, upper_case
+from buyerlens.operators.extras import extras_in
 from buyerlens.schema import CLIENT_COLUMNS, conform
 
 FILE_ORDER = ("row_ord",)
@@ -31,7 +33,8 @@ UNKNOWN = "Unknown"
 def client_cells(raw_clients: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Every raw row with its key, its place in the file order and its text cells, null tokens removed."""
     feed = conform(raw_clients, (*order, *CLIENT_COLUMNS), "client")
-    return feed.select(client_key(cell("client_id")), *order, *(cell(name).alias(name) for name in CLIENT_COLUMNS))
+    cells = (cell(name).alias(name) for name in CLIENT_COLUMNS)
+    return feed.select(client_key(cell("client_id")), *order, *cells, *extras_in(feed))
 
 
 def earliest_per_client(rows: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
@@ -51,14 +54,19 @@ def earliest_per_client(rows: DataFrame, order: Sequence[str] = FILE_ORDER) -> D
 
 
 def first_clients(
-    raw_clients: DataFrame, order: Sequence[str] = FILE_ORDER, attributes: Sequence[str] = tuple(CLEANERS)
+    raw_clients: DataFrame,
+    order: Sequence[str] = FILE_ORDER,
+    attributes: Sequence[str] = tuple(CLEANERS),
+    date_forms: Sequence[str] = DEFAULT_DATE_FORMS,
 ) -> DataFrame:
     """Each client's first row, cleaned, and ``rows_seen``, its number of raw rows. Only ``attributes`` are read.
 
     Ids compare exactly. A missing or unreadable score stays null, since its fill depends on all other clients.
     """
-    cells = client_cells(raw_clients, order).selectExpr("client_key", *order, "client_id", *attributes)
-    cleaned = {name: CLEANERS[name](F.col(name)) for name in attributes}
+    cells = client_cells(raw_clients, order)
+    cells = cells.selectExpr("client_key", *order, "client_id", *attributes, *extras_in(raw_clients))
+    cleaners = CLEANERS | {"date_of_birth": partial(parse_date, forms=date_forms)}
+    cleaned = {name: cleaners[name](F.col(name)) for name in attributes}
     filled = {name: F.coalesce(cleaned[name], F.lit(UNKNOWN)) for name in attributes if name in FILLED_WITH_UNKNOWN}
     return earliest_per_client(cells.withColumn("rows_seen", F.lit(1)), order).withColumns(cleaned | filled)
 

@@ -1,10 +1,12 @@
 """From the raw listing feed to typed rows and to one purchase portfolio per buyer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.keys import client_key, id_in_key
-from buyerlens.functions.parsing import parse_date, parse_money, parse_number
+from buyerlens.functions.parsing import DEFAULT_DATE_FORMS, parse_date, parse_money, parse_number
 from buyerlens.functions.text import cell, is_null_token, reads_as, title_case
 from buyerlens.schema import REQUIRED_LISTING_COLUMNS, conform
 
@@ -17,7 +19,7 @@ def listing_feed(raw_listings: DataFrame) -> DataFrame:
     return conform(raw_listings, REQUIRED_LISTING_COLUMNS, "listing")
 
 
-def typed_listings(raw_listings: DataFrame) -> DataFrame:
+def typed_listings(raw_listings: DataFrame, date_forms: Sequence[str] = DEFAULT_DATE_FORMS) -> DataFrame:
     """Every listing with money, area and date parsed and its categories normalised. Nothing is dropped."""
     feed = listing_feed(raw_listings)
     return feed.withColumns(
@@ -30,7 +32,7 @@ def typed_listings(raw_listings: DataFrame) -> DataFrame:
             # No null token reads as a number or a date, so these three need no token test.
             "sale_price": parse_money(F.col("sale_price").cast("string")),
             "floor_area_sqft": parse_number(F.col("floor_area_sqft").cast("string")),
-            "transaction_date": parse_date(F.col("transaction_date").cast("string")),
+            "transaction_date": parse_date(F.col("transaction_date").cast("string"), date_forms),
         }
     )
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.parsing import DEFAULT_DATE_FORMS
 from buyerlens.operators.clients import FILE_ORDER, client_cells, first_clients
 from buyerlens.operators.listings import listing_feed, portfolios, purchase_totals
 from buyerlens.operators.medians import exact_medians
@@ -93,6 +94,11 @@ def assemble_master(clients: DataFrame, totals: DataFrame, without: Sequence[str
     return Master(fill_gaps(rows, fills), medians["age"].known + medians["age"].missing, fills)
 
 
-def build_master(raw_clients: DataFrame, raw_listings: DataFrame, order: Sequence[str] = FILE_ORDER) -> Master:
+def build_master(
+    raw_clients: DataFrame,
+    raw_listings: DataFrame,
+    order: Sequence[str] = FILE_ORDER,
+    date_forms: Sequence[str] = DEFAULT_DATE_FORMS,
+) -> Master:
     """The master table of two raw feeds. ``order`` names the columns that give the client feed's file order."""
-    return assemble_master(first_clients(raw_clients, order), purchase_totals(raw_listings))
+    return assemble_master(first_clients(raw_clients, order, date_forms=date_forms), purchase_totals(raw_listings))

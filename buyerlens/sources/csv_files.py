@@ -11,11 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.functions.text import cell, strip
-from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS, REQUIRED_LISTING_COLUMNS
+from buyerlens.functions.text import NULL_TOKENS, cell, strip
+from buyerlens.operators.extras import EXTRAS
+from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS, REQUIRED_LISTING_COLUMNS, SEGMENTED_COLUMNS, SchemaError
 from buyerlens.sources.feeds import require_source
-from buyerlens.support.bounded import lookup_table
-from buyerlens.support.ranking import numbered
+from buyerlens.support.bounded import collect_if_small, lookup_table
+from buyerlens.support.ranking import numbered, running_total
 
 CLIENTS, PROPERTIES = "clients", "properties"
 REQUIRED_NAMES = {CLIENTS: CLIENT_COLUMNS, PROPERTIES: REQUIRED_LISTING_COLUMNS}
@@ -77,8 +78,12 @@ def split_files(csv_files: DataFrame) -> DataFrame:
     """Split files, at rest or streaming, into pieces told apart by ``kind``: one per file and one per record.
 
     Records count from 1 in each file. A short one is padded with nulls; an overlong one, like a rejected file, keeps
-    its ``text`` and a ``reason``.
+    its ``text`` and a ``reason``. The pieces of a client file map its further columns to their ``extra_fields``.
     """
+    taken_names = ("", *RECORD_ORDER, *SEGMENTED_COLUMNS)
+    extra_names = f"array_except(if(feed = '{CLIENTS}', names, array()), array{taken_names})"
+    extra_places = f"map_from_entries(transform({extra_names}, name -> (name, int(array_position(names, name)) - 1)))"
+    extra_fields = F.transform_values("extra_places", lambda _, place: F.get("fields", place))
     split = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
     records = F.when(F.isnull("reason"), split).otherwise(F.array("csv_text"))
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in _TEXT_COLUMNS)
@@ -87,8 +92,8 @@ def split_files(csv_files: DataFrame) -> DataFrame:
              WHEN size(fields) > width THEN '{OVERLONG_RECORD}' ELSE feed END"""
     return (
         _with_header(csv_files)
-        .selectExpr("file_id", "feed", "reason", "csv_text", "size(names) AS width", f"array({places}) AS places")
-        .select("file_id", "feed", "reason", "width", "places", F.posexplode(records).alias("record_no", "text"))
+        .selectExpr("*", "size(names) AS width", f"array({places}) AS places", f"{extra_places} AS extra_places")
+        .select("*", F.posexplode(records).alias("record_no", "text"))
         .withColumn("fields", F.when(F.expr("record_no > 0"), F.transform(_fields(F.col("text")), _unquoted)))
         .selectExpr(
             "*",
@@ -100,6 +105,7 @@ def split_files(csv_files: DataFrame) -> DataFrame:
             F.expr("bigint(record_no) AS record_no"),
             "feed",
             *(cell(name).alias(name) for name in _TEXT_COLUMNS),
+            extra_fields.alias("extra_fields"),
             F.expr("record_no > 0 AND size(fields) < width AS is_short"),
             F.expr(f"if(kind = '{OVERLONG_RECORD}', 'more fields than the header', reason) AS reason"),
             F.expr(f"if(kind IN ('{OVERLONG_RECORD}', '{REJECTED_FILE}'), text, NULL) AS text"),
@@ -125,6 +131,25 @@ class Intake:
     def clients(self) -> DataFrame:
         return self.pieces.where(f"kind = '{CLIENTS}'").select(*RECORD_ORDER, *CLIENT_COLUMNS)
 
+    def client_feed(self) -> DataFrame:
+        """The client records as one feed for training, with ``row_ord`` by file and record.
+
+        Its extra columns are file_id, record_no, and every further column in the header of an accepted client file.
+        """
+        headers = self.pieces.where(f"kind = '{ACCEPTED_FILE}'")
+        names = collect_if_small(headers.select(F.explode(F.map_keys("extra_fields"))).distinct())
+        if names is None:
+            raise SchemaError("The client files have more distinct column names than a table can hold")
+        fields = {name: F.col("extra_fields")[name] for name in sorted(names[0].to_pylist())}
+        cells = (F.when(~field.isin(*NULL_TOKENS), field).alias(name) for name, field in fields.items())
+
+        records = self.pieces.where(f"kind = '{CLIENTS}'")
+        lengths = records.groupBy("feed", "file_id").agg(F.max("record_no").alias("length"))
+        ends = running_total(lengths, "feed", ["file_id"], F.col("length"), "end")
+        return records.join(lookup_table(ends.selectExpr("file_id", "end - length AS before")), "file_id").select(
+            F.expr("before + record_no AS row_ord"), *CLIENT_COLUMNS, F.struct(*RECORD_ORDER, *cells).alias(EXTRAS)
+        )
+
     @property
     def listings(self) -> DataFrame:
         return self.pieces.where(f"kind = '{PROPERTIES}'").select(*RECORD_ORDER, *LISTING_COLUMNS)

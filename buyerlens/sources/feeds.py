@@ -1,4 +1,4 @@
-"""Opening the raw feeds, as tables or as streams, with their file order."""
+"""Opening the raw feeds as tables, with their file order."""
 
 from functools import partial, reduce
 
@@ -54,16 +54,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return concurrently(spark, (partial(read_table, spark, folder, name) for name in names))
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file, or a folder into which Parquet files arrive, as a stream with a declared schema."""
-    if files.is_file(spark, require_source(spark, path)):
-        # A stream's path must be a folder or a pattern, so a single file is named by a pattern that only it matches.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder or '.'}/{{{name}}}"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
-
-
 def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = True, ordered: bool = True) -> DataFrame:
     """CSV files of one layout and any size as a text table, with each file's time as ``received_at``.
 
@@ -85,17 +75,25 @@ def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = True, order
     return numbered(placed, "_feed", list(place), "row_ord").drop("_feed", *place)
 
 
-def read_sources(spark: SparkSession, folder: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The raw client and listing feeds of a source folder. Only the clients' file order has a meaning."""
+def _read_source(
+    spark: SparkSession, folder: str, names: tuple[str, ...], multi_line: bool, ordered: bool
+) -> DataFrame:
+    for path in (f"{folder}/{name}" for name in names):
+        if files.exists(spark, path):
+            return read_csv_feed(
+                spark, path, multi_line, ordered
+            ) if path.endswith(".csv") else read_parquet(spark, path)
+    raise MissingSourceError(f"The source folder {folder} holds none of: {', '.join(names)}")
 
-    def read(names: tuple[str, ...], ordered: bool) -> DataFrame:
-        for path in (f"{folder}/{name}" for name in names):
-            if files.exists(spark, path):
-                is_csv = path.endswith(".csv")
-                return read_csv_feed(spark, path, multi_line, ordered) if is_csv else read_parquet(spark, path)
-        raise MissingSourceError(f"The source folder {folder} holds none of: {', '.join(names)}")
 
-    return read(CLIENT_SOURCES, ordered=True), read(LISTING_SOURCES, ordered=False)
+def read_listings(spark: SparkSession, folder: str, multi_line: bool = True, ordered: bool = False) -> DataFrame:
+    """The raw listing feed of a source folder. Its file order matters only to tell a listing's latest row."""
+    return _read_source(spark, folder, LISTING_SOURCES, multi_line, ordered)
+
+
+def read_sources(spark: SparkSession, folder: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The raw client and listing feeds of a source folder."""
+    return _read_source(spark, folder, CLIENT_SOURCES, multi_line, True), read_listings(spark, folder, multi_line)
 
 
 def in_delivery_order(rows: DataFrame, spans: DataFrame | None = None) -> DataFrame:

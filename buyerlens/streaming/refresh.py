@@ -1,17 +1,19 @@
-"""The refresh job: land the deliveries that have arrived, and retrain over everything landed if anything is new."""
+"""The refresh jobs: land the files that have arrived, and retrain over everything landed if anything is new."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.plans.training import TrainingSettings, train
 from buyerlens.schema import CLIENT_FEED_SCHEMA, LISTING_FEED_SCHEMA
-from buyerlens.sources.feeds import in_delivery_order, stream_table
+from buyerlens.sources.feeds import in_delivery_order
+from buyerlens.sources.streams import stream_table
 from buyerlens.sources.versions import current_version
-from buyerlens.streaming.landing import land
+from buyerlens.streaming.landing import ingest_csv_files, land
 from buyerlens.support.session import concurrently
 
-_FEED_SCHEMAS = {"clients": CLIENT_FEED_SCHEMA, "listings": LISTING_FEED_SCHEMA}
+_FEEDS = (("clients", CLIENT_FEED_SCHEMA), ("listings", LISTING_FEED_SCHEMA))
 
 
 def refresh(
@@ -23,18 +25,37 @@ def refresh(
     delivery, then by ``row_ord``, and a feed without such subfolders is one delivery. The rows land in
     ``<results>/landed``. Medians, scales, vocabularies and centroids depend on every client, and are fitted afresh.
 
-    Each result set records how many landed rows it covers. That count, not what this run happened to land, decides
-    whether to train, so a run that stopped between landing and publishing is finished by the next.
+    A file that lacks a required column stops the run before anything is landed.
     """
+    streams = {feed: stream_table(spark, f"{source}/{feed}", f"{schema}, delivery bigint") for feed, schema in _FEEDS}
 
-    def land_feed(feed: str, schema: str):
-        stream = stream_table(spark, f"{source}/{feed}", f"{schema}, delivery bigint")
-        return land(stream.fillna(0, ["delivery"]), f"{results}/landed/{feed}", f"{checkpoint}/{feed}")
+    def land_feed(feed: str) -> DataFrame:
+        return land(streams[feed].fillna(0, ["delivery"]), f"{results}/landed/{feed}", f"{checkpoint}/{feed}")
 
-    clients, listings = concurrently(spark, (partial(land_feed, *feed) for feed in _FEED_SCHEMAS.items()))
+    clients, listings = concurrently(spark, (partial(land_feed, feed) for feed in streams))
+    return _train_on_news(clients, partial(in_delivery_order, clients), listings, results, settings)
+
+
+def refresh_from_files(
+    csv_files: DataFrame, checkpoint: str, results: str, settings: TrainingSettings = TrainingSettings()
+) -> bool:
+    """Like ``refresh``, for a stream of CSV files with file_id, feed and csv_text, whose file order is by file_id.
+
+    The records, and the rejected files and overlong records with their reasons, land in ``<results>/landed/files``. The
+    published clients keep their file_id, record_no and further columns.
+    """
+    intake = ingest_csv_files(csv_files, f"{results}/landed/files", f"{checkpoint}/files")
+    return _train_on_news(intake.clients, intake.client_feed, intake.listings, results, settings)
+
+
+def _train_on_news(
+    clients: DataFrame, ordered_clients: Callable[[], DataFrame], listings: DataFrame, results: str, settings: TrainingSettings
+) -> bool:
+    """Each result set records how many landed rows it covers. That count, not what this run happened to land, decides
+    whether to train, so a run that stopped between landing and publishing is finished by the next."""
     landed = {"landed_clients": clients.count(), "landed_listings": listings.count()}
-    published = current_version(spark, results)
+    published = current_version(clients.sparkSession, results)
     if not landed["landed_clients"] or (published is not None and published.note == landed):
         return False
-    train(in_delivery_order(clients), listings, results, settings, landed)
+    train(ordered_clients(), listings, results, settings, landed)
     return True

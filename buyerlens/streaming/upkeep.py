@@ -7,7 +7,7 @@ batch that is replayed after a stop doesn't count twice.
 
 import json
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,9 +79,14 @@ def follow_scores(
 ) -> DataFrame:
     """Score a stream of clients, each from its first row, with listings at rest. Returns the stored scores."""
     table = IncrementalTable(raw_clients.sparkSession, folder, earliest_per_client)
-    totals = materialize(purchase_totals(raw_listings), "totals")
+
+    @cache
+    def all_totals() -> DataFrame:
+        return materialize(purchase_totals(raw_listings), "totals")
 
     def merge(rows: DataFrame, source: str, batch: int) -> bool:
+        # The listings are only read once a client has arrived.
+        totals = purchase_totals(raw_listings.limit(0)) if rows.isEmpty() else all_totals()
         their_totals = prefiltered(totals, client_cells(rows).select("client_key"))
         scored = model.score(join_purchases(first_clients(rows), their_totals))
         return table.apply(scored.select(client_key(), "row_ord", *SCORE_COLUMNS), source, batch)

@@ -4,6 +4,7 @@ from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,18 @@ from buyerlens.plans.maintenance import CHANGES, ClientTable, LabelTable, Master
 from buyerlens.plans.results import load_results
 from buyerlens.plans.scoring import SCORE_COLUMNS
 from buyerlens.plans.training import TrainingSettings
-from buyerlens.schema import CLIENT_COLUMNS, CLIENT_FEED_SCHEMA, CSV_FILES_SCHEMA, LISTING_FEED_SCHEMA, MASTER_COLUMNS
-from buyerlens.sources.feeds import chain_deliveries, stream_table
+from buyerlens.schema import (
+    CLIENT_COLUMNS,
+    CLIENT_FEED_SCHEMA,
+    CSV_FILES_SCHEMA,
+    LISTING_COLUMNS,
+    LISTING_FEED_SCHEMA,
+    MASTER_COLUMNS,
+    SchemaError,
+)
+from buyerlens.sources.csv_files import Intake
+from buyerlens.sources.feeds import chain_deliveries
+from buyerlens.sources.streams import stream_csv_folders, stream_table
 from buyerlens.streaming import landing, refresh, upkeep
 from tests import builders
 from tests.compare import assert_rows, file_states
@@ -136,6 +147,30 @@ def test_landing_resumes_after_a_failed_batch(spark, client_inbox, folders):
     assert_rows(landing.land(client_inbox.stream, *folders), client_inbox.rows)
 
 
+@pytest.mark.parametrize("good_files_before", [0, 1])
+def test_a_file_without_a_required_column_stops_the_stream_unread(spark, listing_inbox, folders, good_files_before):
+    sales = builders.listings(spark, {"sale_price": None}, {})
+    listing_inbox.deliver(*[sales] * good_files_before)
+    upkeep.follow_portfolios(listing_inbox.stream, *folders)
+    before, late_file = [file_states(Path(folder)) for folder in folders], listing_inbox.folder / "late one.parquet"
+
+    parquet.write_table(sales.drop("sale_price").toArrow(), late_file)
+    with pytest.raises(SchemaError, match="late one.parquet.*lacks required columns: sale_price"):
+        upkeep.follow_portfolios(listing_inbox.stream, *folders)
+    assert [file_states(Path(folder)) for folder in folders] == before
+
+    parquet.write_table(sales.drop("tower").withColumnRenamed("sale_price", " Sale_Price ").toArrow(), late_file)
+    stored = upkeep.follow_portfolios(listing_inbox.stream, *folders)
+    assert_rows(stored, portfolios(purchase_totals(reduce(DataFrame.union, [sales] * (good_files_before + 1)))))
+
+
+def test_a_broken_file_that_arrives_after_the_check_fails_its_batch(spark, client_inbox, folders):
+    stream = client_inbox.stream
+    client_inbox.deliver(builders.clients(spark, {}).drop("country"))
+    with pytest.raises(StreamingQueryException, match="lacks the required column country"):
+        landing.land(stream, *folders)
+
+
 def test_csv_files_land_once_across_restarts(spark, tmp_path, folders):
     text = ",".join(CLIENT_COLUMNS) + "\nC1\n" + "," * 10
     inbox = Inbox(spark, tmp_path / "inbox", CSV_FILES_SCHEMA)
@@ -202,6 +237,11 @@ def test_streamed_scores_do_not_depend_on_batches(spark, labelled, client_inbox,
     assert_rows(stored, expected.select(*SCORE_COLUMNS))
 
 
+def test_no_listing_is_read_until_a_client_arrives(spark, labelled, client_inbox, folders):
+    unreadable = builders.listings(spark, {}).repartition(1).where("assert_true(rand() > 1, 'read') IS NULL")
+    assert upkeep.follow_scores(client_inbox.stream, unreadable, labelled.model, *folders).count() == 0
+
+
 def test_a_late_sale_counts_in_its_own_month(spark, labelled, listing_inbox, folders):
     for start in range(2):
         listing_inbox.deliver(builders.varied_feeds(spark, range(start, 30))[1])
@@ -234,6 +274,13 @@ def test_refresh_trains_only_on_news_and_finishes_a_stopped_run(spark, tmp_path,
     before = file_states(results)
     assert not run() and file_states(results) == before
 
+    broken = source / "listings" / "delivery=9" / "broken.parquet"
+    parquet.write_table(deliveries[9][1].drop("received_at", "row_ord").toArrow(), broken)
+    with pytest.raises(SchemaError, match="row_ord, received_at"):
+        run()
+    assert file_states(results) == before
+    broken.unlink()
+
     deliver(10)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped after landing"):
         patch.setattr(refresh, "train", stop)
@@ -252,3 +299,33 @@ def test_refresh_takes_a_feed_without_delivery_folders(spark, tmp_path):
     source, checkpoint, results = (str(tmp_path / name) for name in ("source", "checkpoint", "results"))
     assert refresh.refresh(spark, source, checkpoint, results, TrainingSettings(swept_ks=[]))
     assert load_results(spark, results).segmented.count() == 6
+
+
+def test_refresh_from_csv_takes_late_files_and_sets_bad_ones_aside(spark, tmp_path):
+    inboxes = {feed: tmp_path / feed for feed in ("clients", "properties")}
+    results, header = tmp_path / "results", ",".join(CLIENT_COLUMNS)
+
+    def run() -> bool:
+        arriving = stream_csv_folders(spark, {feed: str(folder) for feed, folder in inboxes.items()})
+        return refresh.refresh_from_files(
+            arriving, str(tmp_path / "checkpoint"), str(results), TrainingSettings(swept_ks=[])
+        )
+
+    for folder in inboxes.values():
+        folder.mkdir()
+    (inboxes["properties"] / "1.csv").write_text(",".join(LISTING_COLUMNS) + "\nL1,,C2,Sold,70")
+    assert not run()
+    (inboxes["clients"] / "5.csv").write_text(f"{header}\nC1,later\nC2,only")
+    (inboxes["clients"] / "6.csv").write_text("client_id\nC3")
+    assert run()
+    (inboxes["clients"] / "4.csv").write_text(f"Notes,{header},notes\nfirst,C1,earlier,,,,,,,,,second")
+    assert run()
+    before = file_states(results)
+    assert not run() and file_states(results) == before
+
+    assert_rows(
+        load_results(spark, str(results)).segmented.select("client_id", "client_type", "total_investment", "notes"),
+        [("C1", "Earlier", 0.0, "first"), ("C2", "Only", 70.0, None)],
+    )
+    (set_aside,) = Intake(spark.read.parquet(str(results / "landed" / "files"))).quarantine.collect()
+    assert set_aside.file_id.endswith("6.csv") and set_aside.reason.startswith("missing columns")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.formatting import count_text, decimal_text, dollar_text, percent_of, percent_text, rounded
 from buyerlens.operators import tallies
-from buyerlens.operators.filters import FILTERS, select_for_views
+from buyerlens.operators.filters import FILTERS, options, select_for_views
 from buyerlens.operators.segments import split_by_segment
 
 # The range and the default of the number of regions shown.
@@ -176,7 +176,7 @@ def insights(selection: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def insight_cards(selection: DataFrame) -> DataFrame:
+def insight_cards(selection: DataFrame, *more: str) -> DataFrame:
     """The figures of each non-empty insight as the text that readers see. Needs the detail referral_channel."""
     described = tallies.describe(selection, ["view_id", "chosen_segment", "segment_name"])
     counted = described.withColumn("total_buyers", F.sum("buyers").over(Window.partitionBy("view_id")))
@@ -190,9 +190,31 @@ def insight_cards(selection: DataFrame) -> DataFrame:
         decimal_text(F.col("avg_satisfaction"), 2).alias("avg_satisfaction"),
         percent_text(F.col("pct_investment")).alias("pct_investment"),
         percent_text(F.col("pct_loan")).alias("pct_loan"),
+        *more,
     )
 
 
+def card_texts(selection: DataFrame) -> DataFrame:
+    """Every card of each non-empty insight as a row of text. Needs the detail referral_channel."""
+    cards = insight_cards(selection, *tallies.TOP_VALUES).withColumn("buyers", F.col("buyers").cast("string"))
+    texts = cards.unpivot("view_id", None, "item", "display_text")
+    return texts.selectExpr("view_id", "item", "0 AS position", "display_text")
+
+
+def choice_texts(all_tallies: DataFrame, selection: DataFrame) -> DataFrame:
+    """What can be picked, as rows of text: each view's segments, and under a null view the filters' choices and the
+    number of buyers loaded."""
+    loaded = count_text(F.coalesce(F.sum("buyers"), F.lit(0)))
+    for_all = options(all_tallies).union(all_tallies.select(F.lit("loaded_buyers"), F.lit(0), loaded))
+    segments = selection.select("view_id", "segment_name").distinct()
+    return segments.select(
+        "view_id",
+        F.lit("segment_option").alias("item"),
+        (_rank_in_view("segment_name") - 1).alias("position"),
+        F.col("segment_name").alias("display_text"),
+    ).union(for_all.select(F.lit(None), "*"))
+
+
 def referrals(selection: DataFrame) -> DataFrame:
     """The referral channels of each view's picked segment, largest first. Needs the detail referral_channel."""
     channels = _picked_counts(selection, "referral_channel").withColumnRenamed("referral_channel", "channel")

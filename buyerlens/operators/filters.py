@@ -1,16 +1,18 @@
 """The dashboard's four filters, and the saved views that hold their settings.
 
 A view compares only the columns that it sets, which as a join condition would pair every client with every view.
-Instead, each row lists the at most sixteen settings that select it, and meets the views in an equi-join.
+Instead, each row lists its values for each set of columns that some view filters by, and meets the views in an
+equi-join.
 """
 
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerlens.operators import tallies
-from buyerlens.support.bounded import local_table
+from buyerlens.support.bounded import local_table, lookup_table
 
 ALL = "All"
 # Each filter's bit in a ``filter_mask``.
@@ -41,18 +43,21 @@ def views_table(spark: SparkSession, *views: View) -> DataFrame:
     return local_table(spark, [astuple(view) for view in views], VIEWS_SCHEMA)
 
 
-def _under_every_setting(rows: DataFrame) -> DataFrame:
-    """Each row once per filter setting that selects it. No setting selects a null, so those are left out."""
+def _under_every_setting(rows: DataFrame, masks: Iterable[int] = range(2 ** len(FILTERS))) -> DataFrame:
+    """Each row once per mask, with the setting that selects it. No setting selects a null, so those are left out."""
     settings = (f"if(filter_mask & {bit} = 0, '{ALL}', {name}) AS {name}_setting" for name, bit in FILTER_BITS.items())
     return (
-        rows.selectExpr("*", f"explode(sequence(0, {sum(FILTER_BITS.values())})) AS filter_mask")
+        rows.selectExpr("*", f"explode(cast(array({', '.join(map(str, masks))}) AS array<int>)) AS filter_mask")
         .selectExpr("*", *settings)
         .dropna(subset=_SETTINGS)
     )
 
 
 def select_for_views(rows: DataFrame, views: DataFrame) -> DataFrame:
-    """Each row, of clients or of tallies, once per view that selects it, with view_id, chosen_segment and top_n."""
+    """Each row, of clients or of tallies, once per view that selects it, with view_id, chosen_segment and top_n.
+
+    Views that prove few are broadcast, so that no row is shuffled.
+    """
     is_set = {name: f"{name} NOT IN ('', '{ALL}')" for name in FILTERS}
     settings = views.selectExpr(
         "view_id",
@@ -61,8 +66,9 @@ def select_for_views(rows: DataFrame, views: DataFrame) -> DataFrame:
         " + ".join(f"if({is_set[name]}, {bit}, 0)" for name, bit in FILTER_BITS.items()) + " AS filter_mask",
         *(f"if({is_set[name]}, {name}, '{ALL}') AS {name}_setting" for name in FILTERS),
     )
-    keys = ["filter_mask", *_SETTINGS]
-    return _under_every_setting(rows).join(settings, keys).drop(*keys)
+    settings, keys = lookup_table(settings), ["filter_mask", *_SETTINGS]
+    masks = sorted(row.filter_mask for row in settings.select("filter_mask").distinct().collect())
+    return _under_every_setting(rows, masks).join(settings, keys).drop(*keys)
 
 
 def tallies_for_views(segmented: DataFrame, views: DataFrame, *details: str) -> DataFrame:

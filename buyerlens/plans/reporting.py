@@ -2,17 +2,26 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators import dashboard
-from buyerlens.operators.filters import tallies_for_views
+from buyerlens.operators import dashboard, tallies
+from buyerlens.operators.filters import FILTERS, select_for_views, tallies_for_views
+from buyerlens.operators.recommendations import recommend
 from buyerlens.plans.results import load_results
-from buyerlens.sources.tables import write_parquet
+from buyerlens.sources.tables import publish, write_parquet
 from buyerlens.sources.versions import new_version
 from buyerlens.support.scratch import materialize
 from buyerlens.support.session import concurrently
 
+RECOMMENDATIONS = "recommendations"
+
+
+def _publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    with new_version(spark, folder) as version:
+        writes = (partial(write_parquet, table, f"{version.path}/{name}") for name, table in tables.items())
+        return dict(zip(tables, concurrently(spark, writes)))
+
 
 def publish_reports(results_folder: str, views: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the twelve reports as the folder's current version, one table each, and return them as stored.
@@ -37,9 +46,22 @@ def publish_reports(results_folder: str, views: DataFrame, folder: str) -> dict[
         "referral_mix": dashboard.referrals(selection),
         "financing_mix": dashboard.financing(selection),
     }
-    with new_version(spark, folder) as version:
-        writes = (partial(write_parquet, report, f"{version.path}/{name}") for name, report in reports.items())
-        return dict(zip(reports, concurrently(spark, writes)))
+    return _publish_tables(spark, reports, folder)
+
+
+def publish_panels(results_folder: str, views: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write all that the dashboard shows as text, as the tables ``choices`` and ``cards``, from one scan."""
+    spark = views.sparkSession
+    segmented = load_results(spark, results_folder).segmented
+    all_tallies = materialize(tallies.tally(segmented, [*FILTERS, "segment_name", "referral_channel"]), "tallies")
+    selection = select_for_views(all_tallies, views)
+    panels = {"choices": dashboard.choice_texts(all_tallies, selection), "cards": dashboard.card_texts(selection)}
+    return _publish_tables(spark, panels, folder)
+
+
+def publish_recommendations(segmented: DataFrame, raw_listings: DataFrame, folder: str) -> DataFrame:
+    """Write each client's recommended listings as the folder's current version, and return them as stored."""
+    return publish(recommend(segmented, raw_listings), folder, RECOMMENDATIONS)
 
 
 def report_inventory(reports: dict[str, DataFrame]) -> DataFrame:

@@ -1,19 +1,22 @@
 """The published result set that all reports read: segmented clients, their summary and the metrics document."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import segments
 from buyerlens.operators.encoding import Encoding
+from buyerlens.operators.extras import extras_in, spread_extras
 from buyerlens.operators.model import SegmentModel
-from buyerlens.schema import METRICS_SCHEMA, SEGMENTED_COLUMNS, SEGMENTED_SCHEMA, SUMMARY_SCHEMA
-from buyerlens.sources.tables import read_csv, read_document, write_csv, write_document
+from buyerlens.schema import METRICS_SCHEMA, SEGMENTED_COLUMNS, SUMMARY_SCHEMA
+from buyerlens.sources.tables import read_csv, read_document, write_csv, write_document, write_parquet
 from buyerlens.sources.versions import new_version, published_path
 from buyerlens.support.session import concurrently
 
 MASTER = "master_dataset"
 SEGMENTED = "segmented_clients"
+SEGMENTED_PARQUET = "segmented_clients_parquet"
 SUMMARY = "segment_summary"
 METRICS = "metrics"
 MODEL = "model"
@@ -21,32 +24,42 @@ MODEL = "model"
 
 @dataclass(frozen=True)
 class Results:
-    """One complete result set. ``metrics`` has a single row."""
+    """One complete result set. ``metrics`` has a single row.
+
+    ``segmented`` and ``exported`` hold the same clients. The first is read from Parquet, which can be split and pruned,
+    and the second from the CSV files.
+    """
 
     segmented: DataFrame
+    exported: DataFrame
     summary: DataFrame
     metrics: DataFrame
 
 
 def write_results(segmented: DataFrame, optimal_k: int | None, silhouette: float | None, path: str) -> None:
-    """Write the clients and their summary as CSV and the metrics as JSON, into a version that is being published."""
+    """Write the clients as CSV and Parquet, their summary as CSV and the metrics as JSON, into a new version."""
 
     def write_summary_and_metrics() -> None:
         in_one_file = segments.summarize(segmented).coalesce(1).sortWithinPartitions("segment_id")
         summary = write_csv(in_one_file, f"{path}/{SUMMARY}")
         write_document(segments.metrics_document(segmented, summary, optimal_k, silhouette), f"{path}/{METRICS}")
 
-    def write_clients() -> None:
-        write_csv(segmented.select(*SEGMENTED_COLUMNS), f"{path}/{SEGMENTED}")
-
-    concurrently(segmented.sparkSession, [write_summary_and_metrics, write_clients])
+    clients = spread_extras(segmented.select(*SEGMENTED_COLUMNS, *extras_in(segmented)))
+    writes = [
+        write_summary_and_metrics,
+        partial(write_csv, clients, f"{path}/{SEGMENTED}"),
+        partial(write_parquet, clients, f"{path}/{SEGMENTED_PARQUET}"),
+    ]
+    concurrently(segmented.sparkSession, writes)
 
 
 def load_results(spark: SparkSession, folder: str) -> Results:
-    """The current result set of a folder, read with declared schemas."""
-    path = published_path(spark, folder, SEGMENTED, SUMMARY, METRICS)
+    """The current result set of a folder. No type is guessed: the clients' come from the Parquet files."""
+    path = published_path(spark, folder, SEGMENTED, SEGMENTED_PARQUET, SUMMARY, METRICS)
+    segmented = spark.read.parquet(f"{path}/{SEGMENTED_PARQUET}")
     return Results(
-        read_csv(spark, f"{path}/{SEGMENTED}", SEGMENTED_SCHEMA),
+        segmented,
+        read_csv(spark, f"{path}/{SEGMENTED}", segmented.schema),
         read_csv(spark, f"{path}/{SUMMARY}", SUMMARY_SCHEMA),
         read_document(spark, f"{path}/{METRICS}", METRICS_SCHEMA),
     )

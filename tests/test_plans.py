@@ -9,7 +9,9 @@ from buyerlens.operators import dashboard, filters
 from buyerlens.operators.clients import attach_labels, first_clients
 from buyerlens.operators.listings import purchase_totals
 from buyerlens.operators.master import delivered_rows, join_purchases
+from buyerlens.plans.results import load_results, write_results
 from buyerlens.sources.feeds import read_tables
+from buyerlens.sources.versions import new_version
 from buyerlens.support import bounded
 from buyerlens.support.scratch import materialize
 from tests import builders
@@ -58,10 +60,40 @@ def test_clients_are_reduced_before_they_meet_the_views(spark, plan_of):
     assert not re.search("NestedLoop|Cartesian", tallied + members)
 
 
-def test_only_a_delivery_within_the_size_limit_is_broadcast(spark, plan_of, small_limit):
+@pytest.mark.parametrize("bloom_words", [0, bounded.MAX_BLOOM_WORDS])
+def test_only_a_delivery_within_the_size_limits_is_broadcast(spark, plan_of, small_limit, monkeypatch, bloom_words):
+    monkeypatch.setattr(bounded, "MAX_BLOOM_WORDS", bloom_words)
     clients, _ = builders.varied_feeds(spark, range(5, 9))
     _, listings = builders.varied_feeds(spark, range(30))
     rows = delivered_rows(clients, listings)
 
-    assert ("Broadcast" in plan_of(rows)) == (bounded.MAX_SMALL_ROWS > 0)
+    assert ("Broadcast" in plan_of(rows)) == (bounded.MAX_SMALL_ROWS > 0 or bloom_words > 0)
     assert_rows(rows, join_purchases(first_clients(clients), purchase_totals(listings)))
+
+
+def test_prefiltering_counts_distinct_keys_and_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 10)
+    table = spark.range(0, 20_000, 1, 2)
+    assert_rows(bounded.prefiltered(table, table.selectExpr("nullif(id % 3, 0) AS id")), [(1,), (2,)])
+    kept = {row.id for row in bounded.prefiltered(table, table.where("id < 1000")).collect()}
+    assert kept >= set(range(1000)) and len(kept) < 2000
+
+
+def test_long_texts_are_weighed_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_SMALL_BYTES", 1000)
+    assert bounded.collect_if_small(spark.range(3).selectExpr("repeat('x', 300) AS text")).num_rows == 3
+    assert bounded.collect_if_small(spark.range(4).selectExpr("array(repeat('x', 300)) AS texts")) is None
+
+
+def test_clients_meet_the_views_without_a_shuffle_and_only_under_masks_in_use(spark, plan_of):
+    clients = materialize(builders.segmented(spark, {}), "clients")
+    views = filters.views_table(spark, filters.View(1), filters.View(2, country="Usa"), filters.View(3, country="Peru"))
+    plan = plan_of(filters.select_for_views(clients, views))
+    assert "explode([0,8])" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_reports_read_only_their_columns_from_parquet(spark, plan_of, tmp_path):
+    with new_version(spark, str(tmp_path)) as version:
+        write_results(builders.segmented(spark, {}), None, None, version.path)
+    plan = plan_of(filters.options(load_results(spark, str(tmp_path)).segmented))
+    assert "FileScan parquet" in plan and not re.search("FileScan csv|total_investment", plan)

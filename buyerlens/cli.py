@@ -5,28 +5,47 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from buyerlens.functions.parsing import DEFAULT_DATE_FORMS, date_pattern
 from buyerlens.operators.filters import FILTERS, View, views_table
 from buyerlens.operators.kmeans import KMeansSettings
 from buyerlens.plans.intake import publish_master, publish_master_from_files
 from buyerlens.plans.labelled import LabelledClients
 from buyerlens.plans.maintenance import MasterStore
-from buyerlens.plans.reporting import publish_reports
-from buyerlens.plans.scoring import score_delivery
+from buyerlens.plans.reporting import publish_panels, publish_recommendations, publish_reports
+from buyerlens.plans.results import load_results
+from buyerlens.plans.scoring import all_purchases, score_delivery
 from buyerlens.plans.training import TrainingSettings, is_stale, retrain_when_stale, source_state, train
 from buyerlens.schema import CLIENT_FEED_SCHEMA, LISTING_FEED_SCHEMA, SchemaError
 from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, read_csv_folders
-from buyerlens.sources.feeds import read_parquet, read_sources, stream_table
-from buyerlens.streaming.refresh import refresh
+from buyerlens.sources.feeds import read_listings, read_parquet, read_sources
+from buyerlens.sources.streams import stream_csv_folders, stream_table
+from buyerlens.streaming.refresh import refresh, refresh_from_files
 from buyerlens.streaming.upkeep import follow_master
 from buyerlens.support.session import start_session
 
 _SOURCE_HELP = "folder with clients.csv and properties.csv, or with buyers_raw.parquet and listings_raw.parquet"
+_DATES_HELP = "the forms that dates may have, in order, such as '{day}.{month}.{year}' '{day} {month_name} {year}'"
 
 
 def _settings(options: argparse.Namespace) -> TrainingSettings:
-    return TrainingSettings(k=options.k, kmeans=KMeansSettings(seed=options.seed, starts=options.starts))
+    kmeans = KMeansSettings(seed=options.seed, starts=options.starts)
+    return TrainingSettings(k=options.k, kmeans=kmeans, date_forms=options.date_forms)
+
+
+def _date_form(form: str) -> str:
+    try:
+        date_pattern(form)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+    return form
+
+
+def _views(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.views:
+        return read_parquet(spark, options.views)
+    return views_table(spark, View(**{name: getattr(options, name) for name in (*FILTERS, "chosen_segment", "top_n")}))
 
 
 def _feeds(spark: SparkSession, options: argparse.Namespace):
@@ -61,6 +80,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Results published in {options.results}" if published else "Nothing new has arrived"
 
 
+def _refresh_csv(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Land the CSV files that have arrived in two folders and, if they hold records, retrain over all of them."""
+    csv_files = stream_csv_folders(spark, {CLIENTS: options.clients, PROPERTIES: options.properties})
+    published = refresh_from_files(csv_files, options.checkpoint, options.results, _settings(options))
+    return f"Results published in {options.results}" if published else "Nothing new has arrived"
+
+
 def _adopt_labels(spark: SparkSession, options: argparse.Namespace) -> str:
     """Publish results and a model for groups that were filed by hand, instead of discovering them."""
     labelled = LabelledClients.build(*_feeds(spark, options), read_parquet(spark, options.labels))
@@ -69,30 +95,44 @@ def _adopt_labels(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Assign the clients of a source folder to the published segments."""
-    scores = score_delivery(*_feeds(spark, options), options.results, options.output)
-    return f"{scores.count()} scored clients published in {options.output}"
+    """Assign the clients of a source folder to the published segments, by their purchases there and in the history."""
+    clients, listings = _feeds(spark, options)
+    history = [read_listings(spark, folder, not options.single_line_csv) for folder in options.history]
+    scores = score_delivery(clients, all_purchases(*history, listings), options.results, options.output)
+    caveat = "" if history else "; without --history, only the purchases in the source were counted"
+    return f"{scores.count()} scored clients published in {options.output}{caveat}"
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> str:
     """Write the dashboard's reports, for a table of saved views or for the given filter settings."""
-    if options.views:
-        views = read_parquet(spark, options.views)
-    else:
-        settings = {name: getattr(options, name) for name in (*FILTERS, "chosen_segment", "top_n")}
-        views = views_table(spark, View(**settings))
-    return f"{len(publish_reports(options.results, views, options.output))} reports published in {options.output}"
+    reports = publish_reports(options.results, _views(spark, options), options.output)
+    return f"{len(reports)} reports published in {options.output}"
+
+
+def _panels(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Write the dashboard's filter choices, segment choices and formatted cards."""
+    publish_panels(options.results, _views(spark, options), options.output)
+    return f"Choices and cards published in {options.output}"
+
+
+def _recommend(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Recommend available listings of a source folder to the published clients."""
+    listings = read_listings(spark, options.source, not options.single_line_csv, ordered=True)
+    recommended = publish_recommendations(load_results(spark, options.results).segmented, listings, options.output)
+    return f"{recommended.count()} recommendations published in {options.output}"
 
 
 def _master(spark: SparkSession, options: argparse.Namespace) -> str:
     """Build the master table of a source folder."""
-    return f"{publish_master(*_feeds(spark, options), options.output).count()} clients published in {options.output}"
+    master = publish_master(*_feeds(spark, options), options.output, options.date_forms)
+    return f"{master.count()} clients published in {options.output}"
 
 
 def _master_from_csv(spark: SparkSession, options: argparse.Namespace) -> str:
     """Build the master table from two folders of CSV files whose layouts may differ."""
     csv_files = read_csv_folders(spark, {CLIENTS: options.clients, PROPERTIES: options.properties})
-    return f"{publish_master_from_files(csv_files, options.output).count()} clients published in {options.output}"
+    master = publish_master_from_files(csv_files, options.output, options.date_forms)
+    return f"{master.count()} clients published in {options.output}"
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -122,7 +162,17 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--store", required=True, help="folder of the stored client, portfolio and master tables")
     checkpoint = argparse.ArgumentParser(add_help=False)
     checkpoint.add_argument("--checkpoint", required=True, help="folder that records which files have been read")
-    fitting = argparse.ArgumentParser(add_help=False)
+    csv_folders = argparse.ArgumentParser(add_help=False)
+    csv_folders.add_argument("--clients", required=True, help="folder of client CSV files")
+    csv_folders.add_argument("--properties", required=True, help="folder of property CSV files")
+    views = argparse.ArgumentParser(add_help=False)
+    views.add_argument("--views", help="Parquet table of saved views; replaces the settings below")
+    for name in (*FILTERS, "chosen_segment"):
+        views.add_argument(f"--{name.replace('_', '-')}")
+    views.add_argument("--top-n", type=int, help="number of regions to show, 5 to 15")
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--date-forms", nargs="+", type=_date_form, default=DEFAULT_DATE_FORMS, help=_DATES_HELP)
+    fitting = argparse.ArgumentParser(add_help=False, parents=[dates])
     fitting.add_argument("--k", type=int, default=TrainingSettings.k, help="number of clusters")
     fitting.add_argument("--starts", type=int, default=KMeansSettings.starts, help="K-Means starts for each k")
     fitting.add_argument("--seed", type=int, default=KMeansSettings.seed)
@@ -138,8 +188,15 @@ def _parser() -> argparse.ArgumentParser:
     job("train", _train, feeds, results, fitting)
     job("retrain", _retrain, feeds, results, fitting)
     job("status", _status, feeds, results)
-    job("score", _score, feeds, results, output)
-    job("master", _master, feeds, output)
+    job("master", _master, feeds, output, dates)
+    job("master-from-csv", _master_from_csv, csv_folders, output, dates)
+    job("refresh-csv", _refresh_csv, csv_folders, checkpoint, results, fitting)
+    job("report", _report, results, output, views)
+    job("panels", _panels, results, output, views)
+    job("recommend", _recommend, feeds, results, output)
+
+    scoring = job("score", _score, feeds, results, output)
+    scoring.add_argument("--history", nargs="+", default=[], help="earlier source folders, whose purchases count too")
 
     adopting = job("adopt-labels", _adopt_labels, feeds, results)
     adopting.add_argument("--labels", required=True, help="Parquet table of the clients' groups")
@@ -147,16 +204,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming = job("refresh", _refresh, checkpoint, results, fitting)
     streaming.add_argument("--source", required=True, help="folder with clients/delivery=<n> and listings/delivery=<n>")
 
-    reporting = job("report", _report, results, output)
-    reporting.add_argument("--views", help="Parquet table of saved views; replaces the settings below")
-    for name in (*FILTERS, "chosen_segment"):
-        reporting.add_argument(f"--{name.replace('_', '-')}")
-    reporting.add_argument("--top-n", type=int, help="number of regions to show, 5 to 15")
-
-    intake = job("master-from-csv", _master_from_csv, output)
-    intake.add_argument("--clients", required=True, help="folder of client CSV files")
-    intake.add_argument("--properties", required=True, help="folder of property CSV files")
-
     merging = job("merge", _merge, feeds, store)
     merging.add_argument("--delivery", required=True, help="the delivery's name; a name is merged only once")
 

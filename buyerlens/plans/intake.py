@@ -1,26 +1,53 @@
 """Publishing the master table, from the two feeds or straight from delivered CSV files."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from buyerlens.functions.parsing import DEFAULT_DATE_FORMS
+from buyerlens.operators.extras import pack_extras, spread_extras
 from buyerlens.operators.master import build_master
-from buyerlens.plans.results import MASTER
+from buyerlens.plans.results import MASTER, SEGMENTED
+from buyerlens.plans.training import Trainer, TrainingSettings
 from buyerlens.sources.csv_files import RECORD_ORDER, Intake
 from buyerlens.sources.tables import publish, write_csv
 from buyerlens.sources.versions import new_version
+from buyerlens.support.session import concurrently
 
 INTAKE = "intake"
 
 
-def publish_master(raw_clients: DataFrame, raw_listings: DataFrame, folder: str) -> DataFrame:
-    """Build the master table and publish it as CSV."""
-    master = build_master(raw_clients, raw_listings).table
+def publish_master(
+    raw_clients: DataFrame, raw_listings: DataFrame, folder: str, date_forms: Sequence[str] = DEFAULT_DATE_FORMS
+) -> DataFrame:
+    """Build the master table, with any further client columns, and publish it as CSV."""
+    master = spread_extras(build_master(pack_extras(raw_clients), raw_listings, date_forms=date_forms).table)
     publish(master, folder, MASTER, write_csv)
     return master
 
 
-def publish_master_from_files(csv_files: DataFrame, folder: str) -> DataFrame:
+def publish_master_from_files(
+    csv_files: DataFrame, folder: str, date_forms: Sequence[str] = DEFAULT_DATE_FORMS
+) -> DataFrame:
     """Check and split the files, set aside what is unusable, and publish the master table of the rest as CSV."""
     with new_version(csv_files.sparkSession, folder) as version:
         intake = Intake.store(csv_files, f"{version.path}/{INTAKE}")
-        master = build_master(intake.clients, intake.listings, RECORD_ORDER)
+        master = build_master(intake.clients, intake.listings, RECORD_ORDER, date_forms)
         return write_csv(master.table, f"{version.path}/{MASTER}")
+
+
+def publish_segments_from_files(
+    csv_files: DataFrame, folder: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Segment the files' clients, and publish the master and segmented tables as CSV with every further client column.
+
+    Returns the segmented table as stored.
+    """
+    spark = csv_files.sparkSession
+    with new_version(spark, folder) as version:
+        intake = Intake.store(csv_files, f"{version.path}/{INTAKE}")
+        trainer = Trainer.build(intake.client_feed(), intake.listings, settings)
+        tables = {SEGMENTED: trainer.segment(trainer.fit())[0], MASTER: trainer.master.table}
+        writes = (partial(write_csv, spread_extras(table), f"{version.path}/{name}") for name, table in tables.items())
+        return concurrently(spark, writes)[0]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from buyerlens.operators.centroids import Centroids, position_moments
 from buyerlens.operators.clients import attach_labels, first_clients
 from buyerlens.operators.encoding import Encoding
+from buyerlens.operators.extras import pack_extras
 from buyerlens.operators.kmeans import refine
 from buyerlens.operators.listings import purchase_totals
 from buyerlens.operators.master import Master, assemble_master
@@ -48,7 +49,7 @@ class LabelledClients:
         labellings: Sequence[str] = LABELLINGS,
         without: Sequence[str] = (),
     ) -> "LabelledClients":
-        clients = attach_labels(first_clients(raw_clients), labels, labellings).drop("label_rows")
+        clients = attach_labels(first_clients(pack_extras(raw_clients)), labels, labellings).drop("label_rows")
         master = assemble_master(clients.withColumn("cluster", F.col(main)), purchase_totals(raw_listings), without)
         return cls(master, main, labellings)
 

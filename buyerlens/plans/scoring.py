@@ -1,15 +1,25 @@
 """Assigning newly delivered clients to the existing segments, without retraining."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from buyerlens.operators.listings import listing_feed
 from buyerlens.operators.master import delivered_rows
 from buyerlens.plans.results import load_model
+from buyerlens.schema import REQUIRED_LISTING_COLUMNS
 from buyerlens.sources.tables import publish
 
 SCORES = "scored_clients"
 SCORE_COLUMNS = ("client_id", "cluster", "segment_id", "segment_name", "distance", "unseen_values")
 
 
+def all_purchases(*listing_feeds: DataFrame) -> DataFrame:
+    """Listing feeds of any layouts, such as the history and a delivery, as one."""
+    cells = [f"string({name}) AS {name}" for name in REQUIRED_LISTING_COLUMNS]
+    return reduce(DataFrame.union, (listing_feed(feed).selectExpr(*cells) for feed in listing_feeds))
+
+
 def score_delivery(raw_clients: DataFrame, raw_listings: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Score each client's first row with a saved model, and publish the scores.
 

@@ -9,9 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.functions.parsing import DEFAULT_DATE_FORMS
 from buyerlens.operators import segments
 from buyerlens.operators.centroids import with_labels
 from buyerlens.operators.encoding import Encoding
+from buyerlens.operators.extras import pack_extras, spread_extras
 from buyerlens.operators.kmeans import KMeansFit, KMeansSettings, fit_kmeans
 from buyerlens.operators.master import Master, build_master
 from buyerlens.operators.microclusters import MicroClusters, find_micro_clusters
@@ -19,9 +21,9 @@ from buyerlens.operators.model import SegmentModel
 from buyerlens.operators.naming import segment_map, with_segments
 from buyerlens.operators.points import Points
 from buyerlens.operators.silhouette_estimate import estimate_silhouettes
-from buyerlens.operators.ward import approximate_cuts
+from buyerlens.operators.ward import cuts_of_members
 from buyerlens.plans.results import MASTER, MODEL, Results, load_results, write_results
-from buyerlens.schema import MASTER_COLUMNS, conform
+from buyerlens.schema import conform
 from buyerlens.sources.tables import write_csv
 from buyerlens.sources.versions import current_version, new_version
 from buyerlens.support.bounded import local_table
@@ -39,11 +41,12 @@ _SWEEP_SCHEMA = """
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The number of clusters to train, and the numbers whose fit is only measured and reported."""
+    """The number of clusters to train, the numbers whose fit is only measured, and the forms that dates may have."""
 
     k: int = 4
     swept_ks: Sequence[int] = range(2, 11)
     kmeans: KMeansSettings = KMeansSettings()
+    date_forms: Sequence[str] = DEFAULT_DATE_FORMS
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ class Trainer:
     def build(
         cls, raw_clients: DataFrame, raw_listings: DataFrame, settings: TrainingSettings = TrainingSettings()
     ) -> "Trainer":
-        master = build_master(raw_clients, raw_listings)
+        master = build_master(pack_extras(raw_clients), raw_listings, date_forms=settings.date_forms)
         encoding = Encoding.fit(master)
         return cls(master, encoding, encoding.points(master), settings)
 
@@ -84,54 +87,72 @@ class Trainer:
             return fit_kmeans(vectors, self.summary, [self.settings.k], self.settings.kmeans)[self.settings.k]
 
     @property
-    def _possible_ks(self) -> list[int]:
+    def possible_ks(self) -> list[int]:
         return [k for k in self.settings.swept_ks if k < len(self.summary)]
 
     @cached_property
     def fits(self) -> dict[int, KMeansFit]:
         """K-Means at the trained k, and at every swept k that is below the number of distinct vectors."""
         with self.points.cached() as vectors:
-            ks = sorted({*self._possible_ks, self.settings.k})
+            ks = sorted({*self.possible_ks, self.settings.k})
             return fit_kmeans(vectors, self.summary, ks, self.settings.kmeans)
 
     def sweep(self) -> Sweep:
         """Score all ``fits`` by their silhouette."""
         with self.points.cached() as vectors:
-            fits, ks = self.fits, self._possible_ks
-            silhouettes = self._silhouettes(vectors, fits)
-        scored = [k for k in ks if silhouettes[k] is not None]
-        best = min(scored, key=lambda k: (-silhouettes[k], k), default=None)
-        rows = [(k, fits[k].inertia, silhouettes[k], fits[k].sizes.min(), fits[k].sizes.max(), k == best) for k in ks]
-        curves = local_table(self.points.table.sparkSession, rows, _SWEEP_SCHEMA)
-        return Sweep(curves, best, silhouettes[self.settings.k])
-
-    def _silhouettes(self, vectors: Points, fits: dict[int, KMeansFit]) -> dict[int, float | None]:
-        labels = {f"k{k}": fit.centroids for k, fit in fits.items()}
-        labelled = replace(vectors, table=materialize(with_labels(vectors.table, labels), "labels"))
-        scores = estimate_silhouettes(labelled, list(labels), per_cluster=False, seed=self.settings.kmeans.seed)
-        overall = dict(scores.select("labelling", "overall_silhouette").distinct().collect())
-        return {k: overall.get(f"k{k}") for k in fits}
-
-    def ward_labels(self, beside: KMeansFit | None = None) -> DataFrame:
-        """Each client's ``ward_cluster``, a second opinion that owes nothing to K-Means.
+            return self._labelled(vectors.table, self.fits).sweep()
 
-        A fit given as ``beside`` adds its own label as ``kmeans_cluster``.
-        """
-        others = [beside.centroids.label().alias("kmeans_cluster")] if beside else []
-        encoded = self.points.table.select("row_ord", "features", "client_id", *others)
-        return approximate_cuts(encoded, self.summary, {"ward_cluster": self.settings.k}).drop("row_ord")
+    def label(self, fits: dict[int, KMeansFit]) -> "Labelled":
+        """Store the clients with their micro-cluster and their cluster in each fit, in one pass."""
+        return self._labelled(self.points.table.withColumn("micro", self.summary.nearest()["cluster"]), fits)
 
-    def model(self, fit: KMeansFit) -> SegmentModel:
-        """Name a fit's clusters, without storing the clients."""
-        names = segment_map(self.points.table.withColumn("cluster", fit.centroids.label()))
-        return SegmentModel(self.encoding, fit.centroids, names)
+    def _labelled(self, encoded: DataFrame, fits: dict[int, KMeansFit]) -> "Labelled":
+        labelled = with_labels(encoded, {f"k{k}": fit.centroids for k, fit in fits.items()})
+        return Labelled(self, fits, materialize(labelled, "labels"))
 
     def segment(self, fit: KMeansFit) -> tuple[DataFrame, SegmentModel]:
         """Name a fit's clusters. Returns the segmented clients and the model that reproduces them."""
-        labelled = self.points.table.select(*MASTER_COLUMNS, fit.centroids.label().alias("cluster"))
-        clustered = materialize(labelled, "clustered")
+        labelled = self.points.table.select(
+            *self.master.table.columns, fit.centroids.label().alias(f"k{self.settings.k}")
+        )
+        return Labelled(self, {self.settings.k: fit}, materialize(labelled, "labels")).segment()
+
+
+@dataclass(frozen=True)
+class Labelled:
+    """A stored ``table`` of the clients with a column ``k<k>`` for each fit, and all that training derives from it."""
+
+    trainer: Trainer
+    fits: dict[int, KMeansFit]
+    table: DataFrame
+
+    @property
+    def _k(self) -> int:
+        return self.trainer.settings.k
+
+    def sweep(self) -> Sweep:
+        """Score the fits by their silhouette."""
+        fits, ks, seed = self.fits, self.trainer.possible_ks, self.trainer.settings.kmeans.seed
+        points = replace(self.trainer.points, table=self.table)
+        scores = estimate_silhouettes(points, [f"k{k}" for k in fits], per_cluster=False, seed=seed)
+        overall = dict(scores.select("labelling", "overall_silhouette").distinct().collect())
+        silhouettes = {k: overall.get(f"k{k}") for k in fits}
+
+        scored = [k for k in ks if silhouettes[k] is not None]
+        best = min(scored, key=lambda k: (-silhouettes[k], k), default=None)
+        rows = [(k, fits[k].inertia, silhouettes[k], fits[k].sizes.min(), fits[k].sizes.max(), k == best) for k in ks]
+        return Sweep(local_table(self.table.sparkSession, rows, _SWEEP_SCHEMA), best, silhouettes[self._k])
+
+    def both_labels(self) -> DataFrame:
+        """Each client's ``kmeans_cluster``, and its ``ward_cluster``, a second opinion that owes nothing to K-Means."""
+        members = self.table.selectExpr("row_ord", "micro", "client_id", f"k{self._k} AS kmeans_cluster")
+        return cuts_of_members(members, self.trainer.summary, {"ward_cluster": self._k}).drop("row_ord")
+
+    def segment(self) -> tuple[DataFrame, SegmentModel]:
+        """Name the trained k's clusters. Returns the segmented clients and the model that reproduces them."""
+        clustered = self.table.selectExpr(*self.trainer.master.table.columns, f"k{self._k} AS cluster")
         names = segment_map(clustered)
-        return with_segments(clustered, names), SegmentModel(self.encoding, fit.centroids, names)
+        return with_segments(clustered, names), SegmentModel(self.trainer.encoding, self.fits[self._k].centroids, names)
 
 
 def publish_clustering(trainer: Trainer, folder: str) -> DataFrame:
@@ -140,10 +161,8 @@ def publish_clustering(trainer: Trainer, folder: str) -> DataFrame:
     Returns each client's K-Means and Ward clusters, beside the fit's inertia and silhouette and the sweep's best k.
     """
     spark = trainer.points.table.sparkSession
-    with trainer.points.cached():
-        fit = trainer.fits[trainer.settings.k]
-        steps = [trainer.sweep, partial(trainer.ward_labels, beside=fit), partial(trainer.model, fit)]
-        sweep, labels, model = concurrently(spark, steps)
+    labelled, fit = trainer.label(trainer.fits), trainer.fits[trainer.settings.k]
+    sweep, labels, (_, model) = concurrently(spark, [labelled.sweep, labelled.both_labels, labelled.segment])
     with new_version(spark, folder) as version:
         model.save(f"{version.path}/{MODEL}")
         write_csv(sweep.curves.coalesce(1), f"{version.path}/{SWEEP}")
@@ -170,14 +189,13 @@ def train(
     """
     spark = raw_clients.sparkSession
     trainer = Trainer.build(raw_clients, raw_listings, settings)
-    with trainer.points.cached():
-        log.info("Clustering %d clients by %d features", trainer.points.count, trainer.points.width)
-        steps = [trainer.sweep, trainer.ward_labels, partial(trainer.segment, trainer.fits[settings.k])]
-        sweep, ward, (segmented, model) = concurrently(spark, steps)
+    log.info("Clustering %d clients by %d features", trainer.points.count, trainer.points.width)
+    labelled = trainer.label(trainer.fits)
+    sweep, labels, (segmented, model) = concurrently(spark, [labelled.sweep, labelled.both_labels, labelled.segment])
 
     tables = {
-        MASTER: trainer.master.table,
-        "ward_clusters": ward,
+        MASTER: spread_extras(trainer.master.table),
+        "ward_clusters": labels.drop("kmeans_cluster"),
         SWEEP: sweep.curves.coalesce(1),
         "segment_profile": segments.profile(segmented),
         "segment_distribution": segments.distribution(segmented),

@@ -56,6 +56,7 @@ def test_training_publishes_one_consistent_result_set(spark, results):
     assert {name for name in os.listdir(path) if name[0].isalpha()} == {
         "master_dataset",
         "segmented_clients",
+        "segmented_clients_parquet",
         "segment_summary",
         "metrics",
         "model",
@@ -68,6 +69,7 @@ def test_training_publishes_one_consistent_result_set(spark, results):
     metrics = loaded.metrics.first()
     curves = {row.k: row for row in spark.read.csv(f"{path}/k_sweep", header=True, inferSchema=True).collect()}
 
+    assert_rows(loaded.exported, loaded.segmented)
     assert_rows(loaded.summary, segments.summarize(loaded.segmented))
     assert [entry.segment_id for entry in metrics.segments] == [0, 1, 2, 3]
     assert (metrics.trained_k, metrics.total_clients) == (4, 60)
@@ -83,6 +85,59 @@ def test_the_saved_model_gives_training_clients_their_own_segments(spark, source
     assert_rows(published(spark, tmp_path, "scored_clients").select(columns), expected)
 
 
+def test_a_returning_client_is_scored_with_its_earlier_purchases(spark, source, results, tmp_path):
+    client_rows, old_sales = builders.varied_rows(range(60))
+    new_sales = [{"client_ref": "C3"}]
+    write_csv_file(tmp_path / "clients.csv", builders.CLIENT, client_rows[:10])
+    write_csv_file(tmp_path / "properties.csv", builders.LISTING, new_sales)
+    assert run("score", source=tmp_path, history=source, results=results, output=tmp_path / "scores") == 0
+
+    rows = delivered_rows(builders.clients(spark, *client_rows[:10]), builders.listings(spark, *old_sales, *new_sales))
+    scores = published(spark, tmp_path / "scores", "scored_clients")
+    assert_rows(scores, load_model(spark, str(results)).score(rows).select(scores.columns))
+
+
+def test_panels_and_recommendations_come_from_trained_results(spark, source, results, tmp_path):
+    assert run("panels", results=results, output=tmp_path / "panels", region="Quebec") == 0
+    assert published(spark, tmp_path / "panels", "cards").count() == 11
+    assert published(spark, tmp_path / "panels", "choices").where("item = 'loaded_buyers'").first().display_text == "60"
+
+    offers = [
+        {"listing_id": kind, "unit_category": kind, "listing_status": "Available"} for kind in ("Apartment", "Office")
+    ]
+    write_csv_file(tmp_path / "properties.csv", builders.LISTING, builders.varied_rows(range(60))[1] + offers)
+    assert run("recommend", source=tmp_path, results=results, output=tmp_path / "offers") == 0
+    assert published(spark, tmp_path / "offers", "recommendations").count() == 60
+
+
+def test_training_carries_extra_columns_and_takes_other_date_forms(spark, tmp_path):
+    notes = [' "quoted",\nagain ', "NA", "discarded"]
+    rows = [{"client_id": key, " Sales.Note ": note} for key, note in zip(("C1", "C2", "C2"), notes)]
+    defaults = builders.CLIENT | {"date_of_birth": "9.3.1984", " Sales.Note ": "", "features": "own"}
+    write_csv_file(tmp_path / "clients.csv", defaults, rows)
+    write_csv_file(tmp_path / "properties.csv", builders.LISTING, [{}])
+    assert run("train", source=tmp_path, results=tmp_path / "results", date_forms="{day}.{month}.{year}") == 0
+
+    born = datetime.date(1984, 3, 9)
+    exported = load_results(spark, str(tmp_path / "results")).exported
+    assert_rows(
+        exported.select("client_id", "date_of_birth", "`sales.note`", "features"),
+        [("C1", born, notes[0], "own"), ("C2", born, None, "own")],
+    )
+    master = spark.read.csv(f"{published_path(spark, str(tmp_path / 'results'))}/master_dataset", header=True)
+    assert master.columns[-2:] == ["sales.note", "features"]
+
+
+def test_huge_values_are_scaled_and_clustered(spark):
+    client_rows, listing_rows = builders.varied_rows(range(30))
+    clients = builders.clients(spark, {"client_id": "X", "satisfaction_score": "1e200"}, *client_rows)
+    trainer = Trainer.build(clients, builders.listings(spark, {"floor_area_sqft": "-1.7e308"}, *listing_rows))
+    scaled = builders.matrix_of(trainer.points)[:, :10]
+
+    assert scaled.mean(axis=0) == pytest.approx(0, abs=1e-9) and scaled.var(axis=0) == pytest.approx(1)
+    assert (trainer.fit().sizes > 0).tolist() == [True] * 4
+
+
 def test_reports_follow_the_filter_settings(spark, results, tmp_path):
     assert run("report", results=results, output=tmp_path, region="Quebec", top_n=5) == 0
     expected = load_results(spark, str(results)).segmented.where("region = 'Quebec'").count()

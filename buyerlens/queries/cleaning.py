@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.functions.parsing import EXTENDED_DATE_FORMS, first_date_form
 from buyerlens.operators import quality
 from buyerlens.operators.clients import first_clients
 from buyerlens.operators.listings import portfolios, purchase_totals, typed_listings
 from buyerlens.operators.master import MEDIAN_FILLED, age_in_years, fill_gaps
 from buyerlens.operators.medians import exact_medians
 from buyerlens.plans.intake import publish_master
-from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS
+from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS, conform
 from buyerlens.sources.feeds import read_table, read_tables
 from buyerlens.support.bounded import local_table
 from buyerlens.support.scratch import scratch_folder
@@ -53,6 +54,17 @@ def missing_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def parse_date_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every birth and sale date as read by ten written forms instead of three, and which form read it."""
+
+    def dates_in(table: str, column: str) -> DataFrame:
+        feed = conform(read_table(spark, sf_dir, table), ("row_ord", column), table)
+        reading = first_date_form(F.col(column).cast("string"), EXTENDED_DATE_FORMS)
+        return feed.select(F.lit(table).alias("table_name"), "row_ord", F.inline(F.array(reading)))
+
+    return dates_in("buyers_raw", "date_of_birth").union(dates_in("listings_raw", "transaction_date"))
+
+
 def duplicate_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The client rows that deduplication discards, and how each differs from the row kept."""
     return quality.discarded_clients(read_table(spark, sf_dir, "buyers_raw"))

@@ -204,3 +204,31 @@ LISTING_RECONCILIATION = statement(
        FROM listings LEFT JOIN clients ON client_ref = client_id
        GROUP BY outcome""",
 )
+
+# Each date form as a pattern, and the formats that read it.
+_DATE_FORMS = (
+    (r"\d{4}-\d\d?-\d\d?", ["%Y-%m-%d"]),
+    (r"\d\d?/\d\d?/\d{4}", ["%m/%d/%Y"]),
+    (r"\d\d?-\d\d?-\d{4}", ["%m-%d-%Y"]),
+    (r"\d\d?/\d\d?/\d{4}", ["%d/%m/%Y"]),
+    (r"\d\d?-\d\d?-\d{4}", ["%d-%m-%Y"]),
+    (r"\d{4}/\d\d?/\d\d?", ["%Y/%m/%d"]),
+    (r"\d{8}", ["%Y%m%d"]),
+    (r"[A-Za-z]+ \d\d?, \d{4}", ["%B %d, %Y", "%b %d, %Y"]),
+    (r"\d\d? [A-Za-z]+ \d{4}", ["%d %B %Y", "%d %b %Y"]),
+    (r"\d{4}-\d\d?-\d\d?[ T]\d\d:\d\d:\d\d", ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"]),
+)
+_READINGS = ", ".join(
+    f"if(regexp_full_match(text, '{pattern}'), try_strptime(text, {formats})::DATE, NULL)"
+    for pattern, formats in _DATE_FORMS
+)
+PARSE_DATE_FORMS = statement(
+    f"""texts AS (
+        SELECT 'buyers_raw' AS table_name, row_ord, {stripped("date_of_birth")} AS text FROM buyers_raw
+        UNION ALL SELECT 'listings_raw', row_ord, {stripped("transaction_date")} FROM listings_raw
+    )""",
+    f"""readings AS (
+        SELECT *, [{_READINGS}] AS dates, list_position([year(one) > 0 FOR one IN dates], true) AS form_no FROM texts
+    )""",
+    "SELECT table_name, row_ord, dates[form_no] AS parsed_date, form_no FROM readings",
+)

@@ -1,9 +1,11 @@
 """Checking and reading the CSV files that branch offices deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from buyerlens.plans.intake import INTAKE, publish_master_from_files
-from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, Intake, check_headers, split_files
+from buyerlens.plans.intake import INTAKE, publish_master_from_files, publish_segments_from_files
+from buyerlens.schema import SEGMENTED_COLUMNS, quoted
+from buyerlens.sources.csv_files import CLIENTS, PROPERTIES, RECORD_ORDER, Intake, check_headers, split_files
 from buyerlens.sources.feeds import read_table
 from buyerlens.support.scratch import scratch_folder
 
@@ -36,3 +38,13 @@ def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def master_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The master table of the delivered files, as published."""
     return publish_master_from_files(read_table(spark, sf_dir, "csv_exports"), scratch_folder(spark, "results"))
+
+
+def carry_client_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each client's further columns, such as notes, one per row, as read back from the published segmented table."""
+    stored = publish_segments_from_files(read_table(spark, sf_dir, "csv_exports"), scratch_folder(spark, "results"))
+    known = (*RECORD_ORDER, *SEGMENTED_COLUMNS)
+    pairs = [(F.lit(name), F.col(quoted(name))) for name in stored.columns if name not in known]
+    extras = F.create_map(*(part for pair in pairs for part in pair)).cast("map<string, string>")
+    cells = F.explode_outer(extras).alias("column_name", "value")
+    return stored.select("client_id", cells, *RECORD_ORDER, "cluster", "segment_name")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import dashboard, filters
-from buyerlens.plans.reporting import publish_reports, report_inventory
+from buyerlens.plans.reporting import publish_panels, publish_reports, report_inventory
 from buyerlens.queries.inputs import labelled_in, reported_in
 from buyerlens.sources.feeds import read_table
 from buyerlens.sources.tables import publish
@@ -112,3 +112,11 @@ def dashboard_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "dashboard")
     labelled_in(spark, sf_dir).publish(f"{folder}/results")
     return report_inventory(publish_reports(f"{folder}/results", _views(spark, sf_dir), f"{folder}/reports"))
+
+
+def dashboard_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the results, and from those files give all that the dashboard shows as text: choices and cards."""
+    folder = scratch_folder(spark, "dashboard")
+    labelled_in(spark, sf_dir).publish(f"{folder}/results")
+    panels = publish_panels(f"{folder}/results", _views(spark, sf_dir), f"{folder}/panels")
+    return panels["choices"].union(panels["cards"])

@@ -152,3 +152,15 @@ FILTER_COMBINATIONS = statement(
             FROM segmented s GROUP BY segment_name, CUBE ({", ".join(f"s.{name}" for name in _FILTERS)})
         ) WHERE {" AND ".join(f"{name} IS NOT NULL" for name in _FILTERS)}""",
 )
+DASHBOARD_PANELS = statement(
+    _REPORT_STEPS,
+    f"""cards AS (
+        SELECT c.* REPLACE (c.buyers::VARCHAR AS buyers), top_country, top_region, top_referral
+        FROM ({SEGMENT_INSIGHT_CARDS}) c JOIN segment_insight USING (view_id)
+    )""",
+    f"""SELECT view_id, item, 0 AS position, display_text
+        FROM cards UNPIVOT INCLUDE NULLS (display_text FOR item IN (COLUMNS(* EXCLUDE view_id)))
+        UNION ALL SELECT view_id, 'segment_option', option_position - 1, segment_name FROM view_segment_split
+        UNION ALL SELECT NULL, * FROM ({FILTER_OPTIONS})
+        UNION ALL SELECT NULL, 'loaded_buyers', 0, format('{{:,}}', count(*)) FROM segmented""",
+)

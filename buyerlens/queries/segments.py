@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buyerlens.operators import contrasts, market, naming, segments
 from buyerlens.operators.clients import attach_labels, first_clients
 from buyerlens.plans.labelled import MAIN_LABELLING
+from buyerlens.plans.reporting import publish_recommendations
 from buyerlens.plans.results import SEGMENTED, SUMMARY, load_results
 from buyerlens.queries.inputs import labelled_in, master_in, reported_in
 from buyerlens.schema import SEGMENTED_COLUMNS
@@ -76,7 +77,7 @@ def artifacts_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     results = load_results(spark, folder)
     sizes = results.summary.selectExpr("segment_id", "buyers AS segment_buyers")
     total_clients = F.lit(results.metrics.first().total_clients).cast("bigint").alias("total_clients")
-    return results.segmented.join(sizes, "segment_id").select(*SEGMENTED_COLUMNS, "segment_buyers", total_clients)
+    return results.exported.join(sizes, "segment_id").select(*SEGMENTED_COLUMNS, "segment_buyers", total_clients)
 
 
 def market_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,6 +95,12 @@ def segment_unit_preferences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return market.unit_preferences(reported_in(spark, sf_dir).segmented, read_table(spark, sf_dir, "listings_raw"))
 
 
+def recommend_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each client, five available units of its segment's preferred kind near the price that it usually pays."""
+    segmented, listings = labelled_in(spark, sf_dir).segmented, read_table(spark, sf_dir, "listings_raw")
+    return publish_recommendations(segmented, listings, scratch_folder(spark, "recommendations"))
+
+
 def regional_targeting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each segment lives, and where it is denser than average."""
     return market.regional_density(reported_in(spark, sf_dir).segmented)

@@ -169,3 +169,23 @@ SEGMENT_TRAITS = statement(
         GROUP BY segment_name, feature, category, overall_mean, deviation
         HAVING feature IN {SCALED} OR segment_mean > 0""",
 )
+RECOMMEND_LISTINGS = statement(
+    SEGMENTED_STEPS,
+    f"preferred AS (FROM ({SEGMENT_UNIT_PREFERENCES}) WHERE is_preferred)",
+    """offers AS (
+        FROM listings WHERE listing_id IS NOT NULL
+        QUALIFY row_ord = max(row_ord) OVER (PARTITION BY listing_id)
+            AND listing_status = 'Available' AND sale_price > 0
+    )""",
+    """targets AS (
+        SELECT client_id, segment_name, unit_category,
+               floor(if(avg_sale_price > 0, avg_sale_price, avg_price))::BIGINT AS target_price
+        FROM segmented JOIN preferred USING (segment_name) WHERE client_id IS NOT NULL AND target_price IS NOT NULL
+    )""",
+    """SELECT client_id,
+              row_number() OVER (
+                  PARTITION BY client_id ORDER BY abs(sale_price - target_price), sale_price, listing_id
+              )::INT AS position,
+              segment_name, target_price, listing_id, unit_category, sale_price
+       FROM targets JOIN offers USING (unit_category) QUALIFY position <= 5""",
+)

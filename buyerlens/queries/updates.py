@@ -5,12 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.plans.maintenance import CHANGES, ClientTable, LabelTable, MasterStore, PortfolioTable
-from buyerlens.plans.results import load_model
+from buyerlens.plans.results import load_model, load_results
 from buyerlens.plans.scoring import score_delivery
 from buyerlens.queries.inputs import all_listings_in, labelled_in, reported_in, saved_model_folder
-from buyerlens.schema import CLIENT_COLUMNS, CLIENT_FEED_SCHEMA, CSV_FILES_SCHEMA, LISTING_FEED_SCHEMA
-from buyerlens.sources.feeds import read_table, read_tables, stream_table
-from buyerlens.streaming import landing, upkeep
+from buyerlens.schema import (
+    CLIENT_COLUMNS,
+    CLIENT_FEED_SCHEMA,
+    CSV_FILES_SCHEMA,
+    LISTING_FEED_SCHEMA,
+    SEGMENTED_COLUMNS,
+    SEGMENTED_SCHEMA,
+)
+from buyerlens.sources.csv_files import RECORD_ORDER
+from buyerlens.sources.feeds import read_table, read_tables
+from buyerlens.sources.streams import stream_table
+from buyerlens.streaming import landing, refresh, upkeep
+from buyerlens.support.bounded import local_table
 from buyerlens.support.scratch import scratch_folder
 from buyerlens.support.session import concurrently
 
@@ -82,6 +92,15 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.ingest_csv_files(_stream(spark, sf_dir, "csv_exports"), *_table_and_checkpoint(spark)).ledger
 
 
+def refresh_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take in the CSV files from a stream, train on all that landed, and return the segmented clients as published."""
+    results, checkpoint = _table_and_checkpoint(spark)
+    columns = [*RECORD_ORDER, *SEGMENTED_COLUMNS[1:]]
+    if not refresh.refresh_from_files(_stream(spark, sf_dir, "csv_exports"), checkpoint, results):
+        return local_table(spark, [], f"file_id bigint, record_no bigint, {SEGMENTED_SCHEMA}").select(*columns)
+    return load_results(spark, results).segmented.select(*columns)
+
+
 def stream_first_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaned client table as a stream of the client feed leaves it."""
     return upkeep.follow_clients(_stream(spark, sf_dir, "buyers_raw"), *_table_and_checkpoint(spark))

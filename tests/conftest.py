@@ -11,7 +11,7 @@ def spark(tmp_path_factory):
     settings = {
         # A failed task is tried a second time, as on a cluster.
         "spark.master": "local[*,2]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

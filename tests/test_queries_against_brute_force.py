@@ -1,5 +1,7 @@
 """The queries that fit or estimate something, against NumPy on the sample tables."""
 
+import csv
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,9 +9,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from buyerlens.functions.text import NULL_TOKENS
 from buyerlens.operators.naming import name_clusters, profiles_of
-from buyerlens.queries import cleaning_sql, clustering, dashboard, features, groupings, segments, segments_sql
-from buyerlens.queries.inputs import labelled_in
+from buyerlens.queries import (
+    cleaning_sql,
+    clustering,
+    csv_intake,
+    csv_intake_sql,
+    dashboard,
+    features,
+    groupings,
+    segments,
+    segments_sql,
+    updates,
+)
+from buyerlens.queries.inputs import labelled_in, trainer_in
 from buyerlens.schema import MASTER_COLUMNS
 from tests import brute_force, builders
 from tests.compare import assert_matches_sql, assert_rows
@@ -74,6 +88,32 @@ def test_k_sweep(spark, medium):
         assert 1 <= row.smallest_cluster <= len(medium.matrix) / row.k <= row.largest_cluster
 
 
+def test_the_silhouette_of_every_swept_k(spark, medium):
+    trainer = trainer_in(spark, medium.folder)
+    for row in trainer.sweep().curves.collect():
+        labels = brute_force.distances(trainer.fits[row.k].centroids.centres, medium.matrix).argmin(axis=0)
+        assert row.silhouette == pytest.approx(brute_force.silhouettes(medium.matrix, labels).mean(), abs=0.01)
+
+
+def test_refresh_from_csv(spark, small_data):
+    segmented = updates.refresh_from_csv(spark, small_data)
+    assert_matches_sql(segmented.select(segmented.columns[:-3]), csv_intake_sql.MASTER_FROM_CSV, small_data)
+    names = name_clusters(profiles_of(segmented)).drop("reason")
+    assert_rows(segmented.select(segmented.columns[-3:]).distinct(), names)
+
+
+def test_carry_client_columns(spark, medium_data):
+    texts = dict(spark.read.parquet(f"{medium_data}/csv_exports.parquet").select("file_id", "csv_text").collect())
+    rows = csv_intake.carry_client_columns(spark, medium_data).collect()
+    for row in rows:
+        records = list(filter(None, csv.reader(io.StringIO(texts[row.file_id].removeprefix("\ufeff"), newline=""))))
+        field = dict(zip((name.strip().lower() for name in records[0]), records[row.record_no])).get(row.column_name)
+        assert row.value == (None if field in NULL_TOKENS else field)
+    assert any(row.value for row in rows) and {row.cluster for row in rows} == {0, 1, 2, 3}
+    kept = csv_intake.master_from_csv(spark, medium_data).select("client_id", "file_id", "record_no")
+    assert_rows({(row.client_id, row.file_id, row.record_no) for row in rows}, kept)
+
+
 def test_train_clustering(spark, medium):
     rows = medium.aligned(clustering.train_clustering(spark, medium.folder))
     medium.check_kmeans(rows.kmeans_cluster, rows.inertia)
@@ -188,6 +228,19 @@ def test_client_silhouettes(spark, small):
     assert np.array_equal(rows.cluster, labels) and np.array_equal(rows.neighbour_cluster, apart.argmin(axis=0))
 
 
+def test_client_centroid_distances(spark, small):
+    matrix, labels = small.filed()
+    filed = small.clients.loc[small.clients.desk_group.notna(), ["client_id"]]
+    rows = filed.merge(groupings.client_centroid_distances(spark, small.folder).toPandas(), how="left")
+    apart = brute_force.distances(brute_force.cluster_means(matrix, labels), matrix)
+
+    assert np.allclose(rows.own_distance, apart[labels, np.arange(len(labels))])
+    assert np.array_equal(rows.is_misfiled, apart.argmin(axis=0) != labels)
+    apart[labels, np.arange(len(labels))] = np.inf
+    assert np.array_equal(rows.other_cluster, apart.argmin(axis=0))
+    assert np.allclose(rows.other_distance, apart.min(axis=0))
+
+
 def test_best_k_and_the_stored_quality_figures(spark, small):
     ranked = {row.labelling: row for row in groupings.best_k(spark, small.folder).collect()}
     for labelling, row in ranked.items():

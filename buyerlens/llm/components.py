@@ -15,9 +15,9 @@ def relabelled(table: DataFrame, labels: DataFrame, node: str, name: str) -> Dat
 def component_labels(edges: DataFrame, store: Store) -> DataFrame:
     """For each ``node`` of the stored integer edges ``(a, b)``, a ``label``: one node that stands for its component.
 
-    Each round maps every node to its first neighbour, itself included, in a fresh random order. That leaves a fixed share
-    fewer nodes on average, whatever the graph's shape, and never more edges. A node of high degree meets its neighbours
-    only in a partial aggregate and in joins that Spark can split.
+    Each round maps every node to its first neighbour, itself included, in a fresh random order. That leaves a fixed
+    share fewer nodes on average, whatever the graph's shape, and never more edges. A node of high degree meets its
+    neighbours only in a partial aggregate and in joins that Spark can split.
     """
     rounds = []
     while not edges.isEmpty():

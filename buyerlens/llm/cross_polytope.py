@@ -1,8 +1,8 @@
 """Cross-polytope hashing for inner products (Andoni and others, 2015).
 
-A unit vector is rotated by three rounds of random signs and a Hadamard transform, and hashed to the nearest signed axis.
-Indexed vectors are first divided by the largest norm and filled up to unit length in one more coordinate, where queries
-have 0, so that the largest inner product is the smallest angle (Neyshabur and Srebro, 2015).
+A unit vector is rotated by three rounds of random signs and a Hadamard transform, and hashed to the nearest signed
+axis. Indexed vectors are first divided by the largest norm and filled up to unit length in one more coordinate, where
+queries have 0, so that the largest inner product is the smallest angle (Neyshabur and Srebro, 2015).
 """
 
 import numpy as np

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.llm.arrays import (
@@ -110,7 +110,7 @@ DEFAULT_SYNCMERS = Syncmers()
 
 
 def with_fingerprints(docs: DataFrame, syncmers: Syncmers = DEFAULT_SYNCMERS, text: str = "text") -> DataFrame:
-    """Add the ``anchors`` of each whole text, as ``position`` (from 0) and ``hash``, and their digest ``fingerprint``."""
+    """Add each text's ``anchors``, as ``position`` (from 0) and ``hash``, and their digest ``fingerprint``."""
 
     def fingerprint(texts: pa.Array) -> pa.Array:
         found = syncmers.anchors(texts)
@@ -126,8 +126,8 @@ def compare_texts(
 ) -> DataFrame:
     """Compare each row's text with other texts of that row, given as a label and a column name each.
 
-    Adds the text's ``fingerprint`` and ``n_anchors``, and for each label ``<label>_fingerprint`` and ``near_<label>``: the
-    share of the two texts' distinct anchors that both have. It is 1 for equal texts, empty and null ones included.
+    Adds the text's ``fingerprint`` and ``n_anchors``, and for each label ``<label>_fingerprint`` and ``near_<label>``:
+    the share of the two texts' distinct anchors that both have. It is 1 for equal texts, empty and null ones included.
     """
     labels = list(others)
 

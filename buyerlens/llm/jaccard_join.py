@@ -10,8 +10,8 @@ segment's one-deletion neighbourhood as well. Once H + 1 are ruled out, it has f
 4. Each is verified against a few of its candidates, which connects a group of near copies in linear time.
 5. The other candidates are verified too, except the pairs within the component that dominates their list.
 
-No list is capped, so the components are exact. Hashes only find candidates and count shingles; a link is always verified
-on the words themselves.
+No list is capped, so the components are exact. Hashes only find candidates and count shingles; a link is always
+verified on the words themselves.
 """
 
 from collections.abc import Iterator
@@ -86,7 +86,8 @@ def _private_segments(texts: DataFrame, width: int, partitioning: Partitioning)
 def _contested(members: DataFrame, private: DataFrame) -> DataFrame:
     """The distinct sets that may have a partner, with one ``doc`` that holds each and the placements in question.
 
-    They are numbered so that similar sets, which mostly share their smallest token, are neighbours, the most typical first.
+    They are numbered so that similar sets, which mostly share their smallest token, are neighbours, the most typical
+    first.
     """
     placed = members.select(*_SET, "doc", "size", "smallest", F.explode("placements").alias("placement"))
     placed = placed.groupBy(*_SET, "size", "smallest", "placement").agg(F.min("doc").alias("doc"))
@@ -185,14 +186,16 @@ def _first_candidates(lookups: DataFrame) -> DataFrame:
 
 
 def _remaining_candidates(lookups: DataFrame, postings: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
-    """The candidates of the lists that are not done, but for the pairs within the ``main`` component of their probes."""
+    """The candidates of the unfinished lists, but for the pairs within the ``main`` component of their probes."""
     lookups = lookups.where(F.col("goes_on") | ~in_own_block()).select("probe", *_LIST)
     lookups = relabelled(lookups, labels, "probe", "label")
-    mains = store(lookups.groupBy(*_LIST, "label").count().groupBy(*_LIST).agg(F.max_by("label", "count").alias("main")))
+    votes = lookups.groupBy(*_LIST, "label").count()
+    mains = store(votes.groupBy(*_LIST).agg(F.max_by("label", "count").alias("main")))
 
-    listed = relabelled(postings.join(mains, _LIST), labels, "node", "label").withColumn("in_main", F.expr("label = main"))
+    listed = relabelled(postings.join(mains, _LIST), labels, "node", "label")
+    words = _packed(listed.withColumn("in_main", F.expr("label = main")), *_LIST, "in_main")
     sides = "explode(if(label = main, array(false), array(false, true))) AS in_main"
-    return lookups.join(mains, _LIST).selectExpr("probe", *_LIST, sides).join(_packed(listed, *_LIST, "in_main"), [*_LIST, "in_main"])
+    return lookups.join(mains, _LIST).selectExpr("probe", *_LIST, sides).join(words, [*_LIST, "in_main"])
 
 
 def _grouped(docs: DataFrame, width: int, threshold: float, key: str, text: str) -> DataFrame:
@@ -231,9 +234,9 @@ def similar_groups(
 ) -> DataFrame:
     """For each row its key, ``n_shingles``, and ``component_id``: the smallest key that links reach, its own included.
 
-    Words are runs of characters other than space and tab to carriage return, with A to Z lower-cased. A document's set is
-    its distinct shingles of ``width`` words, or the whole sequence if it has fewer. Two documents link if the Jaccard
-    similarity of their sets is ``threshold`` or more.
+    Words are runs of characters other than space and tab to carriage return, with A to Z lower-cased. A document's set
+    is its distinct shingles of ``width`` words, or the whole sequence if it has fewer. Two documents link if the
+    Jaccard similarity of their sets is ``threshold`` or more.
 
     A text that is null or has no words has the empty set and links with nothing. Rows that share a key are linked only
     by their texts. A null key can link, and is a component's id only if that has no other key.

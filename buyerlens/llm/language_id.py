@@ -1,8 +1,9 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984; Moffat, 1990).
 
-Each language has a tree of byte contexts with the counts of the bytes that followed them. A byte is coded in the longest
-context that has seen it, after an escape from each longer one, by method C with exclusion. The counts are frozen after
-training, so a text's code length is exact and does not depend on other texts. The shortest code names the language.
+Each language has a tree of byte contexts with the counts of the bytes that followed them. A byte is coded in the
+longest context that has seen it, after an escape from each longer one, by method C with exclusion. The counts are
+frozen after training, so a text's code length is exact and does not depend on other texts. The shortest code names the
+language.
 
 An n-gram is an integer of 9-bit symbols, each a byte plus 1, with the latest byte lowest. So dropping the lowest symbol
 gives its context, and dropping the highest gives the same byte in the next shorter context.
@@ -38,7 +39,7 @@ def _orders(ngrams: np.ndarray) -> np.ndarray:
 
 
 def _longest_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each byte with up to ``order`` bytes before it: the distinct n-grams, each byte's among them, the texts' offsets."""
+    """Each byte with up to ``order`` bytes before it: the distinct n-grams, each byte's among them, the offsets."""
     data, offsets = bytes_of(texts)
     symbols = data.astype(np.int64) + 1
     ngrams, starts = symbols.copy(), offsets[offsets < len(data)]

@@ -35,7 +35,7 @@ class PieceTrie:
         self._table = None
 
     def matches(self, data: np.ndarray, stops: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1, the positions where a piece of that length ends by the position's stop, and its id."""
+        """For each length from 1, the starts and ids of the pieces of that length that end by their stop."""
         if self._table is None:
             self._table = np.zeros(len(self._piece_at) * 256, np.int32)
             self._table[self._edges] = np.arange(1, len(self._piece_at))

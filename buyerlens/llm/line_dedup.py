@@ -66,7 +66,9 @@ def _lines_outside(text: Column, runs: Column) -> Column:
     def gaps(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(runs, lambda run: run["first_line"] + run["lines"]), 0)
         ends = F.array_append(runs["first_line"], F.size(lines))
-        pieces = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))))
+        pieces = F.zip_with(
+            starts, ends, lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
+        )
         return F.flatten(pieces)
 
     # As the argument of a function, the text is split once, and not again for each gap.
@@ -84,8 +86,8 @@ def delete_repeated_runs(
     """Delete from each text every run of lines that starts earlier in the corpus too, if the run is long enough.
 
     Long enough means ``min_lines`` lines with ``min_chars`` characters in all, line feeds not counted. The first
-    occurrence of every line stays. The column ``runs`` gets the maximal runs as ``first_line`` (from 0), ``lines``, and the
-    ``source_key`` and ``source_line`` of their first occurrence.
+    occurrence of every line stays. The column ``runs`` gets the maximal runs as ``first_line`` (from 0), ``lines``, and
+    the ``source_key`` and ``source_line`` of their first occurrence.
 
     A text that loses all its lines becomes empty. Null and empty texts stay as they are, and rows that repeat both key
     and text get the same result.

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by balanced sampling, with the cube method (Deville and Tillé, 2004).
 
-A source whose target is r times its size gives each document floor(r) copies, and one more with probability r - floor(r).
-The flight phase moves these probabilities at random through the null space of two constraints, the source's words and
-its documents, until all but two are 0 or 1. It runs in small blocks, whose undecided documents are pooled into blocks
-again, so no task ever holds a whole source. Landing then rounds the last two.
+A source whose target is r times its size gives each document floor(r) copies, and one more with probability r -
+floor(r). The flight phase moves these probabilities at random through the null space of two constraints, the source's
+words and its documents, until all but two are 0 or 1. It runs in small blocks, whose undecided documents are pooled
+into blocks again, so no task ever holds a whole source. Landing then rounds the last two.
 """
 
 import itertools
@@ -114,7 +114,8 @@ def _balanced_sample(units: DataFrame, most_blocks: int, seed: int, store: Store
         chosen.append(flown.where("chance = 1").select("unit"))
         if most_blocks <= 1:
             return reduce(DataFrame.union, chosen)
-        units, most_blocks = flown.withColumn("blocks", F.ceil(F.col("blocks") / shrink)), math.ceil(most_blocks / shrink)
+        units = flown.withColumn("blocks", F.ceil(F.col("blocks") / shrink))
+        most_blocks = math.ceil(most_blocks / shrink)
 
 
 def _unit(key: str, text: str, source: str) -> Column:
@@ -125,7 +126,9 @@ def _planned_units(
     docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int, key: str, text: str, source: str
 ) -> DataFrame:
     """One row for each distinct document, with the number of ``rows`` that hold it and the ``copies`` of each."""
-    sized = docs.select(_unit(key, text, source).alias("unit"), F.col(source).alias("source"), word_count(text).alias("size"))
+    sized = docs.select(
+        _unit(key, text, source).alias("unit"), F.col(source).alias("source"), word_count(text).alias("size")
+    )
     weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
     with workspace(docs.sparkSession, "mix") as store:
         units = store(sized.groupBy("unit", "source", "size").agg(F.count("*").alias("rows")))
@@ -156,9 +159,9 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often a mix of ``share`` times the corpus's words takes each document. No text is shuffled.
 
-    ``weights`` has the columns ``source`` and ``weight``. A source without a positive weight gives nothing, and none gives
-    more than ``max_repeats`` times its size. Returns a row for each input row: the key, ``size`` in words, ``source_size``,
-    the source's ``target``, the words ``taken``, ``copies`` and ``source``.
+    ``weights`` has the columns ``source`` and ``weight``. A source without a positive weight gives nothing, and none
+    gives more than ``max_repeats`` times its size. Returns a row for each input row: the key, ``size`` in words,
+    ``source_size``, the source's ``target``, the words ``taken``, ``copies`` and ``source``.
 
     A source's taken words miss its target by at most half of one document, and its taken documents miss their expected
     number by less than two. Null is a source and a key like any other. A null or empty text has size 0, and a source of

@@ -26,7 +26,7 @@ _FOUND = "probe long, id long, score double"
 
 
 class Search(NamedTuple):
-    """The neighbours, the buckets probed per query and table, and the recall that these reached on the tuning sample."""
+    """The neighbours, the buckets probed per query and table, and their recall on the tuning sample."""
 
     neighbours: DataFrame
     probes: int
@@ -93,7 +93,7 @@ def _hashed(hash_rows: Callable[[np.ndarray], np.ndarray], dimensions: int, valu
 def _tuned_probes(
     index: DataFrame, sample: pa.Table, hashes: CrossPolytopes, dimensions: int, k: int, recall: float
 ) -> tuple[int, float]:
-    """The fewest probes per table that find ``recall`` of the sample's true neighbours, and the share that they find."""
+    """The fewest probes per table that find ``recall`` of the sample's true neighbours, and the share found."""
     queries, query_ids = _matrix(sample["vector"], dimensions), sample["probe"].to_numpy()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +176,10 @@ def search_neighbours(
 ) -> Search:
     """Find for each query the ``k`` rows of largest inner product, other than the row with its own integer key.
 
-    Every row is indexed in each table. The number of probes is the smallest that reaches ``recall`` against an exact scan
-    for at most ``sample_queries`` queries, drawn by hash. The neighbours are ``query_id``, ``rank`` from 1, the key, and
-    the exact ``score`` in double precision, with ties to the smaller key. A query gets all other rows if they are fewer
-    than ``k``.
+    Every row is indexed in each table. The number of probes is the smallest that reaches ``recall`` against an exact
+    scan for at most ``sample_queries`` queries, drawn by hash. The neighbours are ``query_id``, ``rank`` from 1, the
+    key, and the exact ``score`` in double precision, with ties to the smaller key. A query gets all other rows if they
+    are fewer than ``k``.
 
     Rows with a null key take no part, nor do vectors that are null or zero or hold a null or non-finite value. Of rows
     that share a key the greatest vector counts, and shorter vectors are filled up with zeros. Copies of a vector are
@@ -193,7 +193,8 @@ def search_neighbours(
         asked = store(_usable(queries, key, vector))
         distinct = store(asked.groupBy("vector").agg(F.min("id").alias("probe")))
 
-        count, norm = points.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, b: F.hypot(a, b)))).first()
+        length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
+        count, norm = points.agg(F.count("*"), F.max(length)).first()
         dimensions = points.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1
         hashes = CrossPolytopes(dimensions, norm or 1.0, tables, count // BUCKET_ROWS, seed)
         index = store(points.withColumn("buckets", _hashed(hashes.buckets_of, dimensions, 16 * hashes.width)))

@@ -35,7 +35,8 @@ def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the runs of lines that occur earlier in the corpus, and which runs those were."""
-    return delete_repeated_runs(spark.read.parquet(f"{sf_dir}/documents.parquet")).select("doc_id", "text", "deleted_runs")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return delete_repeated_runs(docs).select("doc_id", "text", "deleted_runs")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

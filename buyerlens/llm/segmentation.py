@@ -67,11 +67,11 @@ def sample_segmentations(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Add ``segmentations``: distinct segmentations of each whole text, sampled without replacement. Nothing is shuffled.
+    """Add ``segmentations``: distinct segmentations of each whole text, sampled without replacement.
 
-    Each has its piece ``ids``, its ``log_prob`` among all segmentations, and ``log_inclusion``. Weighting the samples by
-    exp(log_prob - log_inclusion) gives unbiased means over all segmentations. A smaller ``alpha`` flattens the
-    distribution. ``round_trip`` tells that every one of them was decoded and gave the text back.
+    Each has its piece ``ids``, its ``log_prob`` among all segmentations, and ``log_inclusion``. Weighting the samples
+    by exp(log_prob - log_inclusion) gives unbiased means over all segmentations. A smaller ``alpha`` flattens the
+    distribution. ``round_trip`` tells that every one of them was decoded and gave the text back. Nothing is shuffled.
 
     A row's result depends only on its key, its text and the parameters, so repeated rows agree, and a null key is a key
     like any other. A text with fewer segmentations than ``samples`` gets them all, and a null or empty text has one,

@@ -124,7 +124,7 @@ class Partitioning:
         return Placements(rows, bands, at_home, self._distance(size, partner), self._distance(size, not_larger))
 
     def segments(self, sets: Sets, rows: np.ndarray, bands: np.ndarray) -> Segments:
-        """A segment's signature is a hash of its band and number plus the sum of its tokens, so deleting one subtracts it."""
+        """A signature is a hash of the segment's band and number plus its tokens, so a deletion is a subtraction."""
         counts, sizes = self.segment_counts(bands), sets.sizes[rows]
         offsets = offsets_of(counts)
         placement = owners_of(offsets)

@@ -1,8 +1,8 @@
 """Exact verification of candidate pairs of texts, without a row or a copy of the texts for each pair.
 
 Texts are numbered nodes, and 64 consecutive nodes are a word. A row of candidates is a ``probe``, a ``word``, and a
-``mask`` of the nodes in it. Words are grouped into blocks, and a task takes one tile: the candidates between two blocks,
-with each text that they need once.
+``mask`` of the nodes in it. Words are grouped into blocks, and a task takes one tile: the candidates between two
+blocks, with each text that they need once.
 """
 
 from fractions import Fraction
@@ -94,9 +94,13 @@ def verified_links(
         .withColumn("probe_block", F.shiftright("probe", _BLOCK_BITS))
         .withColumn("word_block", F.shiftright("word", _BLOCK_BITS - _WORD_BITS))
     )
-    sides = F.array(F.struct("word", "mask"), F.struct(word_of("probe").alias("word"), bit_at(F.col("probe")).alias("mask")))
+    sides = F.array(
+        F.struct("word", "mask"), F.struct(word_of("probe").alias("word"), bit_at(F.col("probe")).alias("mask"))
+    )
     first = F.shiftleft("word", _WORD_BITS)
-    held = F.filter(F.sequence(first, first + 2**_WORD_BITS - 1), lambda node: bit_at(node).bitwiseAND(F.col("mask")) != 0)
+    held = F.filter(
+        F.sequence(first, first + 2**_WORD_BITS - 1), lambda node: bit_at(node).bitwiseAND(F.col("mask")) != 0
+    )
     members = (
         masks.select(*tile, F.inline(sides))
         .groupBy(*tile, "word")

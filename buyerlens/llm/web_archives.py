@@ -1,8 +1,8 @@
 """Writing and reading web archives that are packaged as ZIP files, in the WACZ layout.
 
 A package holds uncompressed members ``archive/*.warc.gz``, in which each record is gzipped on its own, and CDXJ indexes
-``indexes/*`` with each record's offset and length. So any record can be fetched with one range read. Executors reach the
-files through Arrow's file systems, which cover shared mounts, HDFS and the common object stores.
+``indexes/*`` with each record's offset and length. So any record can be fetched with one range read. Executors reach
+the files through Arrow's file systems, which cover shared mounts, HDFS and the common object stores.
 """
 
 import gzip
@@ -68,7 +68,8 @@ def _write_package(archive: str, pages: Iterator[dict], moment: datetime, packag
         size, checksum = 0, hashlib.sha256()
         with package.open("archive/data.warc.gz", "w", force_zip64=True) as member:
             for page in pages:
-                record, url = gzip.compress(format_record(page, date), compresslevel=3, mtime=0), target_uri(page["url"])
+                url = target_uri(page["url"])
+                record = gzip.compress(format_record(page, date), compresslevel=3, mtime=0)
                 member.write(record)
                 checksum.update(record)
                 place = {"url": url, "filename": "data.warc.gz", "offset": size, "length": len(record)}
@@ -138,7 +139,9 @@ def write_archives(
     records = records.selectExpr("page_id", "url", "payload", "record_id", "nullif(original, record_id) AS refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = (page for batch in batches for at in range(0, len(batch), 64) for page in batch[at : at + 64].to_pylist())
+        waiting = (
+            page for batch in batches for at in range(0, len(batch), 64) for page in batch[at : at + 64].to_pylist()
+        )
         for first in waiting:
             archive = f"{folder}/{uuid.uuid4().hex}.wacz"
             count = _write_package(archive, itertools.chain([first], waiting), moment, package_bytes)
@@ -152,7 +155,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The packages that a folder's manifest lists or, if it has none, all ``.wacz`` and ``.zip`` files below it."""
     if files.exists(spark, f"{folder}/manifest"):
         manifest = spark.read.parquet(f"{folder}/manifest")
-        return manifest.select(F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "name").alias("archive"), "records")
+        return manifest.select(
+            F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "name").alias("archive"), "records"
+        )
     found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True)
     return found.select(F.col("path").alias("archive"))
 
@@ -160,7 +165,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def _entries_of(archive: str) -> Iterator[dict]:
     with _opened(archive) as file:
         members = list_members(file)
-        warcs = {member.name.removeprefix("archive/"): member for member in members if member.name.endswith(_WARC_SUFFIXES)}
+        warcs = {
+            member.name.removeprefix("archive/"): member for member in members if member.name.endswith(_WARC_SUFFIXES)
+        }
         indexes = [member for member in members if member.name.endswith(_INDEX_SUFFIXES)]
         if warcs and not indexes:
             raise ArchiveError("The package has no index")
@@ -175,10 +182,11 @@ def _entries_of(archive: str) -> Iterator[dict]:
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """Every indexed record's ``archive``, ``url``, and ``start`` and ``length`` in that file, without touching a record.
+    """Every indexed record's ``archive``, ``url``, and ``start`` and ``length`` in that file, without touching a
+    record.
 
-    Filter the result to read only some. Null and repeated archive names are skipped, and a damaged package fails the job
-    with its name.
+    Filter the result to read only some. Null and repeated archive names are skipped, and a damaged package fails the
+    job with its name.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,8 +216,8 @@ def _records_in(archive: str, places: list[dict]) -> Iterator[pa.RecordBatch]:
 def read_records(index: DataFrame) -> DataFrame:
     """Range-read the records of ``read_index``, each once. A package of any size is spread over all tasks.
 
-    Returns ``archive``, ``start``, ``record_id``, ``record_type``, ``date``, ``url``, ``page_id``, ``refers_to`` (a record
-    id), ``payload_digest`` and ``payload``, which is null for a revisit.
+    Returns ``archive``, ``start``, ``record_id``, ``record_type``, ``date``, ``url``, ``page_id``, ``refers_to`` (a
+    record id), ``payload_digest`` and ``payload``, which is null for a revisit.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +237,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
-    """Add the struct ``original``: the given columns of the record that a revisit refers to, or else of the record itself.
+    """Add the struct ``original``: the given columns of the record that a revisit refers to, or else of the record
+    itself.
 
     It is null for a revisit whose original is not among the records. They are read twice, so store them first.
     """

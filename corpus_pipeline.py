@@ -1,8 +1,8 @@
 """From raw documents to token ids for training a language model.
 
-Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is stored as Parquet. All but
-the last return the columns of their input. Nulls, empty texts and repeated rows get the results that each operator states,
-and an empty table gives an empty one.
+Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is stored as Parquet. All
+but the last return the columns of their input. Nulls, empty texts and repeated rows get the results that each operator
+states, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -25,7 +25,9 @@ def test_anchors_are_the_closed_syncmers_and_hash_by_content(spark, syncmers):
         positions = closed_positions(text, syncmers)
         assert [anchor.position for anchor in row.anchors] == (positions or [0])
         assert np.diff(positions).max(initial=0) <= syncmers.k - syncmers.s
-        named |= {(text[position:][: syncmers.k], anchor.hash) for position, anchor in zip(positions[:3000], row.anchors)}
+        named |= {
+            (text[position:][: syncmers.k], anchor.hash) for position, anchor in zip(positions[:3000], row.anchors)
+        }
     assert len(named) == len(dict(named)) == len({code for _, code in named})
     assert len({(row.text or "", row.fingerprint) for row in found}) == len({row.text or "" for row in found})
 

@@ -71,7 +71,9 @@ def test_a_large_group_of_near_copies_needs_no_quadratic_candidates(spark, monke
 
     monkeypatch.setattr(jaccard_join, "verified_links", counting)
     base, copies = words(150, 1), 3000
-    rows = [(number, " ".join([*base[: number % 150], f"own{number}", *base[number % 150 :]])) for number in range(copies)]
+    rows = [
+        (number, " ".join([*base[: number % 150], f"own{number}", *base[number % 150 :]])) for number in range(copies)
+    ]
     others = [(5000, None), (5001, None), (5002, "a b"), (5002, "a b"), (None, "c"), (5003, "C")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, [*rows, *others]))).collect()
 
@@ -83,7 +85,9 @@ def test_long_chains_are_connected(spark):
     nodes = random.Random(0).sample(range(10**6), 300)
     edges = [pair for chain in (nodes[:200], nodes[200:]) for pair in itertools.pairwise(chain)]
     with workspace(spark, "test") as store:
-        labels = dict(component_labels(local_table(spark, edges, "a long, b long"), store).select("node", "label").collect())
+        labels = dict(
+            component_labels(local_table(spark, edges, "a long, b long"), store).select("node", "label").collect()
+        )
     assert [labels[node] for node in nodes] == [labels[nodes[0]]] * 200 + [labels[nodes[-1]]] * 100
     assert labels[nodes[0]] in nodes[:200] and labels[nodes[-1]] in nodes[200:]
 

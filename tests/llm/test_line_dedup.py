@@ -17,7 +17,9 @@ def tangled_rows() -> list[tuple]:
     draw = random.Random(5)
     lines = ["", "a", "bb", prose(4, 1), prose(12, 2)]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 14))) for _ in range(40)]
-    return list(enumerate([*texts, texts[3], f"only here\n{texts[7]}\nand here\n{texts[9]}", "\n".join([lines[3]] * 11)]))
+    return list(
+        enumerate([*texts, texts[3], f"only here\n{texts[7]}\nand here\n{texts[9]}", "\n".join([lines[3]] * 11)])
+    )
 
 
 def expected_results(docs, min_lines: int, min_chars: int) -> dict[tuple, tuple]:

@@ -15,7 +15,8 @@ from tests.llm.corpus import documents, kept_clashing_columns, odd_rows, with_cl
 def reshared_targets(sizes: dict, weights: dict, cap: int) -> dict:
     full = set()
     while True:
-        level = (sum(sizes.values()) - sum(cap * sizes[name] for name in full)) / sum(weights[name] for name in {*sizes} - full)
+        left = sum(sizes.values()) - sum(cap * sizes[name] for name in full)
+        level = left / sum(weights[name] for name in {*sizes} - full)
         if not (above := {name for name in {*sizes} - full if level * weights[name] > cap * sizes[name]}):
             return {name: cap * sizes[name] if name in full else level * weights[name] for name in sizes}
         full |= above
@@ -54,9 +55,13 @@ def test_each_source_meets_its_target_under_any_partitioning(spark, monkeypatch)
 
 
 def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
-    rows = [(*row, "odd") for row in odd_rows()] + [(1, None, "wordless"), (2, "a b", "unweighted"), *[(3, "a", None)] * 2]
+    rows = [(*row, "odd") for row in odd_rows()] + [
+        (1, None, "wordless"), (2, "a b", "unweighted"), *[(3, "a", None)] * 2
+    ]
     docs = with_clashing_columns(documents(spark, rows, ", source string"))
-    weights = local_table(spark, [("odd", 1.0), ("wordless", 1.0), (None, 1.0), ("absent", 9.0)], "source string, weight double")
+    weights = local_table(
+        spark, [("odd", 1.0), ("wordless", 1.0), (None, 1.0), ("absent", 9.0)], "source string, weight double"
+    )
     plan, mix = plan_mix(docs, weights, share=2).collect(), mix_sources(docs, weights, share=2).collect()
 
     assert len(plan) == len(rows) and kept_clashing_columns(mix) and list(mix[0].asDict()) == docs.columns

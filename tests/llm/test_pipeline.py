@@ -37,7 +37,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         docs = materialize(stage(spark, docs, str(tmp_path)), name)
         outputs.append(docs.collect())
 
-    good, deduplicated, distinct = ({row.doc_id: row.text for row in out if row.doc_id in range(1000)} for out in outputs[:3])
+    good, deduplicated, distinct = (
+        {row.doc_id: row.text for row in out if row.doc_id in range(1000)} for out in outputs[:3]
+    )
     assert good == clean | planted
     assert deduplicated == clean | {101: planted[101], 102: planted[102], 103: prose(80, 103)}
     assert distinct == clean | {102: planted[102], 103: prose(80, 103)}

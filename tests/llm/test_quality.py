@@ -41,7 +41,9 @@ def test_coordinate_descent_reaches_the_optimum(monkeypatch):
 
 def test_a_bounded_sample_and_odd_rows(spark, small_limit):
     rows = [*((number, sample_text(number)) for number in range(200)), *odd_rows()]
-    marks = [*((number, number % 2) for number in range(100)), (1, 1), (2, None), (None, 0), (3, 7), (1000, 0), (999, 1)]
+    marks = [
+        *((number, number % 2) for number in range(100)), (1, 1), (2, None), (None, 0), (3, 7), (1000, 0), (999, 1)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     model = train_quality_model(docs, labels(spark, marks), sample_rows=60, sample_features=3000)
     found = with_quality(docs, model).collect()

@@ -34,7 +34,9 @@ def all_segmentations(text: str, vocabulary, alpha: float) -> dict[tuple, float]
 
 def test_enough_samples_give_every_segmentation_once(spark, vocabulary):
     expected = all_segmentations("the cat", vocabulary, 0.5)
-    found = sample_segmentations(documents(spark, [(1, "the cat")]), vocabulary, len(expected) + 5).first().segmentations
+    found = sample_segmentations(
+        documents(spark, [(1, "the cat")]), vocabulary, len(expected) + 5
+    ).first().segmentations
 
     assert len(found) == len(expected)
     assert {tuple(one.ids): math.exp(one.log_prob) for one in found} == pytest.approx(expected)

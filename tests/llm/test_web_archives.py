@@ -40,7 +40,9 @@ def write_foreign_package(path, method=zipfile.ZIP_STORED) -> None:
             data = b""
             for number in numbers:
                 packed = pack(record(number))
-                place = {"url": f"http://a.org/{number}", "filename": name, "offset": str(len(data)), "length": len(packed)}
+                place = {
+                    "url": f"http://a.org/{number}", "filename": name, "offset": str(len(data)), "length": len(packed)
+                }
                 lines.append(f"org,a)/{number} 20240101000000 {json.dumps(place)}\n".encode())
                 data += packed
             package.writestr(f"archive/{name}", data, method)
@@ -79,7 +81,9 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
 
 
 def test_small_payloads_stay_responses_and_leftovers_of_lost_tasks_are_not_read(spark, tmp_path):
-    write_archives(pages(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]), str(tmp_path), None, 3)
+    write_archives(
+        pages(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]), str(tmp_path), None, 3
+    )
     shutil.copy(next(tmp_path.glob("*.wacz")), tmp_path / "uncommitted.wacz")
     found = read_records(read_index(list_archives(spark, str(tmp_path)))).select("page_id", "record_type")
     assert_rows(found, [("1", "response"), ("2", "response"), ("3", "revisit"), ("4", "response")])

@@ -49,7 +49,11 @@ def refresh_from_files(
 
 
 def _train_on_news(
-    clients: DataFrame, ordered_clients: Callable[[], DataFrame], listings: DataFrame, results: str, settings: TrainingSettings
+    clients: DataFrame,
+    ordered_clients: Callable[[], DataFrame],
+    listings: DataFrame,
+    results: str,
+    settings: TrainingSettings,
 ) -> bool:
     """Each result set records how many landed rows it covers. That count, not what this run happened to land, decides
     whether to train, so a run that stopped between landing and publishing is finished by the next."""

@@ -154,7 +154,7 @@ def test_choices_and_cards(clients, selection):
         [
             *((None, "country", *option) for option in enumerate(["All", "", "Usa"])),
             (None, "loaded_buyers", 0, "5"),
-            *((view, "segment_option", position, name) for view, position, name in [(1, 0, "A"), (1, 1, "B"), (2, 0, "A")]),
+            *((view, "segment_option", *option) for view, *option in [(1, 0, "A"), (1, 1, "B"), (2, 0, "A")]),
         ],
     )
     cards = {row.item: row.display_text for row in dashboard.card_texts(selection).where("view_id = 1").collect()}

@@ -168,9 +168,9 @@ def plan_mix(
     only such texts gives none. Rows that repeat key, text and source are decided together, as one larger document.
     """
     units = _planned_units(docs, weights, share, max_repeats, seed, key, text, source)
-    return units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
-        F.col("unit.key").alias(key), "size", "source_size", "target", F.expr("size * copies AS taken"), "copies", "source"
-    )
+    each_row = units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    taken = F.expr("size * copies AS taken")
+    return each_row.select(F.col("unit.key").alias(key), "size", "source_size", "target", taken, "copies", "source")
 
 
 def mix_sources(

@@ -26,7 +26,7 @@ from buyerlens.llm.arrays import (
     tokens_of,
 )
 from buyerlens.support.bounded import prefiltered
-from buyerlens.support.scratch import workspace
+from buyerlens.support.scratch import Store, workspace
 
 FEATURE_BITS = 19
 _FEATURES = 2**FEATURE_BITS
@@ -168,6 +168,22 @@ def _sample(examples: DataFrame, max_rows: int, max_features: int) -> tuple[list
     return list(drawn["features"].to_numpy()), drawn["label"].to_numpy()
 
 
+def _examples(texts: DataFrame, marks: DataFrame, store: Store) -> DataFrame:
+    """The ``features`` of each distinct labelled text. Copies are found by hash first, so only one is shuffled."""
+
+    def featurise(some: pa.Array) -> pa.Array:
+        return list_array(*_indicators(some))
+
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    marked = texts.drop("text").join(marks, "key")
+    chosen = store(marked.groupBy("text_hash", "label").agg(F.min("key").alias("key")))
+    likely = prefiltered(texts, chosen.select("key"))
+    labelled = likely.join(chosen.hint("shuffle_hash"), ["key", "text_hash"]).distinct()
+    features = over_texts(featurise, "array<int>", "text").alias("features")
+    examples = labelled.select(F.xxhash64("text_hash", "label").alias("draw"), "label", features)
+    return store(examples.withColumn("size", F.size("features")))
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -185,18 +201,10 @@ def train_quality_model(
     they have. Null keys and other labels are ignored. Without examples of both classes, every text gets the smoothed
     share of label 1, which is one half if there are none at all.
     """
-
-    def featurise(texts: pa.Array) -> pa.Array:
-        return list_array(*_indicators(texts))
-
     marks = labels.where(F.col(label).cast("double").isin(0, 1))
     marks = marks.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
-    texts = prefiltered(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), marks.select("key"))
-    distinct = texts.join(marks, "key").select("text", "label").distinct()
-    features = over_texts(featurise, "array<int>", "text")
     with workspace(docs.sparkSession, "examples") as store:
-        examples = distinct.select(F.xxhash64("text", "label").alias("draw"), "label", features.alias("features"))
-        examples = store(examples.withColumn("size", F.size("features")))
+        examples = _examples(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), marks, store)
         counts = _class_counts(examples)
         rows, classes = _sample(examples, sample_rows, sample_features)
 
@@ -206,7 +214,7 @@ def train_quality_model(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability of label 1 given the whole text, and ``predicted``: 1 from ``threshold`` up, else 0.
+    """Add ``score``, the probability of label 1 given the whole text, and ``predicted``: 1 from ``threshold`` up.
 
     A null or empty text has no features and is scored by the bias alone. Nothing is shuffled.
     """

@@ -1,10 +1,20 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.llm.arrays import mixed
 from buyerlens.support.scratch import Store
 
+# A task connects about this many edges at a time.
+EDGES_AT_ONCE = 250_000
+
 
 def relabelled(table: DataFrame, labels: DataFrame, node: str, name: str) -> DataFrame:
     """Set the column ``name`` to the label of ``node``. A node without a label is its own."""
@@ -12,20 +22,42 @@ def relabelled(table: DataFrame, labels: DataFrame, node: str, name: str) -> Dat
     return table.join(lookup, node, "left").withColumn(name, F.coalesce("new_label", node)).drop("new_label")
 
 
+def _local_roots(edges: pa.Table, salt: int) -> pa.RecordBatch:
+    """For each node of some edges, the ``label`` and ``place`` of the first node that they connect it with."""
+    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+    shuffled = mixed(mixed(ends.view(np.uint64)) + np.uint64(salt)).view(np.int64)
+    places, firsts, end_of = np.unique(shuffled, return_index=True, return_inverse=True)
+    roots, (left, right) = np.arange(len(places)), end_of.reshape(2, -1)
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return pa.record_batch({"node": ends[firsts], "label": ends[firsts][roots], "place": places[roots]})
+
+
+def _connect(salt: int, most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= most:
+            yield _local_roots(pa.Table.from_batches(pending), salt)
+            pending = []
+    if pending:
+        yield _local_roots(pa.Table.from_batches(pending), salt)
+
+
 def component_labels(edges: DataFrame, store: Store) -> DataFrame:
     """For each ``node`` of the stored integer edges ``(a, b)``, a ``label``: one node that stands for its component.
 
-    Each round maps every node to its first neighbour, itself included, in a fresh random order. That leaves a fixed
-    share fewer nodes on average, whatever the graph's shape, and never more edges. A node of high degree meets its
-    neighbours only in a partial aggregate and in joins that Spark can split.
+    Each round puts the nodes in a fresh random order, and maps each to the first that any one bounded portion of the
+    edges connects it with. That leaves a fixed share fewer nodes on average, whatever the graph's shape, and never more
+    edges. A node of high degree meets its neighbours only in a partial aggregate and in joins that Spark can split.
     """
     rounds = []
-    while not edges.isEmpty():
-        # The first order is the natural one, which finishes stars around their smallest node at once.
-        place = (lambda node: F.xxhash64(node, F.lit(len(rounds)))) if rounds else F.col
-        first = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("label"))
-        labels = store(ends.groupBy("node").agg(F.min_by("label", place("label")).alias("label")))
+    while count := edges.count():
+        connect = partial(_connect, len(rounds), EDGES_AT_ONCE)
+        roots = edges.coalesce(ceil(count / EDGES_AT_ONCE)).mapInArrow(connect, "node long, label long, place long")
+        labels = store(roots.groupBy("node").agg(F.min_by("label", "place").alias("label")))
         rounds.append(labels)
         edges = relabelled(relabelled(edges, labels, "a", "a"), labels, "b", "b").where("a != b")
         edges = store(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -6,7 +6,8 @@ segment's one-deletion neighbourhood as well. Once H + 1 are ruled out, it has f
 
 1. Equal sets are joined as one.
 2. A set with more than H segments that no other set has can rule out all partners for free, and is finished.
-3. The others index their segments and one-deletions, and each picks the lookups with the shortest lists.
+3. The others index their segments and one-deletions, and each picks the lookups with the shortest lists. A list is
+   free if all its sets are too large to be partners.
 4. Each is verified against a few of its candidates, which connects a group of near copies in linear time.
 5. The other candidates are verified too, except the pairs within the component that dominates their list.
 
@@ -19,6 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,13 +102,40 @@ def _contested(members: DataFrame, private: DataFrame) -> DataFrame:
         .agg(F.collect_list("placement").alias("placements"), F.max("private").alias("private"))
     )
     numbered = in_order(contested, [F.length(F.bin("size")), "smallest", "private", *_SET], "number")
-    return numbered.select(spaced_out(F.col("number"), F.col("size")).alias("node"), *_SET, "doc", "placements")
+    node = spaced_out(F.col("number"), F.col("size")).alias("node")
+    return numbered.select(node, *_SET, "doc", "size", "placements")
+
+
+def _largest_partners(sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """For each node, the ``largest`` size up to its own that a partner can have.
+
+    Tokens that no other set has are missing from every intersection and add to every union. So most of the copies that
+    are edited too heavily to link could only be similar to a smaller set, and need not meet the rest of their group.
+    """
+
+    def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch[rows] for rows in portions(batch["text"])):
+                tokens, offsets = hashed_sets(some["text"], width)
+                yield pa.record_batch({"token": tokens.view(np.int64), "node": some["node"].take(owners_of(offsets))})
+
+    unique = (
+        sets.select("node", "text")
+        .mapInArrow(list_tokens, "token long, node long")
+        .groupBy("token")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    largest = f"least(size, (size - own) * {threshold.denominator} div {threshold.numerator} - own) AS largest"
+    return sets.join(unique, "node", "left").selectExpr("node", largest)
 
 
 def _shared_entries(sets: DataFrame, width: int, partitioning: Partitioning) -> DataFrame:
     """The segments and one-deletions of the sets that match something, with the lengths of their signature's two lists.
 
-    Sets are listed only in their home band. Two deletions never need to match each other.
+    A set is ``listed`` in its home band, if it can be the smaller of a pair. Two deletions never need to match.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +143,10 @@ def _shared_entries(sets: DataFrame, width: int, partitioning: Partitioning) ->
             for some in (batch[rows] for rows in portions(batch["text"])):
                 rows = owners_of(offsets_of(some["placements"].value_lengths().to_numpy()))
                 placed = pa.RecordBatch.from_struct_array(some["placements"].flatten()).drop_columns("distance")
-                placed = placed.append_column("node", some["node"].take(rows))
+                for name in ("node", "largest"):
+                    placed = placed.append_column(name, some[name].take(rows))
+                listed = pc.and_(placed["at_home"], pc.equal(some["largest"], some["size"]).take(rows))
+                placed = placed.drop_columns("at_home").append_column("listed", listed)
                 segments = partitioning.segments(hashed_sets(some["text"], width), rows, placed["band"].to_numpy())
                 count = len(segments.number)
                 segment = np.concatenate([np.arange(count), segments.segment_of_token])
@@ -125,15 +157,16 @@ def _shared_entries(sets: DataFrame, width: int, partitioning: Partitioning) ->
                     .append_column("signature", segments.signature[segment] - np.pad(segments.tokens, (count, 0)))
                 )
 
-    fields = "band long, at_home boolean, spare_steps long, node long, segment long, deletion boolean, signature long"
-    entries = sets.mapInArrow(sign, fields)
+    placement = "band long, spare_steps long, node long, largest long, listed boolean"
+    entries = sets.mapInArrow(sign, f"{placement}, segment long, deletion boolean, signature long")
     lists = entries.groupBy("signature").agg(
-        F.count_if(F.expr("at_home AND NOT deletion")).alias("wholes"),
-        F.count_if(F.expr("at_home AND deletion")).alias("deletions"),
-        ((F.count("*") > 1) & ~F.min("deletion")).alias("shared"),
+        F.expr("count_if(listed AND NOT deletion) AS wholes"),
+        F.expr("count_if(listed AND deletion) AS deletions"),
+        F.expr("min(largest) FILTER (WHERE listed) AS least_size"),
+        F.expr("count(*) > 1 AND NOT every(deletion) AS shared"),
     )
-    lists = lists.where("shared AND wholes + deletions > 0").drop("shared")
-    return join_on(entries, lists.hint("shuffle_hash"), ["signature"])
+    lists = lists.where("shared AND wholes + deletions > 0").drop("shared").hint("shuffle_hash")
+    return join_on(entries, lists, ["signature"]).where("least_size <= largest").drop("least_size", "largest")
 
 
 def _cheapest_lookups(entries: DataFrame) -> DataFrame:
@@ -148,7 +181,7 @@ def _cheapest_lookups(entries: DataFrame) -> DataFrame:
         return F.struct(F.lit(step).alias("step"), F.lit(in_deletions).alias("deletion"), F.expr(cost).alias("cost"))
 
     lookups = F.when(F.col("deletion"), F.array(lookup(2, False, "wholes"))).otherwise(
-        F.array(lookup(1, False, "wholes - int(at_home)"), lookup(2, True, "deletions"))
+        F.array(lookup(1, False, "wholes - int(listed)"), lookup(2, True, "deletions"))
     )
     same_segment = Window.partitionBy("node", "band", "segment")
     first, second = (F.sum(F.when(F.col("step") == step, F.col("cost"))).over(same_segment) for step in (1, 2))
@@ -182,7 +215,8 @@ def _first_candidates(lookups: DataFrame) -> DataFrame:
     """Of the fullest words of a probe's lists, those in its own block and the fullest of all."""
     words = lookups.groupBy("probe", "word").agg(F.bit_or("mask").alias("mask"))
     is_fullest = _fullness() == F.max(_fullness()).over(Window.partitionBy("probe"))
-    return words.withColumn("wanted", in_own_block() | is_fullest).where("wanted")
+    wanted = words.withColumn("wanted", in_own_block() | is_fullest).where("wanted")
+    return wanted.withColumns({"probe_word": word_of("probe"), "probe_mask": bit_at(F.col("probe"))})
 
 
 def _remaining_candidates(lookups: DataFrame, postings: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
@@ -195,7 +229,8 @@ def _remaining_candidates(lookups: DataFrame, postings: DataFrame, labels: DataF
     listed = relabelled(postings.join(mains, _LIST), labels, "node", "label")
     words = _packed(listed.withColumn("in_main", F.expr("label = main")), *_LIST, "in_main")
     sides = "explode(if(label = main, array(false), array(false, true))) AS in_main"
-    return lookups.join(mains, _LIST).selectExpr("probe", *_LIST, sides).join(words, [*_LIST, "in_main"])
+    probes = _packed(lookups.join(mains, _LIST).selectExpr("probe AS node", *_LIST, sides), *_LIST, "in_main")
+    return probes.withColumnsRenamed({"word": "probe_word", "mask": "probe_mask"}).join(words, [*_LIST, "in_main"])
 
 
 def _grouped(docs: DataFrame, width: int, threshold: float, key: str, text: str) -> DataFrame:
@@ -208,10 +243,11 @@ def _grouped(docs: DataFrame, width: int, threshold: float, key: str, text: str)
         members = store(_described(texts, width, partitioning))
         nodes = store(_contested(members, store(_private_segments(texts, width, partitioning))))
         wanted = prefiltered(texts.withColumn("mark", F.xxhash64("doc")), nodes.select(F.xxhash64("doc").alias("mark")))
-        sets = store(wanted.distinct().join(nodes, "doc").select("node", "placements", "text"))
+        sets = store(wanted.distinct().join(nodes, "doc").select("node", "size", "placements", "text"))
 
-        entries = store(_shared_entries(sets, width, partitioning))
-        postings = entries.where("at_home").select("node", *_LIST)
+        limits = store(_largest_partners(sets, width, ratio))
+        entries = store(_shared_entries(sets.join(limits, "node"), width, partitioning))
+        postings = entries.where("listed").select("node", *_LIST)
         lookups = store(join_on(_cheapest_lookups(entries), _fullest_words(postings), _LIST))
         candidates = _first_candidates(lookups)
         links = verified_links(candidates, sets.withColumn("label", F.col("node")), width, ratio, both_ways=True)

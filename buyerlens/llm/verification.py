@@ -1,8 +1,8 @@
 """Exact verification of candidate pairs of texts, without a row or a copy of the texts for each pair.
 
-Texts are numbered nodes, and 64 consecutive nodes are a word. A row of candidates is a ``probe``, a ``word``, and a
-``mask`` of the nodes in it. Words are grouped into blocks, and a task takes one tile: the candidates between two
-blocks, with each text that they need once.
+Texts are numbered nodes, and 64 consecutive nodes are a word. A row of candidates pairs the nodes in ``probe_mask`` of
+``probe_word`` with those in ``mask`` of ``word``. Words are grouped into blocks, and a task takes one tile: the
+candidates between two blocks, with each text that they need once.
 """
 
 from fractions import Fraction
@@ -20,6 +20,7 @@ _WORD_BITS = 6
 _BLOCK_BITS = 8
 # From 2 to this power of tokens, a set takes up more node numbers, so that a block has a bounded number of tokens.
 _ROOMY_BITS = 11
+_TILE = ("probe_block", "word_block")
 
 
 def spaced_out(number: Column, size: Column) -> Column:
@@ -37,6 +38,22 @@ def in_own_block() -> Column:
     return F.shiftright("probe", _BLOCK_BITS) == F.shiftright("word", _BLOCK_BITS - _WORD_BITS)
 
 
+def _set_bits(masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each bit that is set, and its place in that row's masks laid end to end."""
+    return np.nonzero(np.unpackbits(masks.astype("<i8").view(np.uint8).reshape(len(masks), -1), 1, bitorder="little"))
+
+
+def _distinct_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The two nodes of each pair among a tile's candidates, in order."""
+    probe_words, words = tile["probe_word"].to_numpy(), tile["word"].to_numpy()
+    words_per_block = 2 ** (_BLOCK_BITS - _WORD_BITS)
+    rows, bits = _set_bits(tile["probe_mask"].to_numpy())
+    probes = (probe_words[rows] % words_per_block << _WORD_BITS) + bits
+    wanted = np.zeros((2**_BLOCK_BITS, words_per_block), np.int64)
+    np.bitwise_or.at(wanted, (probes, words[rows] % words_per_block), tile["mask"].to_numpy()[rows])
+    return tuple((tile[block][0].as_py() << _BLOCK_BITS) + places for block, places in zip(_TILE, _set_bits(wanted)))
+
+
 def _link_trees(
     sets: Sets, trees: np.ndarray, probes: np.ndarray, partners: np.ndarray, threshold: Fraction
 ) -> np.ndarray:
@@ -70,12 +87,10 @@ def verified_links(
     above, below = threshold.as_integer_ratio()
 
     def verify(masks: pa.Table, members: pa.Table) -> pa.Table:
-        masks, members = masks.sort_by([("probe", "ascending"), ("word", "ascending")]), members.sort_by("node")
+        members = members.sort_by("node")
         nodes, labels = members["node"].to_numpy(), members["label"].to_numpy()
         sets = exact_sets(members["text"].combine_chunks(), width)
-        rows, bits = np.nonzero(masks["mask"].to_numpy()[:, None] >> np.arange(2**_WORD_BITS) & 1)
-        probes = np.searchsorted(nodes, masks["probe"].to_numpy())[rows]
-        partners = np.searchsorted(nodes, (masks["word"].to_numpy()[rows] << _WORD_BITS) + bits)
+        probes, partners = np.searchsorted(nodes, _distinct_pairs(masks))
 
         own, other = sets.sizes[probes], sets.sizes[partners]
         possible = below * np.minimum(own, other) >= above * np.maximum(own, other)
@@ -85,27 +100,21 @@ def verified_links(
         joined, places = np.unique(labels, return_index=True)
         return pa.table({"a": trees[places], "b": joined}).filter(trees[places] != joined)
 
-    itself = F.when(word_of("probe") == F.col("word"), bit_at(F.col("probe"))).otherwise(0)
-    tile = ["probe_block", "word_block"]
+    blocks = (F.shiftright(word, _BLOCK_BITS - _WORD_BITS) for word in ("probe_word", "word"))
     masks = (
-        candidates.groupBy("probe", "word")
-        .agg(F.bit_or("mask").bitwiseAND(F.bitwise_not(itself)).alias("mask"))
-        .where("mask != 0")
-        .withColumn("probe_block", F.shiftright("probe", _BLOCK_BITS))
-        .withColumn("word_block", F.shiftright("word", _BLOCK_BITS - _WORD_BITS))
-    )
-    sides = F.array(
-        F.struct("word", "mask"), F.struct(word_of("probe").alias("word"), bit_at(F.col("probe")).alias("mask"))
+        candidates.groupBy("probe_word", "probe_mask", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+        .where("probe_word != word OR bit_count(probe_mask | mask) > 1")
+        .withColumns(dict(zip(_TILE, blocks)))
     )
     first = F.shiftleft("word", _WORD_BITS)
-    held = F.filter(
-        F.sequence(first, first + 2**_WORD_BITS - 1), lambda node: bit_at(node).bitwiseAND(F.col("mask")) != 0
-    )
+    in_word = F.sequence(first, first + 2**_WORD_BITS - 1)
+    held = F.filter(in_word, lambda node: bit_at(node).bitwiseAND(F.col("mask")) != 0)
     members = (
-        masks.select(*tile, F.inline(sides))
-        .groupBy(*tile, "word")
+        masks.selectExpr(*_TILE, "stack(2, probe_word, probe_mask, word, mask) AS (word, mask)")
+        .groupBy(*_TILE, "word")
         .agg(F.bit_or("mask").alias("mask"))
-        .select(*(F.col(block).alias(block) for block in tile), F.explode(held).alias("node"))
+        .select(*(F.col(block).alias(block) for block in _TILE), F.explode(held).alias("node"))
         .join(texts.select("node", "label", "text"), "node")
     )
-    return masks.groupBy(*tile).cogroup(members.groupBy(*tile)).applyInArrow(verify, "a long, b long")
+    return masks.groupBy(*_TILE).cogroup(members.groupBy(*_TILE)).applyInArrow(verify, "a long, b long")

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from buyerlens.llm import jaccard_join
+from buyerlens.llm import components, jaccard_join
 from buyerlens.llm.components import component_labels
 from buyerlens.llm.jaccard_join import drop_near_duplicates, similar_groups
 from buyerlens.llm.queries import near_duplicate_groups
@@ -66,7 +66,7 @@ def test_a_large_group_of_near_copies_needs_no_quadratic_candidates(spark, monke
     candidates, verify = [], jaccard_join.verified_links
 
     def counting(masks, *arguments, **options):
-        candidates.append(masks.select("probe", "word").distinct().count())
+        candidates.append(masks.selectExpr("coalesce(sum(bit_count(probe_mask)), 0)").first()[0])
         return verify(masks, *arguments, **options)
 
     monkeypatch.setattr(jaccard_join, "verified_links", counting)
@@ -81,9 +81,11 @@ def test_a_large_group_of_near_copies_needs_no_quadratic_candidates(spark, monke
     assert sum(candidates) < 10 * copies
 
 
-def test_long_chains_are_connected(spark):
+def test_long_chains_are_connected(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", 20)
     nodes = random.Random(0).sample(range(10**6), 300)
     edges = [pair for chain in (nodes[:200], nodes[200:]) for pair in itertools.pairwise(chain)]
+    edges.sort()
     with workspace(spark, "test") as store:
         labels = dict(
             component_labels(local_table(spark, edges, "a long, b long"), store).select("node", "label").collect()

@@ -55,7 +55,7 @@ def write_results(segmented: DataFrame, optimal_k: int | None, silhouette: float
 
 def load_results(spark: SparkSession, folder: str) -> Results:
     """The current result set of a folder. No type is guessed: the clients' come from the Parquet files."""
-    path = published_path(spark, folder, SEGMENTED, SEGMENTED_PARQUET, SUMMARY, METRICS)
+    path = published_path(spark, folder, SEGMENTED, SUMMARY, METRICS, SEGMENTED_PARQUET)
     segmented = spark.read.parquet(f"{path}/{SEGMENTED_PARQUET}")
     return Results(
         segmented,

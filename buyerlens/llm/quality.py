@@ -141,8 +141,8 @@ def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, floa
     return tuple(line) if line[0] > 0 else prior
 
 
-def _class_counts(examples: DataFrame) -> np.ndarray:
-    """In how many examples of each class each feature occurs."""
+def _class_counts(examples: DataFrame) -> DataFrame:
+    """For each ``cell``, which is a class and a feature, the ``count`` of the examples that have both."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 * _FEATURES, np.int64)
@@ -153,19 +153,36 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
         yield pa.record_batch({"cell": cells, "count": totals[cells]})
 
     partial = examples.select("label", "features").mapInArrow(count, "cell long, count long")
-    cells, sums = partial.groupBy("cell").sum("count").toArrow().columns
-    return np.bincount(cells.to_numpy(), sums.to_numpy(), 2 * _FEATURES).reshape(2, _FEATURES)
+    return partial.groupBy("cell").agg(F.sum("count").alias("count"))
 
 
-def _sample(examples: DataFrame, max_rows: int, max_features: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The examples with the smallest draws that stay within both bounds. Sizes are fetched before features."""
+def _sample(examples: DataFrame, max_rows: int, max_features: int) -> DataFrame:
+    """The examples with the smallest draws that stay within both bounds."""
     fitting = examples.where(F.col("size") <= max_features)
     sizes = fitting.select("draw", "size").orderBy("draw").limit(max_rows).toArrow()
     draws = sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() <= max_features]
-    if not len(draws):
-        return [], np.zeros(0, int)
-    drawn = fitting.where(F.col("draw") <= int(draws[-1])).toArrow().sort_by("draw")
-    return list(drawn["features"].to_numpy()), drawn["label"].to_numpy()
+    return fitting.where(F.col("draw") <= int(draws[-1])) if len(draws) else fitting.limit(0)
+
+
+def _calibrated_fit(rows: list[np.ndarray], labels: np.ndarray, counts: np.ndarray, cost: float) -> QualityModel:
+    slope, intercept = _platt_scaling(_held_out_margins(rows, labels, counts, cost), labels)
+    model = fit_hinge(rows, labels, log_count_ratios(counts), cost)
+    return QualityModel(model.ratios, slope * model.weights, slope * model.bias + intercept)
+
+
+def _fitted(sample: DataFrame, counts: DataFrame, cost: float) -> QualityModel:
+    """Both tables are bounded, so one task fits the model, and only the model leaves the executors."""
+
+    def fit(drawn: pa.Table, cells: pa.Table) -> pa.Table:
+        drawn = drawn.sort_by("draw")
+        by_class = np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), 2 * _FEATURES).reshape(2, -1)
+        model = _calibrated_fit(list(drawn["features"].to_numpy()), drawn["label"].to_numpy(), by_class, cost)
+        return pa.table({"model": [np.hstack(model).tobytes()]})
+
+    drawn, cells = (table.withColumn("all", F.lit(0)).groupBy("all") for table in (sample, counts))
+    fitted = drawn.cogroup(cells).applyInArrow(fit, "model binary").toArrow()["model"].to_pylist()
+    values = np.frombuffer(fitted[0]) if fitted else np.zeros(2 * _FEATURES + 1)
+    return QualityModel(values[:_FEATURES], values[_FEATURES:-1], values[-1])
 
 
 def _examples(texts: DataFrame, marks: DataFrame, store: Store) -> DataFrame:
@@ -205,12 +222,7 @@ def train_quality_model(
     marks = marks.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
     with workspace(docs.sparkSession, "examples") as store:
         examples = _examples(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), marks, store)
-        counts = _class_counts(examples)
-        rows, classes = _sample(examples, sample_rows, sample_features)
-
-    slope, intercept = _platt_scaling(_held_out_margins(rows, classes, counts, cost), classes)
-    model = fit_hinge(rows, classes, log_count_ratios(counts), cost)
-    return QualityModel(model.ratios, slope * model.weights, slope * model.bias + intercept)
+        return _fitted(_sample(examples, sample_rows, sample_features), _class_counts(examples), cost)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:

@@ -49,22 +49,22 @@ def _connect(salt: int, most: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def component_labels(edges: DataFrame, store: Store) -> DataFrame:
     """For each ``node`` of the stored integer edges ``(a, b)``, a ``label``: one node that stands for its component.
 
-    Each round puts the nodes in a fresh random order, and maps each to the first that any one bounded portion of the
+    Each step puts the nodes in a fresh random order, and maps each to the first that any one bounded portion of the
     edges connects it with. That leaves a fixed share fewer nodes on average, whatever the graph's shape, and never more
     edges. A node of high degree meets its neighbours only in a partial aggregate and in joins that Spark can split.
     """
-    rounds = []
+    steps = []
     while count := edges.count():
-        connect = partial(_connect, len(rounds), EDGES_AT_ONCE)
+        connect = partial(_connect, len(steps), EDGES_AT_ONCE)
         roots = edges.coalesce(ceil(count / EDGES_AT_ONCE)).mapInArrow(connect, "node long, label long, place long")
         labels = store(roots.groupBy("node").agg(F.min_by("label", "place").alias("label")))
-        rounds.append(labels)
+        steps.append(labels)
         edges = relabelled(relabelled(edges, labels, "a", "a"), labels, "b", "b").where("a != b")
         edges = store(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    if not rounds:
+    if not steps:
         return edges.toDF("node", "label")
-    labels = rounds.pop()
-    for earlier in reversed(rounds):
+    labels = steps.pop()
+    for earlier in reversed(steps):
         labels = relabelled(earlier, labels, "label", "label")
-    return store(labels) if rounds else labels
+    return store(labels) if steps else labels

@@ -1,6 +1,6 @@
 """Cross-polytope hashing for inner products (Andoni and others, 2015).
 
-A unit vector is rotated by three rounds of random signs and a Hadamard transform, and hashed to the nearest signed
+A unit vector is rotated by random signs and a Hadamard transform, three times over, and hashed to the nearest signed
 axis. Indexed vectors are first divided by the largest norm and filled up to unit length in one more coordinate, where
 queries have 0, so that the largest inner product is the smallest angle (Neyshabur and Srebro, 2015).
 """
@@ -43,9 +43,9 @@ class CrossPolytopes:
     def _nearness(self, columns: np.ndarray, table: int) -> list[np.ndarray]:
         """For each polytope of a table, how near each vector is to each signed axis."""
         nearness = []
-        for rounds, axes in zip(self.signs[table], self.axes):
+        for flips, axes in zip(self.signs[table], self.axes):
             rotated = columns
-            for signs in rounds:
+            for signs in flips:
                 rotated = hadamard(rotated * signs)
             nearness.append(np.vstack([rotated[:axes], -rotated[:axes]]).T)
         return nearness

@@ -1,6 +1,6 @@
 """A suffix array over many symbol sequences, and its longest-common-prefix intervals, in DataFrame operations only.
 
-A suffix is the row ``(doc, line)``, and ``remaining`` counts its symbols. Both steps take a number of rounds that is
+A suffix is the row ``(doc, line)``, and ``remaining`` counts its symbols. Both steps take a number of passes that is
 logarithmic in the longest repeat. Equal prefixes are counted before they are sorted or compared, so a prefix that
 starts a third of all suffixes never gathers them in one task.
 """

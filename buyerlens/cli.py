@@ -98,7 +98,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> str:
     """Assign the clients of a source folder to the published segments, by their purchases there and in the history."""
     clients, listings = _feeds(spark, options)
     history = [read_listings(spark, folder, not options.single_line_csv) for folder in options.history]
-    scores = score_delivery(clients, all_purchases(*history, listings), options.results, options.output)
+    purchases = all_purchases(*history, listings)
+    scores = score_delivery(clients, purchases, options.results, options.output, options.date_forms)
     caveat = "" if history else "; without --history, only the purchases in the source were counted"
     return f"{scores.count()} scored clients published in {options.output}{caveat}"
 
@@ -195,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     job("panels", _panels, results, output, views)
     job("recommend", _recommend, feeds, results, output)
 
-    scoring = job("score", _score, feeds, results, output)
+    scoring = job("score", _score, feeds, results, output, dates)
     scoring.add_argument("--history", nargs="+", default=[], help="earlier source folders, whose purchases count too")
 
     adopting = job("adopt-labels", _adopt_labels, feeds, results)

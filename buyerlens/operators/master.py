@@ -71,10 +71,13 @@ def join_purchases(clients: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def delivered_rows(raw_clients: DataFrame, raw_listings: DataFrame) -> DataFrame:
+def delivered_rows(
+    raw_clients: DataFrame, raw_listings: DataFrame, date_forms: Sequence[str] = DEFAULT_DATE_FORMS
+) -> DataFrame:
     """Master rows, with their gaps unfilled, for a delivery of clients. The listings may be the whole history."""
     buyers = client_cells(raw_clients).selectExpr("client_id AS client_ref")
-    return join_purchases(first_clients(raw_clients), purchase_totals(prefiltered(listing_feed(raw_listings), buyers)))
+    totals = purchase_totals(prefiltered(listing_feed(raw_listings), buyers))
+    return join_purchases(first_clients(raw_clients, date_forms=date_forms), totals)
 
 
 def fill_gaps(rows: DataFrame, fills: Fills) -> DataFrame:

@@ -32,6 +32,7 @@ _MIN_FIRST_BLOCKS = 4
 # A cluster visits the blocks that may hold a partner at up to this multiple of the cost of the best in its own. Any
 # multiple above 1 gives the exact tree; a larger one lets more merges follow each other within one iteration.
 _SEARCHED_MULTIPLE = 2
+_TASKS_PER_BLOCK = 8
 
 _MERGES_SCHEMA = "left_leader bigint, right_leader bigint, left_size bigint, right_size bigint, cost double"
 _CLUSTERS_SCHEMA = f"leader bigint, size bigint, features {VECTOR_TYPE}, zone int, reach double, wanted bigint"
@@ -136,8 +137,8 @@ def _merges_of_distinct(clusters: DataFrame, centres: Block, block_rows: int) ->
     """Iterate until one cluster is left, and return each iteration's merges."""
     merges = []
     while True:
-        survey = clusters.groupBy("zone").agg(F.count("*"), F.max("reach"), F.min("size")).toArrow().sort_by("zone")
-        used, counts, radii, least_sizes = (column.to_numpy() for column in survey.columns)
+        in_use = clusters.groupBy("zone").agg(F.count("*"), F.max("reach"), F.min("size")).toArrow().sort_by("zone")
+        used, counts, radii, least_sizes = (column.to_numpy() for column in in_use.columns)
         if (count := counts.sum()) <= 1:
             return merges
         blocks = max(ceil(count / block_rows), 1 if merges else _MIN_FIRST_BLOCKS)
@@ -182,11 +183,12 @@ def _with_rivals(routed: DataFrame, block_rows: int, blocks: int) -> DataFrame:
         *columns, "pmod(hash(leader), sittings) AS sitting", "true AS guest"
     )
     hosts = routed.join(sittings, "block").selectExpr(*columns, "explode(sequence(0, sittings - 1))", "false")
-    tasks = min(blocks**2, max(2 * routed.sparkSession.sparkContext.defaultParallelism, blocks))
+    tasks = blocks * min(blocks - 1, _TASKS_PER_BLOCK)
     rivals = (
         guests.union(hosts)
-        .repartition(tasks, "block", "sitting")
-        .groupBy("block", "sitting")
+        .withColumn("task", F.expr(f"int((sitting * {blocks} + block) % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "block", "sitting")
         .applyInArrow(_rivals_of_guests, "leader bigint, rival_cost double, rival bigint, rival_zone int")
         .groupBy("leader")
         .agg(F.min(F.struct("rival_cost", "rival", "rival_zone")).alias("best"))

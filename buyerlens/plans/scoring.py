@@ -1,9 +1,11 @@
 """Assigning newly delivered clients to the existing segments, without retraining."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from buyerlens.functions.parsing import DEFAULT_DATE_FORMS
 from buyerlens.operators.listings import listing_feed
 from buyerlens.operators.master import delivered_rows
 from buyerlens.plans.results import load_model
@@ -20,11 +22,17 @@ def all_purchases(*listing_feeds: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (listing_feed(feed).selectExpr(*cells) for feed in listing_feeds))
 
 
-def score_delivery(raw_clients: DataFrame, raw_listings: DataFrame, model_folder: str, folder: str) -> DataFrame:
+def score_delivery(
+    raw_clients: DataFrame,
+    raw_listings: DataFrame,
+    model_folder: str,
+    folder: str,
+    date_forms: Sequence[str] = DEFAULT_DATE_FORMS,
+) -> DataFrame:
     """Score each client's first row with a saved model, and publish the scores.
 
     ``raw_listings`` must hold all purchases of these clients, earlier ones included.
     """
     model = load_model(raw_clients.sparkSession, model_folder)
-    scored = model.score(delivered_rows(raw_clients, raw_listings))
+    scored = model.score(delivered_rows(raw_clients, raw_listings, date_forms))
     return publish(scored.select(*SCORE_COLUMNS), folder, SCORES)

@@ -153,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("--source", required=True, help=_SOURCE_HELP)
     feeds.add_argument(
-        "--single-line-csv", action="store_true", help="no CSV field holds a line break, so large files can be split"
+        "--single-line-csv", action="store_true", help="no CSV field holds a line break; skips the scan for one"
     )
     results = argparse.ArgumentParser(add_help=False)
     results.add_argument("--results", required=True, help="folder of the published training results")

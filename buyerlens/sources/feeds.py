@@ -15,6 +15,8 @@ CLIENT_SOURCES = ("buyers_raw.parquet", "clients.parquet", "clients.csv")
 LISTING_SOURCES = ("listings_raw.parquet", "properties.parquet", "properties.csv")
 
 _WORTH_SPREADING_BYTES = 2**20
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A\x{{FEFF}}?+(?!\s++\z){_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
 class MissingSourceError(FileNotFoundError):
@@ -54,15 +56,26 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return concurrently(spark, (partial(read_table, spark, folder, name) for name in names))
 
 
+def _proves_splittable(spark: SparkSession, path: str) -> bool:
+    """Whether CSV files are worth splitting and hold one record per line, which a split scan of their lines can
+    tell."""
+    if files.size(spark, path) <= _WORTH_SPREADING_BYTES:
+        return False
+    return spark.read.text(path).agg(F.every(F.col("value").rlike(_WHOLE_RECORD))).first()[0] is True
+
+
 def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = True, ordered: bool = True) -> DataFrame:
     """CSV files of one layout and any size as a text table, with each file's time as ``received_at``.
 
-    If ``ordered``, a sort adds ``row_ord``: by path, then by place in the file. Pass ``multi_line=False`` if no quoted
-    field holds a line break, so that Spark can split a large file. For files of differing layouts, see ``csv_files``.
+    If ``ordered``, a sort adds ``row_ord``: by path, then by place in the file. Spark can only split a file in which
+    no quoted field holds a line break. Large files are scanned for one first, unless ``multi_line=False`` vouches that
+    there is none. For files of differing layouts, see ``csv_files``.
     """
+    require_source(spark, path)
+    multi_line = multi_line and not _proves_splittable(spark, path)
     # A file whose header differs from the first one's fails the job instead of being misread.
     options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    records = spark.read.options(**options).csv(require_source(spark, path))
+    records = spark.read.options(**options).csv(path)
     arrival = {"received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
     if not ordered:
         return _spread(records.withColumns(arrival), path)

@@ -4,8 +4,11 @@ import csv
 import io
 import random
 
+import pytest
+
 from buyerlens.functions.text import NULL_TOKENS
 from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS, REQUIRED_LISTING_COLUMNS
+from buyerlens.sources import feeds
 from buyerlens.sources.csv_files import Intake, check_headers, read_csv_folders, split_files
 from buyerlens.sources.feeds import read_csv_feed
 from tests import builders
@@ -100,3 +103,17 @@ def test_large_files_keep_their_order_when_split(spark, tmp_path, spark_setting)
         (tmp_path / name).write_text("number\n" + "\n".join(map(str, numbers)))
     feed = read_csv_feed(spark, str(tmp_path), multi_line=False)
     assert_rows(feed.select("row_ord", "number"), [(number, str(number)) for number in range(1, 4000)])
+
+
+@pytest.mark.parametrize("note", ['say "hi", twice', 'two\n"lines",\nand more'])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, spark_setting, monkeypatch, note):
+    spark_setting("spark.sql.files.maxPartitionBytes", "2000")
+    monkeypatch.setattr(feeds, "_WORTH_SPREADING_BYTES", 100)
+    monkeypatch.setattr(feeds, "_spread", lambda table, _: table)
+    rows = [(str(number), note if number == 300 else "plain") for number in range(500)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("number", "note"), *rows])
+    feed = read_csv_feed(spark, str(tmp_path), ordered=False).drop("received_at")
+
+    assert_rows(feed, rows)
+    assert (feed.rdd.getNumPartitions() == 1) == ("\n" in note)

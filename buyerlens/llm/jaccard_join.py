@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from buyerlens.llm.arrays import list_array, offsets_of, over_texts, owners_of, portions, struct_array, whole_text
 from buyerlens.llm.components import component_labels, relabelled
 from buyerlens.llm.shingles import Partitioning, hashed_sets
-from buyerlens.llm.tables import document_identity, in_order, join_on, spare_name, with_fields, with_lookup
+from buyerlens.llm.tables import document_identity, join_on, spare_name, with_fields, with_lookup
 from buyerlens.llm.verification import in_own_block, spaced_out, verified_links, word_of
 from buyerlens.support.bounded import bit_at, prefiltered
+from buyerlens.support.ranking import numbered
 from buyerlens.support.scratch import Store, materialize, workspace
 
 SHINGLE_WORDS = 5
@@ -89,7 +90,7 @@ def _contested(members: DataFrame, private: DataFrame) -> DataFrame:
     """The distinct sets that may have a partner, with one ``doc`` that holds each and the placements in question.
 
     They are numbered so that similar sets, which mostly share their smallest token, are neighbours, the most typical
-    first.
+    first. The numbers have no gaps, so that blocks are full however many partitions there are.
     """
     placed = members.select(*_SET, "doc", "size", "smallest", F.explode("placements").alias("placement"))
     placed = placed.groupBy(*_SET, "size", "smallest", "placement").agg(F.min("doc").alias("doc"))
@@ -101,9 +102,10 @@ def _contested(members: DataFrame, private: DataFrame) -> DataFrame:
         .groupBy(*_SET, "doc", "size", "smallest")
         .agg(F.collect_list("placement").alias("placements"), F.max("private").alias("private"))
     )
-    numbered = in_order(contested, [F.length(F.bin("size")), "smallest", "private", *_SET], "number")
+    order = [F.length(F.bin("size")), "smallest", "private", *_SET]
+    in_a_row = numbered(contested.withColumn("all", F.lit(0)), "all", order, "number")
     node = spaced_out(F.col("number"), F.col("size")).alias("node")
-    return numbered.select(node, *_SET, "doc", "size", "placements")
+    return in_a_row.select(node, *_SET, "doc", "size", "placements")
 
 
 def _largest_partners(sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -86,11 +86,17 @@ def _private_segments(texts: DataFrame, width: int, partitioning: Partitioning)
     )
 
 
+def _with_nodes(sets: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Give each set a ``node``, by size band and then in order. Blocks are full however many partitions there are."""
+    in_a_row = numbered(sets.withColumn("all", F.lit(0)), "all", [F.length(F.bin("size")), *order], "number")
+    return in_a_row.withColumn("node", spaced_out(F.col("number"), F.col("size")))
+
+
 def _contested(members: DataFrame, private: DataFrame) -> DataFrame:
     """The distinct sets that may have a partner, with one ``doc`` that holds each and the placements in question.
 
     They are numbered so that similar sets, which mostly share their smallest token, are neighbours, the most typical
-    first. The numbers have no gaps, so that blocks are full however many partitions there are.
+    first.
     """
     placed = members.select(*_SET, "doc", "size", "smallest", F.explode("placements").alias("placement"))
     placed = placed.groupBy(*_SET, "size", "smallest", "placement").agg(F.min("doc").alias("doc"))
@@ -102,10 +108,7 @@ def _contested(members: DataFrame, private: DataFrame) -> DataFrame:
         .groupBy(*_SET, "doc", "size", "smallest")
         .agg(F.collect_list("placement").alias("placements"), F.max("private").alias("private"))
     )
-    order = [F.length(F.bin("size")), "smallest", "private", *_SET]
-    in_a_row = numbered(contested.withColumn("all", F.lit(0)), "all", order, "number")
-    node = spaced_out(F.col("number"), F.col("size")).alias("node")
-    return in_a_row.select(node, *_SET, "doc", "size", "placements")
+    return _with_nodes(contested, ["smallest", "private", *_SET]).select("node", *_SET, "doc", "size", "placements")
 
 
 def _largest_partners(sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -221,18 +224,32 @@ def _first_candidates(lookups: DataFrame) -> DataFrame:
     return wanted.withColumns({"probe_word": word_of("probe"), "probe_mask": bit_at(F.col("probe"))})
 
 
-def _remaining_candidates(lookups: DataFrame, postings: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
-    """The candidates of the unfinished lists, but for the pairs within the ``main`` component of their probes."""
-    lookups = lookups.where(F.col("goes_on") | ~in_own_block()).select("probe", *_LIST)
-    lookups = relabelled(lookups, labels, "probe", "label")
+def _unfinished_lists(lookups: DataFrame, postings: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
+    """The probes and members of the lists that are not done, with the ``main`` component among each list's probes."""
+    lookups = lookups.where(F.col("goes_on") | ~in_own_block()).selectExpr("probe AS node", *_LIST, "true AS probes")
+    lookups = relabelled(lookups, labels, "node", "label")
     votes = lookups.groupBy(*_LIST, "label").count()
     mains = store(votes.groupBy(*_LIST).agg(F.max_by("label", "count").alias("main")))
+    members = relabelled(postings.join(mains, _LIST), labels, "node", "label").withColumn("probes", F.lit(False))
+    return store(lookups.join(mains, _LIST).unionByName(members))
+
+
+def _remaining_candidates(lists: DataFrame, sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The candidates of the unfinished lists but for the pairs within their main component, and the texts for them.
+
+    The nodes are numbered anew, with each main component and its near misses side by side, so that few blocks meet.
+    """
+    active = lists.groupBy("node", "label").agg(F.mode("main", deterministic=True).alias("main"))
+    active = active.join(sets.select("node", "size"), "node").withColumnRenamed("node", "old")
+    nodes = store(_with_nodes(active, ["main", F.col("label") == F.col("main"), "old"]).select("old", "node", "label"))
+    lists = lists.withColumnRenamed("node", "old").join(nodes.drop("label"), "old")
 
-    listed = relabelled(postings.join(mains, _LIST), labels, "node", "label")
-    words = _packed(listed.withColumn("in_main", F.expr("label = main")), *_LIST, "in_main")
-    sides = "explode(if(label = main, array(false), array(false, true))) AS in_main"
-    probes = _packed(lookups.join(mains, _LIST).selectExpr("probe AS node", *_LIST, sides), *_LIST, "in_main")
-    return probes.withColumnsRenamed({"word": "probe_word", "mask": "probe_mask"}).join(words, [*_LIST, "in_main"])
+    key = [*_LIST, "in_main"]
+    members = _packed(lists.where("NOT probes").withColumn("in_main", F.expr("label = main")), *key)
+    sides = F.expr("explode(if(label = main, array(false), array(false, true)))")
+    probes = _packed(lists.where("probes").withColumn("in_main", sides), *key)
+    candidates = probes.withColumnsRenamed({"word": "probe_word", "mask": "probe_mask"}).join(members, key)
+    return candidates, sets.withColumnRenamed("node", "old").join(nodes, "old")
 
 
 def _grouped(docs: DataFrame, width: int, threshold: float, key: str, text: str) -> DataFrame:
@@ -255,8 +272,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float, key: str, text: str)
         links = verified_links(candidates, sets.withColumn("label", F.col("node")), width, ratio, both_ways=True)
         labels = component_labels(store(links), store)
 
-        candidates = _remaining_candidates(lookups, postings, labels, store)
-        links = verified_links(candidates, relabelled(sets, labels, "node", "label"), width, ratio, both_ways=False)
+        candidates, active = _remaining_candidates(_unfinished_lists(lookups, postings, labels, store), sets, store)
+        links = verified_links(candidates, active, width, ratio, both_ways=False)
         merged = component_labels(store(links), store)
 
         groups = relabelled(relabelled(nodes, labels, "node", "label"), merged, "label", "label").select(*_SET, "label")

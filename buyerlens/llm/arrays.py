@@ -36,6 +36,8 @@ def over_texts(
     """The column that ``kernel(texts, *others)`` computes, one portion of rows at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Python workers are reused, and would otherwise hold on to the buffers of earlier tasks.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             columns = batch.flatten()
             for rows in portions(columns[0], portion_bytes):

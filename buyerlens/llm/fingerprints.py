@@ -164,7 +164,7 @@ def copied_passages(
     ``min_chars`` code points or more. Null keys come first, and rows that repeat both key and text count once.
     """
     texts = docs.select(document_identity(key, text).alias("doc"), F.col(text).alias("text"))
-    anchors = materialize(with_fingerprints(texts, syncmers).select("doc", F.inline("anchors")), "anchors")
+    anchors = materialize(with_fingerprints(texts, syncmers).select("doc", F.inline_outer("anchors")), "anchors")
     place = F.struct("doc", "position")
     firsts = anchors.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
     matches = join_on(anchors, firsts, ["hash"]).where(place != F.col("first"))

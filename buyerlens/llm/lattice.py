@@ -37,12 +37,12 @@ class PieceTrie:
     def matches(self, data: np.ndarray, stops: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1, the starts and ids of the pieces of that length that end by their stop."""
         if self._table is None:
-            self._table = np.zeros(len(self._piece_at) * 256, np.int32)
+            self._table = np.zeros(len(self._piece_at) * 256, np.min_scalar_type(len(self._piece_at)))
             self._table[self._edges] = np.arange(1, len(self._piece_at))
         found = []
         starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int32)
         while len(starts):
-            nodes = self._table.take(nodes * 256 + data[len(found) :].take(starts))
+            nodes = self._table.take(nodes * 256 + data[len(found) :].take(starts)).astype(np.intp)
             pieces = self._piece_at.take(nodes)
             hits = np.flatnonzero(pieces >= 0)
             found.append((starts[hits], pieces[hits]))

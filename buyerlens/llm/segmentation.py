@@ -27,8 +27,6 @@ from buyerlens.llm.pieces import Vocabulary
 from buyerlens.llm.tables import with_fields
 
 _ENCODED = "segmentations array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>, round_trip boolean"
-# Larger portions share more words, and so more of their lattice.
-_PORTION_BYTES = 2**21
 
 
 def _words_of(spaced: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -102,7 +100,7 @@ def sample_segmentations(
         )
 
     row_seed, count = F.xxhash64(key, F.lit(seed)), F.greatest(F.lit(samples), F.lit(1))
-    return with_fields(docs, over_texts(encode, _ENCODED, text, row_seed, count, portion_bytes=_PORTION_BYTES))
+    return with_fields(docs, over_texts(encode, _ENCODED, text, row_seed, count))
 
 
 def segment_repeats_apart(
@@ -118,9 +116,10 @@ def segment_repeats_apart(
         {"lot": F.struct("key", "before"), "repeats": F.least(F.col("repeats") - F.col("before"), F.lit(64))}
     )
     encoded = sample_segmentations(lots, vocabulary, F.col("repeats"), alpha, seed, key="lot")
+    # For an inner explode, Spark would add a filter that runs the encoder a second time.
     each = encoded.select(
         "key", "before", "repeats", "round_trip", F.size("segmentations").alias("found"), "segmentations"
-    ).select("*", F.posexplode("segmentations").alias("place", "sample"))
+    ).select("*", F.posexplode_outer("segmentations").alias("place", "sample"))
     repeats = F.sequence(F.expr("before + place + 1"), F.expr("before + repeats"), F.col("found").cast("long"))
     return each.select(F.col("key").alias(key), F.explode(repeats).alias("repeat"), "sample.*", "round_trip")
 

@@ -83,7 +83,9 @@ def test_a_row_depends_on_its_key_and_not_on_its_neighbours(spark, vocabulary):
 
 def test_repeats_are_segmented_apart(spark, vocabulary):
     rows = [(1, prose(50, 1))] * 3 + [(2, "")] * 2 + [(None, None)] + [(3, prose(50, 2))] * 70
-    found = segment_repeats_apart(documents(spark, rows), vocabulary).collect()
+    encoded = segment_repeats_apart(documents(spark, rows), vocabulary)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    found = encoded.collect()
 
     assert Counter(row.doc_id for row in found) == {1: 3, 2: 2, None: 1, 3: 70}
     assert sorted(row.repeat for row in found if row.doc_id == 3) == list(range(1, 71))

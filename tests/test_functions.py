@@ -136,7 +136,9 @@ def test_a_block_keeps_only_the_positions_in_use():
 
     assert block.matrix.shape == (3, 2)
     assert np.array_equal(block.widened(1000), vectors)
-    assert np.allclose(squared_distances(*block.aligned_with(centres)), brute_force.distances(centres, vectors) ** 2)
+    assert np.allclose(
+        squared_distances(*block.aligned_with(Block.of(centres))), brute_force.distances(centres, vectors) ** 2
+    )
 
 
 def test_equal_vectors_are_exactly_no_distance_apart():

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from buyerlens.llm.arrays import list_array, offsets_of, over_texts, owners_of, portions, struct_array, whole_text
 from buyerlens.llm.components import component_labels, relabelled
 from buyerlens.llm.shingles import Partitioning, hashed_sets
-from buyerlens.llm.tables import document_identity, join_on, spare_name, with_fields, with_lookup
+from buyerlens.llm.tables import document_identity, join_on, spare_name, with_fields
 from buyerlens.llm.verification import in_own_block, spaced_out, verified_links, word_of
 from buyerlens.support.bounded import bit_at, prefiltered
 from buyerlens.support.ranking import numbered
@@ -303,10 +303,16 @@ def similar_groups(
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep one row of each component of ``similar_groups``: that with the smallest key, null first."""
-    firsts = _grouped(docs, width, threshold, key, text).where("doc = first").select("doc").distinct()
-    kept, copy = spare_name(docs, "kept"), spare_name(docs, "copy")
-    rows = with_lookup(docs, document_identity(key, text), firsts, lambda found: {kept: found["doc"]})
+    """Keep one row of each component of ``similar_groups``: that with the smallest key, null first.
+
+    The texts are shuffled once. Each task first cuts the rows that repeat both key and text down to one, so that they
+    make no hot key, and the join then uses the same partitioning.
+    """
+    identity, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
+    firsts = _grouped(docs, width, threshold, key, text).where("doc = first").select(F.col("doc").alias(identity))
     other_columns = F.to_json(F.struct(*(docs[name] for name in docs.columns if name != text)))
-    number = F.row_number().over(Window.partitionBy(kept).orderBy(other_columns))
-    return rows.where(F.col(kept).isNotNull()).withColumn(copy, number).where(F.col(copy) == 1).drop(kept, copy)
+    number = F.row_number().over(Window.partitionBy(identity).orderBy(other_columns))
+    # Stored fields are nullable. If the join had to make this cast, it would shuffle again.
+    rows = docs.withColumn(identity, document_identity(key, text).cast(firsts.schema[identity].dataType))
+    rows = rows.withColumn(copy, number).where(F.col(copy) == 1)
+    return rows.join(firsts.distinct().hint("shuffle_hash"), identity, "semi").drop(identity, copy)

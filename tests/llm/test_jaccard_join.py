@@ -81,6 +81,19 @@ def test_a_large_group_of_near_copies_needs_no_quadratic_candidates(spark, monke
     assert sum(candidates) < 10 * copies
 
 
+def test_dropping_copies_shuffles_the_texts_once_and_repeated_rows_not_at_all(spark, spark_setting):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [*((1, prose(30, 1), f"feed {number:02}") for number in range(50)), (2, prose(30, 1), "a"), (3, None, None)]
+    kept = drop_near_duplicates(documents(spark, rows[::-1], ", identity string"))
+    steps = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    cut = next(place for place, step in enumerate(steps) if "WindowGroupLimit" in step and step.endswith("Partial"))
+    scan = next(place for place, step in enumerate(steps) if "Scan" in step)
+
+    assert [place < cut for place in range(scan) if "Exchange" in steps[place]] == [True]
+    assert kept.columns == ["doc_id", "text", "identity"]
+    assert_rows(kept, [rows[0], rows[-1]])
+
+
 def test_long_chains_are_connected(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_AT_ONCE", 20)
     nodes = random.Random(0).sample(range(10**6), 300)

@@ -11,20 +11,18 @@ from buyerlens.llm.suffix_array import lcp_intervals, sort_suffixes
 from buyerlens.llm.tables import document_identity, in_order, join_on, with_lookup
 from buyerlens.support.scratch import Store, materialize, workspace
 
-# Shorter runs, such as blank lines, headings and closing brackets, recur by chance.
-MIN_CHARS = 50
-
 
 def line_suffixes(docs: DataFrame, key: str, text: str, store: Store) -> DataFrame:
     """The lines that occur more than once, each with its line id as ``symbol``.
 
     No repeat crosses a unique line, so ``remaining`` counts the lines up to the next one or the document's end.
-    ``chars`` is the line's length and ``chars_so_far`` the running total in its document.
+    ``chars`` is the line's length, or 0 if it is blank, and ``chars_so_far`` the running total in its document.
     """
     texts = docs.select(document_identity(key, text).alias("doc"), F.col(text).alias("text"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     digest = {"low": F.xxhash64("content"), "high": F.xxhash64(F.lit(1), "content")}
-    lines = store(lines.withColumns(digest | {"chars": F.length("content")}).drop("content"))
+    chars = F.when(F.col("content").rlike(r"\S"), F.length("content")).otherwise(0)
+    lines = store(lines.withColumns(digest | {"chars": chars}).drop("content"))
 
     repeated = lines.groupBy(*digest).count().where("count > 1").drop("count")
     marked = join_on(lines, in_order(repeated, list(digest), "symbol"), list(digest)).drop(*digest).distinct()
@@ -78,16 +76,19 @@ def _lines_outside(text: Column, runs: Column) -> Column:
 def delete_repeated_runs(
     docs: DataFrame,
     min_lines: int = 1,
-    min_chars: int = MIN_CHARS,
+    min_chars: int = 1,
     key: str = "doc_id",
     text: str = "text",
     runs: str = "deleted_runs",
 ) -> DataFrame:
-    """Delete from each text every run of lines that starts earlier in the corpus too, if the run is long enough.
+    """Delete from each text every run of lines that starts earlier in the corpus too and holds a word, however short.
+
+    A word is anything but white space, so only runs of nothing but blank lines stay, which part paragraphs. A caller
+    may ask instead for runs of ``min_lines`` lines with ``min_chars`` characters in all, line feeds and blank lines not
+    counted; ``min_chars=0`` deletes blank runs too.
 
-    Long enough means ``min_lines`` lines with ``min_chars`` characters in all, line feeds not counted. The first
-    occurrence of every line stays. The column ``runs`` gets the maximal runs as ``first_line`` (from 0), ``lines``, and
-    the ``source_key`` and ``source_line`` of their first occurrence.
+    The first occurrence of every line stays. The column ``runs`` gets the maximal runs as ``first_line`` (from 0),
+    ``lines``, and the ``source_key`` and ``source_line`` of their first occurrence.
 
     A text that loses all its lines becomes empty. Null and empty texts stay as they are, and rows that repeat both key
     and text get the same result.

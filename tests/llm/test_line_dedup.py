@@ -66,7 +66,17 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     cleaned = delete_repeated_runs(documents(spark, [*rows, (300, "Yes.")]))
 
     assert "Python" not in cleaned._jdf.queryExecution().executedPlan().toString()
-    expected = {number: prose(20, number) for number, _ in rows} | dict([rows[0], (300, "Yes.")])
+    expected = {number: prose(20, number) for number, _ in rows} | dict([rows[0], (300, "")])
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_short_repeats_are_deleted_and_paragraph_breaks_stay(spark):
+    bodies = {number: f"{prose(9, number)}\n\n{prose(9, number + 50)}\n \r\nPage {number}" for number in range(30)}
+    rows = [(number, f"Home\n{body}\n(c) 2020") for number, body in bodies.items()]
+    rare = [(30, "one\nOk\ntwo\n42"), (31, "three\nOk\nfour\n42\nfive\nthree")]
+    cleaned = delete_repeated_runs(documents(spark, [*rows, *rare]))
+
+    expected = bodies | dict([rows[0], rare[0], (31, "three\nfour\nfive")])
     assert dict(cleaned.select("doc_id", "text").collect()) == expected
 
 

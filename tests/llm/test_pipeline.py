@@ -51,6 +51,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert Counter(map(tuple, restored)) == Counter((row.doc_id, row.text or "") for row in mix)
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark, tmp_path):
+    rows = [(number, f"{prose(20, number)}\nBack to top") for number in range(20)]
+    kept = corpus_pipeline.delete_repeated_lines(spark, documents(spark, [*rows, (20, "Back to top")]), str(tmp_path))
+    assert dict(kept.collect()) == {number: prose(20, number) for number, _ in rows} | dict(rows[:1])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     documents(spark, [], MORE_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))

@@ -9,6 +9,7 @@ An n-gram is an integer of 9-bit symbols, each a byte plus 1, with the latest by
 gives its context, and dropping the highest gives the same byte in the next shorter context.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,9 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.llm.arrays import bytes_of, over_texts, portions, run_sums, struct_array, whole_text
-from buyerlens.llm.tables import join_on, with_fields
+from buyerlens.llm.tables import with_fields
+from buyerlens.support.bounded import local_table
+from buyerlens.support.ranking import numbered
 from buyerlens.support.scratch import workspace
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_ORDER = 6
 _SYMBOL_BITS = 9
@@ -66,18 +71,22 @@ class _Level(NamedTuple):
     escape_bits: np.ndarray
 
 
-def _frozen_tree(all_ngrams: np.ndarray, all_counts: np.ndarray, order: int) -> list[_Level]:
+def _frozen_tree(counted: pa.Table, order: int) -> list[_Level]:
     """Turn the counts of sorted n-grams into code lengths.
 
     After an escape, the bytes that the context has seen cannot follow. The share that they hold in the shorter context
     depends on the escaped context alone, so the gain from excluding them is folded into its escape.
+
+    ``seen`` and ``kinds`` count all the bytes, and the different ones, that followed an n-gram's context. They include
+    pruned n-grams, whose counts so go to the escape.
     """
-    tree, orders = [], _orders(all_ngrams)
+    tree, orders = [], _orders(counted["ngram"].to_numpy())
+    columns = [counted[name].to_numpy() for name in ("ngram", "count", "seen", "kinds")]
     for length in range(order + 1):
-        ngrams, counts = all_ngrams[orders == length], all_counts[orders == length]
-        contexts, context_of, kinds = np.unique(ngrams >> _SYMBOL_BITS, return_inverse=True, return_counts=True)
-        escapes = np.where(kinds < 256, kinds, 0)
-        totals = np.bincount(context_of, counts) + escapes
+        ngrams, counts, seen, kinds = (column[orders == length] for column in columns)
+        contexts, first, context_of = np.unique(ngrams >> _SYMBOL_BITS, return_index=True, return_inverse=True)
+        totals = (seen + np.where(kinds < 256, kinds, 0))[first]
+        escapes = totals - np.bincount(context_of, counts)
         excluded = np.bincount(context_of, np.exp2(-_code_lengths(tree, ngrams)))
         escape = np.divide(escapes / totals, 1 - excluded, out=np.ones(len(contexts)), where=escapes > 0)
         tree.append(_Level(ngrams, np.log2(totals[context_of] / counts), contexts, -np.log2(escape)))
@@ -136,13 +145,29 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return every_order.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
 
 
+def _pruned(counts: DataFrame, sizes: dict[str, int], room: int) -> DataFrame:
+    """The ``room`` n-grams that are most frequent in their language, in equal shares but for what is left unused."""
+    if room < len(sizes):
+        raise ValueError(f"{room} n-grams are too few for {len(sizes)} languages")
+    log.warning("The language model keeps %d of %d n-grams; raise max_ngrams to keep more", room, sum(sizes.values()))
+    shares = {}
+    for name in sorted(sizes, key=lambda name: (sizes[name], name)):
+        shares[name] = min(sizes[name], room // (len(sizes) - len(shares)))
+        room -= shares[name]
+    limits = local_table(counts.sparkSession, list(shares.items()), "lang string, share long")
+    # In a tie the shorter n-gram comes first, so none is kept without its endings.
+    ranked = numbered(counts, "lang", [F.desc("count"), "ngram"], "place")
+    return ranked.join(F.broadcast(limits), "lang").where("place <= share").drop("place", "share")
+
+
 def train_language_model(
     docs: DataFrame, order: int = 3, max_ngrams: int = 2_000_000, text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
     """Count the bytes after every context of up to ``order`` bytes, in all texts that have a language.
 
-    The model goes to every task, so it holds at most ``max_ngrams`` n-grams, in equal shares for the languages. A tree
-    that outgrows its share is pruned of its rarest n-grams, whose bytes are then coded after an escape. Null and empty
+    The model goes to every task, so it holds at most ``max_ngrams`` n-grams. Only if all languages together have more
+    are the largest trees pruned of their rarest n-grams, down to one size and just until the model fits. A warning says
+    so. Kept n-grams have the code lengths of the full counts, and pruned ones are coded after an escape. Null and empty
     texts teach nothing, and repeated rows count each time.
     """
     if not 0 <= order <= MAX_ORDER:
@@ -150,17 +175,15 @@ def train_language_model(
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
     with workspace(docs.sparkSession, "contexts") as store:
         counts = store(_count_ngrams(labelled, order))
-        share = max_ngrams // max(counts.select("lang").distinct().count(), 1)
-        # A language with n bytes has about the square root of n different counts at most, so this window is small.
-        as_frequent = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
-        histogram = counts.groupBy("lang", "count").agg(F.count("*").alias("ngrams")).withColumn("kept", as_frequent)
-        floors = histogram.where(F.col("kept") <= share).groupBy("lang").agg(F.min("count").alias("floor"))
-        kept = join_on(counts, floors, ["lang"]).where("count >= floor").drop("floor").toArrow().sort_by("ngram")
-
-    trees = {}
-    for name in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], name))
-        trees[name] = _frozen_tree(own["ngram"].to_numpy(), own["count"].to_numpy(), order)
+        sizes = dict(counts.groupBy("lang").count().collect())
+        # A context has at most 256 n-grams, so this window is small.
+        context = Window.partitionBy("lang", F.shiftright("ngram", _SYMBOL_BITS))
+        counts = counts.withColumns({"seen": F.sum("count").over(context), "kinds": F.count("*").over(context)})
+        if sum(sizes.values()) > max_ngrams:
+            counts = _pruned(counts, sizes, max_ngrams)
+        kept = counts.toArrow().sort_by("ngram")
+
+    trees = {name: _frozen_tree(kept.filter(pc.equal(kept["lang"], name)), order) for name in sorted(sizes)}
     return LanguageModel(order, trees)
 
 

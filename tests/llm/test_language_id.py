@@ -58,6 +58,22 @@ def test_a_pruned_tree_keeps_its_bound_and_is_still_a_distribution(spark):
         assert (2 ** (bits[0] - bits[1:])).sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_only_what_exceeds_the_bound_of_the_whole_model_is_pruned(spark):
+    docs = documents(spark, [(1, prose(200, 1), "large"), (2, "xy", "small")], ", lang string")
+
+    def bits_by_ngram(**options) -> dict[str, dict]:
+        trees = train_language_model(docs, **options).trees
+        return {lang: dict(pair for level in trees[lang] for pair in zip(level.ngrams, level.bits)) for lang in trees}
+
+    whole = bits_by_ngram()
+    size = sum(map(len, whole.values()))
+    assert bits_by_ngram(max_ngrams=size) == whole
+
+    pruned = bits_by_ngram(max_ngrams=size - 100)
+    assert pruned["small"] == whole["small"] and len(pruned["large"]) == len(whole["large"]) - 100
+    assert pruned["large"].items() <= whole["large"].items()
+
+
 def test_odd_rows_and_ties(spark):
     twins = [(1, prose(40, 1), "later"), (1, prose(40, 1), "earlier")]
     model = train_language_model(with_clashing_columns(documents(spark, twins, ", lang string")))

@@ -2,7 +2,7 @@
 
 Spark's CSV reader gives all files one column order and can't number records or say why it dropped one. Here a file is
 a row (file_id, feed, csv_text), and built-in expressions check its header and split it, so the work spreads over the
-files and never leaves the JVM.
+files and never leaves the JVM. A large file comes as several such rows; see ``csv_parts``.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from buyerlens.functions.text import NULL_TOKENS, cell, strip
 from buyerlens.operators.extras import EXTRAS
 from buyerlens.schema import CLIENT_COLUMNS, LISTING_COLUMNS, REQUIRED_LISTING_COLUMNS, SEGMENTED_COLUMNS, SchemaError
+from buyerlens.sources.csv_parts import FIELD, QUOTED_TEXT, RECORD, is_large, read_in_parts
 from buyerlens.sources.feeds import require_source
 from buyerlens.support.bounded import collect_if_small, lookup_table
 from buyerlens.support.ranking import numbered, running_total
@@ -25,27 +26,28 @@ RECORD_ORDER = ("file_id", "record_no")
 # What a piece of a file is, if it isn't a good record; those have their feed as their kind.
 ACCEPTED_FILE, REJECTED_FILE, OVERLONG_RECORD = "accepted_file", "rejected_file", "overlong_record"
 
-# RFC 4180. Every repetition is possessive, so that fields of any length match without backtracking.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
-_RECORD = rf"(?!\A\x{{FEFF}})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-
 _TEXT_COLUMNS = (*CLIENT_COLUMNS, *LISTING_COLUMNS)
 
 
 def _fields(record: Column) -> Column:
     """A record's fields, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
+    inner = F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _as_single_parts(whole_files: DataFrame) -> DataFrame:
+    return whole_files.withColumns({"header": F.regexp_extract("csv_text", RECORD, 0), "first_record": F.lit(0)})
+
+
 def _with_header(csv_files: DataFrame) -> DataFrame:
     """Add each file's normalised ``names``, the required ones ``missing``, and the ``reason`` if it is rejected."""
-    header = F.nullif(F.regexp_extract("csv_text", _RECORD, 0), F.lit(""))
+    if "first_record" not in csv_files.columns:
+        csv_files = _as_single_parts(csv_files)
+    header = F.nullif("header", F.lit(""))
     names = F.transform(_fields(header), lambda field: F.lower(strip(_unquoted(field))))
     cases = " ".join(f"WHEN '{feed}' THEN array{tuple(sorted(columns))}" for feed, columns in REQUIRED_NAMES.items())
     reason = """
@@ -65,7 +67,8 @@ def _with_header(csv_files: DataFrame) -> DataFrame:
 
 def check_headers(csv_files: DataFrame) -> DataFrame:
     """One row per file: its column names, the required ones it lacks, and whether each occurs exactly once."""
-    return _with_header(csv_files).selectExpr(
+    first_parts = _with_header(csv_files).where("first_record = 0")
+    return first_parts.selectExpr(
         "file_id",
         "feed",
         "array_join(names, ',') AS header_names",
@@ -84,7 +87,8 @@ def split_files(csv_files: DataFrame) -> DataFrame:
     extra_names = f"array_except(if(feed = '{CLIENTS}', names, array()), array{taken_names})"
     extra_places = f"map_from_entries(transform({extra_names}, name -> (name, int(array_position(names, name)) - 1)))"
     extra_fields = F.transform_values("extra_places", lambda _, place: F.get("fields", place))
-    split = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
+    # A byte-order mark is passed over only at the start of a file, not of a later part.
+    split = F.regexp_extract_all(F.expr(r"if(first_record = 0, csv_text, concat('\n', csv_text))"), F.lit(RECORD), 0)
     records = F.when(F.isnull("reason"), split).otherwise(F.array("csv_text"))
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in _TEXT_COLUMNS)
     kind = f"""
@@ -94,7 +98,9 @@ def split_files(csv_files: DataFrame) -> DataFrame:
         _with_header(csv_files)
         .selectExpr("*", "size(names) AS width", f"array({places}) AS places", f"{extra_places} AS extra_places")
         .select("*", F.posexplode(records).alias("record_no", "text"))
-        .withColumn("fields", F.when(F.expr("record_no > 0"), F.transform(_fields(F.col("text")), _unquoted)))
+        .withColumn("record_no", F.expr("first_record + record_no"))
+        .withColumn("is_record", F.expr("record_no > 0 AND reason IS NULL"))
+        .withColumn("fields", F.when(F.col("is_record"), F.transform(_fields(F.col("text")), _unquoted)))
         .selectExpr(
             "*",
             f"{kind} AS kind",
@@ -106,7 +112,7 @@ def split_files(csv_files: DataFrame) -> DataFrame:
             "feed",
             *(cell(name).alias(name) for name in _TEXT_COLUMNS),
             extra_fields.alias("extra_fields"),
-            F.expr("record_no > 0 AND size(fields) < width AS is_short"),
+            F.expr("is_record AND size(fields) < width AS is_short"),
             F.expr(f"if(kind = '{OVERLONG_RECORD}', 'more fields than the header', reason) AS reason"),
             F.expr(f"if(kind IN ('{OVERLONG_RECORD}', '{REJECTED_FILE}'), text, NULL) AS text"),
             "kind",
@@ -156,7 +162,10 @@ class Intake:
 
     @property
     def quarantine(self) -> DataFrame:
-        """The rejected files (record_no 0) and overlong records, with their text and the reason."""
+        """The rejected files (record_no 0) and overlong records, with their text and the reason.
+
+        A large rejected file has a row for each part of its text, under the number of the part's first record.
+        """
         set_aside = self.pieces.where(f"kind IN ('{REJECTED_FILE}', '{OVERLONG_RECORD}')")
         return set_aside.select(*RECORD_ORDER, "feed", "reason", "text")
 
@@ -172,16 +181,20 @@ class Intake:
 
 
 def read_csv_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """The files in each feed's folder as rows of file_id, feed and csv_text.
+    """The files in each feed's folder as rows of file_id, feed and csv_text, the large ones in parts.
 
     File ids follow the order of the paths. Spark passes over files of no bytes, and over hidden ones.
     """
 
     def files_of(feed: str) -> DataFrame:
         folder = require_source(spark, folders[feed])
-        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).withColumn("feed", F.lit(feed))
+        listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        return listed.withColumns({"feed": F.lit(feed), "uri": F.col("_metadata.file_path")})
 
     found = reduce(DataFrame.union, map(files_of, folders))
     paths = found.select(F.lit(0).alias("all"), "feed", "path")
     ids = lookup_table(numbered(paths, "all", ["path", "feed"], "file_id").drop("all"))
-    return found.join(ids, ["feed", "path"]).selectExpr("file_id", "feed", "string(content) AS csv_text")
+    found = found.join(ids, ["feed", "path"])
+    small = found.where(~is_large()).selectExpr("file_id", "feed", "string(content) AS csv_text")
+    parts = read_in_parts(found.where(is_large()))
+    return small if parts is None else _as_single_parts(small).unionByName(parts)

@@ -91,11 +91,15 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 
 def stream_csv_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """The files that arrive in each feed's folder as rows of feed, csv_text and file_id, which is the file's path."""
+    """The files that arrive in each feed's folder as rows of feed, csv_text and file_id, which is the file's path.
+
+    A file is opened only if its csv_text is used, so ``length`` and ``uri`` let a large one be read in parts instead.
+    """
 
     def files_of(feed: str) -> DataFrame:
         folder = require_source(spark, folders[feed])
         arriving = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-        return arriving.selectExpr("path AS file_id", f"'{feed}' AS feed", "string(content) AS csv_text")
+        whereabouts = ("length", "_metadata.file_path AS uri")
+        return arriving.selectExpr("path AS file_id", f"'{feed}' AS feed", "string(content) AS csv_text", *whereabouts)
 
     return reduce(DataFrame.union, map(files_of, folders))

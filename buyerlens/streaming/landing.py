@@ -3,10 +3,14 @@
 Every streaming job takes in what has arrived and then stops; a scheduler starts it again with the same checkpoint.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.sources.csv_files import Intake, split_files
+from buyerlens.sources.csv_files import ACCEPTED_FILE, REJECTED_FILE, Intake, split_files
+from buyerlens.sources.csv_parts import is_large, read_in_parts
+from buyerlens.support import files
 
 
 def land(stream: DataFrame, folder: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -28,6 +32,40 @@ def daily_arrivals(landed: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def _land_in_parts(listed: DataFrame, others: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Land the pieces of the files that a stream lists, and return all landed so far together with ``others``.
+
+    A batch is written under a hidden name and then renamed. Files that have landed are passed over, so a restart
+    neither loses nor repeats records.
+    """
+    spark = listed.sparkSession
+
+    def landed() -> DataFrame:
+        if not files.exists(spark, folder):
+            return others
+        return others.union(spark.read.schema(others.schema).parquet(folder).select(*others.columns))
+
+    def land_batch(batch: DataFrame, _: int) -> None:
+        known = landed().where(F.col("kind").isin(ACCEPTED_FILE, REJECTED_FILE))
+        parts = read_in_parts(batch.join(known, ["file_id", "feed"], "left_anti"))
+        if parts is not None:
+            name = uuid.uuid4()
+            Intake.store(parts, f"{folder}/_draft-{name}")
+            files.rename(spark, f"{folder}/_draft-{name}", f"{folder}/batch={name}")
+
+    writer = listed.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return landed()
+
+
 def ingest_csv_files(csv_files: DataFrame, folder: str, checkpoint: str) -> Intake:
-    """Check and split arriving files. Their records and all that is set aside land in one atomic write per batch."""
-    return Intake(land(split_files(csv_files), folder, checkpoint, partition_by=("kind",)))
+    """Check and split arriving files. Their records and all that is set aside land in one atomic write per batch.
+
+    If the stream gives each file's ``length`` and ``uri``, large files are read by many tasks and land in
+    ``<folder>_large``.
+    """
+    if not {"length", "uri"} <= set(csv_files.columns):
+        return Intake(land(split_files(csv_files), folder, checkpoint, partition_by=("kind",)))
+    small = land(split_files(csv_files.where(~is_large())), folder, checkpoint, partition_by=("kind",))
+    large = csv_files.where(is_large()).select("file_id", "feed", "uri")
+    return Intake(_land_in_parts(large, small, f"{folder.rstrip('/')}_large", f"{checkpoint}/large"))

@@ -41,8 +41,9 @@ def refresh_from_files(
 ) -> bool:
     """Like ``refresh``, for a stream of CSV files with file_id, feed and csv_text, whose file order is by file_id.
 
-    The records, and the rejected files and overlong records with their reasons, land in ``<results>/landed/files``. The
-    published clients keep their file_id, record_no and further columns.
+    The records, and the rejected files and overlong records with their reasons, land in ``<results>/landed/files``, and
+    those of large files in ``files_large`` beside it. The published clients keep their file_id, record_no and further
+    columns.
     """
     intake = ingest_csv_files(csv_files, f"{results}/landed/files", f"{checkpoint}/files")
     return _train_on_news(intake.clients, intake.client_feed, intake.listings, results, settings)

@@ -49,6 +49,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not create {new_path}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     file_system, location = resolve(spark, path)

@@ -3,12 +3,16 @@
 import itertools
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from buyerlens.functions.linkage import Clusters, Rivals, agglomerate, cheapest_partners
+from buyerlens.functions.vectors import Block
+from buyerlens.functions.zones import Boxes, Cuts
 from buyerlens.operators import ward
 from buyerlens.operators.microclusters import find_micro_clusters
 from buyerlens.operators.ward import approximate_cuts, cut_tree, merge_tree
+from buyerlens.support import scratch
 from tests import brute_force, builders
 from tests.compare import assert_rows
 
@@ -76,6 +80,47 @@ def test_clusters_never_visit_far_blocks(spark, monkeypatch):
     assert visits == [0]
 
 
+def test_categories_keep_clusters_from_visiting_each_other(spark, monkeypatch):
+    """Eight categories of one block each, over a number that spreads wider than the categories lie apart."""
+    visits, with_rivals = [], ward._with_rivals
+
+    def recording(routed, *arguments):
+        visits.append(routed.selectExpr("sum(size(visits))").first()[0])
+        return with_rivals(routed, *arguments)
+
+    monkeypatch.setattr(ward, "_with_rivals", recording)
+    numbers = np.arange(240) / 40 + np.random.default_rng(1).random(240) / 10
+    matrix = np.column_stack([numbers, np.eye(8)[np.arange(240) % 8]])
+    assert_rows(merge_tree(builders.points(spark, matrix), block_rows=30), agglomerate(singletons(matrix)).merges)
+    assert visits[0] == 0
+
+
+def test_visitors_travel_in_waves_and_only_merges_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ward, "MIN_WAVE_ROWS", 50)
+    matrix = np.random.default_rng(3).normal(size=(40, 6))
+    points = builders.points(spark, matrix)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    assert_rows(merge_tree(points, block_rows=20), brute_force.ward_merges(matrix))
+    stored = [pq.read_schema(path).names for path in tmp_path.rglob("*.parquet")]
+    assert stored and not any("features" in names for names in stored)
+
+
+def test_boxes_never_overstate_a_cost():
+    random = np.random.default_rng(4)
+    matrix = scattered(4)
+    sizes = random.integers(1, 9, len(matrix))
+    zones = Cuts.fit(Block.of(matrix[::2]), 8).zones_of(Block.of(matrix))
+    members = [zones == zone for zone in np.unique(zones)]
+    ranges = [(matrix[rows].min(axis=0), matrix[rows].max(axis=0), sizes[rows].min()) for rows in members]
+    boxes = Boxes(*map(np.array, zip(*ranges)))
+    costs = np.square(matrix[:, None] - matrix).sum(axis=2) / (1 / sizes[:, None] + 1 / sizes)
+    least = np.column_stack([costs[:, rows].min(axis=1) for rows in members])
+    for rows in members:
+        near, bounds, beyond = boxes.least_costs(matrix[rows], sizes[rows], 0.1)
+        assert (bounds <= least[rows][:, near]).all()
+        assert 0.1 < beyond <= np.delete(least[rows], near, axis=1).min(initial=np.inf)
+
+
 def test_wide_vectors_keep_their_micro_clusters_and_the_bound(spark):
     random, rows = np.random.default_rng(2), 1300
     numbers = random.normal(size=(rows, 4)) + 3 * random.normal(size=(12, 4))[random.integers(12, size=rows)]

@@ -137,6 +137,15 @@ def test_wide_vectors_keep_their_micro_clusters_and_the_bound(spark):
         assert brute_force.inertia(narrow, builders.column_of(cuts, f"k{k}")) <= 1.1 * exact_inertia
 
 
+def test_a_cut_keeps_one_row_per_client_on_disk(spark, monkeypatch, tmp_path):
+    """The tree is one chain, which takes several steps to follow."""
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    merges = spark.range(15).selectExpr("id AS left_leader", "id + 1 AS right_leader", "double(15 - id) AS cost")
+    labels = builders.column_of(cut_tree(spark.range(16).toDF("row_ord"), merges, 2), "cluster")
+    assert labels.tolist() == [0] + [1] * 15
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 16
+
+
 def test_copies_alone_are_cut_by_the_tie_rule(spark):
     points = builders.points(spark, [2.5] * 6)
     assert builders.column_of(cut_tree(points.table, merge_tree(points), 4), "cluster").tolist() == [0, 0, 0, 1, 2, 3]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from buyerlens.functions.vectors import distance_sums, memberships
 from buyerlens.operators import silhouette_estimate
 from buyerlens.operators.points import Points
 from buyerlens.operators.silhouette import exact_scores, exact_silhouette
@@ -50,6 +51,18 @@ def test_exact_over_many_blocks(spark):
     assert_rows(exact_silhouette(points, block_rows=40), expected_rows(matrix, labels))
 
 
+def test_distance_sums_count_every_pair_in_both_directions():
+    random = np.random.default_rng(5)
+    matrix = random.normal(size=(1500, 9)) * (random.random((1500, 9)) < 0.4)
+    matrix[-50:] = matrix[:50]
+    groups = memberships(random.integers(4, size=1500), 4) * random.integers(1, 5, 1500)
+    distances = brute_force.distances(matrix[:600], matrix[600:])
+
+    from_left, from_right = distance_sums(matrix[:600], matrix[600:], groups[:, 600:], groups[:, :600])
+    assert np.allclose(from_left, distances @ groups[:, 600:].T, rtol=1e-11, atol=0)
+    assert np.allclose(from_right, distances.T @ groups[:, :600].T, rtol=1e-11, atol=0)
+
+
 def test_a_client_has_no_score_if_there_is_one_cluster(spark):
     scores = exact_scores(builders.points(spark, [0, 1, 1], cluster=[5, 5, 5]))
     assert_rows(scores, [(row, 5, None, None) for row in range(3)])

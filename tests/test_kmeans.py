@@ -60,6 +60,20 @@ def test_every_start_is_settled_however_far_behind_it_is(spark, blobs):
         assert np.linalg.norm(fit.centroids.centres - brute_force.cluster_means(blobs, labels), axis=1).max() <= 0.02
 
 
+def test_all_iterations_share_one_reading_of_the_vectors(spark, blobs):
+    points, rows_read = builders.points(spark, blobs), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = dataclasses.replace(points, table=points.table.mapInArrow(counting, points.table.schema))
+    fit = refine(counted, Centroids.numbered(blobs[:3]), 3)
+    assert fit.sizes.tolist() == np.bincount(brute_force.lloyd(blobs, blobs[:3], 3)).tolist()
+    assert rows_read.value == len(blobs)
+
+
 def test_vectors_that_are_not_finite_are_refused(spark):
     with pytest.raises(ValueError, match="not finite"):
         refine(builders.points(spark, [0, 1, np.nan]), Centroids.numbered(np.array([[0.0], [1.0]])))

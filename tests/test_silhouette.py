@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from buyerlens.functions.vectors import distance_sums, memberships
+from buyerlens.functions.vectors import distance_sums, memberships, narrowed
 from buyerlens.operators import silhouette_estimate
 from buyerlens.operators.points import Points
 from buyerlens.operators.silhouette import exact_scores, exact_silhouette
@@ -63,6 +63,12 @@ def test_distance_sums_count_every_pair_in_both_directions():
     assert np.allclose(from_right, distances.T @ groups[:, :600].T, rtol=1e-11, atol=0)
 
 
+def test_shared_categories_take_one_column_of_the_product():
+    left, right = np.array([[1.0, 0, 2, 5], [1, 0, 2, 7]]), np.arange(12.0).reshape(4, 3)
+    part, factors = narrowed(left, right)
+    assert part.shape == (2, 2) and np.array_equal(part @ factors, left @ right)
+
+
 def test_a_client_has_no_score_if_there_is_one_cluster(spark):
     scores = exact_scores(builders.points(spark, [0, 1, 1], cluster=[5, 5, 5]))
     assert_rows(scores, [(row, 5, None, None) for row in range(3)])

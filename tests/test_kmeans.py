@@ -5,6 +5,7 @@ import dataclasses
 import numpy as np
 import pytest
 
+from buyerlens.functions.vectors import Block
 from buyerlens.operators import centroids as centroids_module
 from buyerlens.operators import kmeans
 from buyerlens.operators import points as points_module
@@ -74,6 +75,16 @@ def test_all_iterations_share_one_reading_of_the_vectors(spark, blobs):
     assert rows_read.value == len(blobs)
 
 
+def test_packed_blocks_gather_a_category_from_many_batches(spark, spark_setting):
+    spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "512")
+    matrix = np.column_stack([np.arange(4096.0), np.eye(4)[np.arange(4096) % 4]])
+    points = builders.points(spark, matrix)
+    with dataclasses.replace(points, table=points.table.coalesce(1)).packed() as packed:
+        blocks = [Block.unpack(row.block) for row in packed.collect()]
+    assert [block.matrix.shape for block in blocks] == [(1024, 2)] * 4
+    assert np.array_equal(np.unique(np.vstack([block.widened(5) for block in blocks]), axis=0), matrix)
+
+
 def test_vectors_that_are_not_finite_are_refused(spark):
     with pytest.raises(ValueError, match="not finite"):
         refine(builders.points(spark, [0, 1, np.nan]), Centroids.numbered(np.array([[0.0], [1.0]])))

@@ -85,6 +85,42 @@ def test_packed_blocks_gather_a_category_from_many_batches(spark, spark_setting)
     assert np.array_equal(np.unique(np.vstack([block.widened(5) for block in blocks]), axis=0), matrix)
 
 
+def test_seeding_and_fitting_share_one_reading_of_the_vectors(spark, blobs):
+    points, rows_read = builders.points(spark, blobs), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = dataclasses.replace(points, table=points.table.mapInArrow(counting, points.table.schema))
+    with counted.packed():
+        fit = fitted(counted, 4)[4]
+    assert fit.sizes.tolist() == np.bincount(labels_of(points, fit)).tolist()
+    assert rows_read.value == len(blobs)
+
+
+def test_packing_loses_nothing_and_spends_no_number_on_indicators_or_shared_values(spark):
+    random = np.random.default_rng(3)
+    matrix = np.column_stack([np.arange(1001.0), random.random((1001, 12)) < 0.5, np.full((1001, 4), -2.5)])
+    points = builders.points(spark, matrix)
+    with dataclasses.replace(points, table=points.table.coalesce(1)).packed() as packed:
+        (block,) = (row.block for row in packed.collect())
+    assert np.array_equal(np.unique(Block.unpack(block).widened(17), axis=0), matrix)
+    assert len(block) < 20 * len(matrix)
+
+
+def test_many_small_partitions_are_packed_into_few_tasks(spark, blobs):
+    points, cores = builders.points(spark, blobs), spark.sparkContext.defaultParallelism
+    with dataclasses.replace(points, table=points.table.repartition(3 * cores)).packed() as packed:
+        assert packed.rdd.getNumPartitions() == cores
+        assert sum(len(Block.unpack(row.block)) for row in packed.collect()) == len(blobs)
+
+
+def test_vectors_that_are_all_zero_make_one_cluster(spark):
+    assert fitted(builders.points(spark, [0, 0, 0]), 2)[2].sizes.tolist() == [3]
+
+
 def test_vectors_that_are_not_finite_are_refused(spark):
     with pytest.raises(ValueError, match="not finite"):
         refine(builders.points(spark, [0, 1, np.nan]), Centroids.numbered(np.array([[0.0], [1.0]])))

@@ -123,3 +123,15 @@ def test_agreement_of_two_labellings(spark):
 @pytest.mark.parametrize("rows", [[(0, 0)], [(0, 1), (1, 0)], [(2, 3), (2, 3)], [(0, 1), (0, 1), (1, 0)]])
 def test_identical_groupings_agree_fully(spark, rows):
     assert with_agreement(local_table(spark, rows, "a int, b int"), "a", "b").first().adjusted_rand == 1
+
+
+@pytest.mark.parametrize("listed_clusters", [1, 256])
+def test_the_shortlist_loses_no_probe(spark, monkeypatch, listed_clusters):
+    labels = np.repeat([0, 1, 2], [6000, 300, 3])
+    matrix = np.random.default_rng(4).normal(8 * labels[:, None], 1, (len(labels), 2))
+    points = builders.points(spark, matrix, cluster=labels.tolist())
+    monkeypatch.setattr(silhouette_estimate, "_SHORTLIST_CLUSTERS", listed_clusters)
+    shortlisted = silhouette_estimate.estimate_silhouettes(points, ["cluster"])
+
+    monkeypatch.setattr(silhouette_estimate, "_SHORTLIST_SHARE", 1.0)
+    assert_rows(shortlisted, list(map(tuple, silhouette_estimate.estimate_silhouettes(points, ["cluster"]).collect())))
